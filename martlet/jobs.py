@@ -12,11 +12,19 @@ the work itself lives in :mod:`martlet.operators` and :mod:`martlet.plans`.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from martlet.operators import ingest, kpis
+from martlet.operators import audits, ingest, kpis, lookups
+from martlet.plans import analyses, drilldown, incremental, metrics, reconcile, reports, sql
+from martlet.plans import store as store_mod
+from martlet.plans.store import WarehouseStore
 from martlet.plans.warehouse import Warehouse
-from martlet.sources.feeds import read_feeds
+from martlet.session import new_run_dir
+from martlet.sources.feeds import FEEDS, loaded_by, read_feeds
+from martlet.streaming import jobs as streaming
 
 
 def _warehouse(spark: SparkSession, path: str) -> Warehouse:
@@ -164,3 +172,287 @@ def kpi_completed_orders_approx(spark: SparkSession, path: str) -> DataFrame:
     """Approximate distinct completed orders per period, from HLL sketches."""
     wh = _warehouse(spark, path)
     return kpis.completed_orders_approx(wh.period_calendar, wh.fact_order_items, wh.start, wh.end)
+
+
+# ---------------------------------------------------------------- metrics
+
+
+def metric_daily_series(spark: SparkSession, path: str, metric: str = "net_revenue") -> DataFrame:
+    """Whole-business value of one metric per calendar day, in date order."""
+    return metrics.kpi_query(_warehouse(spark, path), metrics.MetricRequest(metric))
+
+
+def metric_total(
+    spark: SparkSession, path: str, metric: str = "net_revenue", grain: str = "day", trailing_days: int | None = 30
+) -> DataFrame:
+    """One metric collapsed over the stored periods of a trailing window."""
+    req = metrics.MetricRequest(metric, grain=grain, trailing_days=trailing_days, aggregate_over_time=True)
+    return metrics.kpi_query(_warehouse(spark, path), req)
+
+
+def metric_by_period(spark: SparkSession, path: str, metric: str = "net_revenue", grain: str = "week") -> DataFrame:
+    """One metric per stored week or month."""
+    return metrics.kpi_query(_warehouse(spark, path), metrics.MetricRequest(metric, grain=grain))
+
+
+def metric_kpi_slice(
+    spark: SparkSession, path: str, metric: str = "net_revenue", dimension: str = "channel", grain: str = "day"
+) -> DataFrame:
+    """A stored breakdown (default net revenue by channel) per period."""
+    req = metrics.MetricRequest(metric, grain=grain, dimensions=(dimension,))
+    return metrics.kpi_query(_warehouse(spark, path), req)
+
+
+def metric_fact_breakdown(
+    spark: SparkSession, path: str, metric: str = "items_sold", dimension: str = "product"
+) -> DataFrame:
+    """Any allowed metric and dimension per day, from the base fact."""
+    req = metrics.MetricRequest(metric, dimensions=(dimension,))
+    return metrics.fact_query(_warehouse(spark, path), req)
+
+
+def metric_multi_dimension(
+    spark: SparkSession,
+    path: str,
+    metric: str = "net_revenue",
+    dimensions: tuple[str, ...] = ("country", "channel"),
+    aggregate_over_time: bool = False,
+) -> DataFrame:
+    """One metric grouped by several dimensions, per day or over the whole calendar."""
+    req = metrics.MetricRequest(metric, dimensions=dimensions, aggregate_over_time=aggregate_over_time)
+    return metrics.fact_query(_warehouse(spark, path), req)
+
+
+def metric_trailing_days(
+    spark: SparkSession, path: str, metric: str = "net_revenue", days: int = 7, as_of=None
+) -> DataFrame:
+    """Daily values over the last ``days`` days up to ``as_of`` (default the anchor)."""
+    req = metrics.MetricRequest(metric, trailing_days=days, as_of=as_of)
+    return metrics.kpi_query(_warehouse(spark, path), req)
+
+
+def metric_day_offset(spark: SparkSession, path: str, metric: str = "payments_collected", k: int = 1) -> DataFrame:
+    """One metric on the day ``k`` days before the anchor."""
+    return metrics.kpi_query(_warehouse(spark, path), metrics.MetricRequest(metric, day_offset=k))
+
+
+def metric_top_k(
+    spark: SparkSession,
+    path: str,
+    metric: str = "net_revenue",
+    dimension: str = "brand",
+    direction: str = "desc",
+    n: int = 5,
+) -> DataFrame:
+    """Top (or bottom) ``n`` members of a dimension over the whole calendar."""
+    req = metrics.MetricRequest(
+        metric,
+        dimensions=(dimension,),
+        aggregate_over_time=True,
+        order_by_metric=metric,
+        order_direction=direction,
+        limit=n,
+    )
+    return metrics.fact_query(_warehouse(spark, path), req)
+
+
+def metric_period_comparison(spark: SparkSession, path: str, metric: str = "net_revenue", grain: str = "week") -> DataFrame:
+    """The latest stored period against the one before."""
+    return metrics.compare_periods(_warehouse(spark, path), metric, grain)
+
+
+def metric_custom(
+    spark: SparkSession,
+    path: str,
+    table: str = "fact_order_items",
+    aggregate: str = "avg",
+    column: str | None = "discount_rate",
+    filters: dict | None = None,
+) -> DataFrame:
+    """A user-defined metric per day (default: mean discount of completed webshop lines)."""
+    if filters is None:
+        filters = {"channel": "webshop", "order_status": "completed"}
+    return metrics.custom_metric(_warehouse(spark, path), table, aggregate, column, filters)
+
+
+def semantic_metric_query(spark: SparkSession, path: str, **request) -> DataFrame:
+    """Validate a metric request and answer it from KPI history or base facts.
+
+    Without arguments: net revenue by channel and segment over the last 30
+    days, ranked, top 10 - a request that KPI history cannot answer, so it is
+    routed to the base fact.
+    """
+    if not request:
+        request = dict(
+            metric="net_revenue",
+            dimensions=("channel", "segment"),
+            trailing_days=30,
+            aggregate_over_time=True,
+            order_by_metric="net_revenue",
+            limit=10,
+        )
+    return metrics.metric_query(_warehouse(spark, path), metrics.MetricRequest(**request))
+
+
+# ---------------------------------------------------------------- reports
+
+
+def report_week_over_week_revenue(spark: SparkSession, path: str) -> DataFrame:
+    return reports.week_over_week_revenue(_warehouse(spark, path))
+
+
+def report_best_selling_products(spark: SparkSession, path: str, top_n: int = 10, days: int = 30) -> DataFrame:
+    return reports.best_selling_products(_warehouse(spark, path), top_n, days)
+
+
+def report_net_revenue_7d(spark: SparkSession, path: str) -> DataFrame:
+    return reports.net_revenue_last_days(_warehouse(spark, path), 7)
+
+
+def report_payments_by_method(spark: SparkSession, path: str) -> DataFrame:
+    return reports.payments_by_method_yesterday(_warehouse(spark, path))
+
+
+def report_tickets_by_type(spark: SparkSession, path: str) -> DataFrame:
+    return reports.tickets_by_type_yesterday(_warehouse(spark, path))
+
+
+def report_daily_trend(spark: SparkSession, path: str, metric: str = "net_revenue", days: int = 14) -> DataFrame:
+    return reports.daily_trend(_warehouse(spark, path), metric, days)
+
+
+def snapshot_latest_day(spark: SparkSession, path: str) -> DataFrame:
+    return reports.snapshot_latest_day(_warehouse(spark, path))
+
+
+def snapshot_latest_week(spark: SparkSession, path: str) -> DataFrame:
+    return reports.snapshot_latest_week(_warehouse(spark, path))
+
+
+def snapshot_latest_month(spark: SparkSession, path: str) -> DataFrame:
+    return reports.snapshot_latest_month(_warehouse(spark, path))
+
+
+def table_row_counts(spark: SparkSession, path: str) -> DataFrame:
+    return reports.table_row_counts(_warehouse(spark, path))
+
+
+# --------------------------------------------------------------- analyses
+
+
+def revenue_by_category_ranked(spark: SparkSession, path: str) -> DataFrame:
+    return analyses.revenue_by_category_ranked(_warehouse(spark, path))
+
+
+def revenue_by_shipment_mode(spark: SparkSession, path: str) -> DataFrame:
+    return analyses.revenue_by_shipment_mode(_warehouse(spark, path))
+
+
+def top_customers_by_revenue(spark: SparkSession, path: str, n: int = 10) -> DataFrame:
+    return analyses.top_customers_by_revenue(_warehouse(spark, path), n)
+
+
+def avg_discount_by_category(spark: SparkSession, path: str) -> DataFrame:
+    return analyses.avg_discount_by_category(_warehouse(spark, path))
+
+
+def top_brand_this_month(spark: SparkSession, path: str) -> DataFrame:
+    return analyses.top_brand_this_month(_warehouse(spark, path))
+
+
+# ------------------------------------------------------------------ audits
+
+
+def audit_keys(spark: SparkSession, path: str) -> DataFrame:
+    return audits.audit_keys(read_feeds(spark, path))
+
+
+def audit_foreign_keys(spark: SparkSession, path: str) -> DataFrame:
+    return audits.audit_foreign_keys(_warehouse(spark, path).kept)
+
+
+def audit_late_rows(spark: SparkSession, path: str) -> DataFrame:
+    return audits.audit_late_rows(read_feeds(spark, path))
+
+
+def audit_label_variants(spark: SparkSession, path: str) -> DataFrame:
+    return audits.audit_label_variants(_warehouse(spark, path).kept)
+
+
+def reconcile_grains(spark: SparkSession, path: str) -> DataFrame:
+    return reconcile.reconcile_grains(_warehouse(spark, path))
+
+
+def reconcile_kpi_slices(spark: SparkSession, path: str) -> DataFrame:
+    return reconcile.reconcile_kpi_slices(_warehouse(spark, path))
+
+
+def reconcile_kpi_sources(spark: SparkSession, path: str) -> DataFrame:
+    return reconcile.reconcile_kpi_sources(_warehouse(spark, path))
+
+
+# ------------------------------------------------- stored and streamed jobs
+
+# Default load cutoffs for the incremental job: three batches across the
+# delivery history (the last one after every delivery).
+DEFAULT_CUTOFFS = (
+    dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc),
+    dt.datetime(2024, 10, 1, tzinfo=dt.timezone.utc),
+    dt.datetime(2100, 1, 1, tzinfo=dt.timezone.utc),
+)
+
+# Default cutoff between the first and the second load of the lookup reload.
+DEFAULT_RELOAD_CUTOFF = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+
+
+def operational_ingest(spark: SparkSession, path: str) -> DataFrame:
+    """Write clean current-state tables and quarantined rows; return the report."""
+    out = ingest.write_ingest(read_feeds(spark, path), new_run_dir(spark, "operational_ingest"))
+    return spark.read.parquet(out.report)
+
+
+def warehouse_refresh(spark: SparkSession, path: str) -> DataFrame:
+    """Build, store and publish the whole warehouse; return stored row counts."""
+    store = WarehouseStore(spark, new_run_dir(spark, "warehouse"))
+    build_id = store_mod.refresh(spark, read_feeds(spark, path), store)
+    return store.row_counts(build_id)
+
+
+def warehouse_incremental_load(spark: SparkSession, path: str, cutoffs=DEFAULT_CUTOFFS, root: str | None = None) -> DataFrame:
+    """Apply the feeds in load-time batches to a stored warehouse.
+
+    ``root`` names the store to continue; by default a new one is started.
+    """
+    store = WarehouseStore(spark, root or new_run_dir(spark, "warehouse_incremental"))
+    return incremental.incremental_load(spark, read_feeds(spark, path), store, list(cutoffs))
+
+
+def warehouse_sql(spark: SparkSession, path: str, text: str = sql.MONTHLY_SALES_SQL) -> DataFrame:
+    """Register the warehouse tables by name and run one read-only query."""
+    sql.expose_warehouse(_warehouse(spark, path))
+    return sql.run_query(spark, text)
+
+
+def stream_daily_revenue(spark: SparkSession, path: str) -> DataFrame:
+    """Daily net revenue and completed orders maintained from streamed orders and lines."""
+    return streaming.daily_revenue_stream(spark, path, new_run_dir(spark, "stream_daily_revenue"))
+
+
+def stream_ticket_status(spark: SparkSession, path: str) -> DataFrame:
+    """Live ticket counts by type and current status from the ticket stream."""
+    return streaming.ticket_status_stream(spark, path, new_run_dir(spark, "stream_ticket_status"))
+
+
+def dim_append_new(spark: SparkSession, path: str, cutoff: dt.datetime = DEFAULT_RELOAD_CUTOFF) -> DataFrame:
+    """Lookups after a first load up to ``cutoff`` and a second load of everything."""
+    raw = read_feeds(spark, path)
+    first = {
+        name: ingest.kept_current(loaded_by(raw[name], feed, F.lit(cutoff)), feed) for name, feed in FEEDS.items()
+    }
+    second = {name: ingest.kept_current(raw[name], feed) for name, feed in FEEDS.items()}
+    return lookups.dim_append_new(first, second)
+
+
+def star_drilldown(spark: SparkSession, path: str, subject: str = "sales") -> DataFrame:
+    """Fact rows with labels, date parts and entity attributes for drill-down."""
+    return drilldown.drilldown(_warehouse(spark, path), subject)

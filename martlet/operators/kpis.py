@@ -394,17 +394,17 @@ scalar_wide AS (
 scalar_long AS (
   SELECT grain, period_start, period_end, kpi_name, kpi_value FROM (
     SELECT grain, period_start, period_end,
-           CAST(new_customers AS DOUBLE) AS new_customers, CAST(new_products AS DOUBLE) AS new_products,
-           CAST(gross_revenue AS DOUBLE) AS gross_revenue, CAST(net_revenue AS DOUBLE) AS net_revenue,
-           CAST(items_sold AS DOUBLE) AS items_sold, CAST(completed_orders AS DOUBLE) AS completed_orders,
-           CASE WHEN completed_orders > 0 THEN CAST(net_revenue AS DOUBLE) / completed_orders ELSE 0 END AS avg_order_value,
-           CAST(payments_collected AS DOUBLE) AS payments_collected, CAST(refund_amount AS DOUBLE) AS refund_amount,
-           CAST(ticket_count AS DOUBLE) AS ticket_count, CAST(open_ticket_count AS DOUBLE) AS open_ticket_count
+           CAST(new_customers AS DECIMAL(38,10)) AS new_customers, CAST(new_products AS DECIMAL(38,10)) AS new_products,
+           CAST(gross_revenue AS DECIMAL(38,10)) AS gross_revenue, CAST(net_revenue AS DECIMAL(38,10)) AS net_revenue,
+           CAST(items_sold AS DECIMAL(38,10)) AS items_sold, CAST(completed_orders AS DECIMAL(38,10)) AS completed_orders,
+           CAST(CASE WHEN completed_orders > 0 THEN net_revenue / completed_orders ELSE 0 END AS DECIMAL(38,10)) AS avg_order_value,
+           CAST(payments_collected AS DECIMAL(38,10)) AS payments_collected, CAST(refund_amount AS DECIMAL(38,10)) AS refund_amount,
+           CAST(ticket_count AS DECIMAL(38,10)) AS ticket_count, CAST(open_ticket_count AS DECIMAL(38,10)) AS open_ticket_count
     FROM scalar_wide)
   UNPIVOT (kpi_value FOR kpi_name IN (new_customers, new_products, gross_revenue, net_revenue, items_sold,
            completed_orders, avg_order_value, payments_collected, refund_amount, ticket_count, open_ticket_count))),
 sliced_long AS (
-  SELECT p.grain, p.period_start, p.period_end, s.kpi_name, s.member, CAST(sum(s.value) AS DOUBLE) AS kpi_value
+  SELECT p.grain, p.period_start, p.period_end, s.kpi_name, s.member, CAST(sum(s.value) AS DECIMAL(38,10)) AS kpi_value
   FROM period_calendar p JOIN (
     SELECT order_date AS d, 'revenue_by_segment' AS kpi_name, segment AS member, net_revenue AS value FROM completed_lines
     UNION ALL SELECT order_date, 'revenue_by_country', country, net_revenue FROM completed_lines
@@ -428,22 +428,22 @@ kpi_history AS (
          kpi_value FROM sliced_long),
 fact_daily_kpis AS (
   SELECT CAST(strftime(period_start, '%Y%m%d') AS INTEGER) AS date_key, kpi_name, country, segment, category,
-         channel, payment_method, ticket_type, kpi_value FROM kpi_history WHERE grain = 'day'),
+         channel, payment_method, ticket_type, CAST(kpi_value AS DOUBLE) AS kpi_value FROM kpi_history WHERE grain = 'day'),
 fact_weekly_kpis AS (
   SELECT CAST(strftime(period_start, '%Y%m%d') AS INTEGER) AS week_start_date_key,
          CAST(strftime(period_end, '%Y%m%d') AS INTEGER) AS week_end_date_key, kpi_name, country, segment,
-         category, channel, payment_method, ticket_type, kpi_value FROM kpi_history WHERE grain = 'week'),
+         category, channel, payment_method, ticket_type, CAST(kpi_value AS DOUBLE) AS kpi_value FROM kpi_history WHERE grain = 'week'),
 fact_monthly_kpis AS (
   SELECT CAST(strftime(period_start, '%Y%m%d') AS INTEGER) AS month_start_date_key,
          CAST(strftime(period_end, '%Y%m%d') AS INTEGER) AS month_end_date_key, kpi_name, country, segment,
-         category, channel, payment_method, ticket_type, kpi_value FROM kpi_history WHERE grain = 'month')
+         category, channel, payment_method, ticket_type, CAST(kpi_value AS DOUBLE) AS kpi_value FROM kpi_history WHERE grain = 'month')
 """
 
 
 def kpi_series_sql(kpi: str) -> str:
     """Reference SQL body for one whole-business KPI at all grains."""
     return (
-        "SELECT grain, period_start, period_end, kpi_value AS value FROM kpi_history "
+        "SELECT grain, period_start, period_end, CAST(kpi_value AS DOUBLE) AS value FROM kpi_history "
         f"WHERE kpi_name = '{kpi}' AND country = 'all' AND segment = 'all' AND category = 'all' "
         "AND channel = 'all' AND payment_method = 'all' AND ticket_type = 'all'"
     )
@@ -453,6 +453,6 @@ def kpi_slice_series_sql(kpi: str) -> str:
     """Reference SQL body for one sliced KPI at all grains."""
     col, _ = SLICED_KPIS[kpi]
     return (
-        f"SELECT grain, period_start, period_end, {col}, kpi_value AS value FROM kpi_history "
+        f"SELECT grain, period_start, period_end, {col}, CAST(kpi_value AS DOUBLE) AS value FROM kpi_history "
         f"WHERE kpi_name = '{kpi}'"
     )

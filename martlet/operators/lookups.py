@@ -130,3 +130,31 @@ def lookup_table(lookups: DataFrame, dimension: str) -> DataFrame:
     return lookups.where(F.col("dimension") == dimension).select(
         F.col("key").alias(key_col), F.col("label").alias(label_col)
     )
+
+
+# Reference SQL (DuckDB): the lookup dimensions as a common table expression
+# over the kept current rows.
+DIM_LOOKUPS_SQL_CTE = """
+lookup_labels AS (
+  SELECT DISTINCT 'country' AS dimension, country AS label FROM kept_customers WHERE country IS NOT NULL
+  UNION ALL SELECT DISTINCT 'segment', segment FROM kept_customers WHERE segment IS NOT NULL
+  UNION ALL SELECT DISTINCT 'category', category FROM kept_products WHERE category IS NOT NULL
+  UNION ALL SELECT DISTINCT 'brand', brand FROM kept_products WHERE brand IS NOT NULL
+  UNION ALL SELECT DISTINCT 'channel', channel FROM kept_shop_orders WHERE channel IS NOT NULL
+  UNION ALL SELECT DISTINCT 'shipment_mode', shipment_mode FROM kept_shop_orders WHERE shipment_mode IS NOT NULL
+  UNION ALL SELECT DISTINCT 'payment_method', payment_method FROM kept_payments WHERE payment_method IS NOT NULL
+  UNION ALL SELECT DISTINCT 'ticket_type', ticket_type FROM kept_support_tickets WHERE ticket_type IS NOT NULL
+  UNION ALL SELECT DISTINCT 'priority', priority FROM kept_support_tickets WHERE priority IS NOT NULL),
+dim_lookups AS (
+  SELECT dimension, 1 AS key, 'all' AS label
+  FROM (VALUES ('country'), ('segment'), ('category'), ('channel'), ('payment_method'), ('ticket_type')) t(dimension)
+  UNION ALL
+  SELECT dimension,
+         CAST(row_number() OVER (PARTITION BY dimension ORDER BY label)
+              + CASE WHEN dimension IN ('country', 'segment', 'category', 'channel', 'payment_method', 'ticket_type')
+                     THEN 1 ELSE 0 END AS INTEGER) AS key,
+         label
+  FROM lookup_labels)
+"""
+
+DIM_LOOKUPS_SQL = "SELECT * FROM dim_lookups"

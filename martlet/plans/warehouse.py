@@ -60,9 +60,13 @@ class Warehouse:
         kept: dict[str, DataFrame],
         start: dt.date | str | Column = calendar.DEFAULT_START,
         end: dt.date | str | Column | None = None,
+        stored: dict[str, DataFrame] | None = None,
     ):
         self.spark = spark
         self.kept = kept
+        # Tables already written by a build; they replace the lazily derived
+        # ones, which cuts the lineage of everything computed from them.
+        self.stored = dict(stored or {})
         self.start = calendar.as_date_column(start)
         self.end = (
             calendar.as_date_column(end)
@@ -99,6 +103,8 @@ class Warehouse:
 
     @cached_property
     def dim_date(self) -> DataFrame:
+        if "dim_date" in self.stored:
+            return self.stored["dim_date"]
         return calendar.dim_date(self.spark, self.start, self.end)
 
     @cached_property
@@ -109,14 +115,20 @@ class Warehouse:
 
     @cached_property
     def dim_customer(self) -> DataFrame:
+        if "dim_customer" in self.stored:
+            return self.stored["dim_customer"]
         return star.dim_customer(self.kept["customers"], self.start, self.end)
 
     @cached_property
     def dim_product(self) -> DataFrame:
+        if "dim_product" in self.stored:
+            return self.stored["dim_product"]
         return star.dim_product(self.kept["products"], self.start, self.end)
 
     @cached_property
     def lookups(self) -> DataFrame:
+        if "lookups" in self.stored:
+            return self.stored["lookups"]
         return lookups.dim_lookups(self.kept)
 
     def lookup_table(self, dimension: str) -> DataFrame:
@@ -130,6 +142,8 @@ class Warehouse:
 
     @cached_property
     def fact_order_items(self) -> DataFrame:
+        if "fact_order_items" in self.stored:
+            return self.stored["fact_order_items"]
         return star.fact_order_items(
             self.kept["order_items"],
             self.kept["shop_orders"],
@@ -141,12 +155,16 @@ class Warehouse:
 
     @cached_property
     def fact_payments(self) -> DataFrame:
+        if "fact_payments" in self.stored:
+            return self.stored["fact_payments"]
         return star.fact_payments(
             self.kept["payments"], self.kept["shop_orders"], self.dim_customer, self.start, self.end
         )
 
     @cached_property
     def fact_support_tickets(self) -> DataFrame:
+        if "fact_support_tickets" in self.stored:
+            return self.stored["fact_support_tickets"]
         return star.fact_support_tickets(
             self.kept["support_tickets"], self.dim_customer, self.start, self.end
         )
@@ -225,6 +243,7 @@ def reference_sql(body: str) -> str:
         ingest.KEPT_CURRENT_SQL,
         calendar.CALENDAR_SQL,
         star.STAR_SQL,
+        lookups.DIM_LOOKUPS_SQL_CTE,
         kpis.KPI_HISTORY_SQL,
     ]
     return "WITH " + ",\n".join(c.strip() for c in ctes) + "\n" + body.strip()
