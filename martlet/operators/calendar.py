@@ -121,10 +121,20 @@ def with_periods(df: DataFrame, day_col: str, start: Column, end: Column) -> Dat
 
 
 def period_calendar(dim_date_df: DataFrame, start: Column, end: Column) -> DataFrame:
-    """All periods of the three grains: grain, period_start, period_end, days."""
-    expanded = with_periods(dim_date_df.select("full_date"), "full_date", start, end)
-    return expanded.groupBy("grain", "period_start", "period_end").agg(
-        F.count(F.lit(1)).cast("int").alias("days")
+    """All periods of the three grains: grain, period_start, period_end, days.
+
+    A period is emitted by its first calendar day, so no aggregation (and no
+    shuffle) is needed.
+    """
+    day = F.col("full_date")
+    firsts = dim_date_df.select("full_date", F.explode(periods_of(day, start, end)).alias("p")).where(
+        F.col("p.period_start") == day
+    )
+    return firsts.select(
+        "p.grain",
+        "p.period_start",
+        "p.period_end",
+        (F.datediff("p.period_end", "p.period_start") + 1).cast("int").alias("days"),
     )
 
 

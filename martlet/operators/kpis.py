@@ -202,21 +202,43 @@ def dense(periods: DataFrame, rolled: DataFrame) -> DataFrame:
     )
 
 
-def _long(df: DataFrame, kpi: str, value: Column, slice_col: str | None = None) -> DataFrame:
-    slices = [
-        (F.col("member") if c == slice_col else F.lit(ALL_MEMBER)).alias(c) for c in SLICE_COLUMNS
+# Source frame of each whole-business KPI, in declaration order.
+KPI_SOURCES = {
+    "customers": ("new_customers",),
+    "products": ("new_products",),
+    "sales": ("gross_revenue", "net_revenue", "items_sold", "completed_orders", "avg_order_value"),
+    "payments": ("payments_collected", "refund_amount"),
+    "tickets": ("ticket_count", "open_ticket_count"),
+}
+SOURCE_OF = {kpi: source for source, names in KPI_SOURCES.items() for kpi in names}
+
+
+def _unsliced_rows(wide: DataFrame, values: dict[str, Column]) -> DataFrame:
+    """Turn a wide per-period frame into one long row per KPI."""
+    entries = [
+        F.struct(F.lit(k).alias("kpi_name"), v.cast(VALUE).alias("kpi_value")) for k, v in values.items()
     ]
-    return df.select(
+    return wide.select(
+        "grain", "period_start", "period_end", F.explode(F.array(*entries)).alias("k")
+    ).select(
         "grain",
         "period_start",
         "period_end",
-        F.lit(kpi).alias("kpi_name"),
-        *slices,
-        value.cast(VALUE).alias("kpi_value"),
+        "k.kpi_name",
+        *[F.lit(ALL_MEMBER).alias(c) for c in SLICE_COLUMNS],
+        "k.kpi_value",
     )
 
 
-def scalar_history(
+def average_order_value(net: Column, orders: Column) -> Column:
+    """Net revenue over completed orders; 0 when there is no completed order."""
+    return F.when(
+        orders > 0, net.cast(T.DecimalType(34, 4)) / orders.cast(T.DecimalType(20, 0))
+    ).otherwise(F.lit(0))
+
+
+def source_history(
+    source: str,
     periods: DataFrame,
     start: Column,
     end: Column,
@@ -227,33 +249,34 @@ def scalar_history(
     fact_payments: DataFrame,
     fact_tickets: DataFrame,
 ) -> DataFrame:
+    """The whole-business KPIs of one source frame, one row per period and KPI.
+
+    The source is aggregated to days once, rolled up to all three grains in
+    one grouped pass, zero-filled against the period calendar and unpivoted.
+    """
+    daily = {
+        "customers": lambda: daily_count(customers, "signup_date", "new_customers"),
+        "products": lambda: daily_count(products, "created_date", "new_products"),
+        "sales": lambda: daily_sales(fact_items),
+        "payments": lambda: daily_payments(fact_payments),
+        "tickets": lambda: daily_tickets(fact_tickets),
+    }[source]()
+    wide = dense(periods, rollup(daily, start, end))
+    values = {}
+    for kpi in KPI_SOURCES[source]:
+        if kpi == "avg_order_value":
+            values[kpi] = average_order_value(F.col("net_revenue"), F.col("completed_orders"))
+        else:
+            values[kpi] = F.col(kpi)
+    return _unsliced_rows(wide, values)
+
+
+def scalar_history(periods: DataFrame, start: Column, end: Column, **facts: DataFrame) -> DataFrame:
     """The eleven whole-business KPIs in long form, one row per period each."""
-    sales = dense(periods, rollup(daily_sales(fact_items), start, end))
-    pays = dense(periods, rollup(daily_payments(fact_payments), start, end))
-    tix = dense(periods, rollup(daily_tickets(fact_tickets), start, end))
-    newc = dense(periods, rollup(daily_count(customers, "signup_date", "new_customers"), start, end))
-    newp = dense(periods, rollup(daily_count(products, "created_date", "new_products"), start, end))
-    aov = F.when(
-        F.col("completed_orders") > 0,
-        F.col("net_revenue").cast(T.DecimalType(34, 4))
-        / F.col("completed_orders").cast(T.DecimalType(20, 0)),
-    ).otherwise(F.lit(0))
-    branches = [
-        _long(newc, "new_customers", F.col("new_customers")),
-        _long(newp, "new_products", F.col("new_products")),
-        _long(sales, "gross_revenue", F.col("gross_revenue")),
-        _long(sales, "net_revenue", F.col("net_revenue")),
-        _long(sales, "items_sold", F.col("items_sold")),
-        _long(sales, "completed_orders", F.col("completed_orders")),
-        _long(sales, "avg_order_value", aov),
-        _long(pays, "payments_collected", F.col("payments_collected")),
-        _long(pays, "refund_amount", F.col("refund_amount")),
-        _long(tix, "ticket_count", F.col("ticket_count")),
-        _long(tix, "open_ticket_count", F.col("open_ticket_count")),
-    ]
-    out = branches[0]
-    for b in branches[1:]:
-        out = out.unionByName(b)
+    parts = [source_history(s, periods, start, end, **facts) for s in KPI_SOURCES]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
     return out
 
 
@@ -265,25 +288,33 @@ def sliced_history(
     fact_payments: DataFrame,
     fact_tickets: DataFrame,
 ) -> DataFrame:
-    """The six sliced KPIs in long form: one row per period and member."""
+    """The six sliced KPIs in long form: one row per period and member.
+
+    One rolled-up frame holds all six breakdowns; each row's member lands in
+    its KPI's slice column and the other five read 'all'.  A filter on
+    ``kpi_name`` is pushed below the roll-up, so asking for one breakdown
+    only aggregates its own source.
+    """
     rolled = rollup(
         daily_slices(fact_items, fact_payments, fact_tickets), start, end, keys=["kpi_name", "member"]
     )
-    guarded = rolled.withColumn(
-        "member",
-        F.when(
-            F.col("member") == ALL_MEMBER,
-            F.raise_error(F.lit("a member label 'all' collides with the unsliced member")),
-        ).otherwise(F.col("member")),
-    )
-    parts = [
-        _long(guarded.where(F.col("kpi_name") == kpi), kpi, F.col("value"), col)
-        for kpi, (col, _) in SLICED_KPIS.items()
+    member = F.when(
+        F.col("member") == ALL_MEMBER,
+        F.raise_error(F.lit("a member label 'all' collides with the unsliced member")),
+    ).otherwise(F.col("member"))
+    kpi_of = {col: kpi for kpi, (col, _) in SLICED_KPIS.items()}
+    slices = [
+        F.when(F.col("kpi_name") == kpi_of[c], member).otherwise(F.lit(ALL_MEMBER)).alias(c)
+        for c in SLICE_COLUMNS
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return rolled.select(
+        "grain",
+        "period_start",
+        "period_end",
+        "kpi_name",
+        *slices,
+        F.col("value").cast(VALUE).alias("kpi_value"),
+    )
 
 
 def whole_business(history: DataFrame) -> Column:

@@ -171,12 +171,8 @@ class Warehouse:
 
     # ---------------------------------------------------------- KPI history
 
-    @cached_property
-    def scalar_history(self) -> DataFrame:
-        return kpis.scalar_history(
-            self.period_calendar,
-            self.start,
-            self.end,
+    def _facts(self) -> dict[str, DataFrame]:
+        return dict(
             customers=self.dim_customer,
             products=self.dim_product,
             fact_items=self.fact_order_items,
@@ -184,6 +180,26 @@ class Warehouse:
             fact_tickets=self.fact_support_tickets,
         )
 
+    def source_history(self, source: str) -> DataFrame:
+        """Whole-business KPIs computed from one source frame only."""
+        if source not in self._source_histories:
+            self._source_histories[source] = kpis.source_history(
+                source, self.period_calendar, self.start, self.end, **self._facts()
+            )
+        return self._source_histories[source]
+
+    @cached_property
+    def _source_histories(self) -> dict[str, DataFrame]:
+        return {}
+
+    @cached_property
+    def scalar_history(self) -> DataFrame:
+        parts = [self.source_history(s) for s in kpis.KPI_SOURCES]
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
     @cached_property
     def sliced_history(self) -> DataFrame:
         return kpis.sliced_history(
@@ -202,8 +218,9 @@ class Warehouse:
 
     def history(self, kpi: str) -> DataFrame:
         """History of one KPI only (the other KPIs are never computed)."""
-        source = self.sliced_history if kpi in kpis.SLICED_KPIS else self.scalar_history
-        return source.where(F.col("kpi_name") == kpi)
+        if kpi in kpis.SLICED_KPIS:
+            return self.sliced_history.where(F.col("kpi_name") == kpi)
+        return self.source_history(kpis.SOURCE_OF[kpi]).where(F.col("kpi_name") == kpi)
 
     @cached_property
     def fact_daily_kpis(self) -> DataFrame:
