@@ -16,6 +16,7 @@ landing whole in one reducer.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -166,29 +167,30 @@ class IngestOutput:
 def write_ingest(raw: dict[str, DataFrame], root: str) -> IngestOutput:
     """Write clean current-state tables, quarantined rows and the report.
 
-    The per-key summary of each feed is persisted while its three outputs are
-    written, so the feed is shuffled once; persistence is lineage-backed, so a
-    lost executor only costs recomputation of its blocks.
+    Each feed's per-key summary is persisted while its outputs are written,
+    so the feed is shuffled once; persistence is lineage-backed, so a lost
+    executor only costs recomputation of its blocks.  The six feeds are
+    independent and run as concurrent Spark jobs.
     """
     out = IngestOutput(root)
-    reports = []
-    for name, feed in FEEDS.items():
+
+    def one(name: str):
+        feed = FEEDS[name]
         summary = version_summary(raw[name], feed).persist()
         try:
             bad = F.size("broken_rules") > 0
-            summary.where(~bad).select(*feed.column_names).write.mode("overwrite").parquet(
-                out.kept(name)
+            summary.where(~bad).select(*feed.column_names).write.mode("overwrite").parquet(out.kept(name))
+            summary.where(bad).select(*feed.column_names, "broken_rules").write.mode("overwrite").parquet(
+                out.quarantine(name)
             )
-            summary.where(bad).select(*feed.column_names, "broken_rules").write.mode(
-                "overwrite"
-            ).parquet(out.quarantine(name))
-            reports.append(ingest_counts(summary, feed).collect()[0])
+            return ingest_counts(summary, feed).collect()[0]
         finally:
             summary.unpersist()
+
+    with ThreadPoolExecutor(max_workers=len(FEEDS)) as pool:
+        reports = list(pool.map(one, list(FEEDS)))
     spark = next(iter(raw.values())).sparkSession
-    spark.createDataFrame(reports, schema=_REPORT_SCHEMA).coalesce(1).write.mode(
-        "overwrite"
-    ).parquet(out.report)
+    spark.createDataFrame(reports, schema=_REPORT_SCHEMA).coalesce(1).write.mode("overwrite").parquet(out.report)
     return out
 
 

@@ -39,6 +39,7 @@ from martlet.plans.store import (
     to_micros,
     write_kpi_facts,
     write_star,
+    write_versions,
 )
 from martlet.plans.warehouse import Warehouse
 from martlet.sources.feeds import FEEDS, Feed, loaded_by
@@ -121,14 +122,14 @@ def load_batch(
     current = store.current()
     prev_id, prev_cutoff = current if current else (None, None)
     build_id = store.new_build_id()
-    kept = {}
+    upper = F.timestamp_micros(F.lit(to_micros(cutoff)))
+    lower = F.timestamp_micros(F.lit(to_micros(prev_cutoff))) if prev_cutoff else None
+    versions = {}
     for name, feed in FEEDS.items():
-        upper = F.timestamp_micros(F.lit(to_micros(cutoff)))
-        lower = F.timestamp_micros(F.lit(to_micros(prev_cutoff))) if prev_cutoff else None
         batch = loaded_by(raw[name], feed, upper, lower)
         previous = store.read(f"{VERSIONS}/{name}", prev_id) if prev_id else None
-        versions = store.write(build_id, f"{VERSIONS}/{name}", upsert_versions(previous, batch, feed))
-        kept[name] = versions.where(F.size(ingest.broken_rules(feed)) == 0)
+        versions[name] = upsert_versions(previous, batch, feed)
+    kept = write_versions(store, build_id, versions)
     wh = write_star(store, build_id, Warehouse(spark, kept, start=start))
     if prev_id is None:
         history = wh.kpi_history

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,9 @@ FACT_MONTHS = {
 }
 MONTH_KEY = "month_key"
 
+# Independent table writes submitted to the scheduler at the same time.
+MAX_CONCURRENT_WRITES = 8
+
 # The cutoff is kept as UTC epoch microseconds, free of any time zone setting.
 MANIFEST_SCHEMA = "build_id string, published_at timestamp, cutoff_micros bigint"
 
@@ -145,28 +149,59 @@ class WarehouseStore:
         return read.drop(MONTH_KEY) if name in FACT_MONTHS else read
 
 
+def write_all(store: WarehouseStore, build_id: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Write independent tables of a build as concurrent Spark jobs.
+
+    Each table is its own job; submitting them together lets the scheduler
+    fill the cluster with the tasks of several small writes at once.  Returns
+    every table read back from storage.
+    """
+    names = list(tables)
+    with ThreadPoolExecutor(max_workers=max(1, min(MAX_CONCURRENT_WRITES, len(names)))) as pool:
+        written = list(pool.map(lambda n: store.write(build_id, n, tables[n]), names))
+    return dict(zip(names, written))
+
+
 def write_star(store: WarehouseStore, build_id: str, wh: Warehouse) -> Warehouse:
     """Write calendar, lookups, entity dimensions and facts of ``wh``.
 
     Returns a warehouse whose dimensions and facts are the written tables, so
     KPI history is computed from storage instead of re-running the joins.
     """
-    stored: dict[str, DataFrame] = {}
-    stored["dim_date"] = store.write(build_id, "dim_date", wh.dim_date)
-    stored["lookups"] = store.write(build_id, "_lookups", wh.lookups)
-    for dim, (table, _, _) in lookups.LOOKUP_TABLES.items():
-        store.write(build_id, table, lookups.lookup_table(stored["lookups"], dim))
-    store.write(build_id, "dim_kpi", wh.dim_kpi)
-    for name in ("dim_customer", "dim_product", "fact_order_items", "fact_payments", "fact_support_tickets"):
-        stored[name] = store.write(build_id, name, getattr(wh, name))
+    names = ("dim_date", "dim_kpi", "dim_customer", "dim_product", "fact_order_items", "fact_payments",
+             "fact_support_tickets")
+    stored = write_all(store, build_id, {"_lookups": wh.lookups, **{n: getattr(wh, n) for n in names}})
+    stored["lookups"] = stored.pop("_lookups")
+    write_all(
+        store,
+        build_id,
+        {table: lookups.lookup_table(stored["lookups"], dim) for dim, (table, _, _) in lookups.LOOKUP_TABLES.items()},
+    )
+    stored.pop("dim_kpi")
     return Warehouse(wh.spark, wh.kept, start=wh.start, end=wh.end, stored=stored)
 
 
 def write_kpi_facts(store: WarehouseStore, build_id: str, history: DataFrame) -> None:
     """Write the exact KPI history once and cut the three KPI facts from it."""
     hist = store.write(build_id, HISTORY, history)
-    for grain, name in (("day", "fact_daily_kpis"), ("week", "fact_weekly_kpis"), ("month", "fact_monthly_kpis")):
-        store.write(build_id, name, kpis.kpi_fact(hist, grain))
+    write_all(
+        store,
+        build_id,
+        {
+            name: kpis.kpi_fact(hist, grain)
+            for grain, name in (("day", "fact_daily_kpis"), ("week", "fact_weekly_kpis"), ("month", "fact_monthly_kpis"))
+        },
+    )
+
+
+def write_versions(
+    store: WarehouseStore, build_id: str, versions: dict[str, DataFrame]
+) -> dict[str, DataFrame]:
+    """Write each feed's current versions; return the kept (valid) ones."""
+    written = write_all(store, build_id, {f"{VERSIONS}/{n}": df for n, df in versions.items()})
+    return {
+        n: written[f"{VERSIONS}/{n}"].where(F.size(ingest.broken_rules(FEEDS[n])) == 0) for n in versions
+    }
 
 
 def refresh(
@@ -183,10 +218,9 @@ def refresh(
     build id.
     """
     build_id = store.new_build_id()
-    kept = {}
-    for name, feed in FEEDS.items():
-        versions = store.write(build_id, f"{VERSIONS}/{name}", ingest.current_versions(raw[name], feed))
-        kept[name] = versions.where(F.size(ingest.broken_rules(feed)) == 0)
+    kept = write_versions(
+        store, build_id, {name: ingest.current_versions(raw[name], feed) for name, feed in FEEDS.items()}
+    )
     wh = write_star(store, build_id, Warehouse(spark, kept, start=start, end=end))
     write_kpi_facts(store, build_id, wh.kpi_history)
     store.publish(build_id)
