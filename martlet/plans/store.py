@@ -142,6 +142,9 @@ class WarehouseStore:
         if name in FACT_MONTHS:
             day = F.col(FACT_MONTHS[name])
             writer = df.withColumn(MONTH_KEY, (F.year(day) * 100 + F.month(day)).cast("int"))
+            # Sorting within each task (no shuffle) clusters rows by date, so
+            # Parquet statistics let date filters skip row groups.
+            writer = writer.sortWithinPartitions(MONTH_KEY, FACT_MONTHS[name])
             writer.write.mode("overwrite").partitionBy(MONTH_KEY).parquet(path)
         else:
             writer.write.mode("overwrite").parquet(path)

@@ -94,6 +94,33 @@ class Warehouse:
         kept = {name: spark.read.parquet(out.kept(name)) for name in FEEDS}
         return cls(spark, kept, **kwargs)
 
+    @classmethod
+    def from_store(cls, store, build_id: str | None = None) -> "Warehouse":
+        """Warehouse over a published build: every table is read from storage.
+
+        Metric queries then read the stored KPI history instead of computing
+        it; the anchor is the last day of the stored calendar.
+        """
+        from martlet.plans.store import HISTORY, VERSIONS
+
+        if build_id is None:
+            found = store.current()
+            if found is None:
+                raise FileNotFoundError(f"no published build under {store.root}")
+            build_id = found[0]
+        versions = {n: store.read(f"{VERSIONS}/{n}", build_id) for n in FEEDS}
+        kept = {n: v.where(F.size(ingest.broken_rules(FEEDS[n])) == 0) for n, v in versions.items()}
+        stored = {
+            name: store.read(name, build_id)
+            for name in ("dim_date", "dim_customer", "dim_product", "fact_order_items", "fact_payments",
+                         "fact_support_tickets")
+        }
+        stored["lookups"] = store.read("_lookups", build_id)
+        stored["kpi_history"] = store.read(HISTORY, build_id)
+        end = stored["dim_date"].agg(F.max("full_date")).scalar()
+        start = stored["dim_date"].agg(F.min("full_date")).scalar()
+        return cls(store.spark, kept, start=start, end=end, stored=stored)
+
     # ------------------------------------------------------------- calendar
 
     @property
@@ -182,6 +209,9 @@ class Warehouse:
 
     def source_history(self, source: str) -> DataFrame:
         """Whole-business KPIs computed from one source frame only."""
+        if "kpi_history" in self.stored:
+            names = kpis.KPI_SOURCES[source]
+            return self.stored["kpi_history"].where(F.col("kpi_name").isin(*names))
         if source not in self._source_histories:
             self._source_histories[source] = kpis.source_history(
                 source, self.period_calendar, self.start, self.end, **self._facts()
@@ -202,6 +232,8 @@ class Warehouse:
 
     @cached_property
     def sliced_history(self) -> DataFrame:
+        if "kpi_history" in self.stored:
+            return self.stored["kpi_history"].where(F.col("kpi_name").isin(*kpis.SLICED_KPIS))
         return kpis.sliced_history(
             self.start,
             self.end,
@@ -214,6 +246,8 @@ class Warehouse:
     def kpi_history(self) -> DataFrame:
         """All KPIs of all grains: grain, period_start, period_end, kpi_name,
         six slice columns and an exact ``kpi_value``."""
+        if "kpi_history" in self.stored:
+            return self.stored["kpi_history"]
         return self.scalar_history.unionByName(self.sliced_history)
 
     def history(self, kpi: str) -> DataFrame:

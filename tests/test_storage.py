@@ -9,7 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from martlet.plans import incremental, store
+from martlet.plans import incremental, metrics, reports, store
 from martlet.plans.warehouse import WAREHOUSE_TABLES, Warehouse
 from martlet.sources.feeds import FEEDS, loaded_by, read_feeds
 
@@ -96,3 +96,20 @@ def test_upsert_keeps_the_newest_version(spark):
     )
     out = {r.ticket_id: r.ticket_status for r in incremental.upsert_versions(previous, batch, feed).collect()}
     assert out == {1: "closed", 2: "open", 3: "open"}
+
+
+def test_queries_over_a_stored_build_match_the_lazy_warehouse(spark, small_dir):
+    raw = read_feeds(spark, small_dir)
+    st = store.WarehouseStore(spark, tempfile.mkdtemp(prefix="store-"))
+    store.refresh(spark, raw, st)
+    stored, lazy = Warehouse.from_store(st), Warehouse.from_raw(raw)
+    checks = [
+        lambda wh: metrics.kpi_query(wh, metrics.MetricRequest("net_revenue", grain="week")),
+        lambda wh: metrics.kpi_query(wh, metrics.MetricRequest("payments_collected", dimensions=("payment_method",))),
+        lambda wh: metrics.fact_query(wh, metrics.MetricRequest("items_sold", dimensions=("product",))),
+        lambda wh: metrics.compare_periods(wh, "net_revenue", "month"),
+        lambda wh: reports.snapshot_latest_day(wh),
+        lambda wh: reports.best_selling_products(wh),
+    ]
+    for check in checks:
+        assert _same_rows(check(stored), check(lazy))
