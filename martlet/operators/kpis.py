@@ -135,11 +135,20 @@ def daily_count(df: DataFrame, date_col: str, name: str) -> DataFrame:
     return df.groupBy(F.col(date_col).alias("day")).agg(F.count(F.lit(1)).alias(name))
 
 
-def daily_slices(fact_items: DataFrame, fact_payments: DataFrame, fact_tickets: DataFrame) -> DataFrame:
-    """Sparse per-day members of the six sliced KPIs: (day, kpi_name, member, value).
+# Source frame of each sliced KPI.
+SLICE_SOURCES = {
+    "sales": ("revenue_by_segment", "revenue_by_country", "revenue_by_category", "revenue_by_channel"),
+    "payments": ("payments_by_method",),
+    "tickets": ("tickets_by_type",),
+}
+SLICE_SOURCE_OF = {kpi: source for source, names in SLICE_SOURCES.items() for kpi in names}
+
+
+def daily_sales_slices(fact_items: DataFrame) -> DataFrame:
+    """Per day and member, net revenue of the four sales breakdowns.
 
-    The four revenue breakdowns share one pass over completed lines: each line
-    is emitted once per breakdown and partially aggregated before the shuffle.
+    The breakdowns share one pass over completed lines: each line is emitted
+    once per breakdown and partially aggregated before the shuffle.
     """
     lines = completed_lines(fact_items).select(
         F.col("order_date").alias("day"),
@@ -147,28 +156,32 @@ def daily_slices(fact_items: DataFrame, fact_payments: DataFrame, fact_tickets:
         F.explode(
             F.array(
                 *[
-                    F.struct(F.lit(kpi).alias("kpi_name"), F.col(col).alias("member"))
-                    for kpi, (col, _) in SLICED_KPIS.items()
-                    if col in ("segment", "country", "category", "channel")
+                    F.struct(F.lit(kpi).alias("kpi_name"), F.col(SLICED_KPIS[kpi][0]).alias("member"))
+                    for kpi in SLICE_SOURCES["sales"]
                 ]
             )
         ).alias("s"),
     )
-    revenue = lines.groupBy("day", "s.kpi_name", "s.member").agg(
-        F.sum("net_revenue").cast(VALUE).alias("value")
-    )
-    paid = (
+    return lines.groupBy("day", "s.kpi_name", "s.member").agg(F.sum("net_revenue").cast(VALUE).alias("value"))
+
+
+def daily_payment_slices(fact_payments: DataFrame) -> DataFrame:
+    """Per day and payment method, the paid amount."""
+    return (
         fact_payments.where(F.col("payment_status") == PAID)
         .groupBy(F.col("payment_date").alias("day"), F.col("payment_method").alias("member"))
         .agg(F.sum("payment_amount").cast(VALUE).alias("value"))
         .select("day", F.lit("payments_by_method").alias("kpi_name"), "member", "value")
     )
-    tickets = (
+
+
+def daily_ticket_slices(fact_tickets: DataFrame) -> DataFrame:
+    """Per day and ticket type, the tickets opened."""
+    return (
         fact_tickets.groupBy(F.col("created_date").alias("day"), F.col("ticket_type").alias("member"))
         .agg(F.count(F.lit(1)).cast(VALUE).alias("value"))
         .select("day", F.lit("tickets_by_type").alias("kpi_name"), "member", "value")
     )
-    return revenue.select("day", "kpi_name", "member", "value").unionByName(paid).unionByName(tickets)
 
 
 # -------------------------------------------------------------- period level
@@ -280,24 +293,27 @@ def scalar_history(periods: DataFrame, start: Column, end: Column, **facts: Data
     return out
 
 
-def sliced_history(
+def sliced_source_history(
+    source: str,
     start: Column,
     end: Column,
     *,
     fact_items: DataFrame,
     fact_payments: DataFrame,
     fact_tickets: DataFrame,
+    **_: DataFrame,
 ) -> DataFrame:
-    """The six sliced KPIs in long form: one row per period and member.
+    """The sliced KPIs of one source frame in long form: one row per period and member.
 
-    One rolled-up frame holds all six breakdowns; each row's member lands in
-    its KPI's slice column and the other five read 'all'.  A filter on
-    ``kpi_name`` is pushed below the roll-up, so asking for one breakdown
-    only aggregates its own source.
+    Each row's member lands in its KPI's slice column and the other five read
+    'all'.
     """
-    rolled = rollup(
-        daily_slices(fact_items, fact_payments, fact_tickets), start, end, keys=["kpi_name", "member"]
-    )
+    daily = {
+        "sales": lambda: daily_sales_slices(fact_items),
+        "payments": lambda: daily_payment_slices(fact_payments),
+        "tickets": lambda: daily_ticket_slices(fact_tickets),
+    }[source]()
+    rolled = rollup(daily, start, end, keys=["kpi_name", "member"])
     member = F.when(
         F.col("member") == ALL_MEMBER,
         F.raise_error(F.lit("a member label 'all' collides with the unsliced member")),
@@ -317,6 +333,15 @@ def sliced_history(
     )
 
 
+def sliced_history(start: Column, end: Column, **facts: DataFrame) -> DataFrame:
+    """The six sliced KPIs in long form: one row per period and member."""
+    parts = [sliced_source_history(s, start, end, **facts) for s in SLICE_SOURCES]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def whole_business(history: DataFrame) -> Column:
     """True on rows that are not sliced by any column."""
     cond = F.lit(True)

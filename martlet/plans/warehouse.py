@@ -230,17 +230,25 @@ class Warehouse:
             out = out.unionByName(p)
         return out
 
+    def sliced_source_history(self, source: str) -> DataFrame:
+        """Sliced KPIs computed from one source frame only."""
+        if "kpi_history" in self.stored:
+            names = kpis.SLICE_SOURCES[source]
+            return self.stored["kpi_history"].where(F.col("kpi_name").isin(*names))
+        key = f"sliced:{source}"
+        if key not in self._source_histories:
+            self._source_histories[key] = kpis.sliced_source_history(
+                source, self.start, self.end, **self._facts()
+            )
+        return self._source_histories[key]
+
     @cached_property
     def sliced_history(self) -> DataFrame:
-        if "kpi_history" in self.stored:
-            return self.stored["kpi_history"].where(F.col("kpi_name").isin(*kpis.SLICED_KPIS))
-        return kpis.sliced_history(
-            self.start,
-            self.end,
-            fact_items=self.fact_order_items,
-            fact_payments=self.fact_payments,
-            fact_tickets=self.fact_support_tickets,
-        )
+        parts = [self.sliced_source_history(s) for s in kpis.SLICE_SOURCES]
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
 
     @cached_property
     def kpi_history(self) -> DataFrame:
@@ -253,7 +261,7 @@ class Warehouse:
     def history(self, kpi: str) -> DataFrame:
         """History of one KPI only (the other KPIs are never computed)."""
         if kpi in kpis.SLICED_KPIS:
-            return self.sliced_history.where(F.col("kpi_name") == kpi)
+            return self.sliced_source_history(kpis.SLICE_SOURCE_OF[kpi]).where(F.col("kpi_name") == kpi)
         return self.source_history(kpis.SOURCE_OF[kpi]).where(F.col("kpi_name") == kpi)
 
     @cached_property
