@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlet.operators import audits, ingest, kpis, lookups
-from martlet.plans import analyses, drilldown, incremental, metrics, reconcile, reports, sql
+from martlet.plans import analyses, drilldown, incremental, metrics, operations, reconcile, reports, sql
 from martlet.plans import store as store_mod
 from martlet.plans.store import WarehouseStore
 from martlet.plans.warehouse import Warehouse
@@ -456,3 +456,17 @@ def dim_append_new(spark: SparkSession, path: str, cutoff: dt.datetime = DEFAULT
 def star_drilldown(spark: SparkSession, path: str, subject: str = "sales") -> DataFrame:
     """Fact rows with labels, date parts and entity attributes for drill-down."""
     return drilldown.drilldown(_warehouse(spark, path), subject)
+
+
+# ------------------------------------------------------ operational follow-ups
+
+
+def ticket_backlog(spark: SparkSession, path: str) -> DataFrame:
+    """Tickets waiting (open or pending the customer) at the end of each calendar day."""
+    wh = _warehouse(spark, path)
+    return operations.ticket_backlog(read_feeds(spark, path)["support_tickets"], wh.dim_date)
+
+
+def payment_reconciliation(spark: SparkSession, path: str) -> DataFrame:
+    """Per order month, completed orders paid exactly, short, over or not at all."""
+    return operations.payment_reconciliation(_warehouse(spark, path))
