@@ -87,3 +87,21 @@ def test_replayed_batch_is_applied_once(spark, repeat):
         state.apply(batch, 0)
     assert state.current().count() == 1
     assert state.last_committed() == 0
+
+
+def test_compaction_keeps_the_same_state(spark):
+    feed = FEEDS["support_tickets"]
+    state = VersionedState(spark, tempfile.mkdtemp(prefix="compact-"), feed, compact_every=2)
+    day = dt.date(2024, 1, 1)
+    statuses = ["open", "pending_customer", "resolved", "closed", "open"]
+    for i, status in enumerate(statuses):
+        ts = dt.datetime(2024, 1, 1 + i, tzinfo=dt.timezone.utc)
+        # Made-up versions of two tickets, one new version per micro-batch.
+        batch = spark.createDataFrame(
+            [(1, 5, None, day, "other", "low", status, ts), (2 + i, 6, None, day, "other", "low", "open", ts)],
+            feed.schema,
+        )
+        state.apply(batch, i)
+    current = {r.ticket_id: r.ticket_status for r in state.current().collect()}
+    assert current == {1: "open", 2: "open", 3: "open", 4: "open", 5: "open", 6: "open"}
+    assert any(kind == "snapshot" for _, kind in state._commit_log())
