@@ -470,3 +470,8 @@ def ticket_backlog(spark: SparkSession, path: str) -> DataFrame:
 def payment_reconciliation(spark: SparkSession, path: str) -> DataFrame:
     """Per order month, completed orders paid exactly, short, over or not at all."""
     return operations.payment_reconciliation(_warehouse(spark, path))
+
+
+def customer_cohort_revenue(spark: SparkSession, path: str) -> DataFrame:
+    """Completed net revenue, buyers and orders per signup-month cohort and order month."""
+    return operations.customer_cohort_revenue(_warehouse(spark, path))

@@ -1,4 +1,4 @@
-"""Operational follow-ups: the open-ticket backlog and payment settlement.
+"""Operational follow-ups: ticket backlog, payment settlement and customer cohorts.
 
 * :func:`ticket_backlog` - tickets still waiting at the end of each calendar
   day, from the ticket change log.  Unlike ``open_ticket_count`` (tickets
@@ -6,9 +6,12 @@
   each day.
 * :func:`payment_reconciliation` - per order month, how many completed orders
   were paid exactly, short, over or not at all, and the amounts involved.
+* :func:`customer_cohort_revenue` - revenue, buyers and orders per signup
+  cohort and order month.
 
-Both reduce rows to small per-day or per-order aggregates before anything
-global happens; the only un-partitioned window runs over one row per day.
+All three reduce rows to small per-day, per-order or per-customer aggregates
+before anything global happens; the only un-partitioned window runs over one
+row per day.
 """
 
 from __future__ import annotations
@@ -94,3 +97,37 @@ def payment_reconciliation(wh: Warehouse) -> DataFrame:
         cents(F.sum("collected")).alias("collected"),
         cents(F.sum("collected") - F.sum("due")).alias("difference"),
     )
+
+
+def customer_cohort_revenue(wh: Warehouse) -> DataFrame:
+    """Completed net revenue per signup-month cohort and order month.
+
+    Lines are first reduced to one row per (customer, order month, order) and
+    then per (customer, order month), so a customer with a very large share of
+    orders is a handful of rows by the time it meets the customer dimension.
+    Columns: cohort_month, order_month, months_since_signup, customers
+    (distinct buyers), orders, net_revenue.
+    """
+    per_order = (
+        kpis.completed_lines(wh.fact_order_items)
+        .groupBy("customer_id", F.trunc("order_date", "month").alias("order_month"), "order_id")
+        .agg(F.sum("net_revenue").alias("net_revenue"))
+    )
+    per_customer = per_order.groupBy("customer_id", "order_month").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("net_revenue").alias("net_revenue")
+    )
+    cohorts = wh.dim_customer.select("customer_id", F.trunc("signup_date", "month").alias("cohort_month"))
+    joined = per_customer.join(cohorts, "customer_id")
+    out = joined.groupBy("cohort_month", "order_month").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.sum("orders").alias("orders"),
+        F.sum("net_revenue").alias("net_revenue"),
+    )
+    return out.select(
+        "cohort_month",
+        "order_month",
+        F.months_between("order_month", "cohort_month").cast("int").alias("months_since_signup"),
+        "customers",
+        "orders",
+        cents(F.col("net_revenue")).alias("net_revenue"),
+    )

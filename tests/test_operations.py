@@ -63,3 +63,23 @@ def test_payment_reconciliation_matches_per_order_sums(spark, sf_dir):
     )
     assert has_paid.any()
     assert_frames_match(got, expected, abs_=0.0051)
+
+
+def test_customer_cohorts_match_pandas(spark, sf_dir):
+    got = jobs.customer_cohort_revenue(spark, sf_dir).toPandas()
+    wh = Warehouse.from_feeds(spark, sf_dir)
+    lines = wh.fact_order_items.toPandas()
+    lines = lines[lines["order_status"] == "completed"]
+    cust = wh.dim_customer.toPandas()[["customer_id", "signup_date"]]
+    df = lines.merge(cust, on="customer_id")
+    df["cohort_month"] = df["signup_date"].map(lambda d: d.replace(day=1))
+    df["order_month"] = df["order_date"].map(lambda d: d.replace(day=1))
+    rows = []
+    for (cohort, month), g in df.groupby(["cohort_month", "order_month"]):
+        months = (month.year - cohort.year) * 12 + month.month - cohort.month
+        total = sum(g["net_revenue"])
+        rows.append((cohort, month, months, g["customer_id"].nunique(), g["order_id"].nunique(), float(total)))
+    expected = pd.DataFrame(
+        rows, columns=["cohort_month", "order_month", "months_since_signup", "customers", "orders", "net_revenue"]
+    )
+    assert_frames_match(got, expected, abs_=0.0051)
