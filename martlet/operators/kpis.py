@@ -250,11 +250,8 @@ def average_order_value(net: Column, orders: Column) -> Column:
     ).otherwise(F.lit(0))
 
 
-def source_history(
+def _daily_source(
     source: str,
-    periods: DataFrame,
-    start: Column,
-    end: Column,
     *,
     customers: DataFrame,
     products: DataFrame,
@@ -262,35 +259,49 @@ def source_history(
     fact_payments: DataFrame,
     fact_tickets: DataFrame,
 ) -> DataFrame:
-    """The whole-business KPIs of one source frame, one row per period and KPI.
-
-    The source is aggregated to days once, rolled up to all three grains in
-    one grouped pass, zero-filled against the period calendar and unpivoted.
-    """
-    daily = {
+    return {
         "customers": lambda: daily_count(customers, "signup_date", "new_customers"),
         "products": lambda: daily_count(products, "created_date", "new_products"),
         "sales": lambda: daily_sales(fact_items),
         "payments": lambda: daily_payments(fact_payments),
         "tickets": lambda: daily_tickets(fact_tickets),
     }[source]()
-    wide = dense(periods, rollup(daily, start, end))
+
+
+def _kpi_values(names) -> dict[str, Column]:
     values = {}
-    for kpi in KPI_SOURCES[source]:
+    for kpi in names:
         if kpi == "avg_order_value":
             values[kpi] = average_order_value(F.col("net_revenue"), F.col("completed_orders"))
         else:
             values[kpi] = F.col(kpi)
-    return _unsliced_rows(wide, values)
+    return values
+
+
+def source_history(source: str, periods: DataFrame, start: Column, end: Column, **facts: DataFrame) -> DataFrame:
+    """The whole-business KPIs of one source frame, one row per period and KPI.
+
+    The source is aggregated to days once, rolled up to all three grains in
+    one grouped pass, zero-filled against the period calendar and unpivoted.
+    Asking for one KPI computes only its source.
+    """
+    wide = dense(periods, rollup(_daily_source(source, **facts), start, end))
+    return _unsliced_rows(wide, _kpi_values(KPI_SOURCES[source]))
 
 
 def scalar_history(periods: DataFrame, start: Column, end: Column, **facts: DataFrame) -> DataFrame:
-    """The eleven whole-business KPIs in long form, one row per period each."""
-    parts = [source_history(s, periods, start, end, **facts) for s in KPI_SOURCES]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """The eleven whole-business KPIs in long form, one row per period each.
+
+    The five daily source frames are stacked (each fills its own measure
+    columns) and rolled up, zero-filled and unpivoted once, so the whole set
+    costs one roll-up instead of one per source.
+    """
+    frames = [_daily_source(s, **facts) for s in KPI_SOURCES]
+    daily = frames[0]
+    for f in frames[1:]:
+        daily = daily.unionByName(f, allowMissingColumns=True)
+    wide = dense(periods, rollup(daily, start, end))
+    return _unsliced_rows(wide, _kpi_values(SCALAR_KPIS))
 
 
 def sliced_source_history(

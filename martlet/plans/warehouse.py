@@ -224,11 +224,9 @@ class Warehouse:
 
     @cached_property
     def scalar_history(self) -> DataFrame:
-        parts = [self.source_history(s) for s in kpis.KPI_SOURCES]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        if "kpi_history" in self.stored:
+            return self.stored["kpi_history"].where(F.col("kpi_name").isin(*kpis.SCALAR_KPIS))
+        return kpis.scalar_history(self.period_calendar, self.start, self.end, **self._facts())
 
     def sliced_source_history(self, source: str) -> DataFrame:
         """Sliced KPIs computed from one source frame only."""
