@@ -21,12 +21,12 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_table_matches_reference(spark, sf_dir, duck, name, job, sql):
+def test_table_matches_duckdb_statement(spark, sf_dir, duck, name, job, sql):
     expected = duck.sql(reference_sql(sql)).df()
     assert_frames_match(job(spark, sf_dir), expected)
 
 
-def test_ingest_report_matches_reference(spark, sf_dir, duck):
+def test_ingest_report_matches_duckdb_statement(spark, sf_dir, duck):
     expected = duck.sql(reference_sql(ingest.INGEST_REPORT_SQL)).df()
     got = jobs.ingest_summary(spark, sf_dir)
     assert_frames_match(got, expected)
