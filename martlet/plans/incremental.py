@@ -8,7 +8,10 @@ most the next cutoff:
    plus the batch's rows (the newest load timestamp wins, copies change
    nothing); untouched keys are carried over with an anti join.
 2. **Rebuild the star** from the kept current versions (validation applies to
-   the current version only, exactly as in a full refresh).
+   the current version only, exactly as in a full refresh).  Facts are
+   compared with the previous build month by month (row count and hash
+   sum); only months that changed are written, the others are reused from
+   the build that holds them.
 3. **Restate touched periods.**  The days whose fact or dimension rows
    changed - found by comparing row hashes of the previous and new tables -
    and the days around a moved calendar end mark the periods (day, week and
@@ -130,7 +133,7 @@ def load_batch(
         previous = store.read(f"{VERSIONS}/{name}", prev_id) if prev_id else None
         versions[name] = upsert_versions(previous, batch, feed)
     kept = write_versions(store, build_id, versions)
-    wh = write_star(store, build_id, Warehouse(spark, kept, start=start))
+    wh = write_star(store, build_id, Warehouse(spark, kept, start=start), previous=prev_id)
     if prev_id is None:
         history = wh.kpi_history
     else:

@@ -40,6 +40,10 @@ MAX_CONCURRENT_WRITES = 8
 # The cutoff is kept as UTC epoch microseconds, free of any time zone setting.
 MANIFEST_SCHEMA = "build_id string, published_at timestamp, cutoff_micros bigint"
 
+# Facts written month by month list which build holds each month here.
+MONTH_LISTING = "_months"
+LISTING_SCHEMA = "month_key int, build_id string"
+
 # Internal tables kept next to the published ones: the exact KPI history the
 # three KPI facts are cut from, and each feed's current versions (used by
 # incremental loads to apply the next batch).
@@ -116,9 +120,72 @@ class WarehouseStore:
             if found is None:
                 raise FileNotFoundError(f"no published build under {self.root}")
             build_id = found[0]
+        if name in FACT_MONTHS:
+            months = self.month_listing(build_id, name)
+            if months is not None:
+                return self._read_months(name, months)
         df = self.spark.read.parquet(self.table_path(build_id, name))
         return df.drop(MONTH_KEY) if name in FACT_MONTHS else df
 
+    # --------------------------------------------------- month-level reuse
+
+    def listing_path(self, build_id: str, name: str) -> str:
+        return f"{self.table_path(build_id, name)}/{MONTH_LISTING}"
+
+    def month_listing(self, build_id: str, name: str) -> list[tuple[int, str]] | None:
+        """(month_key, build holding that month) of a fact written month by month.
+
+        None when the table was written whole.  The listing has one row per
+        business month, so it is small by construction.
+        """
+        try:
+            rows = self.spark.read.schema(LISTING_SCHEMA).parquet(self.listing_path(build_id, name)).collect()
+        except Exception as err:  # the table was written whole
+            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+                return None
+            raise
+        return sorted((r.month_key, r.build_id) for r in rows)
+
+    def _read_months(self, name: str, months: list[tuple[int, str]]) -> DataFrame:
+        paths = [f"{self.table_path(b, name)}/{MONTH_KEY}={m}" for m, b in months]
+        # Month folders of several builds: read them as plain folders (the
+        # month key is not a column of the published table).
+        return self.spark.read.option("recursiveFileLookup", "true").parquet(*paths)
+
+    def write_changed_months(self, build_id: str, name: str, df: DataFrame, previous: str) -> DataFrame:
+        """Write only the months of a fact that differ from ``previous``'s.
+
+        Each month's rows are summarised by a count and a sum of row hashes;
+        months whose summary matches the previous build are not rewritten but
+        listed as still held by the build that wrote them.
+        """
+        old = self.read(name, previous)
+        old_months = self.month_listing(previous, name)
+        if old_months is None:
+            old_months = [(m, previous) for (m,) in _month_keys(old, name)]
+        holder = dict(old_months)
+        digest_new = _month_digest(df, name).withColumnRenamed("d", "d_new").withColumnRenamed("n", "n_new")
+        digest_old = _month_digest(old, name).withColumnRenamed("d", "d_old").withColumnRenamed("n", "n_old")
+        cmp = digest_new.join(digest_old, MONTH_KEY, "left").collect()  # one row per month
+        changed = sorted(
+            r[MONTH_KEY] for r in cmp if r.n_old is None or r.n_old != r.n_new or r.d_old != r.d_new
+        )
+        present = sorted(r[MONTH_KEY] for r in cmp)
+        day = F.col(FACT_MONTHS[name])
+        rows = df.withColumn(MONTH_KEY, (F.year(day) * 100 + F.month(day)).cast("int")).where(
+            F.col(MONTH_KEY).isin(*changed)
+        )
+        rows.sortWithinPartitions(MONTH_KEY, FACT_MONTHS[name]).write.mode("overwrite").partitionBy(MONTH_KEY).parquet(
+            self.table_path(build_id, name)
+        )
+        listing = [(m, build_id if m in changed else holder[m]) for m in present]
+        if not listing:
+            return self.write(build_id, name, df)
+        self.spark.createDataFrame(listing, LISTING_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
+            self.listing_path(build_id, name)
+        )
+        return self.read(name, build_id)
+
     def tables(self, build_id: str | None = None) -> dict[str, DataFrame]:
         return {name: self.read(name, build_id) for name in WAREHOUSE_TABLES}
 
@@ -152,6 +219,21 @@ class WarehouseStore:
         return read.drop(MONTH_KEY) if name in FACT_MONTHS else read
 
 
+def _month_keys(df: DataFrame, name: str):
+    day = F.col(FACT_MONTHS[name])
+    return df.select((F.year(day) * 100 + F.month(day)).cast("int").alias(MONTH_KEY)).distinct().collect()
+
+
+def _month_digest(df: DataFrame, name: str) -> DataFrame:
+    """Per business month: row count and the sum of 64-bit row hashes."""
+    day = F.col(FACT_MONTHS[name])
+    cols = sorted(df.columns)
+    return df.groupBy((F.year(day) * 100 + F.month(day)).cast("int").alias(MONTH_KEY)).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.xxhash64(*cols).cast("decimal(38,0)")).alias("d"),
+    )
+
+
 def write_all(store: WarehouseStore, build_id: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Write independent tables of a build as concurrent Spark jobs.
 
@@ -165,15 +247,24 @@ def write_all(store: WarehouseStore, build_id: str, tables: dict[str, DataFrame]
     return dict(zip(names, written))
 
 
-def write_star(store: WarehouseStore, build_id: str, wh: Warehouse) -> Warehouse:
+def write_star(store: WarehouseStore, build_id: str, wh: Warehouse, previous: str | None = None) -> Warehouse:
     """Write calendar, lookups, entity dimensions and facts of ``wh``.
 
-    Returns a warehouse whose dimensions and facts are the written tables, so
-    KPI history is computed from storage instead of re-running the joins.
+    With a ``previous`` build, facts are written month by month and months
+    equal to the previous build's are reused, not rewritten.  Returns a
+    warehouse whose dimensions and facts are the written tables, so KPI
+    history is computed from storage instead of re-running the joins.
     """
-    names = ("dim_date", "dim_kpi", "dim_customer", "dim_product", "fact_order_items", "fact_payments",
-             "fact_support_tickets")
+    names = ("dim_date", "dim_kpi", "dim_customer", "dim_product")
+    if previous is None:
+        names += tuple(FACT_MONTHS)
     stored = write_all(store, build_id, {"_lookups": wh.lookups, **{n: getattr(wh, n) for n in names}})
+    if previous is not None:
+        with ThreadPoolExecutor(max_workers=len(FACT_MONTHS)) as pool:
+            facts = list(
+                pool.map(lambda n: store.write_changed_months(build_id, n, getattr(wh, n), previous), FACT_MONTHS)
+            )
+        stored.update(zip(FACT_MONTHS, facts))
     stored["lookups"] = stored.pop("_lookups")
     write_all(
         store,
