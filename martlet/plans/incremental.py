@@ -3,10 +3,11 @@
 A load applies the feed rows delivered after the last committed cutoff and at
 most the next cutoff:
 
-1. **Upsert versions.**  Each feed keeps its current version per key.  Keys
-   touched by the batch are re-resolved from their previous current version
-   plus the batch's rows (the newest load timestamp wins, copies change
-   nothing); untouched keys are carried over with an anti join.
+1. **Append versions.**  Each feed keeps a log of versions
+   (:class:`martlet.streaming.sources.VersionedState`): a batch appends only
+   its own newest version per key, and the current version per key is
+   resolved with a grouped ``max_by`` over the log (the newest load timestamp
+   wins, copies change nothing), compacted every few batches.
 2. **Rebuild the star** from the kept current versions (validation applies to
    the current version only, exactly as in a full refresh).  Facts are
    compared with the previous build month by month (row count and hash
@@ -36,13 +37,11 @@ from pyspark.sql import functions as F
 from martlet.operators import calendar, ingest
 from martlet.plans.store import (
     HISTORY,
-    VERSIONS,
     WarehouseStore,
     from_micros,
     to_micros,
     write_kpi_facts,
     write_star,
-    write_versions,
 )
 from martlet.plans.warehouse import Warehouse
 from martlet.sources.feeds import FEEDS, Feed, loaded_by
@@ -127,12 +126,14 @@ def load_batch(
     build_id = store.new_build_id()
     upper = F.timestamp_micros(F.lit(to_micros(cutoff)))
     lower = F.timestamp_micros(F.lit(to_micros(prev_cutoff))) if prev_cutoff else None
-    versions = {}
+    batch_id = to_micros(cutoff)
+    kept = {}
     for name, feed in FEEDS.items():
-        batch = loaded_by(raw[name], feed, upper, lower)
-        previous = store.read(f"{VERSIONS}/{name}", prev_id) if prev_id else None
-        versions[name] = upsert_versions(previous, batch, feed)
-    kept = write_versions(store, build_id, versions)
+        state = store.versions_state(name)
+        # Appends only this batch's newest versions; a batch already in the
+        # log (a run stopped before publishing) is not applied twice.
+        state.apply(loaded_by(raw[name], feed, upper, lower), batch_id)
+        kept[name] = state.as_of(batch_id).where(F.size(ingest.broken_rules(feed)) == 0)
     wh = write_star(store, build_id, Warehouse(spark, kept, start=start), previous=prev_id)
     if prev_id is None:
         history = wh.kpi_history

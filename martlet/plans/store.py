@@ -113,6 +113,17 @@ class WarehouseStore:
             return None
         return latest[0]["build_id"], from_micros(latest[0]["cutoff_micros"])
 
+    def versions_state(self, name: str):
+        """The log of current versions of one feed kept by incremental loads."""
+        from martlet.streaming.sources import VersionedState
+
+        return VersionedState(self.spark, f"{self.root}/versions/{name}", FEEDS[name], compact_every=8)
+
+    def cutoff_of(self, build_id: str) -> dt.datetime | None:
+        rows = self._manifest_rows()
+        found = rows.where(F.col("build_id") == build_id).collect() if rows is not None else []
+        return from_micros(found[0]["cutoff_micros"]) if found else None
+
     def read(self, name: str, build_id: str | None = None) -> DataFrame:
         """A table of the current (or the given) build."""
         if build_id is None:
@@ -120,6 +131,11 @@ class WarehouseStore:
             if found is None:
                 raise FileNotFoundError(f"no published build under {self.root}")
             build_id = found[0]
+        if name.startswith(f"{VERSIONS}/"):
+            cutoff = self.cutoff_of(build_id)
+            if cutoff is not None:
+                # Incremental builds keep versions in the shared log.
+                return self.versions_state(name.split("/", 1)[1]).as_of(to_micros(cutoff))
         if name in FACT_MONTHS:
             months = self.month_listing(build_id, name)
             if months is not None:

@@ -92,7 +92,11 @@ class VersionedState:
 
     def current(self) -> DataFrame | None:
         """The newest version of every key seen so far (None before any batch)."""
-        log = self._commit_log()
+        return self.as_of(None)
+
+    def as_of(self, batch_id: int | None) -> DataFrame | None:
+        """The newest version of every key over the batches up to ``batch_id``."""
+        log = [(b, kind) for b, kind in self._commit_log() if batch_id is None or b <= batch_id]
         if not log:
             return None
         snapshots = [b for b, kind in log if kind == "snapshot"]
