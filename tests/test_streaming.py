@@ -105,3 +105,16 @@ def test_compaction_keeps_the_same_state(spark):
     current = {r.ticket_id: r.ticket_status for r in state.current().collect()}
     assert current == {1: "open", 2: "open", 3: "open", 4: "open", 5: "open", 6: "open"}
     assert any(kind == "snapshot" for _, kind in state._commit_log())
+
+
+def test_state_as_of_an_earlier_batch_ignores_later_snapshots(spark):
+    feed = FEEDS["support_tickets"]
+    state = VersionedState(spark, tempfile.mkdtemp(prefix="asof-"), feed, compact_every=2)
+    day = dt.date(2024, 1, 1)
+    for i, status in enumerate(["open", "resolved", "closed"]):
+        ts = dt.datetime(2024, 1, 1 + i, tzinfo=dt.timezone.utc)
+        # Made-up versions of one ticket, one per micro-batch.
+        state.apply(spark.createDataFrame([(1, 5, None, day, "other", "low", status, ts)], feed.schema), i)
+    assert [r.ticket_status for r in state.as_of(0).collect()] == ["open"]
+    assert [r.ticket_status for r in state.as_of(1).collect()] == ["resolved"]
+    assert [r.ticket_status for r in state.as_of(2).collect()] == ["closed"]
