@@ -150,11 +150,11 @@ period_calendar AS (
   SELECT grain, period_start, period_end, CAST(count(*) AS INTEGER) AS days FROM (
     SELECT 'day' AS grain, full_date AS period_start, full_date AS period_end FROM dim_date
     UNION ALL
-    SELECT 'week', greatest(CAST(date_trunc('week', full_date) AS DATE), cal_start),
-           least(CAST(date_trunc('week', full_date) AS DATE) + 6, cal_end) FROM dim_date, cal
+    SELECT 'week', greatest(CAST(date_trunc('week', full_date) AS DATE), (SELECT cal_start FROM cal)),
+           least(CAST(date_trunc('week', full_date) AS DATE) + 6, (SELECT cal_end FROM cal)) FROM dim_date
     UNION ALL
-    SELECT 'month', greatest(CAST(date_trunc('month', full_date) AS DATE), cal_start),
-           least(last_day(full_date), cal_end) FROM dim_date, cal)
+    SELECT 'month', greatest(CAST(date_trunc('month', full_date) AS DATE), (SELECT cal_start FROM cal)),
+           least(last_day(full_date), (SELECT cal_end FROM cal)) FROM dim_date)
   GROUP BY ALL)
 """
 

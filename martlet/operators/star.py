@@ -160,10 +160,10 @@ def fact_support_tickets(
 STAR_SQL = """
 dim_customer AS (
   SELECT customer_id, signup_date, country, segment, status AS customer_status
-  FROM kept_customers, cal WHERE signup_date BETWEEN cal_start AND cal_end),
+  FROM kept_customers WHERE signup_date BETWEEN (SELECT cal_start FROM cal) AND (SELECT cal_end FROM cal)),
 dim_product AS (
   SELECT product_id, created_date, product_name, category, brand, base_price, product_status
-  FROM kept_products, cal WHERE created_date BETWEEN cal_start AND cal_end),
+  FROM kept_products WHERE created_date BETWEEN (SELECT cal_start FROM cal) AND (SELECT cal_end FROM cal)),
 fact_order_items AS (
   SELECT i.order_item_id, i.order_id, o.order_date, o.customer_id, i.product_id, c.country, c.segment,
          p.category, p.brand, o.channel, o.shipment_mode, o.order_status, i.quantity, i.unit_price,
@@ -171,23 +171,22 @@ fact_order_items AS (
          CAST(i.quantity * i.unit_price AS DECIMAL(24,4)) AS gross_revenue,
          CAST(i.quantity * i.unit_price * (1 - i.discount_rate) AS DECIMAL(24,4)) AS net_revenue
   FROM kept_order_items i
-  JOIN kept_shop_orders o ON o.order_id = i.order_id
-  JOIN cal ON o.order_date BETWEEN cal_start AND cal_end
+  JOIN kept_shop_orders o ON o.order_id = i.order_id AND o.order_date BETWEEN (SELECT cal_start FROM cal) AND (SELECT cal_end FROM cal)
   JOIN dim_customer c ON c.customer_id = o.customer_id
   JOIN dim_product p ON p.product_id = i.product_id),
 fact_payments AS (
   SELECT p.payment_id, p.order_id, p.payment_date, o.customer_id, p.payment_method, p.payment_amount,
          p.payment_status
   FROM kept_payments p
-  JOIN cal ON p.payment_date BETWEEN cal_start AND cal_end
   JOIN kept_shop_orders o ON o.order_id = p.order_id
-  WHERE o.customer_id IN (SELECT customer_id FROM dim_customer)),
+  WHERE p.payment_date BETWEEN (SELECT cal_start FROM cal) AND (SELECT cal_end FROM cal)
+    AND o.customer_id IN (SELECT customer_id FROM dim_customer)),
 fact_support_tickets AS (
   SELECT t.ticket_id, t.created_date, t.customer_id, t.order_id, c.country, c.segment, t.ticket_type,
          t.priority, t.ticket_status
   FROM kept_support_tickets t
-  JOIN cal ON t.created_date BETWEEN cal_start AND cal_end
-  JOIN dim_customer c ON c.customer_id = t.customer_id)
+  JOIN dim_customer c ON c.customer_id = t.customer_id
+  WHERE t.created_date BETWEEN (SELECT cal_start FROM cal) AND (SELECT cal_end FROM cal))
 """
 
 DIM_CUSTOMER_SQL = "SELECT * FROM dim_customer"

@@ -99,8 +99,8 @@ FROM fact_order_items WHERE order_status = 'completed' GROUP BY category
 
 TOP_BRAND_THIS_MONTH_SQL = """
 SELECT brand AS brand_name, round(sum(net_revenue), 2)::DOUBLE AS net_revenue
-FROM fact_order_items, cal
+FROM fact_order_items
 WHERE order_status = 'completed' AND brand IS NOT NULL
-  AND order_date BETWEEN CAST(date_trunc('month', cal_end) AS DATE) AND cal_end
+  AND order_date BETWEEN CAST(date_trunc('month', (SELECT cal_end FROM cal)) AS DATE) AND (SELECT cal_end FROM cal)
 GROUP BY brand ORDER BY sum(net_revenue) DESC, brand LIMIT 1
 """

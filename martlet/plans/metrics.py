@@ -434,8 +434,8 @@ WHERE grain = 'day' AND kpi_name = 'net_revenue' AND {_WHOLE} ORDER BY kpi_date
 """
 
 NET_REVENUE_LAST_30_DAYS_TOTAL_SQL = f"""
-SELECT CAST(round(sum(kpi_value), 2) AS DOUBLE) AS value FROM kpi_history, cal
-WHERE grain = 'day' AND kpi_name = 'net_revenue' AND {_WHOLE} AND period_start >= cal_end - 29
+SELECT CAST(round(sum(kpi_value), 2) AS DOUBLE) AS value FROM kpi_history
+WHERE grain = 'day' AND kpi_name = 'net_revenue' AND {_WHOLE} AND period_start >= (SELECT cal_end FROM cal) - 29
 """
 
 NET_REVENUE_BY_WEEK_SQL = f"""
@@ -461,14 +461,14 @@ FROM fact_order_items WHERE order_status = 'completed' GROUP BY ALL ORDER BY ALL
 """
 
 NET_REVENUE_LAST_7_DAYS_SQL = f"""
-SELECT period_start AS kpi_date, CAST(round(kpi_value, 2) AS DOUBLE) AS value FROM kpi_history, cal
-WHERE grain = 'day' AND kpi_name = 'net_revenue' AND {_WHOLE} AND period_start BETWEEN cal_end - 6 AND cal_end
+SELECT period_start AS kpi_date, CAST(round(kpi_value, 2) AS DOUBLE) AS value FROM kpi_history
+WHERE grain = 'day' AND kpi_name = 'net_revenue' AND {_WHOLE} AND period_start BETWEEN (SELECT cal_end FROM cal) - 6 AND (SELECT cal_end FROM cal)
 ORDER BY kpi_date
 """
 
 PAYMENTS_COLLECTED_YESTERDAY_SQL = f"""
-SELECT period_start AS kpi_date, CAST(round(kpi_value, 2) AS DOUBLE) AS value FROM kpi_history, cal
-WHERE grain = 'day' AND kpi_name = 'payments_collected' AND {_WHOLE} AND period_start = cal_end - 1
+SELECT period_start AS kpi_date, CAST(round(kpi_value, 2) AS DOUBLE) AS value FROM kpi_history
+WHERE grain = 'day' AND kpi_name = 'payments_collected' AND {_WHOLE} AND period_start = (SELECT cal_end FROM cal) - 1
 """
 
 TOP_5_BRANDS_BY_NET_REVENUE_SQL = """
@@ -498,7 +498,7 @@ FROM fact_order_items WHERE channel = 'webshop' AND order_status = 'completed' G
 
 TOP_10_CHANNEL_SEGMENTS_LAST_30_DAYS_SQL = """
 SELECT channel AS channel_name, segment AS segment_name, CAST(round(sum(net_revenue), 2) AS DOUBLE) AS value
-FROM fact_order_items, cal
-WHERE order_status = 'completed' AND order_date BETWEEN cal_end - 29 AND cal_end
+FROM fact_order_items
+WHERE order_status = 'completed' AND order_date BETWEEN (SELECT cal_end FROM cal) - 29 AND (SELECT cal_end FROM cal)
 GROUP BY ALL ORDER BY value DESC, channel_name NULLS LAST, segment_name NULLS LAST LIMIT 10
 """

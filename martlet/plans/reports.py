@@ -142,32 +142,32 @@ _WHOLE = (
 
 BEST_SELLING_PRODUCTS_30D_SQL = """
 SELECT p.product_name, CAST(sum(f.quantity) AS BIGINT) AS value
-FROM fact_order_items f JOIN dim_product p USING (product_id), cal
-WHERE f.order_status = 'completed' AND f.order_date BETWEEN cal_end - 29 AND cal_end
+FROM fact_order_items f JOIN dim_product p USING (product_id)
+WHERE f.order_status = 'completed' AND f.order_date BETWEEN (SELECT cal_end FROM cal) - 29 AND (SELECT cal_end FROM cal)
 GROUP BY p.product_name ORDER BY value DESC, p.product_name LIMIT 10
 """
 
 NET_REVENUE_7D_SQL = """
-SELECT CAST(round(coalesce(sum(net_revenue), 0), 2) AS DOUBLE) AS value FROM fact_order_items, cal
-WHERE order_status = 'completed' AND order_date BETWEEN cal_end - 6 AND cal_end
+SELECT CAST(round(coalesce(sum(net_revenue), 0), 2) AS DOUBLE) AS value FROM fact_order_items
+WHERE order_status = 'completed' AND order_date BETWEEN (SELECT cal_end FROM cal) - 6 AND (SELECT cal_end FROM cal)
 """
 
 PAYMENTS_BY_METHOD_YESTERDAY_SQL = """
 SELECT period_start AS kpi_date, payment_method AS payment_method_name,
        CAST(round(kpi_value, 2) AS DOUBLE) AS payments_collected
-FROM kpi_history, cal WHERE grain = 'day' AND kpi_name = 'payments_by_method' AND period_start = cal_end - 1
+FROM kpi_history WHERE grain = 'day' AND kpi_name = 'payments_by_method' AND period_start = (SELECT cal_end FROM cal) - 1
 ORDER BY payment_method_name
 """
 
 TICKETS_BY_TYPE_YESTERDAY_SQL = """
 SELECT period_start AS kpi_date, ticket_type AS ticket_type_name, CAST(kpi_value AS BIGINT) AS ticket_count
-FROM kpi_history, cal WHERE grain = 'day' AND kpi_name = 'tickets_by_type' AND period_start = cal_end - 1
+FROM kpi_history WHERE grain = 'day' AND kpi_name = 'tickets_by_type' AND period_start = (SELECT cal_end FROM cal) - 1
 ORDER BY ticket_type_name
 """
 
 NET_REVENUE_TREND_14D_SQL = f"""
-SELECT period_start AS kpi_date, CAST(round(kpi_value, 2) AS DOUBLE) AS value FROM kpi_history, cal
-WHERE grain = 'day' AND kpi_name = 'net_revenue' AND {_WHOLE} AND period_start BETWEEN cal_end - 13 AND cal_end
+SELECT period_start AS kpi_date, CAST(round(kpi_value, 2) AS DOUBLE) AS value FROM kpi_history
+WHERE grain = 'day' AND kpi_name = 'net_revenue' AND {_WHOLE} AND period_start BETWEEN (SELECT cal_end FROM cal) - 13 AND (SELECT cal_end FROM cal)
 ORDER BY kpi_date
 """
 
