@@ -132,6 +132,23 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -
     return prints.join(named, "fp").select("doc_id", "fp", "component_id")
 
 
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
+    """``docs`` with one row for each near-duplicate group: that of the smallest doc_id.
+
+    Of rows that share a doc_id, one stays.  Rows without a doc_id all stay.
+    """
+    spark = docs.sparkSession
+    groups = simhash_groups(docs, shingle_words, max_bits).where("doc_id is not null")
+    # Only ids that need a decision are listed.  The list is written first, so Spark knows its
+    # size: if it is short it goes to the tasks, and no text is shuffled.
+    listed = groups.groupBy("doc_id").agg((F.min("component_id") < F.col("doc_id")).alias("gone"), F.count("*").alias("n"))
+    folder = new_run_dir(spark, "simhash-decisions")
+    listed.where("gone or n > 1").select("doc_id", "gone").write.parquet(folder)
+    listed = spark.read.schema("doc_id long, gone boolean").parquet(folder)
+    repeated = docs.join(listed.where("not gone"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return docs.join(listed, "doc_id", "left_anti").unionByName(repeated).select(*docs.columns)
+
+
 def document_fingerprint_groups(spark: SparkSession, path: str) -> DataFrame:
     """SimHash groups of the table ``documents``: doc_id, fingerprint (16 hex digits), component_id."""
     groups = simhash_groups(spark.read.parquet(f"{path}/documents.parquet"))
