@@ -22,9 +22,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martlet.llm.spans import replace_spans
 from martlet.session import new_run_dir
 
-WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 SHARD_WORDS = 200_000
 #: Bytes that are no part of a word become spaces; those of other scripts stay.
 _GAPS = bytes(b if 0x30 <= b <= 0x39 or 0x61 <= b <= 0x7A or b >= 0x80 else 0x20 for b in range(256))
@@ -132,22 +133,34 @@ def _automaton(items: tuple[tuple[str, str], ...], window: int) -> ItemAutomaton
     return ItemAutomaton([(item, split_words(text)) for item, text in items], window)
 
 
+def _places(text: str, ranges: list[tuple[int, int]]) -> list[dict[str, int]]:
+    """Character ranges of word ranges."""
+    if not ranges:
+        return []
+    words = [m.span() for m in WORD.finditer(text)]
+    return [{"start": words[a][0], "stop": words[b - 1][1]} for a, b in ranges]
+
+
 def find_passages(rows: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """Benchmark windows in the texts of ``rows`` (kept, text); ``kept`` is passed through.
+    """Benchmark windows in the texts of ``rows`` (kept, text), which are passed through.
 
     ``benchmark`` has item_id and text.  Returns kept, text, n_words, spans
-    (word ranges hit, end exclusive, perhaps overlapping) and items (ids as
-    strings).  Null and empty texts have no words; items without words or id
+    (word ranges hit, end exclusive), places (the same in characters) and items
+    (ids as strings).  Ranges of different automata may overlap.  Null and empty texts have no words; items without words or id
     match nothing.
     """
     spark = rows.sparkSession
     items = benchmark.select(F.col("item_id").cast("string").alias("item"), F.col("text").cast("string")).dropna().distinct()
     words = items.agg(F.sum(F.length("text")).alias("n")).first().n or 0
     shards = max(1, math.ceil(words / 5 / SHARD_WORDS))
-    kind = pa.list_(pa.list_(pa.int64()))
+    kinds = [
+        pa.int64(), pa.list_(pa.list_(pa.int64())), pa.list_(pa.struct({"start": pa.int64(), "stop": pa.int64()})),
+        pa.list_(pa.string()),
+    ]
     rows = rows.select(
         "kept", F.col("text").cast("string"), F.lit(0).cast("long").alias("n_words"),
-        F.array().cast("array<array<bigint>>").alias("spans"), F.array().cast("array<string>").alias("items"),
+        F.array().cast("array<array<bigint>>").alias("spans"),
+        F.array().cast("array<struct<start: bigint, stop: bigint>>").alias("places"), F.array().cast("array<string>").alias("items"),
     )
     for shard in range(shards):
         part = items.where(F.pmod(F.xxhash64("item"), F.lit(shards)) == shard)
@@ -156,15 +169,16 @@ def find_passages(rows: DataFrame, benchmark: DataFrame, window: int = 10) -> Da
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             automaton = _automaton(shared.value, window)
             for batch in batches:
-                sizes, spans, found = [], batch.column(3).to_pylist(), batch.column(4).to_pylist()
+                sizes, spans, places, found = [], *(batch.column(i).to_pylist() for i in (3, 4, 5))
                 for i, text in enumerate(batch.column(1)):
                     words = split_words(text.as_py())
                     ranges, owners = automaton.hits(words)
                     sizes.append(len(words))
                     spans[i] = spans[i] + [list(r) for r in ranges]
+                    places[i] = places[i] + (_places(text.as_py(), ranges) if ranges else [])
                     found[i] = sorted({*found[i], *owners})
-                columns = [pa.array(sizes, pa.int64()), pa.array(spans, kind), pa.array(found, pa.list_(pa.string()))]
-                yield pa.record_batch([batch.column(0), batch.column(1), *columns], ["kept", "text", "n_words", "spans", "items"])
+                new = [pa.array(x, k) for x, k in zip((sizes, spans, places, found), kinds, strict=True)]
+                yield pa.record_batch([batch.column(0), batch.column(1), *new], batch.schema.names)
 
         rows = rows.mapInArrow(run, rows.schema)
         if shard < shards - 1:  # so that a task holds one automaton at a time
@@ -174,17 +188,6 @@ def find_passages(rows: DataFrame, benchmark: DataFrame, window: int = 10) -> Da
     return rows
 
 
-def merge_spans(spans: list[list[int]]) -> list[tuple[int, int]]:
-    """Ranges without overlaps, in order."""
-    merged: list[tuple[int, int]] = []
-    for start, stop in sorted(map(tuple, spans)):
-        if merged and start <= merged[-1][1]:
-            merged[-1] = (merged[-1][0], max(stop, merged[-1][1]))
-        else:
-            merged.append((start, stop))
-    return merged
-
-
 def covered_words() -> Column:
     """Number of words inside the column ``spans``, those under several ranges counted once."""
     start = F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("upto"))
@@ -196,18 +199,6 @@ def covered_words() -> Column:
     return F.aggregate(F.array_sort("spans"), start, add, lambda done: done["n"])
 
 
-def cut_words(text: str | None, spans: list[list[int]]) -> str | None:
-    """``text`` without the given word ranges and what stands between their words."""
-    if text is None or not len(spans):
-        return text
-    places = [m.span() for m in WORD.finditer("".join(c.lower() if c.isascii() else c for c in text))]
-    kept, at = [], 0
-    for start, stop in merge_spans(spans):
-        kept.append(text[at : places[start][0]])
-        at = places[stop - 1][1]
-    return "\n".join([*kept, text[at:]])
-
-
 def remove_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, max_coverage: float = 0.5) -> DataFrame:
     """``docs`` without benchmark passages.
 
@@ -215,13 +206,13 @@ def remove_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, max
     document that consists of them by more than ``max_coverage`` goes as a whole.
     Clean documents stay as they are, null texts included.
     """
-    found = find_passages(docs.select(F.struct(*docs.columns).alias("kept"), "text"), benchmark, window)
-    hit = F.size("spans") > 0
-    clean = F.udf(cut_words, "string", useArrow=True)("text", "spans")
+    others = [c for c in docs.columns if c != "text"]
+    found = find_passages(docs.select(F.struct(*others).alias("kept"), "text"), benchmark, window)
+    clean = replace_spans(F.col("text"), F.array_sort("places"), "\n")
     rows = found.where(covered_words() <= max_coverage * F.col("n_words")).withColumn("clean", clean)
     columns = {c: F.col(f"kept.`{c}`") for c in docs.columns} | {"text": F.col("clean")}
     if "n_chars" in docs.columns:
-        columns["n_chars"] = F.when(hit, F.length("clean")).otherwise(F.col("kept.n_chars"))
+        columns["n_chars"] = F.when(F.size("places") > 0, F.length("clean")).otherwise(F.col("kept.n_chars"))
     return rows.select(*[column.alias(name) for name, column in columns.items()])
 
 

@@ -153,9 +153,9 @@ def classify(texts: list[str | None], model: LanguageModel, slack: float = 0.5)
 
 
 def identify_languages(rows: DataFrame, model: LanguageModel) -> DataFrame:
-    """Language of each text of ``rows`` (kept, text), where ``kept`` is passed through.
+    """Language of each text of ``rows`` (kept, text), which are passed through.
 
-    Returns kept, lang_pred, score (cosine, 0 to 1) and rejected.  A text that is
+    Returns kept, text, lang_pred, score (cosine, 0 to 1) and rejected.  A text that is
     null or has no letter is ``und``, score 0 and rejected.  A rejected text with
     letters still names its nearest language.  Ties go to the first by name.  A
     model that was fitted without labelled texts names and rejects none with letters.
@@ -166,13 +166,13 @@ def identify_languages(rows: DataFrame, model: LanguageModel) -> DataFrame:
         for batch in batches:
             languages, scores, rejected = classify(batch.column(1).to_pylist(), shared.value)
             yield pa.record_batch(
-                [batch.column(0), pa.array(languages, pa.string()), pa.array(scores), pa.array(rejected)],
-                ["kept", "lang_pred", "score", "rejected"],
+                [batch.column(0), batch.column(1), pa.array(languages, pa.string()), pa.array(scores), pa.array(rejected)],
+                ["kept", "text", "lang_pred", "score", "rejected"],
             )
 
     extra = [StructField("lang_pred", StringType()), StructField("score", DoubleType()), StructField("rejected", BooleanType())]
     rows = rows.select("kept", F.col("text").cast("string"))
-    return rows.mapInArrow(run, StructType([rows.schema["kept"], *extra]))
+    return rows.mapInArrow(run, StructType([*rows.schema.fields, *extra]))
 
 
 def keep_known_languages(docs: DataFrame) -> DataFrame:
@@ -180,8 +180,9 @@ def keep_known_languages(docs: DataFrame) -> DataFrame:
 
     Learns from the labelled rows of ``docs``.  All columns stay as they are.
     """
-    found = identify_languages(docs.select(F.struct(*docs.columns).alias("kept"), "text"), fit_languages(docs))
-    return found.where("not rejected").select(*[F.col(f"kept.`{c}`").alias(c) for c in docs.columns])
+    others = [c for c in docs.columns if c != "text"]
+    found = identify_languages(docs.select(F.struct(*others).alias("kept"), "text"), fit_languages(docs))
+    return found.where("not rejected").select(*["text" if c == "text" else F.col(f"kept.`{c}`").alias(c) for c in docs.columns])
 
 
 def document_languages(spark: SparkSession, path: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from martlet.session import new_run_dir
 
-RANGE_ROWS = 20_000  # documents of a pattern sorted in one task
+RANGE_ROWS = 5_000  # documents of a pattern sorted in one task
 WORDS = r"[^\x20\x09-\x0D]+"
 
 

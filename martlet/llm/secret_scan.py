@@ -19,6 +19,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martlet.llm.spans import replace_spans
 from martlet.session import new_run_dir
 
 
@@ -163,19 +164,7 @@ def redact_secrets(docs: DataFrame, ledger: str | None = None, mask: str = "[sec
     rows = with_blob(docs.select("doc_id", "text"))
     found = scan_versions(rows.select(F.col("doc_id").alias("path"), "blob", "text"), ledger).alias("f")
     text, spans = F.col("d.text"), F.col("f.spans")
-    # Left to right: what stands before a finding, then the mask, unless the last one reaches into it.
-    start = F.struct(F.lit("").alias("out"), F.lit(0).cast("long").alias("at"))
-
-    def cut(done: Column, span: Column) -> Column:
-        gap = F.substring(text, (done["at"] + 1).cast("int"), (span["start"] - done["at"]).cast("int"))
-        inside = (span["start"] < done["at"]) & (done["at"] > 0)
-        out = F.when(inside, done["out"]).otherwise(F.concat(done["out"], gap, F.lit(mask)))
-        return F.struct(out.alias("out"), F.greatest(done["at"], span["stop"]).alias("at"))
-
-    def close(done: Column) -> Column:
-        return F.concat(done["out"], F.substring(text, (done["at"] + 1).cast("int"), F.length(text)))
-
-    clean = F.when(spans.isNull(), text).otherwise(F.aggregate(spans, start, cut, close))
+    clean = replace_spans(text, spans, mask)
     columns = {c: F.col(f"d.`{c}`") for c in docs.columns} | {"text": clean}
     if "n_chars" in docs.columns:
         columns["n_chars"] = F.when(spans.isNull(), F.col("d.n_chars")).otherwise(F.length(clean))
