@@ -22,7 +22,7 @@ from martlet.plans import analyses, drilldown, incremental, metrics, operations,
 from martlet.plans import store as store_mod
 from martlet.plans.store import WarehouseStore
 from martlet.plans.warehouse import Warehouse
-from martlet.session import new_run_dir
+from martlet.session import lasting_dir, new_run_dir
 from martlet.sources.feeds import FEEDS, loaded_by, read_feeds
 from martlet.streaming import jobs as streaming
 
@@ -393,12 +393,10 @@ def reconcile_kpi_sources(spark: SparkSession, path: str) -> DataFrame:
 
 # ------------------------------------------------- stored and streamed jobs
 
-# Default load cutoffs for the incremental job: three batches across the
-# delivery history (the last one after every delivery).
+# Load cutoffs of the incremental job before its last one, the latest delivery.
 DEFAULT_CUTOFFS = (
     dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc),
     dt.datetime(2024, 10, 1, tzinfo=dt.timezone.utc),
-    dt.datetime(2100, 1, 1, tzinfo=dt.timezone.utc),
 )
 
 # Default cutoff between the first and the second load of the lookup reload.
@@ -411,36 +409,58 @@ def operational_ingest(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(out.report)
 
 
-def warehouse_refresh(spark: SparkSession, path: str) -> DataFrame:
-    """Build, store and publish the whole warehouse; return stored row counts."""
-    store = WarehouseStore(spark, new_run_dir(spark, "warehouse"))
+def _store(spark: SparkSession, path: str, root: str | None) -> WarehouseStore:
+    return WarehouseStore(spark, root or lasting_dir(spark, "warehouse", path))
+
+
+def warehouse_refresh(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
+    """Build the whole warehouse and publish it in place of the last build; return stored row counts.
+
+    ``root`` names the store; by default each feed folder has one of its own.
+    """
+    store = _store(spark, path, root)
     build_id = store_mod.refresh(spark, read_feeds(spark, path), store)
     return store.row_counts(build_id)
 
 
-def warehouse_incremental_load(spark: SparkSession, path: str, cutoffs=DEFAULT_CUTOFFS, root: str | None = None) -> DataFrame:
+def warehouse_incremental_load(spark: SparkSession, path: str, cutoffs=None, root: str | None = None) -> DataFrame:
     """Apply the feeds in load-time batches to a stored warehouse.
 
-    ``root`` names the store to continue; by default a new one is started.
+    ``root`` names the store to continue; by default a new one is started.  The
+    default cutoffs end with the latest load timestamp in the feeds, so a later
+    run takes up what has been delivered since.
     """
+    if cutoffs is None:
+        last = max(filter(None, (df.agg(F.max(FEEDS[n].version)).first()[0] for n, df in read_feeds(spark, path).items())))
+        last = last.astimezone(dt.timezone.utc)
+        cutoffs = [*(c for c in DEFAULT_CUTOFFS if c < last), last]
     store = WarehouseStore(spark, root or new_run_dir(spark, "warehouse_incremental"))
     return incremental.incremental_load(spark, read_feeds(spark, path), store, list(cutoffs))
 
 
-def warehouse_sql(spark: SparkSession, path: str, text: str = sql.MONTHLY_SALES_SQL) -> DataFrame:
-    """Register the warehouse tables by name and run one read-only query."""
-    sql.expose_warehouse(_warehouse(spark, path))
+def warehouse_sql(spark: SparkSession, path: str, text: str = sql.MONTHLY_SALES_SQL, root: str | None = None) -> DataFrame:
+    """Register the published warehouse tables by name and run one read-only query.
+
+    A store without a build is refreshed first.
+    """
+    store = _store(spark, path, root)
+    if store.current() is None:
+        store_mod.refresh(spark, read_feeds(spark, path), store)
+    sql.expose_build(store)
     return sql.run_query(spark, text)
 
 
-def stream_daily_revenue(spark: SparkSession, path: str) -> DataFrame:
-    """Daily net revenue and completed orders maintained from streamed orders and lines."""
-    return streaming.daily_revenue_stream(spark, path, new_run_dir(spark, "stream_daily_revenue"))
+def stream_daily_revenue(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
+    """Daily net revenue and completed orders maintained from streamed orders and lines.
+
+    State and progress stay under ``root``, so a restarted job goes on where the last one ended.
+    """
+    return streaming.daily_revenue_stream(spark, path, root or lasting_dir(spark, "stream_daily_revenue", path))
 
 
-def stream_ticket_status(spark: SparkSession, path: str) -> DataFrame:
-    """Live ticket counts by type and current status from the ticket stream."""
-    return streaming.ticket_status_stream(spark, path, new_run_dir(spark, "stream_ticket_status"))
+def stream_ticket_status(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
+    """Ticket counts by type and current status from the ticket stream; ``root`` as above."""
+    return streaming.ticket_status_stream(spark, path, root or lasting_dir(spark, "stream_ticket_status", path))
 
 
 def dim_append_new(spark: SparkSession, path: str, cutoff: dt.datetime = DEFAULT_RELOAD_CUTOFF) -> DataFrame:

@@ -10,8 +10,8 @@ period of each grain are clipped to the calendar, so a period never starts
 before the first calendar day or ends after the last.
 
 Scale: calendar frames hold one row per day, so their size depends on the time
-span, never on the data volume.  The span is checked (``MAX_CALENDAR_DAYS``)
-before a calendar frame is ever broadcast.
+span, never on the data volume.  Adaptive execution broadcasts them while their
+measured size allows.
 """
 
 from __future__ import annotations
@@ -23,10 +23,6 @@ from pyspark.sql import functions as F
 
 DEFAULT_START = dt.date(2018, 1, 1)
 
-# Upper bound on the calendar span (about 100 years).  Calendar and period
-# frames are broadcast; this bound keeps them at a few megabytes at most.
-MAX_CALENDAR_DAYS = 36_600
-
 GRAINS = ("day", "week", "month")
 
 
@@ -54,22 +50,15 @@ def in_calendar(day: Column, start: Column, end: Column) -> Column:
     return day.isNotNull() & (day >= start) & (day <= end)
 
 
-def _checked_days(start: Column, end: Column) -> Column:
-    span = F.datediff(end, start)
+def _days(start: Column, end: Column) -> Column:
+    """Every date from ``start`` to ``end``; none if the calendar has no end or ends before it starts."""
     days = F.sequence(start, end, F.expr("INTERVAL 1 DAY"))
-    return (
-        F.when(end.isNull() | (span < 0), F.array().cast("array<date>"))
-        .when(
-            span >= MAX_CALENDAR_DAYS,
-            F.raise_error(F.lit("calendar span exceeds MAX_CALENDAR_DAYS")).cast("array<date>"),
-        )
-        .otherwise(days)
-    )
+    return F.when(end.isNull() | (end < start), F.array().cast("array<date>")).otherwise(days)
 
 
 def dim_date(spark: SparkSession, start: Column, end: Column) -> DataFrame:
     """One row per calendar day: date_key, full_date, year, month, day."""
-    days = spark.range(1).select(F.explode(_checked_days(start, end)).alias("full_date"))
+    days = spark.range(1).select(F.explode(_days(start, end)).alias("full_date"))
     return days.select(
         date_key(F.col("full_date")).alias("date_key"),
         "full_date",

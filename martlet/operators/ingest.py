@@ -18,6 +18,7 @@ from __future__ import annotations
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -67,6 +68,21 @@ def validation_rules(feed: Feed) -> list[tuple[str, Column]]:
     return rules
 
 
+def is_valid(feed: Feed) -> Column:
+    """True for a row that breaks no rule; reads the columns of the rules only."""
+    return reduce(Column.__and__, [~F.coalesce(bad, F.lit(False)) for _, bad in validation_rules(feed)])
+
+
+def _newest(feed: Feed) -> list[Column]:
+    """Every column of the newest version of a key.
+
+    Rows with the same key and version are identical, so each column can be
+    picked on its own; the optimizer then drops the columns a caller does not use.
+    """
+    others = [c for c in feed.column_names if c != feed.key]
+    return [F.max_by(c, feed.version).alias(c) for c in others]
+
+
 def broken_rules(feed: Feed) -> Column:
     """Array of the names of the rules a row breaks (empty when it is valid)."""
     flags = [F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in validation_rules(feed)]
@@ -85,28 +101,19 @@ def version_summary(raw: DataFrame, feed: Feed) -> DataFrame:
     per_key = raw.groupBy(feed.key).agg(
         F.count(F.lit(1)).alias("delivered_rows"),
         F.count_distinct(feed.version).alias("distinct_versions"),
-        F.max_by(F.struct(*cols), F.col(feed.version)).alias("current"),
+        *_newest(feed),
     )
-    return per_key.select(
-        *[F.col(f"current.{c}").alias(c) for c in cols],
-        "delivered_rows",
-        "distinct_versions",
-    ).withColumn("broken_rules", broken_rules(feed))
+    return per_key.select(*cols, "delivered_rows", "distinct_versions").withColumn("broken_rules", broken_rules(feed))
 
 
 def current_versions(raw: DataFrame, feed: Feed) -> DataFrame:
     """The newest version of every key, valid or not, in the feed's columns."""
-    cols = feed.column_names
-    return (
-        raw.groupBy(feed.key)
-        .agg(F.max_by(F.struct(*cols), F.col(feed.version)).alias("current"))
-        .select(*[F.col(f"current.{c}").alias(c) for c in cols])
-    )
+    return raw.groupBy(feed.key).agg(*_newest(feed)).select(*feed.column_names)
 
 
 def kept_current(raw: DataFrame, feed: Feed) -> DataFrame:
     """Current versions that pass validation: the input of every later table."""
-    return current_versions(raw, feed).where(F.size(broken_rules(feed)) == 0)
+    return current_versions(raw, feed).where(is_valid(feed))
 
 
 def quarantined_current(raw: DataFrame, feed: Feed) -> DataFrame:

@@ -33,7 +33,7 @@ def sales(wh: Warehouse) -> DataFrame:
     products = wh.dim_product.select("product_id", "product_name", "base_price", "product_status")
     customers = wh.dim_customer.select("customer_id", "signup_date", "customer_status")
     return (
-        wh.fact_order_items.join(F.broadcast(_dates(wh, "order")), "order_date")
+        wh.fact_order_items.join(_dates(wh, "order"), "order_date")
         .join(products, "product_id")
         .join(customers, "customer_id")
     )
@@ -42,13 +42,13 @@ def sales(wh: Warehouse) -> DataFrame:
 def payments(wh: Warehouse) -> DataFrame:
     """Payments with date parts and the paying customer's attributes."""
     customers = wh.dim_customer.select("customer_id", "country", "segment", "customer_status")
-    return wh.fact_payments.join(F.broadcast(_dates(wh, "payment")), "payment_date").join(customers, "customer_id")
+    return wh.fact_payments.join(_dates(wh, "payment"), "payment_date").join(customers, "customer_id")
 
 
 def tickets(wh: Warehouse) -> DataFrame:
     """Tickets with date parts and the opening customer's status."""
     customers = wh.dim_customer.select("customer_id", "customer_status")
-    return wh.fact_support_tickets.join(F.broadcast(_dates(wh, "created")), "created_date").join(
+    return wh.fact_support_tickets.join(_dates(wh, "created"), "created_date").join(
         customers, "customer_id"
     )
 
@@ -57,7 +57,7 @@ def kpis(wh: Warehouse) -> DataFrame:
     """Daily KPI rows with the KPI's key and description and date parts."""
     daily = wh.fact_daily_kpis
     dates = _dates(wh, "kpi").withColumnRenamed("kpi_date_key", "date_key")
-    return daily.join(F.broadcast(dates), "date_key").join(F.broadcast(wh.dim_kpi), "kpi_name")
+    return daily.join(dates, "date_key").join(F.broadcast(wh.dim_kpi), "kpi_name")
 
 
 def drilldown(wh: Warehouse, subject: str = "sales") -> DataFrame:

@@ -44,7 +44,7 @@ from martlet.plans.store import (
     write_star,
 )
 from martlet.plans.warehouse import Warehouse
-from martlet.sources.feeds import FEEDS, Feed, loaded_by
+from martlet.sources.feeds import FEEDS, loaded_by
 
 # Business date of each table whose changes restate KPI periods.
 CHANGE_DATES = {
@@ -56,16 +56,6 @@ CHANGE_DATES = {
 }
 
 
-def upsert_versions(previous: DataFrame | None, batch: DataFrame, feed: Feed) -> DataFrame:
-    """Current version per key after applying ``batch`` to ``previous``."""
-    if previous is None:
-        return ingest.current_versions(batch, feed)
-    touched = batch.select(feed.key).distinct()
-    carried = previous.join(touched, feed.key, "left_anti")
-    candidates = previous.join(touched, feed.key, "left_semi").unionByName(batch.select(*feed.column_names))
-    return carried.unionByName(ingest.current_versions(candidates, feed))
-
-
 def changed_days(before: DataFrame, after: DataFrame, date_col: str) -> DataFrame:
     """Business dates of rows present in only one of two versions of a table."""
     cols = sorted(set(before.columns) & set(after.columns))
@@ -80,14 +70,10 @@ def changed_days(before: DataFrame, after: DataFrame, date_col: str) -> DataFram
 def restated_history(
     previous_history: DataFrame, wh: Warehouse, days: DataFrame
 ) -> DataFrame:
-    """KPI history with every period containing one of ``days`` recomputed.
-
-    ``days`` is small (at most one row per calendar day), so it is broadcast.
-    """
+    """KPI history with every period containing one of ``days`` recomputed."""
     periods = calendar.with_periods(days, "day", wh.start, wh.end).select("grain", "period_start").distinct()
     all_days = calendar.with_periods(wh.dim_date.select(F.col("full_date").alias("day")), "day", wh.start, wh.end)
-    span = all_days.join(F.broadcast(periods), ["grain", "period_start"], "left_semi").select("day").distinct()
-    span = F.broadcast(span)
+    span = all_days.join(periods, ["grain", "period_start"], "left_semi").select("day").distinct()
 
     def limit(name: str, col: str) -> DataFrame:
         return getattr(wh, name).join(span, F.col(col) == F.col("day"), "left_semi")
@@ -106,9 +92,9 @@ def restated_history(
             "fact_support_tickets": limit("fact_support_tickets", "created_date"),
         },
     )
-    fresh = partial.kpi_history.join(F.broadcast(periods), ["grain", "period_start"], "left_semi")
+    fresh = partial.kpi_history.join(periods, ["grain", "period_start"], "left_semi")
     kept = previous_history.where(F.col("period_start") <= wh.end).join(
-        F.broadcast(periods), ["grain", "period_start"], "left_anti"
+        periods, ["grain", "period_start"], "left_anti"
     )
     return kept.unionByName(fresh)
 
@@ -130,10 +116,10 @@ def load_batch(
     kept = {}
     for name, feed in FEEDS.items():
         state = store.versions_state(name)
-        # Appends only this batch's newest versions; a batch already in the
-        # log (a run stopped before publishing) is not applied twice.
+        # Appends only this batch's newest versions.  Batches of a run that
+        # stopped before publishing may lie later in the log; as_of leaves them out.
         state.apply(loaded_by(raw[name], feed, upper, lower), batch_id)
-        kept[name] = state.as_of(batch_id).where(F.size(ingest.broken_rules(feed)) == 0)
+        kept[name] = state.as_of(batch_id).where(ingest.is_valid(feed))
     wh = write_star(store, build_id, Warehouse(spark, kept, start=start), previous=prev_id)
     if prev_id is None:
         history = wh.kpi_history

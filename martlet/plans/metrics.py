@@ -22,7 +22,7 @@ requested dimensions, and aggregate with partial aggregation; ranking uses
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -147,7 +147,6 @@ class MetricRequest:
     order_direction: str = "desc"
     limit: int | None = None
     as_of: dt.date | None = None
-    extra: dict = field(default_factory=dict)
 
 
 def validate(req: MetricRequest) -> Metric:
@@ -195,7 +194,7 @@ def _date_filter(day: Column, wh: Warehouse, req: MetricRequest) -> Column:
     if req.trailing_days is not None:
         return (day >= F.date_sub(upper, req.trailing_days - 1)) & (day <= upper)
     if req.day_offset is not None:
-        return day == F.date_sub(wh.anchor, req.day_offset)
+        return day == F.date_sub(upper, req.day_offset)
     if req.as_of is not None:
         return day <= upper
     return F.lit(True)
@@ -260,7 +259,7 @@ def _aov_over_periods(wh: Warehouse, req: MetricRequest, aov_rows: DataFrame) ->
         F.sum(F.when(F.col("kpi_name") == "completed_orders", F.col("kpi_value"))).alias("orders"),
         F.count(F.lit(1)).alias("n"),
     )
-    value = F.when(F.col("n") == 0, F.lit(None)).when(F.col("orders") > 0, F.col("net") / F.col("orders")).otherwise(
+    value = F.when(F.col("n") == 0, F.lit(None)).when(F.col("orders") > 0, kpis.exact_ratio(F.col("net"), F.col("orders"))).otherwise(
         F.lit(0)
     )
     return totals.select(cents(value).alias("value"))
@@ -292,7 +291,7 @@ def _measure(metric: Metric) -> Column:
     if kind == "ratio":
         num, den = arg.split("/")
         orders = F.count_distinct(den)
-        return F.when(orders > 0, F.sum(num).cast(T.DecimalType(34, 4)) / orders.cast(T.DecimalType(20, 0)))
+        return F.when(orders > 0, kpis.exact_ratio(F.sum(num), orders))
     raise MetricRequestError(f"unknown measure {metric.measure!r}")
 
 
@@ -348,7 +347,9 @@ def compare_periods(wh: Warehouse, metric: str, grain: str = "week") -> DataFram
         F.count(F.lit(1)).alias("n"),
     ).where(F.col("n") == 2)
     delta = F.col("cur") - F.col("prev")
-    pct = F.when(F.col("prev") != 0, F.round(delta / F.col("prev") * 100, 2))
+    # Cents in a narrow type, times 100 first: the quotient keeps enough decimals to be rounded once.
+    money = T.DecimalType(18, 2)
+    pct = F.when(F.col("prev") != 0, F.round(delta.cast(money) * 100 / F.col("prev").cast(money), 2))
     return pair.select(
         "current_period_start",
         "previous_period_start",
@@ -387,6 +388,14 @@ CUSTOM_TABLES = {
 AGGREGATES = ("sum", "avg", "count", "count_distinct")
 
 
+def _average(df: DataFrame, column: str) -> Column:
+    """Mean of a column; of decimals with enough digits to be rounded once."""
+    kind = df.schema[column].dataType
+    if not isinstance(kind, T.DecimalType):
+        return F.avg(column)
+    return F.when(F.count(column) > 0, kpis.exact_ratio(F.sum(column), F.count(column), kind.scale))
+
+
 def custom_metric(
     wh: Warehouse,
     table: str,
@@ -412,7 +421,7 @@ def custom_metric(
         df = df.where(F.col(col) == F.lit(value))
     measure = {
         "sum": lambda: F.sum(column),
-        "avg": lambda: F.avg(column),
+        "avg": lambda: _average(df, column),
         "count": lambda: F.count(F.lit(1)),
         "count_distinct": lambda: F.count_distinct(column),
     }[aggregate]()

@@ -77,7 +77,7 @@ def reconcile_kpi_sources(wh: Warehouse) -> DataFrame:
             .where((F.col("grain") == "day") & kpis.whole_business(wh.scalar_history))
             .select(F.col("period_start").alias("kpi_date"), F.round("kpi_value", 2).cast("double").alias("stored"))
         )
-        cmp = days.join(stored, "kpi_date", "left").join(F.broadcast(base), "kpi_date", "left")
+        cmp = days.join(stored, "kpi_date", "left").join(base, "kpi_date", "left")
         differs = F.coalesce(F.col("stored"), F.lit(0.0)) != F.coalesce(F.col("base_value"), F.lit(0.0))
         parts.append(
             cmp.agg(F.count(F.lit(1)).alias("days"), F.count_if(differs).alias("mismatched_days")).select(

@@ -31,6 +31,14 @@ ORDER BY d.year, d.month
 """
 
 
+# What a keyword cannot be in: strings, quoted names and comments.
+_QUOTED = re.compile(
+    r"""[rR]'[^']*'|[rR]"[^"]*"|'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`|--[^\r\n]*|/\*.*?\*/""", re.S
+)
+# A query that begins with WITH or FROM can still end in a write.
+_WRITES = re.compile(r"\b(insert|update|delete|merge)\b", re.I)
+
+
 class ReadOnlySqlError(ValueError):
     """The statement is not a read-only query."""
 
@@ -53,9 +61,13 @@ def expose_build(store: WarehouseStore, build_id: str | None = None) -> list[str
 
 
 def run_query(spark: SparkSession, text: str, args: dict | None = None) -> DataFrame:
-    """Run one read-only query (named parameters as ``:name``)."""
-    if ";" in text.strip().rstrip(";"):
+    """Run one read-only query (named parameters as ``:name``).
+
+    A column named like a writing statement, such as ``update``, needs backticks.
+    """
+    bare = _QUOTED.sub(" '' ", text).strip().rstrip(";")
+    if ";" in bare:
         raise ReadOnlySqlError("one statement at a time")
-    if not _QUERY_START.match(text):
+    if not _QUERY_START.match(text) or _WRITES.search(bare):
         raise ReadOnlySqlError("only queries (SELECT, WITH, VALUES, TABLE) are allowed")
     return spark.sql(text.strip().rstrip(";"), args=args or None)

@@ -310,7 +310,7 @@ def write_versions(
     """Write each feed's current versions; return the kept (valid) ones."""
     written = write_all(store, build_id, {f"{VERSIONS}/{n}": df for n, df in versions.items()})
     return {
-        n: written[f"{VERSIONS}/{n}"].where(F.size(ingest.broken_rules(FEEDS[n])) == 0) for n in versions
+        n: written[f"{VERSIONS}/{n}"].where(ingest.is_valid(FEEDS[n])) for n in versions
     }
 
 

@@ -109,7 +109,7 @@ class Warehouse:
                 raise FileNotFoundError(f"no published build under {store.root}")
             build_id = found[0]
         versions = {n: store.read(f"{VERSIONS}/{n}", build_id) for n in FEEDS}
-        kept = {n: v.where(F.size(ingest.broken_rules(FEEDS[n])) == 0) for n, v in versions.items()}
+        kept = {n: v.where(ingest.is_valid(FEEDS[n])) for n, v in versions.items()}
         stored = {
             name: store.read(name, build_id)
             for name in ("dim_date", "dim_customer", "dim_product", "fact_order_items", "fact_payments",

@@ -3,11 +3,13 @@
 Jobs that write (ingest, refresh, incremental load, streams) put their output
 under the folder the cluster names in ``spark.checkpoint.dir``.  That folder is
 shared by all executors, so written tables and checkpoints survive the loss of
-any executor.  The library never picks a machine-local folder by itself.
+any executor.  Only in local mode, where one process does all work, a folder of
+this machine is made if the setting is missing.
 """
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -78,3 +80,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared work folder."""
     return f"{checkpoint_root(spark)}/martlet/{job}/{uuid.uuid4().hex}"
+
+
+def lasting_dir(spark: SparkSession, job: str, path: str) -> str:
+    """The folder in which ``job`` keeps its state for the feeds of ``path`` from run to run."""
+    return f"{checkpoint_root(spark)}/martlet/{job}/{hashlib.sha256(path.encode()).hexdigest()[:16]}"

@@ -28,7 +28,7 @@ def _kept(state: VersionedState) -> DataFrame:
     current = state.current()
     if current is None:
         current = state.empty()
-    return current.where(F.size(ingest.broken_rules(state.feed)) == 0)
+    return current.where(ingest.is_valid(state.feed))
 
 
 def daily_revenue_stream(

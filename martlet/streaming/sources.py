@@ -113,7 +113,7 @@ class VersionedState:
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """foreachBatch sink: append one micro-batch's versions and commit it."""
         log = self._commit_log()
-        if log and batch_id <= max(b for b, _ in log):
+        if any(b == batch_id for b, _ in log):
             return  # already applied before a restart
         newest = current_versions(batch.select(*self.feed.column_names), self.feed)
         newest.write.mode("overwrite").parquet(self.delta_path(batch_id))
@@ -121,7 +121,7 @@ class VersionedState:
         snapshots = [b for b, kind in log if kind == "snapshot"]
         pending = [b for b, kind in log if kind == "delta" and (not snapshots or b > max(snapshots))]
         if len(pending) + 1 >= self.compact_every:
-            self.current().write.mode("overwrite").parquet(self.snapshot_path(batch_id))
+            self.as_of(batch_id).write.mode("overwrite").parquet(self.snapshot_path(batch_id))
             self._commit(batch_id, "snapshot")
 
     def run(self, stream: DataFrame, checkpoint: str, available_now: bool = True):

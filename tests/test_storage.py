@@ -9,6 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from martlet import jobs
 from martlet.plans import incremental, metrics, reports, store
 from martlet.plans.warehouse import WAREHOUSE_TABLES, Warehouse
 from martlet.sources.feeds import FEEDS, loaded_by, read_feeds
@@ -79,23 +80,34 @@ def test_incremental_equals_refresh_and_resumes(spark, small_dir):
     assert st.current()[0] == final
 
 
-def test_upsert_keeps_the_newest_version(spark):
-    feed = FEEDS["support_tickets"]
-    t0 = dt.datetime(2024, 1, 1, tzinfo=UTC)
-    t1 = dt.datetime(2024, 1, 2, tzinfo=UTC)
-    day = dt.date(2024, 1, 1)
-    # Made-up ticket versions: ticket 1 is closed on the second day; an older
-    # copy of its first version arrives again in the batch.
-    previous = spark.createDataFrame(
-        [(1, 10, None, day, "delivery_delay", "low", "closed", t1), (2, 11, None, day, "other", "low", "open", t0)],
-        feed.schema,
-    )
-    batch = spark.createDataFrame(
-        [(1, 10, None, day, "delivery_delay", "low", "open", t0), (3, 12, None, day, "other", "high", "open", t1)],
-        feed.schema,
-    )
-    out = {r.ticket_id: r.ticket_status for r in incremental.upsert_versions(previous, batch, feed).collect()}
-    assert out == {1: "closed", 2: "open", 3: "open"}
+def test_a_stopped_run_can_be_retried_with_a_smaller_cutoff(spark, small_dir, monkeypatch):
+    raw = read_feeds(spark, small_dir)
+    st = store.WarehouseStore(spark, tempfile.mkdtemp(prefix="store-"))
+    early, late = dt.datetime(2024, 2, 1, tzinfo=UTC), dt.datetime(2024, 6, 1, tzinfo=UTC)
+
+    def stop(*_):
+        raise RuntimeError("stopped before publishing")
+
+    with monkeypatch.context() as m:
+        m.setattr(store.WarehouseStore, "publish", stop)
+        with pytest.raises(RuntimeError):
+            incremental.incremental_load(spark, raw, st, [late])
+    incremental.incremental_load(spark, raw, st, [early])
+    for cutoff in (early, late):
+        incremental.incremental_load(spark, raw, st, [cutoff])
+        expected = Warehouse.from_raw({n: loaded_by(raw[n], FEEDS[n], F.lit(cutoff)) for n in FEEDS})
+        for name in ("fact_order_items", "dim_customer", "fact_monthly_kpis"):
+            assert _same_rows(st.read(name, st.current()[0]), expected.table(name)), (cutoff, name)
+
+
+def test_a_second_refresh_replaces_the_first_for_readers(spark, small_dir, tmp_path):
+    root = str(tmp_path)
+    jobs.warehouse_refresh(spark, small_dir, root)
+    first = store.WarehouseStore(spark, root).current()[0]
+    jobs.warehouse_refresh(spark, small_dir, root)
+    assert store.WarehouseStore(spark, root).current()[0] != first
+    orders = jobs.warehouse_sql(spark, small_dir, "SELECT count(*) AS n, ';' AS s FROM fact_order_items", root).first()
+    assert orders.n == Warehouse.from_raw(read_feeds(spark, small_dir)).fact_order_items.count() and orders.s == ";"
 
 
 def test_queries_over_a_stored_build_match_the_lazy_warehouse(spark, small_dir):
