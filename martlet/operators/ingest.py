@@ -10,7 +10,8 @@ is *kept*.  All later tables are built from kept current rows.
 Scale: the newest version is chosen with ``max_by`` inside a grouped
 aggregation, which Spark evaluates partially on the map side before the shuffle,
 so a key with very many deliveries collapses to one row per map task instead of
-landing whole in one reducer.
+landing whole in one reducer.  Feeds whose records never change (order lines,
+payments) are shuffled by order instead, once for this step and the join with orders.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from martlet.sources.feeds import FEEDS, Feed
@@ -79,10 +80,17 @@ def _newest(feed: Feed) -> list[Column]:
     Rows with the same key and version are identical, so each column can be
     picked on its own; the optimizer then drops the columns a caller does not use.
     """
-    others = [c for c in feed.column_names if c != feed.key]
+    others = [c for c in feed.column_names if c not in (feed.key, feed.home)]
     return [F.max_by(c, feed.version).alias(c) for c in others]
 
 
+def _by_record(raw: DataFrame, feed: Feed) -> GroupedData:
+    """Rows grouped by record, shuffled by the feed's ``home`` column if it has one."""
+    if feed.home is None:
+        return raw.groupBy(feed.key)
+    return raw.repartition(feed.home).groupBy(feed.home, feed.key)
+
+
 def broken_rules(feed: Feed) -> Column:
     """Array of the names of the rules a row breaks (empty when it is valid)."""
     flags = [F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in validation_rules(feed)]
@@ -98,7 +106,7 @@ def version_summary(raw: DataFrame, feed: Feed) -> DataFrame:
     newest-version choice alone.
     """
     cols = feed.column_names
-    per_key = raw.groupBy(feed.key).agg(
+    per_key = _by_record(raw, feed).agg(
         F.count(F.lit(1)).alias("delivered_rows"),
         F.count_distinct(feed.version).alias("distinct_versions"),
         *_newest(feed),
@@ -108,7 +116,7 @@ def version_summary(raw: DataFrame, feed: Feed) -> DataFrame:
 
 def current_versions(raw: DataFrame, feed: Feed) -> DataFrame:
     """The newest version of every key, valid or not, in the feed's columns."""
-    return raw.groupBy(feed.key).agg(*_newest(feed)).select(*feed.column_names)
+    return _by_record(raw, feed).agg(*_newest(feed)).select(*feed.column_names)
 
 
 def kept_current(raw: DataFrame, feed: Feed) -> DataFrame:

@@ -6,26 +6,29 @@ are *sparse*: only members with qualifying rows appear.
 
 Plan shape (no job per period):
 
-1. Each fact is aggregated once to the day (``daily_*``).  Sums and counts
-   add up over days, and so does the distinct count of completed orders,
-   because an order has a single date.  The heavy step is this aggregation,
-   done with map-side partial aggregation, so hot customers or products never
+1. Each fact is read once and summed up per day and the labels that the wanted
+   KPIs split it by (``daily_*``).  This is the heavy step; it aggregates
+   partially before the shuffle, so hot customers or products never
    concentrate rows in one task.
-2. Each daily row is repeated for its clipped day, week and month
-   (:func:`martlet.operators.calendar.with_periods`) and grouped again.  The
+2. The daily rows of all facts are stacked.  Each counts for the whole business
+   and for its member of every breakdown.  Sums and counts add up over days,
+   and so does the number of completed orders, as an order has a single date.
+3. One empty row per calendar day makes the whole-business KPIs dense, without a
+   join.  Days are then rolled up to their clipped day, week and month.  The
    input of this step is bounded by days x members, not by row volume.
-3. Whole-business KPIs are left-joined onto the period calendar to fill zero
-   periods; the average order value is derived last, from the period's own
-   net revenue and completed orders.
+4. The average order value is derived last, from the period's own net revenue
+   and completed orders.
 
 Values are exact decimals until they leave the library: ``kpi_value`` is
-``DECIMAL(38,10)`` in :func:`kpi_history` and is cast to double only in the
+``DECIMAL(38,10)`` in :func:`period_history` and is cast to double only in the
 published tables, so rounding to cents is done on exact numbers.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -94,94 +97,94 @@ def completed_lines(fact_items: DataFrame) -> DataFrame:
     return fact_items.where(F.col("order_status") == COMPLETED)
 
 
-def daily_sales(fact_items: DataFrame) -> DataFrame:
-    """Per order date: gross and net revenue, units and distinct completed orders.
+def daily_sales(fact_items: DataFrame, measures: list[str], labels: list[str]) -> DataFrame:
+    """Per order date and labels, measures of completed lines.
 
-    Lines are first summed per order; ``fact_order_items`` comes out of a join
-    on ``order_id``, so this step needs no new shuffle.  Counting the per-order
-    rows per day then gives the exact distinct order count.
+    An order counts once, with its first line, so that orders add up over any
+    labels.  Without labels a distinct count says the same and moves fewer columns.
     """
-    per_order = completed_lines(fact_items).groupBy("order_date", "order_id").agg(
-        F.sum("gross_revenue").alias("gross_revenue"),
-        F.sum("net_revenue").alias("net_revenue"),
-        F.sum("quantity").alias("items_sold"),
-    )
-    return per_order.groupBy(F.col("order_date").alias("day")).agg(
-        F.sum("gross_revenue").alias("gross_revenue"),
-        F.sum("net_revenue").alias("net_revenue"),
-        F.sum("items_sold").alias("items_sold"),
-        F.count(F.lit(1)).alias("completed_orders"),
-    )
+    lines, orders = completed_lines(fact_items), F.count_distinct("order_id")
+    if labels and "completed_orders" in measures:
+        place = F.row_number().over(Window.partitionBy("order_id").orderBy("order_item_id"))
+        lines, orders = lines.withColumn("first_line", place == 1), F.count_if("first_line")
+    values = {
+        "gross_revenue": F.sum("gross_revenue"),
+        "net_revenue": F.sum("net_revenue"),
+        "items_sold": F.sum("quantity"),
+        "completed_orders": orders,
+    }
+    return _per_day(lines, "order_date", values, measures, labels)
 
 
-def daily_payments(fact_payments: DataFrame) -> DataFrame:
-    """Per payment date: paid amount and refunded amount."""
-    status = F.col("payment_status")
-    return fact_payments.groupBy(F.col("payment_date").alias("day")).agg(
-        F.sum(F.when(status == PAID, F.col("payment_amount"))).alias("payments_collected"),
-        F.sum(F.when(status == REFUNDED, F.col("payment_amount"))).alias("refund_amount"),
-    )
+def daily_payments(fact_payments: DataFrame, measures: list[str], labels: list[str]) -> DataFrame:
+    """Per payment date and labels: paid amount and refunded amount (null without such payments)."""
+    status, amount = F.col("payment_status"), F.col("payment_amount")
+    values = {
+        "payments_collected": F.sum(F.when(status == PAID, amount)),
+        "refund_amount": F.sum(F.when(status == REFUNDED, amount)),
+    }
+    return _per_day(fact_payments, "payment_date", values, measures, labels)
 
 
-def daily_tickets(fact_tickets: DataFrame) -> DataFrame:
-    """Per creation date: tickets opened, and those whose current status is open."""
-    return fact_tickets.groupBy(F.col("created_date").alias("day")).agg(
-        F.count(F.lit(1)).alias("ticket_count"),
-        F.count_if(F.col("ticket_status") == OPEN).alias("open_ticket_count"),
-    )
+def daily_tickets(fact_tickets: DataFrame, measures: list[str], labels: list[str]) -> DataFrame:
+    """Per creation date and labels: tickets opened, and those whose current status is open."""
+    values = {"ticket_count": F.count(F.lit(1)), "open_ticket_count": F.count_if(F.col("ticket_status") == OPEN)}
+    return _per_day(fact_tickets, "created_date", values, measures, labels)
 
 
-def daily_count(df: DataFrame, date_col: str, name: str) -> DataFrame:
-    return df.groupBy(F.col(date_col).alias("day")).agg(F.count(F.lit(1)).alias(name))
+def _per_day(df: DataFrame, date_col: str, values: dict[str, Column], measures: list[str], labels: list[str]) -> DataFrame:
+    return df.groupBy(F.col(date_col).alias("day"), *labels).agg(*[values[m].alias(m) for m in measures])
 
 
-# Source frame of each sliced KPI.
-SLICE_SOURCES = {
-    "sales": ("revenue_by_segment", "revenue_by_country", "revenue_by_category", "revenue_by_channel"),
-    "payments": ("payments_by_method",),
-    "tickets": ("tickets_by_type",),
+# Measures that each source frame gives.
+SOURCE_MEASURES = {
+    "customers": ("new_customers",),
+    "products": ("new_products",),
+    "fact_items": ("gross_revenue", "net_revenue", "items_sold", "completed_orders"),
+    "fact_payments": ("payments_collected", "refund_amount"),
+    "fact_tickets": ("ticket_count", "open_ticket_count"),
 }
-SLICE_SOURCE_OF = {kpi: source for source, names in SLICE_SOURCES.items() for kpi in names}
 
 
-def daily_sales_slices(fact_items: DataFrame) -> DataFrame:
-    """Per day and member, net revenue of the four sales breakdowns.
+def measures_of(kpi: str) -> tuple[str, ...]:
+    """The additive measures a KPI is made of."""
+    if kpi == "avg_order_value":
+        return ("net_revenue", "completed_orders")
+    return (SLICED_KPIS[kpi][1] if kpi in SLICED_KPIS else kpi,)
 
-    The breakdowns share one pass over completed lines: each line is emitted
-    once per breakdown and partially aggregated before the shuffle.
-    """
-    lines = completed_lines(fact_items).select(
-        F.col("order_date").alias("day"),
-        "net_revenue",
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(kpi).alias("kpi_name"), F.col(SLICED_KPIS[kpi][0]).alias("member"))
-                    for kpi in SLICE_SOURCES["sales"]
-                ]
-            )
-        ).alias("s"),
-    )
-    return lines.groupBy("day", "s.kpi_name", "s.member").agg(F.sum("net_revenue").cast(VALUE).alias("value"))
 
+def _daily_source(source: str, frame: DataFrame, measures: list[str], labels: list[str]) -> DataFrame:
+    return {
+        "customers": lambda: _per_day(frame, "signup_date", {"new_customers": F.count(F.lit(1))}, measures, labels),
+        "products": lambda: _per_day(frame, "created_date", {"new_products": F.count(F.lit(1))}, measures, labels),
+        "fact_items": lambda: daily_sales(frame, measures, labels),
+        "fact_payments": lambda: daily_payments(frame, measures, labels),
+        "fact_tickets": lambda: daily_tickets(frame, measures, labels),
+    }[source]()
 
-def daily_payment_slices(fact_payments: DataFrame) -> DataFrame:
-    """Per day and payment method, the paid amount."""
-    return (
-        fact_payments.where(F.col("payment_status") == PAID)
-        .groupBy(F.col("payment_date").alias("day"), F.col("payment_method").alias("member"))
-        .agg(F.sum("payment_amount").cast(VALUE).alias("value"))
-        .select("day", F.lit("payments_by_method").alias("kpi_name"), "member", "value")
-    )
 
+def daily_members(source: str, frame: DataFrame, names: tuple[str, ...]) -> DataFrame | None:
+    """Daily measures of one source for the KPIs ``names``; None if none of them needs it.
 
-def daily_ticket_slices(fact_tickets: DataFrame) -> DataFrame:
-    """Per day and ticket type, the tickets opened."""
-    return (
-        fact_tickets.groupBy(F.col("created_date").alias("day"), F.col("ticket_type").alias("member"))
-        .agg(F.count(F.lit(1)).cast(VALUE).alias("value"))
-        .select("day", F.lit("tickets_by_type").alias("kpi_name"), "member", "value")
+    Each row belongs to a member of the breakdown ``sliced``, or to the whole
+    business where ``sliced`` is null.
+    """
+    own = SOURCE_MEASURES[source]
+    mine = [k for k in names if set(measures_of(k)) <= set(own)]
+    if not mine:
+        return None
+    measures = [m for m in own if any(m in measures_of(k) for k in mine)]
+    splits = {k: SLICED_KPIS[k][0] for k in mine if k in SLICED_KPIS}
+    daily = _daily_source(source, frame, measures, list(splits.values()))
+    parts = [F.struct(F.lit(k).alias("sliced"), F.col(label).alias("member")) for k, label in splits.items()]
+    if len(splits) < len(mine):
+        parts.append(F.struct(F.lit(None).cast("string").alias("sliced"), F.lit(None).cast("string").alias("member")))
+    rows = daily.select("day", F.explode(F.array(*parts)).alias("part"), *measures).select(
+        "day", "part.sliced", "part.member", *measures
     )
+    if source == "fact_payments":  # a method that only failed or refunded payments used has no paid row
+        rows = rows.where(F.col("sliced").isNull() | F.col("payments_collected").isNotNull()) if splits else rows
+    return rows.groupBy("day", "sliced", "member").agg(*[F.sum(m).alias(m) for m in measures]) if splits else rows
 
 
 # -------------------------------------------------------------- period level
@@ -209,34 +212,6 @@ def dense(periods: DataFrame, rolled: DataFrame) -> DataFrame:
     )
 
 
-# Source frame of each whole-business KPI, in declaration order.
-KPI_SOURCES = {
-    "customers": ("new_customers",),
-    "products": ("new_products",),
-    "sales": ("gross_revenue", "net_revenue", "items_sold", "completed_orders", "avg_order_value"),
-    "payments": ("payments_collected", "refund_amount"),
-    "tickets": ("ticket_count", "open_ticket_count"),
-}
-SOURCE_OF = {kpi: source for source, names in KPI_SOURCES.items() for kpi in names}
-
-
-def _unsliced_rows(wide: DataFrame, values: dict[str, Column]) -> DataFrame:
-    """Turn a wide per-period frame into one long row per KPI."""
-    entries = [
-        F.struct(F.lit(k).alias("kpi_name"), v.cast(VALUE).alias("kpi_value")) for k, v in values.items()
-    ]
-    return wide.select(
-        "grain", "period_start", "period_end", F.explode(F.array(*entries)).alias("k")
-    ).select(
-        "grain",
-        "period_start",
-        "period_end",
-        "k.kpi_name",
-        *[F.lit(ALL_MEMBER).alias(c) for c in SLICE_COLUMNS],
-        "k.kpi_value",
-    )
-
-
 def exact_ratio(total: Column, count: Column, scale: int = 4) -> Column:
     """``total`` (at most ``scale`` decimals) over a whole number, with ``scale`` + 13 decimals.
 
@@ -251,109 +226,51 @@ def average_order_value(net: Column, orders: Column) -> Column:
     return F.when(orders > 0, exact_ratio(net, orders)).otherwise(F.lit(0))
 
 
-def _daily_source(
-    source: str,
-    *,
-    customers: DataFrame,
-    products: DataFrame,
-    fact_items: DataFrame,
-    fact_payments: DataFrame,
-    fact_tickets: DataFrame,
-) -> DataFrame:
-    return {
-        "customers": lambda: daily_count(customers, "signup_date", "new_customers"),
-        "products": lambda: daily_count(products, "created_date", "new_products"),
-        "sales": lambda: daily_sales(fact_items),
-        "payments": lambda: daily_payments(fact_payments),
-        "tickets": lambda: daily_tickets(fact_tickets),
-    }[source]()
-
+def period_history(names: tuple[str, ...], days: DataFrame, start: Column, end: Column, **sources: DataFrame) -> DataFrame:
+    """History of the KPIs ``names`` in long form: one row per period, KPI and member.
 
-def _kpi_values(names) -> dict[str, Column]:
-    values = {}
-    for kpi in names:
-        if kpi == "avg_order_value":
-            values[kpi] = average_order_value(F.col("net_revenue"), F.col("completed_orders"))
-        else:
-            values[kpi] = F.col(kpi)
-    return values
-
-
-def source_history(source: str, periods: DataFrame, start: Column, end: Column, **facts: DataFrame) -> DataFrame:
-    """The whole-business KPIs of one source frame, one row per period and KPI.
-
-    The source is aggregated to days once, rolled up to all three grains in
-    one grouped pass, zero-filled against the period calendar and unpivoted.
-    Asking for one KPI computes only its source.
+    ``days`` has the calendar's dates in ``day``; ``sources`` are the frames of
+    SOURCE_MEASURES, of which only those that the KPIs need are read, each once.
+    A breakdown's member stands in its slice column; all other slice columns
+    read 'all'.
     """
-    wide = dense(periods, rollup(_daily_source(source, **facts), start, end))
-    return _unsliced_rows(wide, _kpi_values(KPI_SOURCES[source]))
-
-
-def scalar_history(periods: DataFrame, start: Column, end: Column, **facts: DataFrame) -> DataFrame:
-    """The eleven whole-business KPIs in long form, one row per period each.
-
-    The five daily source frames are stacked (each fills its own measure
-    columns) and rolled up, zero-filled and unpivoted once, so the whole set
-    costs one roll-up instead of one per source.
-    """
-    frames = [_daily_source(s, **facts) for s in KPI_SOURCES]
-    daily = frames[0]
-    for f in frames[1:]:
-        daily = daily.unionByName(f, allowMissingColumns=True)
-    wide = dense(periods, rollup(daily, start, end))
-    return _unsliced_rows(wide, _kpi_values(SCALAR_KPIS))
-
-
-def sliced_source_history(
-    source: str,
-    start: Column,
-    end: Column,
-    *,
-    fact_items: DataFrame,
-    fact_payments: DataFrame,
-    fact_tickets: DataFrame,
-    **_: DataFrame,
-) -> DataFrame:
-    """The sliced KPIs of one source frame in long form: one row per period and member.
-
-    Each row's member lands in its KPI's slice column and the other five read
-    'all'.
-    """
-    daily = {
-        "sales": lambda: daily_sales_slices(fact_items),
-        "payments": lambda: daily_payment_slices(fact_payments),
-        "tickets": lambda: daily_ticket_slices(fact_tickets),
-    }[source]()
-    rolled = rollup(daily, start, end, keys=["kpi_name", "member"])
+    whole = [k for k in names if k not in SLICED_KPIS]
+    slices = [k for k in names if k in SLICED_KPIS]
+    frames = [f for f in (daily_members(s, sources[s], names) for s in SOURCE_MEASURES) if f is not None]
+    if whole:
+        none = F.lit(None).cast("string")
+        frames.append(days.select("day", none.alias("sliced"), none.alias("member")))
+    daily = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+    rolled = rollup(daily, start, end, keys=["sliced", "member"])
+
+    def entry(name: Column, value: Column) -> Column:
+        return F.struct(name.alias("kpi_name"), value.cast(VALUE).alias("kpi_value"))
+
+    def total(measure: str) -> Column:
+        return F.coalesce(F.col(measure), F.lit(0))
+
+    sliced = F.col("sliced")
+    totals = [
+        entry(F.lit(k), average_order_value(*map(total, measures_of(k))) if k == "avg_order_value" else total(k)) for k in whole
+    ]
+    value = F.coalesce(*[F.when(sliced == k, F.col(measures_of(k)[0]).cast(VALUE)) for k in slices]) if slices else F.lit(None)
+    members = F.array(entry(sliced, value))
+    entries = F.when(sliced.isNull(), F.array(*totals)).otherwise(members) if whole else members
     member = F.when(
         F.col("member") == ALL_MEMBER,
         F.raise_error(F.lit("a member label 'all' collides with the unsliced member")),
     ).otherwise(F.col("member"))
     kpi_of = {col: kpi for kpi, (col, _) in SLICED_KPIS.items()}
-    slices = [
-        F.when(F.col("kpi_name") == kpi_of[c], member).otherwise(F.lit(ALL_MEMBER)).alias(c)
-        for c in SLICE_COLUMNS
-    ]
-    return rolled.select(
+    return rolled.withColumn("k", F.explode(entries)).select(
         "grain",
         "period_start",
         "period_end",
-        "kpi_name",
-        *slices,
-        F.col("value").cast(VALUE).alias("kpi_value"),
+        "k.kpi_name",
+        *[F.when(sliced == kpi_of[c], member).otherwise(F.lit(ALL_MEMBER)).alias(c) for c in SLICE_COLUMNS],
+        "k.kpi_value",
     )
 
 
-def sliced_history(start: Column, end: Column, **facts: DataFrame) -> DataFrame:
-    """The six sliced KPIs in long form: one row per period and member."""
-    parts = [sliced_source_history(s, start, end, **facts) for s in SLICE_SOURCES]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def whole_business(history: DataFrame) -> Column:
     """True on rows that are not sliced by any column."""
     cond = F.lit(True)

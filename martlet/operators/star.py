@@ -9,8 +9,8 @@ Joins and scale:
 * Orders are joined to customers *before* lines are joined to orders.  The hot
   reseller account then meets the customer table once per order instead of
   once per line.
-* Lines meet orders on ``order_id``; both sides arrive hash-partitioned on
-  that key from their dedup aggregations, so only one side is shuffled.
+* Lines and payments meet orders on ``order_id``.  They are already partitioned
+  on it from the removal of copies, so only the orders are shuffled.
 * Lines meet products on ``product_id`` (one product holds a large share of
   lines).  The product side is the catalogue; adaptive execution broadcasts
   it when its measured size is under the broadcast threshold and otherwise

@@ -249,8 +249,7 @@ def _aov_over_periods(wh: Warehouse, req: MetricRequest, aov_rows: DataFrame) ->
     """Average order value over several stored periods: total net / total orders."""
     periods = aov_rows.select("period_start")
     parts = (
-        wh.history("net_revenue")
-        .unionByName(wh.history("completed_orders"))
+        wh.history("net_revenue", "completed_orders")
         .where((F.col("grain") == req.grain) & kpis.whole_business(wh.scalar_history))
         .join(periods, "period_start", "left_semi")
     )

@@ -191,7 +191,7 @@ class WarehouseStore:
         rows = df.withColumn(MONTH_KEY, (F.year(day) * 100 + F.month(day)).cast("int")).where(
             F.col(MONTH_KEY).isin(*changed)
         )
-        rows.sortWithinPartitions(MONTH_KEY, FACT_MONTHS[name]).write.mode("overwrite").partitionBy(MONTH_KEY).parquet(
+        rows.hint("rebalance", MONTH_KEY).sortWithinPartitions(MONTH_KEY, FACT_MONTHS[name]).write.mode("overwrite").partitionBy(MONTH_KEY).parquet(
             self.table_path(build_id, name)
         )
         listing = [(m, build_id if m in changed else holder[m]) for m in present]
@@ -225,9 +225,10 @@ class WarehouseStore:
         if name in FACT_MONTHS:
             day = F.col(FACT_MONTHS[name])
             writer = df.withColumn(MONTH_KEY, (F.year(day) * 100 + F.month(day)).cast("int"))
-            # Sorting within each task (no shuffle) clusters rows by date, so
-            # Parquet statistics let date filters skip row groups.
-            writer = writer.sortWithinPartitions(MONTH_KEY, FACT_MONTHS[name])
+            # Each month goes to few tasks, so it has few files; large months are
+            # split by size.  Sorting there clusters rows by date, so Parquet
+            # statistics let date filters skip row groups.
+            writer = writer.hint("rebalance", MONTH_KEY).sortWithinPartitions(MONTH_KEY, FACT_MONTHS[name])
             writer.write.mode("overwrite").partitionBy(MONTH_KEY).parquet(path)
         else:
             writer.write.mode("overwrite").parquet(path)

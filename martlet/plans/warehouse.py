@@ -113,7 +113,7 @@ class Warehouse:
         stored = {
             name: store.read(name, build_id)
             for name in ("dim_date", "dim_customer", "dim_product", "fact_order_items", "fact_payments",
-                         "fact_support_tickets")
+                         "fact_support_tickets", "fact_daily_kpis", "fact_weekly_kpis", "fact_monthly_kpis")
         }
         stored["lookups"] = store.read("_lookups", build_id)
         stored["kpi_history"] = store.read(HISTORY, build_id)
@@ -207,71 +207,54 @@ class Warehouse:
             fact_tickets=self.fact_support_tickets,
         )
 
-    def source_history(self, source: str) -> DataFrame:
-        """Whole-business KPIs computed from one source frame only."""
-        if "kpi_history" in self.stored:
-            names = kpis.KPI_SOURCES[source]
-            return self.stored["kpi_history"].where(F.col("kpi_name").isin(*names))
-        if source not in self._source_histories:
-            self._source_histories[source] = kpis.source_history(
-                source, self.period_calendar, self.start, self.end, **self._facts()
-            )
-        return self._source_histories[source]
-
     @cached_property
-    def _source_histories(self) -> dict[str, DataFrame]:
+    def _histories(self) -> dict[tuple[str, ...], DataFrame]:
         return {}
 
-    @cached_property
-    def scalar_history(self) -> DataFrame:
-        if "kpi_history" in self.stored:
-            return self.stored["kpi_history"].where(F.col("kpi_name").isin(*kpis.SCALAR_KPIS))
-        return kpis.scalar_history(self.period_calendar, self.start, self.end, **self._facts())
+    def history(self, *names: str) -> DataFrame:
+        """History of the KPIs ``names`` only; nothing else is computed.
 
-    def sliced_source_history(self, source: str) -> DataFrame:
-        """Sliced KPIs computed from one source frame only."""
+        Columns: grain, period_start, period_end, kpi_name, six slice columns
+        and an exact ``kpi_value``.
+        """
         if "kpi_history" in self.stored:
-            names = kpis.SLICE_SOURCES[source]
             return self.stored["kpi_history"].where(F.col("kpi_name").isin(*names))
-        key = f"sliced:{source}"
-        if key not in self._source_histories:
-            self._source_histories[key] = kpis.sliced_source_history(
-                source, self.start, self.end, **self._facts()
-            )
-        return self._source_histories[key]
+        if names not in self._histories:
+            days = self.dim_date.select(F.col("full_date").alias("day"))
+            self._histories[names] = kpis.period_history(names, days, self.start, self.end, **self._facts())
+        return self._histories[names]
 
-    @cached_property
+    @property
+    def scalar_history(self) -> DataFrame:
+        """The eleven whole-business KPIs."""
+        return self.history(*kpis.SCALAR_KPIS)
+
+    @property
     def sliced_history(self) -> DataFrame:
-        parts = [self.sliced_source_history(s) for s in kpis.SLICE_SOURCES]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        """The six breakdowns."""
+        return self.history(*kpis.SLICED_KPIS)
 
-    @cached_property
+    @property
     def kpi_history(self) -> DataFrame:
-        """All KPIs of all grains: grain, period_start, period_end, kpi_name,
-        six slice columns and an exact ``kpi_value``."""
-        if "kpi_history" in self.stored:
-            return self.stored["kpi_history"]
-        return self.scalar_history.unionByName(self.sliced_history)
-
-    def history(self, kpi: str) -> DataFrame:
-        """History of one KPI only (the other KPIs are never computed)."""
-        if kpi in kpis.SLICED_KPIS:
-            return self.sliced_source_history(kpis.SLICE_SOURCE_OF[kpi]).where(F.col("kpi_name") == kpi)
-        return self.source_history(kpis.SOURCE_OF[kpi]).where(F.col("kpi_name") == kpi)
+        """All KPIs of all grains."""
+        return self.history(*kpis.KPI_DEFINITIONS)
 
     @cached_property
     def fact_daily_kpis(self) -> DataFrame:
+        if "fact_daily_kpis" in self.stored:
+            return self.stored["fact_daily_kpis"]
         return kpis.kpi_fact(self.kpi_history, "day")
 
     @cached_property
     def fact_weekly_kpis(self) -> DataFrame:
+        if "fact_weekly_kpis" in self.stored:
+            return self.stored["fact_weekly_kpis"]
         return kpis.kpi_fact(self.kpi_history, "week")
 
     @cached_property
     def fact_monthly_kpis(self) -> DataFrame:
+        if "fact_monthly_kpis" in self.stored:
+            return self.stored["fact_monthly_kpis"]
         return kpis.kpi_fact(self.kpi_history, "month")
 
     # ---------------------------------------------------------------- tables

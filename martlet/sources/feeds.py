@@ -31,6 +31,9 @@ class Feed:
     labels: tuple[str, ...] = ()
     # References to other feeds: (column, parent feed).
     references: tuple[tuple[str, str], ...] = ()
+    # A column that all deliveries of a record share and that later joins use.
+    # Rows are shuffled by it alone, which serves removing copies and the join.
+    home: str | None = None
 
     @property
     def schema(self) -> T.StructType:
@@ -108,6 +111,7 @@ ORDER_ITEMS = Feed(
     key="order_item_id",
     version="loaded_at",
     references=(("order_id", "shop_orders"), ("product_id", "products")),
+    home="order_id",
 )
 
 PAYMENTS = Feed(
@@ -125,6 +129,7 @@ PAYMENTS = Feed(
     version="loaded_at",
     labels=("payment_method", "payment_status"),
     references=(("order_id", "shop_orders"),),
+    home="order_id",
 )
 
 SUPPORT_TICKETS = Feed(

@@ -17,7 +17,7 @@ def test_percent_change_is_rounded_once(spark):
     history = spark.createDataFrame(rows, "grain string, period_start date, kpi_value decimal(38,10)")
     for column in ("country", "segment", "category", "channel", "payment_method", "ticket_type"):
         history = history.withColumn(column, F.lit("all"))
-    wh = SimpleNamespace(history=lambda name: history, scalar_history=history)
+    wh = SimpleNamespace(history=lambda *names: history, scalar_history=history)
     assert metrics.compare_periods(wh, "net_revenue", "week").first().delta_pct == -4.87
 
 
