@@ -268,11 +268,15 @@ def metric_custom(
     aggregate: str = "avg",
     column: str | None = "discount_rate",
     filters: dict | None = None,
+    **request,
 ) -> DataFrame:
-    """A user-defined metric per day (default: mean discount of completed webshop lines)."""
+    """A user-defined metric (default: mean discount of completed webshop lines per day).
+
+    ``request`` may give a grain, dimensions, a window, ranking and a limit.
+    """
     if filters is None:
         filters = {"channel": "webshop", "order_status": "completed"}
-    return metrics.custom_metric(_warehouse(spark, path), table, aggregate, column, filters)
+    return metrics.custom_metric(_warehouse(spark, path), table, aggregate, column, filters, **request)
 
 
 def semantic_metric_query(spark: SparkSession, path: str, **request) -> DataFrame:
@@ -379,16 +383,16 @@ def audit_label_variants(spark: SparkSession, path: str) -> DataFrame:
     return audits.audit_label_variants(_warehouse(spark, path).kept)
 
 
-def reconcile_grains(spark: SparkSession, path: str) -> DataFrame:
-    return reconcile.reconcile_grains(_warehouse(spark, path))
+def reconcile_grains(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
+    return reconcile.reconcile_grains(Warehouse.from_store(_published(spark, path, root)))
 
 
-def reconcile_kpi_slices(spark: SparkSession, path: str) -> DataFrame:
-    return reconcile.reconcile_kpi_slices(_warehouse(spark, path))
+def reconcile_kpi_slices(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
+    return reconcile.reconcile_kpi_slices(Warehouse.from_store(_published(spark, path, root)))
 
 
-def reconcile_kpi_sources(spark: SparkSession, path: str) -> DataFrame:
-    return reconcile.reconcile_kpi_sources(_warehouse(spark, path))
+def reconcile_kpi_sources(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
+    return reconcile.reconcile_kpi_sources(Warehouse.from_store(_published(spark, path, root)))
 
 
 # ------------------------------------------------- stored and streamed jobs
@@ -413,6 +417,14 @@ def _store(spark: SparkSession, path: str, root: str | None) -> WarehouseStore:
     return WarehouseStore(spark, root or lasting_dir(spark, "warehouse", path))
 
 
+def _published(spark: SparkSession, path: str, root: str | None) -> WarehouseStore:
+    """The store of a feed folder; one without a build is refreshed first."""
+    store = _store(spark, path, root)
+    if store.current() is None:
+        store_mod.refresh(spark, read_feeds(spark, path), store)
+    return store
+
+
 def warehouse_refresh(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
     """Build the whole warehouse and publish it in place of the last build; return stored row counts.
 
@@ -443,10 +455,7 @@ def warehouse_sql(spark: SparkSession, path: str, text: str = sql.MONTHLY_SALES_
 
     A store without a build is refreshed first.
     """
-    store = _store(spark, path, root)
-    if store.current() is None:
-        store_mod.refresh(spark, read_feeds(spark, path), store)
-    sql.expose_build(store)
+    sql.expose_build(_published(spark, path, root))
     return sql.run_query(spark, text)
 
 

@@ -271,7 +271,7 @@ def period_history(names: tuple[str, ...], days: DataFrame, start: Column, end:
     )
 
 
-def whole_business(history: DataFrame) -> Column:
+def whole_business() -> Column:
     """True on rows that are not sliced by any column."""
     cond = F.lit(True)
     for c in SLICE_COLUMNS:
@@ -306,7 +306,7 @@ def completed_orders_approx(
 
 def kpi_series(history: DataFrame, kpi: str) -> DataFrame:
     """One whole-business KPI: grain, period_start, period_end, value (double)."""
-    return history.where((F.col("kpi_name") == kpi) & whole_business(history)).select(
+    return history.where((F.col("kpi_name") == kpi) & whole_business()).select(
         "grain", "period_start", "period_end", F.col("kpi_value").cast("double").alias("value")
     )
 

@@ -79,7 +79,7 @@ class Metric:
     table: str
     date_column: str
     measure: str
-    filters: tuple[tuple[str, str], ...] = ()
+    filters: tuple[tuple[str, object], ...] = ()
     dimensions: tuple[str, ...] = ()
     grains: tuple[str, ...] = cal.GRAINS
     description: str = ""
@@ -149,11 +149,11 @@ class MetricRequest:
     as_of: dt.date | None = None
 
 
-def validate(req: MetricRequest) -> Metric:
-    """Check a request against the catalog; return its metric."""
-    if req.metric not in CATALOG:
+def validate(req: MetricRequest, metric: Metric | None = None) -> Metric:
+    """Check a request against its metric, by default that of the catalog; return the metric."""
+    metric = metric or CATALOG.get(req.metric)
+    if metric is None:
         raise MetricRequestError(f"unknown metric {req.metric!r}")
-    metric = CATALOG[req.metric]
     if req.grain not in metric.grains:
         raise MetricRequestError(f"grain {req.grain!r} is not allowed for {req.metric}")
     for d in req.dimensions:
@@ -228,7 +228,7 @@ def kpi_query(wh: Warehouse, req: MetricRequest) -> DataFrame:
         group_cols = [dim.output]
     else:
         kpi_name = req.metric
-        rows = wh.history(kpi_name).where((F.col("grain") == req.grain) & kpis.whole_business(wh.history(kpi_name)))
+        rows = wh.history(kpi_name).where((F.col("grain") == req.grain) & kpis.whole_business())
         label_cols, group_cols = [], []
     rows = rows.where(_date_filter(F.col("period_start"), wh, req))
     if req.aggregate_over_time:
@@ -250,7 +250,7 @@ def _aov_over_periods(wh: Warehouse, req: MetricRequest, aov_rows: DataFrame) ->
     periods = aov_rows.select("period_start")
     parts = (
         wh.history("net_revenue", "completed_orders")
-        .where((F.col("grain") == req.grain) & kpis.whole_business(wh.scalar_history))
+        .where((F.col("grain") == req.grain) & kpis.whole_business())
         .join(periods, "period_start", "left_semi")
     )
     totals = parts.agg(
@@ -277,20 +277,25 @@ def base_table(wh: Warehouse, metric: Metric, dimensions: tuple[str, ...]) -> Da
     return df
 
 
-def _measure(metric: Metric) -> Column:
+def measure_of(metric: Metric, df: DataFrame, rows: Column | None = None) -> Column:
+    """The metric's aggregate over ``df``, or over those of its rows where ``rows`` is true."""
+
+    def col(name: str) -> Column:
+        return F.col(name) if rows is None else F.when(rows, F.col(name))
+
     kind, _, arg = metric.measure.partition(":")
     if kind == "sum":
-        return F.sum(arg)
+        return F.sum(col(arg))
     if kind == "avg":
-        return F.avg(arg)
+        return _average(col(arg), df.schema[arg].dataType)
     if kind == "count":
-        return F.count(F.lit(1))
+        return F.count(F.lit(1)) if rows is None else F.count_if(rows)
     if kind == "count_distinct":
-        return F.count_distinct(arg)
+        return F.count_distinct(col(arg))
     if kind == "ratio":
         num, den = arg.split("/")
-        orders = F.count_distinct(den)
-        return F.when(orders > 0, kpis.exact_ratio(F.sum(num), orders))
+        orders = F.count_distinct(col(den))
+        return F.when(orders > 0, kpis.exact_ratio(F.sum(col(num)), orders))
     raise MetricRequestError(f"unknown measure {metric.measure!r}")
 
 
@@ -304,7 +309,10 @@ def period_start_of(day: Column, grain: str, wh: Warehouse) -> Column:
 
 def fact_query(wh: Warehouse, req: MetricRequest) -> DataFrame:
     """Answer from the base fact: any allowed dimensions, row-level windows."""
-    metric = validate(req)
+    return _from_base(wh, validate(req), req)
+
+
+def _from_base(wh: Warehouse, metric: Metric, req: MetricRequest) -> DataFrame:
     df = base_table(wh, metric, req.dimensions)
     day = F.col(metric.date_column)
     df = df.where(_date_filter(day, wh, req))
@@ -315,9 +323,9 @@ def fact_query(wh: Warehouse, req: MetricRequest) -> DataFrame:
         keys = [period_start_of(day, req.grain, wh).alias("kpi_date"), *keys]
         group_cols = ["kpi_date", *group_cols]
     if group_cols:
-        out = df.groupBy(*keys).agg(_measure(metric).alias("value"))
+        out = df.groupBy(*keys).agg(measure_of(metric, df).alias("value"))
     else:
-        out = df.agg(_measure(metric).alias("value"))
+        out = df.agg(measure_of(metric, df).alias("value"))
     return _order(out.select(*group_cols, cents(F.col("value")).alias("value")), group_cols, req)
 
 
@@ -334,7 +342,7 @@ def compare_periods(wh: Warehouse, metric: str, grain: str = "week") -> DataFram
     """
     validate(MetricRequest(metric, grain=grain, compare_to="previous_period"))
     hist = wh.history(metric)
-    rows = hist.where((F.col("grain") == grain) & kpis.whole_business(hist)).select(
+    rows = hist.where((F.col("grain") == grain) & kpis.whole_business()).select(
         "period_start", F.round("kpi_value", 2).alias("v")
     )
     last_two = rows.orderBy(F.desc("period_start")).limit(2)
@@ -387,12 +395,11 @@ CUSTOM_TABLES = {
 AGGREGATES = ("sum", "avg", "count", "count_distinct")
 
 
-def _average(df: DataFrame, column: str) -> Column:
+def _average(values: Column, kind: T.DataType) -> Column:
     """Mean of a column; of decimals with enough digits to be rounded once."""
-    kind = df.schema[column].dataType
     if not isinstance(kind, T.DecimalType):
-        return F.avg(column)
-    return F.when(F.count(column) > 0, kpis.exact_ratio(F.sum(column), F.count(column), kind.scale))
+        return F.avg(values)
+    return F.when(F.count(values) > 0, kpis.exact_ratio(F.sum(values), F.count(values), kind.scale))
 
 
 def custom_metric(
@@ -401,32 +408,33 @@ def custom_metric(
     aggregate: str,
     column: str | None = None,
     filters: dict[str, object] | None = None,
+    **request,
 ) -> DataFrame:
-    """A user-defined metric per day: kpi_date, value (rounded to cents).
+    """A user-defined metric: kpi_date, labels of the dimensions, value (rounded to cents).
 
     ``aggregate`` is ``sum``, ``avg``, ``count`` (rows) or ``count_distinct``
     of ``column`` over ``table``'s rows matching every equality filter.
+    ``request`` takes the fields of :class:`MetricRequest` that a catalog metric
+    takes on its base table: grain, dimensions, windows, ranking and limit.  Any
+    dimension whose label the table carries is allowed; ranking is by ``"custom"``.
     """
     if table not in CUSTOM_TABLES:
         raise MetricRequestError(f"unknown base table {table!r}")
     if aggregate not in AGGREGATES:
         raise MetricRequestError(f"unknown aggregate {aggregate!r}")
-    df = wh.table(table)
-    if aggregate != "count" and (column is None or column not in df.columns):
+    if request.get("compare_to") is not None:
+        raise MetricRequestError("a custom metric has no stored periods to compare")
+    columns = wh.table(table).columns
+    if aggregate != "count" and (column is None or column not in columns):
         raise MetricRequestError(f"unknown column {column!r} of {table}")
-    for col, value in (filters or {}).items():
-        if col not in df.columns:
-            raise MetricRequestError(f"unknown filter column {col!r} of {table}")
-        df = df.where(F.col(col) == F.lit(value))
-    measure = {
-        "sum": lambda: F.sum(column),
-        "avg": lambda: _average(df, column),
-        "count": lambda: F.count(F.lit(1)),
-        "count_distinct": lambda: F.count_distinct(column),
-    }[aggregate]()
-    day = CUSTOM_TABLES[table]
-    out = df.groupBy(F.col(day).alias("kpi_date")).agg(measure.alias("value"))
-    return out.select("kpi_date", cents(F.col("value")).alias("value"))
+    for name in filters or {}:
+        if name not in columns:
+            raise MetricRequestError(f"unknown filter column {name!r} of {table}")
+    labels = tuple(d.name for d in DIMENSIONS.values() if d.column in columns or (d.name == "product" and "product_id" in columns))
+    measure = aggregate if aggregate == "count" else f"{aggregate}:{column}"
+    metric = Metric("custom", table, CUSTOM_TABLES[table], measure, tuple((filters or {}).items()), labels)
+    req = MetricRequest("custom", **request)
+    return _from_base(wh, validate(req, metric), req)
 
 
 # Reference SQL (DuckDB) for the metric queries at their default parameters,

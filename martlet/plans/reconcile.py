@@ -7,16 +7,21 @@
 * :func:`reconcile_kpi_sources` - stored daily KPIs equal the same metrics
   computed straight from the base facts.
 
-Values are compared after rounding half up to cents.  All three checks work on
-KPI-history-sized data (periods x KPIs), never on fact rows, except the
-source check, which aggregates each fact once per day.
+Values are compared after rounding half up to cents.  The checks are meant for a
+published build (:meth:`martlet.plans.warehouse.Warehouse.from_store`), where the
+compared tables were written apart and can disagree.  They work on
+KPI-history-sized data (periods x KPIs), never on fact rows, except the source
+check, which aggregates each base table once per day.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martlet.functions.values import cents
 from martlet.operators import kpis
 from martlet.plans import metrics
 from martlet.plans.warehouse import Warehouse
@@ -24,14 +29,19 @@ from martlet.plans.warehouse import Warehouse
 
 def reconcile_grains(wh: Warehouse) -> DataFrame:
     """Per additive KPI: all-time totals at day, week and month grain, and whether they agree."""
-    rows = wh.scalar_history.where(
-        F.col("kpi_name").isin(*kpis.ADDITIVE_KPIS) & kpis.whole_business(wh.scalar_history)
+    stored = {"daily": wh.fact_daily_kpis, "weekly": wh.fact_weekly_kpis, "monthly": wh.fact_monthly_kpis}
+    rows = reduce(
+        DataFrame.unionByName,
+        [
+            # Additive KPIs have four decimals at most, so this gives back the exact value of a double.
+            df.where(F.col("kpi_name").isin(*kpis.ADDITIVE_KPIS) & kpis.whole_business()).select(
+                "kpi_name", F.lit(label).alias("grain"), F.col("kpi_value").cast("decimal(28,4)").alias("kpi_value")
+            )
+            for label, df in stored.items()
+        ],
     )
     totals = rows.groupBy("kpi_name").agg(
-        *[
-            F.round(F.sum(F.when(F.col("grain") == g, F.col("kpi_value"))), 2).alias(f"{label}_total")
-            for g, label in (("day", "daily"), ("week", "weekly"), ("month", "monthly"))
-        ]
+        *[F.round(F.sum(F.when(F.col("grain") == g, F.col("kpi_value"))), 2).alias(f"{g}_total") for g in stored]
     )
     agrees = (F.col("daily_total") == F.col("weekly_total")) & (F.col("weekly_total") == F.col("monthly_total"))
     return totals.select(
@@ -48,7 +58,7 @@ def reconcile_kpi_slices(wh: Warehouse) -> DataFrame:
     members = wh.sliced_history.groupBy("grain", "period_start", "kpi_name").agg(
         F.sum("kpi_value").alias("member_sum")
     )
-    totals = wh.scalar_history.where(kpis.whole_business(wh.scalar_history)).select(
+    totals = wh.scalar_history.where(kpis.whole_business()).select(
         "grain", "period_start", F.col("kpi_name").alias("total_kpi"), F.col("kpi_value").alias("total")
     )
     pairs = wh.spark.createDataFrame(
@@ -63,28 +73,29 @@ def reconcile_kpi_slices(wh: Warehouse) -> DataFrame:
     )
 
 
+def base_values(wh: Warehouse) -> DataFrame:
+    """kpi_date, kpi_name, base_value: every catalog metric per day, each base table read once."""
+    parts = []
+    for table in dict.fromkeys(m.table for m in metrics.CATALOG.values()):
+        df = wh.table(table)
+        mine = [m for m in metrics.CATALOG.values() if m.table == table]
+        values = []
+        for m in mine:
+            rows = reduce(Column.__and__, [F.col(c) == v for c, v in m.filters], F.lit(True))
+            values.append(cents(metrics.measure_of(m, df, rows)).alias(m.name))
+        daily = df.groupBy(F.col(mine[0].date_column).alias("kpi_date")).agg(*values)
+        parts.append(daily.unpivot("kpi_date", [m.name for m in mine], "kpi_name", "base_value"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def reconcile_kpi_sources(wh: Warehouse) -> DataFrame:
     """Per whole-business KPI: calendar days compared and days where the stored
-    daily value differs from the value computed from the base facts."""
-    days = wh.dim_date.select(F.col("full_date").alias("kpi_date"))
-    parts = []
-    for name in kpis.SCALAR_KPIS:
-        base = metrics.fact_query(wh, metrics.MetricRequest(name)).select(
-            "kpi_date", F.col("value").alias("base_value")
-        )
-        stored = (
-            wh.history(name)
-            .where((F.col("grain") == "day") & kpis.whole_business(wh.scalar_history))
-            .select(F.col("period_start").alias("kpi_date"), F.round("kpi_value", 2).cast("double").alias("stored"))
-        )
-        cmp = days.join(stored, "kpi_date", "left").join(base, "kpi_date", "left")
-        differs = F.coalesce(F.col("stored"), F.lit(0.0)) != F.coalesce(F.col("base_value"), F.lit(0.0))
-        parts.append(
-            cmp.agg(F.count(F.lit(1)).alias("days"), F.count_if(differs).alias("mismatched_days")).select(
-                F.lit(name).alias("kpi_name"), "days", "mismatched_days"
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    daily value differs from the value computed from the base tables."""
+    names = F.explode(F.array(*map(F.lit, kpis.SCALAR_KPIS)))
+    days = wh.dim_date.select("date_key", F.col("full_date").alias("kpi_date"), names.alias("kpi_name"))
+    stored = wh.fact_daily_kpis.where(kpis.whole_business()).select(
+        "date_key", "kpi_name", F.round(F.col("kpi_value").cast("decimal(38,10)"), 2).cast("double").alias("stored")
+    )
+    both = days.join(stored, ["date_key", "kpi_name"], "left").join(base_values(wh), ["kpi_date", "kpi_name"], "left")
+    differs = F.coalesce("stored", F.lit(0.0)) != F.coalesce("base_value", F.lit(0.0))
+    return both.groupBy("kpi_name").agg(F.count(F.lit(1)).alias("days"), F.count_if(differs).alias("mismatched_days"))

@@ -63,12 +63,9 @@ def daily_revenue_from_state(spark: SparkSession, path: str, states: dict[str, V
     kept["shop_orders"] = _kept(states["shop_orders"])
     kept["order_items"] = _kept(states["order_items"])
     wh = Warehouse(spark, kept)
-    def day(k: str) -> DataFrame:
-        rows = wh.history(k).where((F.col("grain") == "day") & kpis.whole_business(wh.scalar_history))
-        return rows.select(F.col("period_start").alias("kpi_date"), F.col("kpi_value").alias(k))
-
-    joined = day("net_revenue").join(day("completed_orders"), "kpi_date")
-    return joined.select(
+    rows = wh.history("net_revenue", "completed_orders").where((F.col("grain") == "day") & kpis.whole_business())
+    per_day = rows.groupBy(F.col("period_start").alias("kpi_date")).pivot("kpi_name", ["net_revenue", "completed_orders"])
+    return per_day.agg(F.sum("kpi_value")).select(
         "kpi_date",
         F.round("net_revenue", 2).cast("double").alias("net_revenue"),
         F.col("completed_orders").cast("bigint").alias("completed_orders"),

@@ -151,3 +151,20 @@ def test_kpi_and_fact_sources_agree_per_day(spark, sf_dir):
         stored = metrics.kpi_query(wh, metrics.MetricRequest(name)).where("value <> 0")
         base = metrics.fact_query(wh, metrics.MetricRequest(name)).where("value <> 0")
         assert stored.exceptAll(base).count() == 0 and base.exceptAll(stored).count() == 0, name
+
+
+def test_custom_metrics_take_the_fields_of_a_request(spark, sf_dir):
+    wh = Warehouse.from_feeds(spark, sf_dir)
+    fields = dict(grain="month", dimensions=("channel", "product"), trailing_days=90)
+    custom = metrics.custom_metric(wh, "fact_order_items", "sum", "quantity", {"order_status": "completed"}, **fields)
+    known = metrics.fact_query(wh, metrics.MetricRequest("items_sold", **(fields | {"dimensions": ("product",)})))
+    assert custom.columns == ["kpi_date", "channel_name", "product_name", "value"]
+    summed = custom.groupBy("kpi_date", "product_name").agg(F.sum("value").alias("value"))
+    assert summed.exceptAll(known).isEmpty() and known.exceptAll(summed).isEmpty()
+    top = metrics.custom_metric(
+        wh, "fact_payments", "count", dimensions=("payment_method",), aggregate_over_time=True, order_by_metric="custom", limit=2
+    ).collect()
+    counts = wh.fact_payments.groupBy("payment_method").count().orderBy(F.desc("count")).limit(2).collect()
+    assert [(r.payment_method_name, r.value) for r in top] == [(r["payment_method"], r["count"]) for r in counts]
+    with pytest.raises(metrics.MetricRequestError):
+        metrics.custom_metric(wh, "fact_payments", "count", dimensions=("channel",))

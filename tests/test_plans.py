@@ -77,3 +77,30 @@ def test_calendar_frames_are_the_only_explicit_broadcasts(spark, sf_dir):
     # Entity dimensions are joined without a broadcast hint; adaptive
     # execution decides from measured sizes.
     assert "broadcast" not in text.split("== Optimized Logical Plan ==")[0].lower()
+
+
+def test_lines_are_shuffled_by_order_once(spark, sf_dir):
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        text = plan_text(jobs.fact_order_items(spark, sf_dir), "simple")
+    finally:
+        for key, value in saved.items():
+            spark.conf.set(key, value)
+    keys = re.findall(r"Exchange hashpartitioning\((\w+)#", text)
+    assert "order_item_id" not in keys
+    # Lines once; orders for their current version, back from the customers, and for the calendar's end.
+    assert keys.count("order_id") == 4 and keys.count("product_id") <= 2
+
+
+def test_new_products_read_three_columns(spark, sf_dir):
+    schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan_text(jobs.kpi_new_products(spark, sf_dir)))
+    products = [s for s in schemas if "product_id" in s]
+    assert products and all(set(re.findall(r"(\w+):", s)) == {"product_id", "created_date", "updated_at"} for s in products)
+
+
+def test_kpi_history_joins_lines_with_orders_once(spark, sf_dir):
+    text = plan_text(Warehouse.from_feeds(spark, sf_dir).kpi_history, "extended").split("== Optimized Logical Plan ==")[1]
+    scans = re.findall(r"Relation \[[^\]]*order_item_id[^\]]*\]", text.split("== Physical Plan ==")[0])
+    assert len(scans) == 1
