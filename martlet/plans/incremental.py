@@ -134,7 +134,9 @@ def load_batch(
         days = parts[0]
         for p in parts[1:] + [moved, new_end]:
             days = days.unionByName(p)
-        days = days.where(F.col("day").isNotNull()).distinct()
+        # Written first: every source of the KPI history is limited to these days, and
+        # comparing the builds once for each of them would cost far more.
+        days = store.write(build_id, "_changed_days", days.where(F.col("day").isNotNull()).distinct())
         history = restated_history(store.read(HISTORY, prev_id), wh, days)
     write_kpi_facts(store, build_id, history)
     store.publish(build_id, cutoff)

@@ -289,7 +289,9 @@ def write_star(store: WarehouseStore, build_id: str, wh: Warehouse, previous: st
         {table: lookups.lookup_table(stored["lookups"], dim) for dim, (table, _, _) in lookups.LOOKUP_TABLES.items()},
     )
     stored.pop("dim_kpi")
-    return Warehouse(wh.spark, wh.kept, start=wh.start, end=wh.end, stored=stored)
+    # The end is read off the written calendar, so later steps need not look through the orders again.
+    end = stored["dim_date"].agg(F.max("full_date")).scalar()
+    return Warehouse(wh.spark, wh.kept, start=wh.start, end=end, stored=stored)
 
 
 def write_kpi_facts(store: WarehouseStore, build_id: str, history: DataFrame) -> None:
