@@ -206,7 +206,7 @@ def remove_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, max
     document that consists of them by more than ``max_coverage`` goes as a whole.
     Clean documents stay as they are, null texts included.
     """
-    others = [c for c in docs.columns if c != "text"]
+    others = [F.col(f"`{c}`") for c in docs.columns if c != "text"]
     found = find_passages(docs.select(F.struct(*others).alias("kept"), "text"), benchmark, window)
     clean = replace_spans(F.col("text"), F.array_sort("places"), "\n")
     rows = found.where(covered_words() <= max_coverage * F.col("n_words")).withColumn("clean", clean)

@@ -180,7 +180,7 @@ def keep_known_languages(docs: DataFrame) -> DataFrame:
 
     Learns from the labelled rows of ``docs``.  All columns stay as they are.
     """
-    others = [c for c in docs.columns if c != "text"]
+    others = [F.col(f"`{c}`") for c in docs.columns if c != "text"]
     found = identify_languages(docs.select(F.struct(*others).alias("kept"), "text"), fit_languages(docs))
     return found.where("not rejected").select(*["text" if c == "text" else F.col(f"kept.`{c}`").alias(c) for c in docs.columns])
 

@@ -146,7 +146,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int
     listed.where("gone or n > 1").select("doc_id", "gone").write.parquet(folder)
     listed = spark.read.schema("doc_id long, gone boolean").parquet(folder)
     repeated = docs.join(listed.where("not gone"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return docs.join(listed, "doc_id", "left_anti").unionByName(repeated).select(*docs.columns)
+    return docs.join(listed, "doc_id", "left_anti").unionByName(repeated).select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def document_fingerprint_groups(spark: SparkSession, path: str) -> DataFrame:
