@@ -25,6 +25,9 @@ DEFAULT_START = dt.date(2018, 1, 1)
 
 GRAINS = ("day", "week", "month")
 
+# Stored facts are partitioned by the month of their business date, under this name.
+MONTH_KEY = "month_key"
+
 
 def as_date_column(value: dt.date | str | Column) -> Column:
     """A literal date, a 'yyyy-mm-dd' string or an existing date column."""
@@ -45,6 +48,11 @@ def date_key(day: Column) -> Column:
     return (F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)).cast("int")
 
 
+def month_key(day: Column) -> Column:
+    """Integer ``yyyymm`` key of a date's month."""
+    return (F.year(day) * 100 + F.month(day)).cast("int")
+
+
 def in_calendar(day: Column, start: Column, end: Column) -> Column:
     """True when ``day`` lies in the calendar (null dates are outside)."""
     return day.isNotNull() & (day >= start) & (day <= end)

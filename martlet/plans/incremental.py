@@ -8,16 +8,17 @@ most the next cutoff:
    its own newest version per key, and the current version per key is
    resolved with a grouped ``max_by`` over the log (the newest load timestamp
    wins, copies change nothing), compacted every few batches.
-2. **Rebuild the star** from the kept current versions (validation applies to
-   the current version only, exactly as in a full refresh).  Facts are
-   compared with the previous build month by month (row count and hash
-   sum); only months that changed are written, the others are reused from
-   the build that holds them.
-3. **Restate touched periods.**  The days whose fact or dimension rows
-   changed - found by comparing row hashes of the previous and new tables -
-   and the days around a moved calendar end mark the periods (day, week and
-   month) to recompute.  KPI rows of all other periods are carried over.
-4. **Commit** by publishing the build with its cutoff.  The manifest row is
+2. **Find the touched months.**  The batch's own keys, and the customers and
+   products whose rows differ from the previous build, tell which business
+   months of each fact may change (:func:`touched_months`).
+3. **Rebuild those months** from the kept current versions (validation applies
+   to the current version only, exactly as in a full refresh).  All other months
+   stay in the builds that hold them.
+4. **Restate touched periods.**  Days in touched months, dates of changed
+   customers and products and the days around a moved calendar end mark the
+   periods (day, week and month) to recompute, from the months these cover.  KPI
+   rows of all other periods are carried over.
+5. **Commit** by publishing the build with its cutoff.  The manifest row is
    the commit record: a stopped run leaves an unpublished build that is never
    read, and the next run resumes from the last committed cutoff.  Cutoffs at
    or before the last committed one are skipped, so repeating one changes
@@ -30,12 +31,15 @@ rows loaded at or before ``c``.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlet.operators import calendar, ingest
 from martlet.plans.store import (
+    FACT_MONTHS,
     HISTORY,
     WarehouseStore,
     from_micros,
@@ -46,52 +50,91 @@ from martlet.plans.store import (
 from martlet.plans.warehouse import Warehouse
 from martlet.sources.feeds import FEEDS, loaded_by
 
-# Business date of each table whose changes restate KPI periods.
-CHANGE_DATES = {
-    "fact_order_items": "order_date",
-    "fact_payments": "payment_date",
-    "fact_support_tickets": "created_date",
-    "dim_customer": "signup_date",
-    "dim_product": "created_date",
-}
+# Date of each dimension by which its members enter KPI periods.
+MEMBER_DATES = {"dim_customer": "signup_date", "dim_product": "created_date"}
 
 
-def changed_days(before: DataFrame, after: DataFrame, date_col: str) -> DataFrame:
-    """Business dates of rows present in only one of two versions of a table."""
-    cols = sorted(set(before.columns) & set(after.columns))
+def changed_members(before: DataFrame, after: DataFrame, cols: list[str]) -> DataFrame:
+    """Distinct values of ``cols`` that occur in only one of two versions of a dimension."""
+    both = before.select(*cols, F.lit(1).alias("side")).union(after.select(*cols, F.lit(2).alias("side")))
+    return both.groupBy(*cols).agg(F.min("side").alias("a"), F.max("side").alias("b")).where("a = b").select(*cols)
 
-    def signed(df: DataFrame) -> DataFrame:
-        return df.select(F.col(date_col).alias("day"), F.xxhash64(*cols).alias("h"))
 
-    b, a = signed(before), signed(after)
-    return b.exceptAll(a).unionByName(a.exceptAll(b)).select("day").where(F.col("day").isNotNull()).distinct()
+def moved_days(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Days (day) between the ends of two calendars, where periods are new, gone or clipped otherwise.
 
+    None if the ends are equal; all days if one of the calendars has none.
+    """
+    spans = [tuple(df.agg(F.min("full_date"), F.max("full_date")).first()) for df in (before, after)]
+    if spans[0][1] == spans[1][1]:
+        ends = []
+    elif None in spans[0] + spans[1]:
+        ends = [s for s in spans if None not in s]
+    else:
+        ends = [tuple(sorted(s[1] for s in spans))]
+    return before.sparkSession.createDataFrame(ends, "a date, b date").select(F.explode(F.sequence("a", "b")).alias("day"))
 
-def restated_history(
-    previous_history: DataFrame, wh: Warehouse, days: DataFrame
-) -> DataFrame:
+
+def touched_months(old: dict[str, DataFrame], wh: Warehouse, batch: dict[str, DataFrame], ends: DataFrame) -> dict[str, list[int]]:
+    """Months of each fact that may differ from the previous build.
+
+    ``old`` are the previous build's tables, ``wh`` holds the new dimensions and
+    kept versions, ``batch`` the versions that the batch brought and ``ends``
+    (day) the dates around a moved calendar end.  An order, payment
+    or ticket touches the month that it had and the one that it has now.
+    """
+    people = changed_members(old["dim_customer"], wh.dim_customer, ["customer_id", "country", "segment"])
+    goods = changed_members(old["dim_product"], wh.dim_product, ["product_id", "category", "brand"])
+    orders, lines = wh.kept["shop_orders"], wh.kept["order_items"]
+    pays, tickets = wh.kept["payments"], wh.kept["support_tickets"]
+    new_orders = batch["shop_orders"].select("order_id")
+    theirs = orders.join(people, "customer_id", "left_semi").select("order_id")
+    sold = lines.join(goods, "product_id", "left_semi").select("order_id")
+    restated = new_orders.union(theirs)
+
+    def had(fact: str, rows: DataFrame, key: str) -> DataFrame:
+        return old[fact].join(rows, key, "left_semi")
+
+    dates = {
+        "fact_order_items": [
+            orders.join(restated.union(sold).union(batch["order_items"].select("order_id")), "order_id", "left_semi"),
+            had("fact_order_items", new_orders, "order_id"),
+        ],
+        "fact_payments": [
+            pays.join(restated, "order_id", "left_semi"),
+            batch["payments"],
+            had("fact_payments", batch["payments"], "payment_id"),
+        ],
+        "fact_support_tickets": [
+            tickets.join(people, "customer_id", "left_semi"),
+            batch["support_tickets"],
+            had("fact_support_tickets", batch["support_tickets"], "ticket_id"),
+        ],
+    }
+    months = [
+        df.select(F.lit(fact).alias("fact"), calendar.month_key(F.col(col)).alias("month"))
+        for fact, frames in dates.items()
+        for df, col in [*((f, FACT_MONTHS[fact]) for f in frames), (ends, "day")]
+    ]
+    found = reduce(DataFrame.union, months).where("month is not null").distinct().collect()  # one row per fact and month
+    return {fact: sorted(r.month for r in found if r.fact == fact) for fact in FACT_MONTHS}
+
+
+def restated_history(previous_history: DataFrame, wh: Warehouse, days: DataFrame) -> DataFrame:
     """KPI history with every period containing one of ``days`` recomputed."""
     periods = calendar.with_periods(days, "day", wh.start, wh.end).select("grain", "period_start").distinct()
     all_days = calendar.with_periods(wh.dim_date.select(F.col("full_date").alias("day")), "day", wh.start, wh.end)
     span = all_days.join(periods, ["grain", "period_start"], "left_semi").select("day").distinct()
+    months = [r[0] for r in span.select(calendar.month_key(F.col("day"))).distinct().collect()]
 
     def limit(name: str, col: str) -> DataFrame:
-        return getattr(wh, name).join(span, F.col(col) == F.col("day"), "left_semi")
-
-    partial = Warehouse(
-        wh.spark,
-        wh.kept,
-        start=wh.start,
-        end=wh.end,
-        stored={
-            "dim_date": wh.dim_date,
-            "dim_customer": limit("dim_customer", "signup_date"),
-            "dim_product": limit("dim_product", "created_date"),
-            "fact_order_items": limit("fact_order_items", "order_date"),
-            "fact_payments": limit("fact_payments", "payment_date"),
-            "fact_support_tickets": limit("fact_support_tickets", "created_date"),
-        },
-    )
+        rows = wh.stored[name]
+        if name in FACT_MONTHS:
+            rows = rows.where(F.col(calendar.MONTH_KEY).isin(months))
+        return rows.join(span, F.col(col) == F.col("day"), "left_semi")
+
+    limited = {name: limit(name, col) for name, col in (FACT_MONTHS | MEMBER_DATES).items()}
+    partial = Warehouse(wh.spark, wh.kept, start=wh.start, end=wh.end, stored={"dim_date": wh.dim_date} | limited)
     fresh = partial.kpi_history.join(periods, ["grain", "period_start"], "left_semi")
     kept = previous_history.where(F.col("period_start") <= wh.end).join(
         periods, ["grain", "period_start"], "left_anti"
@@ -113,31 +156,33 @@ def load_batch(
     upper = F.timestamp_micros(F.lit(to_micros(cutoff)))
     lower = F.timestamp_micros(F.lit(to_micros(prev_cutoff))) if prev_cutoff else None
     batch_id = to_micros(cutoff)
-    kept = {}
+    kept, batch = {}, {}
     for name, feed in FEEDS.items():
         state = store.versions_state(name)
         # Appends only this batch's newest versions.  Batches of a run that
         # stopped before publishing may lie later in the log; as_of leaves them out.
         state.apply(loaded_by(raw[name], feed, upper, lower), batch_id)
         kept[name] = state.as_of(batch_id).where(ingest.is_valid(feed))
-    wh = write_star(store, build_id, Warehouse(spark, kept, start=start), previous=prev_id)
+        batch[name] = state.batch(batch_id)
+    wh = Warehouse(spark, kept, start=start)
     if prev_id is None:
-        history = wh.kpi_history
+        history = write_star(store, build_id, wh).kpi_history
     else:
-        old = {name: store.read(name, prev_id) for name in CHANGE_DATES}
-        parts = [changed_days(old[n], wh.table(n), col) for n, col in CHANGE_DATES.items()]
-        # Days from the old calendar end on: their periods are new or their
-        # clipping changed.  The new end covers a calendar that shrank.
-        old_end = store.read("dim_date", prev_id).agg(F.max("full_date")).scalar()
-        moved = wh.dim_date.where(F.col("full_date") >= old_end).select(F.col("full_date").alias("day"))
-        new_end = wh.dim_date.agg(F.max("full_date").alias("day"))
-        days = parts[0]
-        for p in parts[1:] + [moved, new_end]:
-            days = days.unionByName(p)
-        # Written first: every source of the KPI history is limited to these days, and
-        # comparing the builds once for each of them would cost far more.
-        days = store.write(build_id, "_changed_days", days.where(F.col("day").isNotNull()).distinct())
-        history = restated_history(store.read(HISTORY, prev_id), wh, days)
+        wh = write_star(store, build_id, wh, facts=())
+        old = {name: store.read(name, prev_id) for name in ("dim_date", *MEMBER_DATES, *FACT_MONTHS)}
+        months = touched_months(old, wh, batch, moved_days(old["dim_date"], wh.dim_date))
+        with ThreadPoolExecutor(max_workers=len(FACT_MONTHS)) as pool:
+            facts = pool.map(lambda n: store.write_months(build_id, n, getattr(wh, n), months[n], prev_id), FACT_MONTHS)
+        wh = Warehouse(spark, kept, start=wh.start, end=wh.end, stored=wh.stored | dict(zip(FACT_MONTHS, facts)))
+        touched = sorted(set().union(*months.values()))
+        days = wh.dim_date.select(F.col("full_date").alias("day"))
+        days = days.where(calendar.month_key(F.col("day")).isin(touched))
+        for name, col in MEMBER_DATES.items():
+            key = wh.stored[name].columns[0]
+            days = days.union(changed_members(old[name], wh.stored[name], [key, col]).select(col))
+        # Written first: every source of the KPI history is limited to these days.
+        days = days.where(F.col("day").isNotNull() & (F.col("day") <= wh.end)).distinct()
+        history = restated_history(store.read(HISTORY, prev_id), wh, store.write(build_id, "_changed_days", days))
     write_kpi_facts(store, build_id, history)
     store.publish(build_id, cutoff)
     return build_id

@@ -188,16 +188,20 @@ def _window_upper(wh: Warehouse, as_of: dt.date | None) -> Column:
     return cal.as_date_column(as_of) if as_of is not None else wh.anchor
 
 
-def _date_filter(day: Column, wh: Warehouse, req: MetricRequest) -> Column:
-    """Window rule on a date column (trailing days win over a day offset)."""
+def _window(wh: Warehouse, req: MetricRequest) -> tuple[Column | None, Column | None]:
+    """First and last date of a request, None for an open side (trailing days win over a day offset)."""
     upper = _window_upper(wh, req.as_of)
     if req.trailing_days is not None:
-        return (day >= F.date_sub(upper, req.trailing_days - 1)) & (day <= upper)
+        return F.date_sub(upper, req.trailing_days - 1), upper
     if req.day_offset is not None:
-        return day == F.date_sub(upper, req.day_offset)
-    if req.as_of is not None:
-        return day <= upper
-    return F.lit(True)
+        return F.date_sub(upper, req.day_offset), F.date_sub(upper, req.day_offset)
+    return None, upper if req.as_of is not None else None
+
+
+def _date_filter(day: Column, wh: Warehouse, req: MetricRequest) -> Column:
+    first, last = _window(wh, req)
+    since = day >= first if first is not None else F.lit(True)
+    return since & (day <= last) if last is not None else since
 
 
 def _order(df: DataFrame, group_cols: list[str], req: MetricRequest) -> DataFrame:
@@ -267,9 +271,14 @@ def _aov_over_periods(wh: Warehouse, req: MetricRequest, aov_rows: DataFrame) ->
 # -------------------------------------------------------------- fact source
 
 
-def base_table(wh: Warehouse, metric: Metric, dimensions: tuple[str, ...]) -> DataFrame:
-    """The metric's base rows with its filters applied and labels joined."""
-    df = wh.table(metric.table)
+def base_table(
+    wh: Warehouse, metric: Metric, dimensions: tuple[str, ...], first: Column | None = None, last: Column | None = None
+) -> DataFrame:
+    """The metric's base rows with its filters applied and labels joined.
+
+    Months outside the dates ``first`` to ``last`` may be left out.
+    """
+    df = wh.dated(metric.table, first, last)
     for col, value in metric.filters:
         df = df.where(F.col(col) == value)
     if "product" in dimensions and "product_name" not in df.columns:
@@ -313,7 +322,7 @@ def fact_query(wh: Warehouse, req: MetricRequest) -> DataFrame:
 
 
 def _from_base(wh: Warehouse, metric: Metric, req: MetricRequest) -> DataFrame:
-    df = base_table(wh, metric, req.dimensions)
+    df = base_table(wh, metric, req.dimensions, *_window(wh, req))
     day = F.col(metric.date_column)
     df = df.where(_date_filter(day, wh, req))
     dims = [DIMENSIONS[d] for d in req.dimensions]

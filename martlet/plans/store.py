@@ -17,11 +17,13 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlet.operators import calendar, ingest, kpis, lookups
+from martlet.operators.calendar import MONTH_KEY, month_key
 from martlet.plans.warehouse import WAREHOUSE_TABLES, Warehouse
 from martlet.sources.feeds import FEEDS
 
@@ -32,7 +34,6 @@ FACT_MONTHS = {
     "fact_payments": "payment_date",
     "fact_support_tickets": "created_date",
 }
-MONTH_KEY = "month_key"
 
 # Independent table writes submitted to the scheduler at the same time.
 MAX_CONCURRENT_WRITES = 8
@@ -44,6 +45,9 @@ MANIFEST_SCHEMA = "build_id string, published_at timestamp, cutoff_micros bigint
 MONTH_LISTING = "_months"
 LISTING_SCHEMA = "month_key int, build_id string"
 
+# A folder without rows that keeps a fact's columns, as a fact may have no month at all.
+COLUMNS = "_columns"
+
 # Internal tables kept next to the published ones: the exact KPI history the
 # three KPI facts are cut from, and each feed's current versions (used by
 # incremental loads to apply the next batch).
@@ -124,8 +128,11 @@ class WarehouseStore:
         found = rows.where(F.col("build_id") == build_id).collect() if rows is not None else []
         return from_micros(found[0]["cutoff_micros"]) if found else None
 
-    def read(self, name: str, build_id: str | None = None) -> DataFrame:
-        """A table of the current (or the given) build."""
+    def read(self, name: str, build_id: str | None = None, with_month: bool = False) -> DataFrame:
+        """A table of the current (or the given) build.
+
+        ``with_month`` adds the month key to facts; a filter on it decides which months are read.
+        """
         if build_id is None:
             found = self.current()
             if found is None:
@@ -136,71 +143,56 @@ class WarehouseStore:
             if cutoff is not None:
                 # Incremental builds keep versions in the shared log.
                 return self.versions_state(name.split("/", 1)[1]).as_of(to_micros(cutoff))
-        if name in FACT_MONTHS:
-            months = self.month_listing(build_id, name)
-            if months is not None:
-                return self._read_months(name, months)
-        df = self.spark.read.parquet(self.table_path(build_id, name))
-        return df.drop(MONTH_KEY) if name in FACT_MONTHS else df
+        if name not in FACT_MONTHS:
+            return self.spark.read.parquet(self.table_path(build_id, name))
+        rows = self._read_months(name, build_id)
+        return rows if with_month else rows.drop(MONTH_KEY)
 
     # --------------------------------------------------- month-level reuse
 
     def listing_path(self, build_id: str, name: str) -> str:
         return f"{self.table_path(build_id, name)}/{MONTH_LISTING}"
 
-    def month_listing(self, build_id: str, name: str) -> list[tuple[int, str]] | None:
-        """(month_key, build holding that month) of a fact written month by month.
-
-        None when the table was written whole.  The listing has one row per
-        business month, so it is small by construction.
-        """
-        try:
-            rows = self.spark.read.schema(LISTING_SCHEMA).parquet(self.listing_path(build_id, name)).collect()
-        except Exception as err:  # the table was written whole
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return None
-            raise
-        return sorted((r.month_key, r.build_id) for r in rows)
+    def month_listing(self, build_id: str, name: str) -> dict[int, str]:
+        """The build that holds each month of a fact (one row per business month)."""
+        rows = self.spark.read.schema(LISTING_SCHEMA).parquet(self.listing_path(build_id, name)).collect()
+        return {r.month_key: r.build_id for r in rows}
 
-    def _read_months(self, name: str, months: list[tuple[int, str]]) -> DataFrame:
-        paths = [f"{self.table_path(b, name)}/{MONTH_KEY}={m}" for m, b in months]
-        # Month folders of several builds: read them as plain folders (the
-        # month key is not a column of the published table).
-        return self.spark.read.option("recursiveFileLookup", "true").parquet(*paths)
+    def _read_months(self, name: str, build_id: str) -> DataFrame:
+        schema = self.spark.read.parquet(f"{self.table_path(build_id, name)}/{COLUMNS}").schema
+        months: dict[str, list[int]] = {build_id: []}
+        for month, holder in self.month_listing(build_id, name).items():
+            months.setdefault(holder, []).append(month)
+        parts = [
+            self.spark.read.schema(schema).parquet(self.table_path(holder, name)).where(F.col(MONTH_KEY).isin(held))
+            for holder, held in months.items()
+        ]
+        return reduce(DataFrame.unionByName, parts)
 
-    def write_changed_months(self, build_id: str, name: str, df: DataFrame, previous: str) -> DataFrame:
-        """Write only the months of a fact that differ from ``previous``'s.
+    def write_months(
+        self, build_id: str, name: str, df: DataFrame, months: list[int] | None = None, previous: str | None = None
+    ) -> DataFrame:
+        """Write a fact month by month and return it read back, with its month key.
 
-        Each month's rows are summarised by a count and a sum of row hashes;
-        months whose summary matches the previous build are not rewritten but
-        listed as still held by the build that wrote them.
+        With ``months``, only these are taken from ``df``; all others stay in the
+        builds that hold them for ``previous``.
         """
-        old = self.read(name, previous)
-        old_months = self.month_listing(previous, name)
-        if old_months is None:
-            old_months = [(m, previous) for (m,) in _month_keys(old, name)]
-        holder = dict(old_months)
-        digest_new = _month_digest(df, name).withColumnRenamed("d", "d_new").withColumnRenamed("n", "n_new")
-        digest_old = _month_digest(old, name).withColumnRenamed("d", "d_old").withColumnRenamed("n", "n_old")
-        cmp = digest_new.join(digest_old, MONTH_KEY, "left").collect()  # one row per month
-        changed = sorted(
-            r[MONTH_KEY] for r in cmp if r.n_old is None or r.n_old != r.n_new or r.d_old != r.d_new
-        )
-        present = sorted(r[MONTH_KEY] for r in cmp)
-        day = F.col(FACT_MONTHS[name])
-        rows = df.withColumn(MONTH_KEY, (F.year(day) * 100 + F.month(day)).cast("int")).where(
-            F.col(MONTH_KEY).isin(*changed)
-        )
-        rows.hint("rebalance", MONTH_KEY).sortWithinPartitions(MONTH_KEY, FACT_MONTHS[name]).write.mode("overwrite").partitionBy(MONTH_KEY).parquet(
-            self.table_path(build_id, name)
-        )
-        listing = [(m, build_id if m in changed else holder[m]) for m in present]
-        if not listing:
-            return self.write(build_id, name, df)
-        self.spark.createDataFrame(listing, LISTING_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
-            self.listing_path(build_id, name)
-        )
-        return self.read(name, build_id)
+        path = self.table_path(build_id, name)
+        rows = df.withColumn(MONTH_KEY, month_key(F.col(FACT_MONTHS[name])))
+        rows.limit(0).write.mode("overwrite").parquet(f"{path}/{COLUMNS}")
+        if months is not None:
+            rows = rows.where(F.col(MONTH_KEY).isin(months))
+        # Each month goes to few tasks, so it has few files; large months are
+        # split by size.  Sorting there clusters rows by date, so Parquet
+        # statistics let date filters skip row groups.
+        rows.hint("rebalance", MONTH_KEY).sortWithinPartitions(MONTH_KEY, FACT_MONTHS[name]).write.mode("append").partitionBy(
+            MONTH_KEY
+        ).parquet(path)
+        written = self.spark.read.schema(rows.schema).parquet(path).select(MONTH_KEY).distinct().collect()
+        old = self.month_listing(previous, name) if previous else {}
+        listing = {m: b for m, b in old.items() if m not in (months or [])} | {r[MONTH_KEY]: build_id for r in written}
+        self.spark.createDataFrame(list(listing.items()), LISTING_SCHEMA).coalesce(1).write.parquet(self.listing_path(build_id, name))
+        return self.read(name, build_id, with_month=True)
 
     def tables(self, build_id: str | None = None) -> dict[str, DataFrame]:
         return {name: self.read(name, build_id) for name in WAREHOUSE_TABLES}
@@ -220,35 +212,11 @@ class WarehouseStore:
 
     def write(self, build_id: str, name: str, df: DataFrame) -> DataFrame:
         """Write one table of a build and return it read back from storage."""
-        path = self.table_path(build_id, name)
-        writer = df
         if name in FACT_MONTHS:
-            day = F.col(FACT_MONTHS[name])
-            writer = df.withColumn(MONTH_KEY, (F.year(day) * 100 + F.month(day)).cast("int"))
-            # Each month goes to few tasks, so it has few files; large months are
-            # split by size.  Sorting there clusters rows by date, so Parquet
-            # statistics let date filters skip row groups.
-            writer = writer.hint("rebalance", MONTH_KEY).sortWithinPartitions(MONTH_KEY, FACT_MONTHS[name])
-            writer.write.mode("overwrite").partitionBy(MONTH_KEY).parquet(path)
-        else:
-            writer.write.mode("overwrite").parquet(path)
-        read = self.spark.read.parquet(path)
-        return read.drop(MONTH_KEY) if name in FACT_MONTHS else read
-
-
-def _month_keys(df: DataFrame, name: str):
-    day = F.col(FACT_MONTHS[name])
-    return df.select((F.year(day) * 100 + F.month(day)).cast("int").alias(MONTH_KEY)).distinct().collect()
-
-
-def _month_digest(df: DataFrame, name: str) -> DataFrame:
-    """Per business month: row count and the sum of 64-bit row hashes."""
-    day = F.col(FACT_MONTHS[name])
-    cols = sorted(df.columns)
-    return df.groupBy((F.year(day) * 100 + F.month(day)).cast("int").alias(MONTH_KEY)).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(F.xxhash64(*cols).cast("decimal(38,0)")).alias("d"),
-    )
+            return self.write_months(build_id, name, df)
+        path = self.table_path(build_id, name)
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
 
 
 def write_all(store: WarehouseStore, build_id: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -264,24 +232,14 @@ def write_all(store: WarehouseStore, build_id: str, tables: dict[str, DataFrame]
     return dict(zip(names, written))
 
 
-def write_star(store: WarehouseStore, build_id: str, wh: Warehouse, previous: str | None = None) -> Warehouse:
-    """Write calendar, lookups, entity dimensions and facts of ``wh``.
+def write_star(store: WarehouseStore, build_id: str, wh: Warehouse, facts: tuple[str, ...] = tuple(FACT_MONTHS)) -> Warehouse:
+    """Write calendar, lookups, entity dimensions and the named facts of ``wh``.
 
-    With a ``previous`` build, facts are written month by month and months
-    equal to the previous build's are reused, not rewritten.  Returns a
-    warehouse whose dimensions and facts are the written tables, so KPI
+    Returns a warehouse whose dimensions and facts are the written tables, so KPI
     history is computed from storage instead of re-running the joins.
     """
-    names = ("dim_date", "dim_kpi", "dim_customer", "dim_product")
-    if previous is None:
-        names += tuple(FACT_MONTHS)
+    names = ("dim_date", "dim_kpi", "dim_customer", "dim_product", *facts)
     stored = write_all(store, build_id, {"_lookups": wh.lookups, **{n: getattr(wh, n) for n in names}})
-    if previous is not None:
-        with ThreadPoolExecutor(max_workers=len(FACT_MONTHS)) as pool:
-            facts = list(
-                pool.map(lambda n: store.write_changed_months(build_id, n, getattr(wh, n), previous), FACT_MONTHS)
-            )
-        stored.update(zip(FACT_MONTHS, facts))
     stored["lookups"] = stored.pop("_lookups")
     write_all(
         store,

@@ -111,7 +111,7 @@ class Warehouse:
         versions = {n: store.read(f"{VERSIONS}/{n}", build_id) for n in FEEDS}
         kept = {n: v.where(ingest.is_valid(FEEDS[n])) for n, v in versions.items()}
         stored = {
-            name: store.read(name, build_id)
+            name: store.read(name, build_id, with_month=True)
             for name in ("dim_date", "dim_customer", "dim_product", "fact_order_items", "fact_payments",
                          "fact_support_tickets", "fact_daily_kpis", "fact_weekly_kpis", "fact_monthly_kpis")
         }
@@ -170,7 +170,7 @@ class Warehouse:
     @cached_property
     def fact_order_items(self) -> DataFrame:
         if "fact_order_items" in self.stored:
-            return self.stored["fact_order_items"]
+            return self.stored["fact_order_items"].drop(calendar.MONTH_KEY)
         return star.fact_order_items(
             self.kept["order_items"],
             self.kept["shop_orders"],
@@ -183,7 +183,7 @@ class Warehouse:
     @cached_property
     def fact_payments(self) -> DataFrame:
         if "fact_payments" in self.stored:
-            return self.stored["fact_payments"]
+            return self.stored["fact_payments"].drop(calendar.MONTH_KEY)
         return star.fact_payments(
             self.kept["payments"], self.kept["shop_orders"], self.dim_customer, self.start, self.end
         )
@@ -191,11 +191,25 @@ class Warehouse:
     @cached_property
     def fact_support_tickets(self) -> DataFrame:
         if "fact_support_tickets" in self.stored:
-            return self.stored["fact_support_tickets"]
+            return self.stored["fact_support_tickets"].drop(calendar.MONTH_KEY)
         return star.fact_support_tickets(
             self.kept["support_tickets"], self.dim_customer, self.start, self.end
         )
 
+    def dated(self, name: str, first: Column | None, last: Column | None) -> DataFrame:
+        """A fact for use between two dates: of a stored one, only the months from ``first`` to ``last`` are read.
+
+        None leaves that side open.  Rows of those months outside the dates stay.
+        """
+        if calendar.MONTH_KEY not in getattr(self.stored.get(name), "columns", ()):
+            return self.table(name)
+        rows, month = self.stored[name], F.col(calendar.MONTH_KEY)
+        if first is not None:
+            rows = rows.where(month >= calendar.month_key(first))
+        if last is not None:
+            rows = rows.where(month <= calendar.month_key(last))
+        return rows.drop(calendar.MONTH_KEY)
+
     # ---------------------------------------------------------- KPI history
 
     def _facts(self) -> dict[str, DataFrame]:

@@ -107,6 +107,10 @@ class VersionedState:
             return self._read(paths)
         return current_versions(self._read(paths), self.feed)
 
+    def batch(self, batch_id: int) -> DataFrame:
+        """The newest versions that one batch brought."""
+        return self._read([self.delta_path(batch_id)])
+
     def empty(self) -> DataFrame:
         return self.spark.createDataFrame([], self.feed.schema)
 

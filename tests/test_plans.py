@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martlet import jobs
-from martlet.plans import store
+from martlet.plans import metrics, store
 from martlet.plans.warehouse import Warehouse
 from martlet.sources.feeds import read_feeds
 
@@ -62,13 +62,12 @@ def test_stored_facts_prune_months(spark, data_root):
     raw = read_feeds(spark, f"{data_root}/sf0.001")
     st = store.WarehouseStore(spark, tempfile.mkdtemp(prefix="prune-"))
     store.refresh(spark, raw, st)
-    facts = st.read("fact_order_items")
-    month = spark.read.parquet(st.table_path(st.current()[0], "fact_order_items")).where(
-        F.col(store.MONTH_KEY) == 202406
-    )
-    text = plan_text(month)
-    assert "PartitionFilters: [isnotnull(month_key" in text and "202406" in text
-    assert "month_key" not in facts.columns
+    wh = Warehouse.from_store(st)
+    recent = metrics.fact_query(wh, metrics.MetricRequest("net_revenue", dimensions=("brand",), trailing_days=7))
+    filters = re.findall(r"PartitionFilters: \[([^\n]*)", plan_text(recent))
+    assert any("month_key" in f and ">=" in f and "<=" in f for f in filters)
+    assert recent.count() > 0
+    assert "month_key" not in wh.fact_order_items.columns
 
 
 def test_calendar_frames_are_the_only_explicit_broadcasts(spark, sf_dir):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 import os
 import tempfile
 
@@ -25,8 +26,15 @@ def small_dir(data_root):
 
 def _same_rows(a, b):
     cols = sorted(a.columns)
-    a, b = a.select(cols), b.select(cols)
-    return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    both = a.select(*cols, F.lit(1).alias("_n")).union(b.select(*cols, F.lit(-1).alias("_n")))
+    return sorted(b.columns) == cols and both.groupBy(*cols).agg(F.sum("_n").alias("_n")).where("_n <> 0").isEmpty()
+
+
+def _refreshed(spark, raw, cutoff):
+    """A store refreshed from the rows loaded by ``cutoff``."""
+    st = store.WarehouseStore(spark, tempfile.mkdtemp(prefix="store-"))
+    store.refresh(spark, {n: loaded_by(raw[n], FEEDS[n], F.lit(cutoff)) for n in FEEDS}, st)
+    return st
 
 
 def test_refresh_stores_the_lazy_warehouse(spark, small_dir):
@@ -61,24 +69,39 @@ def test_incremental_equals_refresh_and_resumes(spark, small_dir):
     mid_build = st.current()[0]
 
     # After cutoff c the store equals a refresh over the rows loaded by c.
-    upto = {n: loaded_by(raw[n], FEEDS[n], F.lit(CUTOFFS[1])) for n in FEEDS}
-    expected_mid = Warehouse.from_raw(upto)
+    expected_mid = _refreshed(spark, raw, CUTOFFS[1])
     for name in WAREHOUSE_TABLES:
-        assert _same_rows(st.read(name, mid_build), expected_mid.table(name)), name
+        assert _same_rows(st.read(name, mid_build), expected_mid.read(name)), name
 
     result = incremental.incremental_load(spark, raw, store.WarehouseStore(spark, root), CUTOFFS)
     rows = result.collect()
     assert {r.table_name for r in rows} == set(WAREHOUSE_TABLES)
     assert all(r.last_cutoff is not None for r in rows)
     final = st.current()[0]
-    expected = Warehouse.from_raw(raw)
+    expected = _refreshed(spark, raw, CUTOFFS[2])
     for name in WAREHOUSE_TABLES:
-        assert _same_rows(st.read(name, final), expected.table(name)), name
+        assert _same_rows(st.read(name, final), expected.read(name)), name
 
     # Repeating committed cutoffs changes nothing.
     incremental.incremental_load(spark, raw, st, CUTOFFS)
     assert st.current()[0] == final
 
+    # A batch of one payment (made up, for a known order) writes the month of that payment and no other.
+    late = CUTOFFS[2] + dt.timedelta(days=1)
+    order = st.read("fact_payments").first().order_id
+    row = {"payment_id": -5, "order_id": order, "payment_date": dt.date(2024, 3, 5), "payment_method": "wallet", "payment_status": "paid",
+           "payment_amount": decimal.Decimal("7.50"), "loaded_at": late}
+    extra = spark.createDataFrame([row], FEEDS["payments"].schema)
+    raw["payments"] = raw["payments"].unionByName(extra)
+    incremental.incremental_load(spark, raw, st, [late])
+    newest = st.current()[0]
+    assert newest != final
+    held = {name: [m for m, b in st.month_listing(newest, name).items() if b == newest] for name in store.FACT_MONTHS}
+    assert held == {"fact_order_items": [], "fact_payments": [202403], "fact_support_tickets": []}
+    monthly = [s.read("fact_monthly_kpis").where("kpi_name = 'payments_collected' and month_start_date_key = 20240301").first().kpi_value
+               for s in (expected, st)]
+    assert round(monthly[1] - monthly[0], 2) == 7.5
+
 
 def test_a_stopped_run_can_be_retried_with_a_smaller_cutoff(spark, small_dir, monkeypatch):
     raw = read_feeds(spark, small_dir)
@@ -95,9 +118,9 @@ def test_a_stopped_run_can_be_retried_with_a_smaller_cutoff(spark, small_dir, mo
     incremental.incremental_load(spark, raw, st, [early])
     for cutoff in (early, late):
         incremental.incremental_load(spark, raw, st, [cutoff])
-        expected = Warehouse.from_raw({n: loaded_by(raw[n], FEEDS[n], F.lit(cutoff)) for n in FEEDS})
+        expected = _refreshed(spark, raw, cutoff)
         for name in ("fact_order_items", "dim_customer", "fact_monthly_kpis"):
-            assert _same_rows(st.read(name, st.current()[0]), expected.table(name)), (cutoff, name)
+            assert _same_rows(st.read(name), expected.read(name)), (cutoff, name)
 
 
 def test_a_second_refresh_replaces_the_first_for_readers(spark, small_dir, tmp_path):
