@@ -7,10 +7,10 @@
 * :func:`ticket_status_stream` keeps live ticket counts by type and current
   status from the ticket change stream.
 
-Both maintain current-version state tables with :class:`VersionedState` and
-derive their answer from that state with the same operators as the batch
-warehouse, so the streamed result equals the batch KPI once the input is
-consumed.
+Both maintain current-version state tables with :class:`VersionedState`.  The
+ticket counts are kept per micro-batch.  The revenue is derived from the state
+with the same operators as the batch warehouse, so the streamed result equals
+the batch KPI once the input is consumed.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ from martlet.plans.warehouse import Warehouse
 from martlet.sources.feeds import FEEDS, read_feed
 from martlet.streaming.sources import VersionedState, stream_feed
 
+COUNTS = "ticket_type string, ticket_status string, tickets long"
+
 
 def _kept(state: VersionedState) -> DataFrame:
     current = state.current()
@@ -75,17 +77,37 @@ def daily_revenue_from_state(spark: SparkSession, path: str, states: dict[str, V
 def ticket_status_stream(
     spark: SparkSession, path: str, root: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream ticket versions into state under ``root``; return counts by type and status."""
-    state = VersionedState(spark, f"{root}/state/support_tickets", FEEDS["support_tickets"])
-    query = state.run(
-        stream_feed(spark, path, "support_tickets", max_files_per_trigger), f"{root}/checkpoints/support_tickets"
-    )
-    query.awaitTermination()
-    return ticket_status_counts(state.current() if state.current() is not None else state.empty())
+    """Stream ticket versions into state under ``root``; return counts by type and status.
 
+    Every micro-batch brings the counts up to date, so :func:`live_ticket_counts`
+    can be asked while the stream runs.
+    """
+    state = VersionedState(spark, f"{root}/state/support_tickets", FEEDS["support_tickets"])
 
-def ticket_status_counts(current_tickets: DataFrame) -> DataFrame:
-    """Tickets per (ticket_type, ticket_status) over current versions."""
-    return current_tickets.groupBy("ticket_type", "ticket_status").agg(
-        F.count(F.lit(1)).alias("tickets")
-    )
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        # Counted against the state before this batch, so a replay writes the same again.
+        count_changes(state, batch, batch_id).write.mode("overwrite").parquet(f"{root}/counts/batch={batch_id}")
+        state.apply(batch, batch_id)
+
+    stream = stream_feed(spark, path, "support_tickets", max_files_per_trigger).writeStream.foreachBatch(apply)
+    stream.option("checkpointLocation", f"{root}/checkpoints/support_tickets").trigger(availableNow=True).start().awaitTermination()
+    return live_ticket_counts(spark, root)
+
+
+def count_changes(state: VersionedState, batch: DataFrame, batch_id: int) -> DataFrame:
+    """How a batch changes the number of tickets per type and status: ticket_type, ticket_status, tickets."""
+    newest = ingest.current_versions(batch.select(*state.feed.column_names), state.feed)
+    before = state.as_of(batch_id - 1)
+    before = (state.empty() if before is None else before).join(newest.select(state.feed.key), state.feed.key, "left_semi")
+    before = before.select(*newest.columns)
+    after = ingest.current_versions(before.union(newest), state.feed)
+    cols = ["ticket_type", "ticket_status"]
+    both = after.select(*cols, F.lit(1).alias("n")).union(before.select(*cols, F.lit(-1).alias("n")))
+    return both.groupBy(*cols).agg(F.sum("n").alias("tickets")).where("tickets <> 0")
+
+
+def live_ticket_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Tickets per (ticket_type, ticket_status) after the batches so far, from a few rows per batch."""
+    spark.createDataFrame([], COUNTS).write.mode("ignore").parquet(f"{root}/counts/batch=-1")  # so that there is a table without input
+    changes = spark.read.schema(f"{COUNTS}, batch long").parquet(f"{root}/counts")
+    return changes.groupBy("ticket_type", "ticket_status").agg(F.sum("tickets").alias("tickets")).where("tickets > 0")

@@ -76,6 +76,25 @@ def test_ticket_status_stream_counts_current_versions(spark, sf_dir):
     assert got.agg(F.sum("tickets")).collect()[0][0] == raw["ticket_id"].nunique()
 
 
+def test_ticket_counts_follow_every_batch(spark, tmp_path):
+    """Made-up tickets in files that arrive one by one; the second run goes on where the first ended."""
+    feed, day, root = FEEDS["support_tickets"], dt.date(2024, 1, 1), str(tmp_path / "state")
+
+    def deliver(*tickets):
+        rows = [(key, 5, None, day, "other", "low", status, dt.datetime(2024, 1, n, tzinfo=dt.timezone.utc)) for key, status, n in tickets]
+        spark.createDataFrame(rows, feed.schema).coalesce(1).write.mode("append").parquet(str(tmp_path / "support_tickets.parquet"))
+
+    def counts():
+        return {r.ticket_status: r.tickets for r in streaming.ticket_status_stream(spark, str(tmp_path), root, 1).collect()}
+
+    deliver((1, "open", 1), (2, "open", 1), (2, "open", 1))
+    deliver((1, "closed", 3))
+    assert counts() == {"open": 1, "closed": 1}
+    deliver((1, "resolved", 2), (2, "closed", 4), (3, None, 4))  # the first of them is late
+    assert counts() == {"closed": 2, None: 1}
+    assert counts() == {"closed": 2, None: 1}
+
+
 @pytest.mark.parametrize("repeat", [2])
 def test_replayed_batch_is_applied_once(spark, repeat):
     feed = FEEDS["support_tickets"]
