@@ -27,7 +27,7 @@ def test_average_of_decimals_is_rounded_once(spark):
         F.lit(dt.date(2024, 1, 1)).alias("order_date"), F.when(F.col("id") < 4_999, 1).otherwise(0).cast("decimal(4,2)").alias("discount_rate"),
     )
     rows = rows.unionByName(spark.range(4).select(F.lit(dt.date(2024, 1, 1)).alias("order_date"), F.lit(0).cast("decimal(4,2)").alias("discount_rate")))
-    wh = SimpleNamespace(table=lambda name: rows)
+    wh = Warehouse(spark, {}, end="2024-01-01", stored={"fact_order_items": rows})
     assert metrics.custom_metric(wh, "fact_order_items", "avg", "discount_rate").first().value == 0.0
 
 
