@@ -8,8 +8,11 @@ the number of different bytes seen in a context (method C).
 
 The trie of contexts is kept as sorted arrays of byte strings: a context's
 followers are neighbours there, so one search finds a byte with its context.
-Counts come from all training texts, summed up in Spark; the number of possible
-strings of four or five bytes in a corpus, not its size, bounds the arrays.
+Counts come from all training texts, summed up in Spark.  A model with many
+strings is sent to the tasks in parts, one at a time, and the partial scores of a
+text are added up.  A part has all strings with certain two bytes before the last
+one, so it holds every context of two or more bytes that its strings need; the
+shorter contexts have few followers, which go with every part.
 
 Next to it stands a plain baseline, an additive unigram model over words.
 """
@@ -29,7 +32,8 @@ from pyspark.sql import functions as F
 from martlet.session import new_run_dir
 
 ORDER = 4
-MOST_STRINGS = 1 << 24  # strings in a model; every model of order 2 has fewer
+MOST_STRINGS = 1 << 22  # strings in a part of a model, unless one pair of bytes has more (at most 1 << 24)
+PAIRS = 1 << 16  # pairs of bytes before the last one, by which a model is parted
 COMMON_WORDS = 500_000  # most words whose counts are sent to all tasks
 EDGE = 0xFF  # stands before and after a text; no UTF-8 text holds this byte
 HELD = 1 << 20  # different words or strings that a task sums up before it hands them on
@@ -58,17 +62,26 @@ def byte_strings(data: bytes, order: int) -> np.ndarray:
 
 
 class ByteModel:
-    """Code lengths from counts of byte strings of ``order`` + 1 bytes."""
+    """Code lengths from counts of byte strings of ``order`` + 1 bytes.
 
-    def __init__(self, keys: np.ndarray, counts: np.ndarray, order: int) -> None:
+    A part of a model has the strings whose pair of bytes before the last one is
+    in ``pairs``, and scores only those; ``short`` has the keys and counts of the
+    last two bytes of all strings.
+    """
+
+    def __init__(
+        self, keys: np.ndarray, counts: np.ndarray, order: int,
+        pairs: range = range(PAIRS), short: tuple[np.ndarray, np.ndarray] | None = None,
+    ) -> None:
         at = np.argsort(keys)
         keys, counts = keys[at], counts[at].astype(np.float64)
-        self.order = order
+        self.order, self.pairs = order, pairs
         #: Per order from the longest down: strings in order, and their counts.
         self.levels: list[tuple[np.ndarray, np.ndarray]] = [(keys, counts)]
         for size in range(order, 0, -1):
-            short, back = np.unique(keys & ((1 << 8 * size) - 1), return_inverse=True)
-            self.levels.append((short, np.bincount(back, counts)))
+            whole, n = short if short and size <= 2 else (keys, counts)
+            ends, back = np.unique(whole & ((1 << 8 * size) - 1), return_inverse=True)
+            self.levels.append((ends, np.bincount(back, n)))
         contexts, back = np.unique(keys >> 8, return_inverse=True)
         total = np.bincount(back, counts) + np.bincount(back)
         self.logs = np.log10(counts) - np.log10(total[back]) if len(contexts) else counts
@@ -119,12 +132,15 @@ class ByteModel:
         return log
 
     def score(self, data: bytes) -> float:
-        """log10 probability of ``data`` and its end."""
+        """log10 probability of ``data`` and its end, or the share of it that this part has."""
         total = 0.0
         for at in range(0, len(data) + 1, HELD):
             # Long texts go in pieces; each starts with the bytes before it.
             piece = byte_strings(data[max(0, at - self.order) : at + HELD], self.order)
             piece = piece[min(at, self.order) :] if at + HELD > len(data) else piece[min(at, self.order) : -1]
+            if len(self.pairs) < PAIRS:
+                pair = piece >> 8 & (PAIRS - 1)
+                piece = piece[(pair >= self.pairs.start) & (pair < self.pairs.stop)]
             spot, known = self.find(piece)
             total += float(self.logs[spot[known]].sum()) + sum(map(self.escaped, piece[~known].tolist()))
         return total
@@ -169,15 +185,30 @@ def count_corpus(texts: DataFrame, order: int = ORDER) -> DataFrame:
     return parts.groupBy("kind", "key").agg(F.sum("n").alias("n"))
 
 
-def fit_bytes(counts: DataFrame, order: int = ORDER) -> ByteModel:
-    """Model of the highest order up to ``order`` that has at most ``MOST_STRINGS`` strings."""
+def fit_bytes(counts: DataFrame, order: int = ORDER) -> Iterator[ByteModel]:
+    """The model of ``counts`` in parts of about ``MOST_STRINGS`` strings; their scores add up to the model's."""
+
+    def arrays(table: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        found = table.select("key", "n").toArrow()
+        return found.column("key").to_numpy(), found.column("n").to_numpy()
+
     strings = counts.where(F.col("kind") == STRING)
-    while order > 2 and strings.count() > MOST_STRINGS:
-        order -= 1
-        key = F.col("key").bitwiseAND(F.lit((1 << 8 * (order + 1)) - 1))
-        strings = strings.groupBy(key.alias("key")).agg(F.sum("n").alias("n"))
-    table = strings.select("key", "n").toArrow()
-    return ByteModel(table.column("key").to_numpy(), table.column("n").to_numpy(), order)
+    pair = F.shiftright("key", 8).bitwiseAND(F.lit(PAIRS - 1))
+    sizes = np.zeros(PAIRS, np.int64)
+    at, n = arrays(strings.groupBy(pair.alias("key")).agg(F.count("*").alias("n")))
+    sizes[at] = n
+    starts, held = [0], 0
+    for at, n in enumerate(sizes.tolist()):
+        if held and held + n > MOST_STRINGS:
+            starts.append(at)
+            held = 0
+        held += n
+    if len(starts) == 1:
+        yield ByteModel(*arrays(strings), order)
+        return
+    short = arrays(strings.groupBy(F.col("key").bitwiseAND(F.lit(PAIRS - 1)).alias("key")).agg(F.sum("n").alias("n")))
+    for start, stop in zip(starts, [*starts[1:], PAIRS], strict=True):
+        yield ByteModel(*arrays(strings.where((pair >= start) & (pair < stop))), order, range(start, stop), short)
 
 
 def score_texts(docs: DataFrame, training: DataFrame, order: int = ORDER) -> DataFrame:
@@ -198,7 +229,9 @@ def score_texts(docs: DataFrame, training: DataFrame, order: int = ORDER) -> Dat
     # At most COMMON_WORDS words can occur this often.  Their counts go to every task; others are joined.
     often = max(1, math.ceil(tokens / COMMON_WORDS))
     common = words.where(F.col("n") >= often).orderBy("key").toArrow()
-    model = fit_bytes(counts, order)
+    models = fit_bytes(counts, order)
+    model = next(models)
+    parted = len(model.pairs) < PAIRS
     shared = spark.sparkContext.broadcast((common.column("key").to_numpy(), common.column("n").to_numpy(), model))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -219,10 +252,11 @@ def score_texts(docs: DataFrame, training: DataFrame, order: int = ORDER) -> Dat
                     column.append(value)
             types = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64()), pa.list_(pa.int64())]
             new = [pa.array(c, t) for c, t in zip(columns, types, strict=True)]
-            yield pa.record_batch([batch.column(0), *new], ["kept", "n_tokens", "n_known", "base", "score", "rare", "times"])
+            new.append(batch.column(1) if parted else pa.nulls(len(batch), batch.column(1).type))  # for the other parts
+            yield pa.record_batch([batch.column(0), *new], ["kept", "n_tokens", "n_known", "base", "part", "rare", "times", "text"])
 
     kind = docs.schema["kept"].dataType.simpleString()
-    shape = f"kept {kind}, n_tokens long, n_known long, base double, score double, rare array<long>, times array<long>"
+    shape = f"kept {kind}, n_tokens long, n_known long, base double, part double, rare array<long>, times array<long>, text string"
     scored = docs.select("kept", F.col("text").cast("string")).mapInArrow(run, shape)
     # The row number is written with the row, so it stays the same when a task is repeated later.
     scored.withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{root}/scored")
@@ -234,15 +268,36 @@ def score_texts(docs: DataFrame, training: DataFrame, order: int = ORDER) -> Dat
     sums = met.groupBy("row").agg(
         F.sum("times").alias("more_known"), F.sum(F.col("times") * F.log10(F.col("n") + SMOOTH)).alias("more")
     )
+    score = F.col("part")
+    if parted:
+        shared.destroy()
+        folders = [add_part(scored.select("row", "text"), part, f"{root}/parts/{part.pairs.start}") for part in models]
+        others = spark.read.schema("row long, part double").parquet(*folders).groupBy("row").agg(F.sum("part").alias("others"))
+        scored, score = scored.join(others, "row"), score + F.col("others")
     known = F.col("n_known") + F.coalesce("more_known", F.lit(0))
     unseen = (F.col("n_tokens") - known) * math.log10(SMOOTH)
     space = math.log10(tokens + SMOOTH * (distinct + 1))
     base = F.col("base") + F.coalesce("more", F.lit(0.0)) + unseen - F.col("n_tokens") * space
-    return scored.drop("rare", "times").join(sums, "row", "left").select(
-        "kept", "n_tokens", known.alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"), base.alias("base_score"), "score"
+    return scored.drop("rare", "times", "text").join(sums, "row", "left").select(
+        "kept", "n_tokens", known.alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
+        base.alias("base_score"), score.alias("score"),
     )
 
 
+def add_part(texts: DataFrame, part: ByteModel, folder: str) -> str:
+    """Write what ``part`` adds to the score of each of ``texts`` (row, text) to ``folder``: row, part."""
+    shared = texts.sparkSession.sparkContext.broadcast(part)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = [shared.value.score(lower_bytes(text.as_py())) for text in batch.column(1)]
+            yield pa.record_batch([batch.column(0), pa.array(scores, pa.float64())], ["row", "part"])
+
+    texts.mapInArrow(run, "row long, part double").write.parquet(folder)
+    shared.destroy()
+    return folder
+
+
 def document_scores(spark: SparkSession, path: str) -> DataFrame:
     """Scores of the table ``documents``, learnt from nine tenths of it; ``held_out`` marks the rest."""
     docs = spark.read.parquet(f"{path}/documents.parquet")

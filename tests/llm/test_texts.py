@@ -138,3 +138,17 @@ def test_unigram_scores_and_odd_texts(spark):
         assert (rows[i].n_tokens, rows[i].n_known) == (len(tokens), sum(counts[t] > 0 for t in tokens))
         assert rows[i].base_score == pytest.approx(base) and rows[i].score < 0
     assert ppm.score_texts(frame, spark.createDataFrame([], "text string")).count() == 4
+
+
+def test_models_in_parts_score_like_whole_ones(spark, monkeypatch):
+    train = ["the cat sat on the mat", "The dog, a cat and é", None, "banana bandana", "日本語の本"]
+    docs = [(1, "the cat sat on a banana"), (2, None), (3, ""), (4, "xyz 日本 the " * 50), (5, "qé")]
+    frame = spark.createDataFrame(docs, DOCS).select(F.col("doc_id").alias("kept"), "text")
+    texts = spark.createDataFrame([(t,) for t in train], "text string")
+    whole = {r.kept: r for r in ppm.score_texts(frame, texts).collect()}
+    monkeypatch.setattr(ppm, "MOST_STRINGS", 25)
+    parts = {r.kept: r for r in ppm.score_texts(frame, texts).collect()}
+    assert parts.keys() == whole.keys() == {1, 2, 3, 4, 5}
+    for i, row in whole.items():
+        assert parts[i].score == pytest.approx(row.score, rel=1e-12)
+        assert parts[i][:-1] == pytest.approx(row[:-1])
