@@ -25,6 +25,7 @@ from martlet.plans.warehouse import Warehouse
 from martlet.session import lasting_dir, new_run_dir
 from martlet.sources.feeds import FEEDS, loaded_by, read_feeds
 from martlet.streaming import jobs as streaming
+from martlet.streaming.sources import state_root
 
 
 def _warehouse(spark: SparkSession, path: str) -> Warehouse:
@@ -463,13 +464,16 @@ def stream_daily_revenue(spark: SparkSession, path: str, root: str | None = None
     """Daily net revenue and completed orders maintained from streamed orders and lines.
 
     State and progress stay under ``root``, so a restarted job goes on where the last one ended.
+    A feed that is a single file is streamed anew once it has been rewritten.
     """
-    return streaming.daily_revenue_stream(spark, path, root or lasting_dir(spark, "stream_daily_revenue", path))
+    root = root or lasting_dir(spark, "stream_daily_revenue", path)
+    return streaming.daily_revenue_stream(spark, path, state_root(spark, path, ("shop_orders", "order_items"), root))
 
 
 def stream_ticket_status(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
     """Ticket counts by type and current status from the ticket stream; ``root`` as above."""
-    return streaming.ticket_status_stream(spark, path, root or lasting_dir(spark, "stream_ticket_status", path))
+    root = root or lasting_dir(spark, "stream_ticket_status", path)
+    return streaming.ticket_status_stream(spark, path, state_root(spark, path, ("support_tickets",), root))
 
 
 def dim_append_new(spark: SparkSession, path: str, cutoff: dt.datetime = DEFAULT_RELOAD_CUTOFF) -> DataFrame:

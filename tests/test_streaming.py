@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import shutil
 import tempfile
 import time
 
 import pytest
 from pyspark.sql import functions as F
 
+from martlet import jobs
 from martlet.plans.warehouse import Warehouse
 from martlet.sources.feeds import FEEDS, read_feed
 from martlet.streaming import jobs as streaming
@@ -95,6 +97,29 @@ def test_ticket_counts_follow_every_batch(spark, tmp_path):
     assert counts() == {"closed": 2, None: 1}
 
 
+def test_a_rewritten_file_is_streamed_anew(spark, tmp_path):
+    """Made-up tickets in one file that each delivery replaces, then in a folder that grows."""
+    feed, day = FEEDS["support_tickets"], dt.date(2024, 1, 1)
+    at = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+
+    def tickets(*keys):
+        return spark.createDataFrame([(k, 5, None, day, "other", "low", "open", at) for k in keys], feed.schema).coalesce(1)
+
+    def count(folder):
+        return [r.tickets for r in jobs.stream_ticket_status(spark, str(tmp_path / folder)).collect()]
+
+    (tmp_path / "one").mkdir()
+    for n in (2, 5):
+        tickets(*range(n)).write.parquet(str(tmp_path / f"delivery{n}"))
+        (part,) = (tmp_path / f"delivery{n}").glob("part-*.parquet")
+        shutil.copy(part, tmp_path / "one" / "support_tickets.parquet")
+        assert count("one") == [n]
+        assert count("one") == [n]
+    for keys, n in (((1, 2), 2), ((3,), 3)):
+        tickets(*keys).write.mode("append").parquet(str(tmp_path / "many" / "support_tickets.parquet"))
+        assert count("many") == [n]
+
+
 @pytest.mark.parametrize("repeat", [2])
 def test_replayed_batch_is_applied_once(spark, repeat):
     feed = FEEDS["support_tickets"]
