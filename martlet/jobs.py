@@ -18,12 +18,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlet.operators import audits, ingest, kpis, lookups
-from martlet.plans import analyses, drilldown, incremental, metrics, operations, reconcile, reports, sql
+from martlet.plans import (
+    affinity,
+    analyses,
+    cube,
+    customers,
+    drilldown,
+    forecast,
+    incremental,
+    metrics,
+    operations,
+    reconcile,
+    reports,
+    sql,
+)
 from martlet.plans import store as store_mod
 from martlet.plans.store import WarehouseStore
 from martlet.plans.warehouse import Warehouse
 from martlet.session import lasting_dir, new_run_dir
-from martlet.sources.feeds import FEEDS, loaded_by, read_feeds
+from martlet.sources.feeds import FEEDS, feed_state, loaded_by, read_feed, read_feeds
 from martlet.streaming import jobs as streaming
 from martlet.streaming.sources import state_root
 
@@ -32,6 +45,11 @@ def _warehouse(spark: SparkSession, path: str) -> Warehouse:
     return Warehouse.from_feeds(spark, path)
 
 
+def _stored(spark: SparkSession, path: str, root: str | None = None) -> Warehouse:
+    """The published build of a feed folder; see :func:`_published`."""
+    return Warehouse.from_store(_published(spark, path, root))
+
+
 # ---------------------------------------------------------------- ingest
 
 
@@ -180,7 +198,7 @@ def kpi_completed_orders_approx(spark: SparkSession, path: str) -> DataFrame:
 
 def metric_daily_series(spark: SparkSession, path: str, metric: str = "net_revenue") -> DataFrame:
     """Whole-business value of one metric per calendar day, in date order."""
-    return metrics.kpi_query(_warehouse(spark, path), metrics.MetricRequest(metric))
+    return metrics.kpi_query(_stored(spark, path), metrics.MetricRequest(metric))
 
 
 def metric_total(
@@ -188,12 +206,12 @@ def metric_total(
 ) -> DataFrame:
     """One metric collapsed over the stored periods of a trailing window."""
     req = metrics.MetricRequest(metric, grain=grain, trailing_days=trailing_days, aggregate_over_time=True)
-    return metrics.kpi_query(_warehouse(spark, path), req)
+    return metrics.kpi_query(_stored(spark, path), req)
 
 
 def metric_by_period(spark: SparkSession, path: str, metric: str = "net_revenue", grain: str = "week") -> DataFrame:
     """One metric per stored week or month."""
-    return metrics.kpi_query(_warehouse(spark, path), metrics.MetricRequest(metric, grain=grain))
+    return metrics.kpi_query(_stored(spark, path), metrics.MetricRequest(metric, grain=grain))
 
 
 def metric_kpi_slice(
@@ -201,7 +219,7 @@ def metric_kpi_slice(
 ) -> DataFrame:
     """A stored breakdown (default net revenue by channel) per period."""
     req = metrics.MetricRequest(metric, grain=grain, dimensions=(dimension,))
-    return metrics.kpi_query(_warehouse(spark, path), req)
+    return metrics.kpi_query(_stored(spark, path), req)
 
 
 def metric_fact_breakdown(
@@ -209,7 +227,7 @@ def metric_fact_breakdown(
 ) -> DataFrame:
     """Any allowed metric and dimension per day, from the base fact."""
     req = metrics.MetricRequest(metric, dimensions=(dimension,))
-    return metrics.fact_query(_warehouse(spark, path), req)
+    return metrics.fact_query(_stored(spark, path), req)
 
 
 def metric_multi_dimension(
@@ -221,7 +239,7 @@ def metric_multi_dimension(
 ) -> DataFrame:
     """One metric grouped by several dimensions, per day or over the whole calendar."""
     req = metrics.MetricRequest(metric, dimensions=dimensions, aggregate_over_time=aggregate_over_time)
-    return metrics.fact_query(_warehouse(spark, path), req)
+    return metrics.fact_query(_stored(spark, path), req)
 
 
 def metric_trailing_days(
@@ -229,12 +247,12 @@ def metric_trailing_days(
 ) -> DataFrame:
     """Daily values over the last ``days`` days up to ``as_of`` (default the anchor)."""
     req = metrics.MetricRequest(metric, trailing_days=days, as_of=as_of)
-    return metrics.kpi_query(_warehouse(spark, path), req)
+    return metrics.kpi_query(_stored(spark, path), req)
 
 
 def metric_day_offset(spark: SparkSession, path: str, metric: str = "payments_collected", k: int = 1) -> DataFrame:
     """One metric on the day ``k`` days before the anchor."""
-    return metrics.kpi_query(_warehouse(spark, path), metrics.MetricRequest(metric, day_offset=k))
+    return metrics.kpi_query(_stored(spark, path), metrics.MetricRequest(metric, day_offset=k))
 
 
 def metric_top_k(
@@ -254,12 +272,12 @@ def metric_top_k(
         order_direction=direction,
         limit=n,
     )
-    return metrics.fact_query(_warehouse(spark, path), req)
+    return metrics.fact_query(_stored(spark, path), req)
 
 
 def metric_period_comparison(spark: SparkSession, path: str, metric: str = "net_revenue", grain: str = "week") -> DataFrame:
     """The latest stored period against the one before."""
-    return metrics.compare_periods(_warehouse(spark, path), metric, grain)
+    return metrics.compare_periods(_stored(spark, path), metric, grain)
 
 
 def metric_custom(
@@ -277,7 +295,29 @@ def metric_custom(
     """
     if filters is None:
         filters = {"channel": "webshop", "order_status": "completed"}
-    return metrics.custom_metric(_warehouse(spark, path), table, aggregate, column, filters, **request)
+    return metrics.custom_metric(_stored(spark, path), table, aggregate, column, filters, **request)
+
+
+def metric_custom_breakdown(
+    spark: SparkSession,
+    path: str,
+    table: str = "fact_order_items",
+    aggregate: str = "count_distinct",
+    column: str | None = "customer_id",
+    filters: dict | None = None,
+    **request,
+) -> DataFrame:
+    """A whole request for a user-defined metric.
+
+    By default: the 100 largest groups of buyers per month, country and category over the last 365 days.
+    """
+    if filters is None:
+        filters = {"order_status": "completed"}
+    if not request:
+        request = dict(
+            dimensions=("country", "category"), grain="month", trailing_days=365, order_by_metric="custom", order_direction="desc", limit=100
+        )
+    return metrics.custom_metric(_stored(spark, path), table, aggregate, column, filters, **request)
 
 
 def semantic_metric_query(spark: SparkSession, path: str, **request) -> DataFrame:
@@ -296,73 +336,106 @@ def semantic_metric_query(spark: SparkSession, path: str, **request) -> DataFram
             order_by_metric="net_revenue",
             limit=10,
         )
-    return metrics.metric_query(_warehouse(spark, path), metrics.MetricRequest(**request))
+    return metrics.metric_query(_stored(spark, path), metrics.MetricRequest(**request))
 
 
 # ---------------------------------------------------------------- reports
 
 
 def report_week_over_week_revenue(spark: SparkSession, path: str) -> DataFrame:
-    return reports.week_over_week_revenue(_warehouse(spark, path))
+    return reports.week_over_week_revenue(_stored(spark, path))
 
 
 def report_best_selling_products(spark: SparkSession, path: str, top_n: int = 10, days: int = 30) -> DataFrame:
-    return reports.best_selling_products(_warehouse(spark, path), top_n, days)
+    return reports.best_selling_products(_stored(spark, path), top_n, days)
 
 
 def report_net_revenue_7d(spark: SparkSession, path: str) -> DataFrame:
-    return reports.net_revenue_last_days(_warehouse(spark, path), 7)
+    return reports.net_revenue_last_days(_stored(spark, path), 7)
 
 
 def report_payments_by_method(spark: SparkSession, path: str) -> DataFrame:
-    return reports.payments_by_method_yesterday(_warehouse(spark, path))
+    return reports.payments_by_method_yesterday(_stored(spark, path))
 
 
 def report_tickets_by_type(spark: SparkSession, path: str) -> DataFrame:
-    return reports.tickets_by_type_yesterday(_warehouse(spark, path))
+    return reports.tickets_by_type_yesterday(_stored(spark, path))
 
 
 def report_daily_trend(spark: SparkSession, path: str, metric: str = "net_revenue", days: int = 14) -> DataFrame:
-    return reports.daily_trend(_warehouse(spark, path), metric, days)
+    return reports.daily_trend(_stored(spark, path), metric, days)
 
 
 def snapshot_latest_day(spark: SparkSession, path: str) -> DataFrame:
-    return reports.snapshot_latest_day(_warehouse(spark, path))
+    return reports.snapshot_latest_day(_stored(spark, path))
 
 
 def snapshot_latest_week(spark: SparkSession, path: str) -> DataFrame:
-    return reports.snapshot_latest_week(_warehouse(spark, path))
+    return reports.snapshot_latest_week(_stored(spark, path))
 
 
 def snapshot_latest_month(spark: SparkSession, path: str) -> DataFrame:
-    return reports.snapshot_latest_month(_warehouse(spark, path))
+    return reports.snapshot_latest_month(_stored(spark, path))
 
 
 def table_row_counts(spark: SparkSession, path: str) -> DataFrame:
-    return reports.table_row_counts(_warehouse(spark, path))
+    return reports.table_row_counts(_stored(spark, path))
 
 
 # --------------------------------------------------------------- analyses
 
 
 def revenue_by_category_ranked(spark: SparkSession, path: str) -> DataFrame:
-    return analyses.revenue_by_category_ranked(_warehouse(spark, path))
+    return analyses.revenue_by_category_ranked(_stored(spark, path))
 
 
 def revenue_by_shipment_mode(spark: SparkSession, path: str) -> DataFrame:
-    return analyses.revenue_by_shipment_mode(_warehouse(spark, path))
+    return analyses.revenue_by_shipment_mode(_stored(spark, path))
 
 
 def top_customers_by_revenue(spark: SparkSession, path: str, n: int = 10) -> DataFrame:
-    return analyses.top_customers_by_revenue(_warehouse(spark, path), n)
+    return analyses.top_customers_by_revenue(_stored(spark, path), n)
 
 
 def avg_discount_by_category(spark: SparkSession, path: str) -> DataFrame:
-    return analyses.avg_discount_by_category(_warehouse(spark, path))
+    return analyses.avg_discount_by_category(_stored(spark, path))
 
 
 def top_brand_this_month(spark: SparkSession, path: str) -> DataFrame:
-    return analyses.top_brand_this_month(_warehouse(spark, path))
+    return analyses.top_brand_this_month(_stored(spark, path))
+
+
+def sales_cube(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
+    """Monthly sales for every combination of country, segment, category and channel, stored beside its build."""
+    store = _published(spark, path, root)
+    build_id = store.current()[0]
+    return store.derived(build_id, "sales_cube", lambda: cube.sales_cube(store.read("fact_order_items", build_id)))
+
+
+def customer_profile(spark: SparkSession, path: str) -> DataFrame:
+    """One current profile per customer: orders, revenue, favourite category, refunds and tickets."""
+    return customers.customer_profile(_stored(spark, path))
+
+
+def revenue_as_sold(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
+    """Monthly revenue by the country customers had when ordering and their country now.
+
+    The dated history of all customer versions is stored beside the build as ``customer_history``.
+    """
+    store = _published(spark, path, root)
+    build_id = store.current()[0]
+    history = store.derived(build_id, "customer_history", lambda: customers.customer_history(read_feed(spark, path, "customers")))
+    return customers.revenue_as_sold(store.read("fact_order_items", build_id), history)
+
+
+def product_affinity(spark: SparkSession, path: str) -> DataFrame:
+    """Pairs of products bought in one order, with their lift."""
+    return affinity.product_affinity(_stored(spark, path).fact_order_items)
+
+
+def category_revenue_forecast(spark: SparkSession, path: str) -> DataFrame:
+    """Daily revenue per category for the next four weeks, with a backtest on the last four."""
+    return forecast.category_revenue_forecast(_stored(spark, path))
 
 
 # ------------------------------------------------------------------ audits
@@ -385,15 +458,15 @@ def audit_label_variants(spark: SparkSession, path: str) -> DataFrame:
 
 
 def reconcile_grains(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
-    return reconcile.reconcile_grains(Warehouse.from_store(_published(spark, path, root)))
+    return reconcile.reconcile_grains(_stored(spark, path, root))
 
 
 def reconcile_kpi_slices(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
-    return reconcile.reconcile_kpi_slices(Warehouse.from_store(_published(spark, path, root)))
+    return reconcile.reconcile_kpi_slices(_stored(spark, path, root))
 
 
 def reconcile_kpi_sources(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
-    return reconcile.reconcile_kpi_sources(Warehouse.from_store(_published(spark, path, root)))
+    return reconcile.reconcile_kpi_sources(_stored(spark, path, root))
 
 
 # ------------------------------------------------- stored and streamed jobs
@@ -418,11 +491,17 @@ def _store(spark: SparkSession, path: str, root: str | None) -> WarehouseStore:
     return WarehouseStore(spark, root or lasting_dir(spark, "warehouse", path))
 
 
+def _refresh(spark: SparkSession, path: str, store: WarehouseStore, **options) -> str:
+    # Taken first: a file that changes while the build runs makes the build outdated.
+    state = feed_state(spark, path)
+    return store_mod.refresh(spark, read_feeds(spark, path), store, feeds=state, **options)
+
+
 def _published(spark: SparkSession, path: str, root: str | None) -> WarehouseStore:
-    """The store of a feed folder; one without a build is refreshed first."""
+    """The store of a feed folder, refreshed first unless its build was made from the files that lie there now."""
     store = _store(spark, path, root)
-    if store.current() is None:
-        store_mod.refresh(spark, read_feeds(spark, path), store)
+    if store.current_from(feed_state(spark, path)) is None:
+        _refresh(spark, path, store)
     return store
 
 
@@ -432,8 +511,32 @@ def warehouse_refresh(spark: SparkSession, path: str, root: str | None = None) -
     ``root`` names the store; by default each feed folder has one of its own.
     """
     store = _store(spark, path, root)
-    build_id = store_mod.refresh(spark, read_feeds(spark, path), store)
-    return store.row_counts(build_id)
+    return store.row_counts(_refresh(spark, path, store))
+
+
+def business_report_run(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
+    """Build and publish the warehouse together with the answers to the six standard questions; return these."""
+    store = _store(spark, path, root)
+    return store.read("business_report", _refresh(spark, path, store, extras={"business_report": reports.business_report}))
+
+
+def latest_load(spark: SparkSession, path: str) -> dt.datetime:
+    """The latest load timestamp in the feeds."""
+    last = max(filter(None, (df.agg(F.max(FEEDS[n].version)).first()[0] for n, df in read_feeds(spark, path).items())))
+    return last.astimezone(dt.timezone.utc)
+
+
+def kpi_history_restatement(
+    spark: SparkSession, path: str, earlier: dt.datetime | None = None, later: dt.datetime | None = None
+) -> DataFrame:
+    """KPI rows whose value changed between the incremental builds at two load cutoffs.
+
+    By default: the last of :data:`DEFAULT_CUTOFFS` and the latest load timestamp in the feeds.
+    """
+    store, raw = WarehouseStore(spark, new_run_dir(spark, "kpi_restatement")), read_feeds(spark, path)
+    cutoffs = sorted({earlier or DEFAULT_CUTOFFS[-1], later or latest_load(spark, path)})
+    builds = [incremental.load_batch(spark, raw, store, cutoff) for cutoff in cutoffs]
+    return reconcile.restated_kpis(*(store.read(store_mod.HISTORY, b) for b in (builds[0], builds[-1])))
 
 
 def warehouse_incremental_load(spark: SparkSession, path: str, cutoffs=None, root: str | None = None) -> DataFrame:
@@ -444,8 +547,7 @@ def warehouse_incremental_load(spark: SparkSession, path: str, cutoffs=None, roo
     run takes up what has been delivered since.
     """
     if cutoffs is None:
-        last = max(filter(None, (df.agg(F.max(FEEDS[n].version)).first()[0] for n, df in read_feeds(spark, path).items())))
-        last = last.astimezone(dt.timezone.utc)
+        last = latest_load(spark, path)
         cutoffs = [*(c for c in DEFAULT_CUTOFFS if c < last), last]
     store = WarehouseStore(spark, root or new_run_dir(spark, "warehouse_incremental"))
     return incremental.incremental_load(spark, read_feeds(spark, path), store, list(cutoffs))
@@ -488,7 +590,7 @@ def dim_append_new(spark: SparkSession, path: str, cutoff: dt.datetime = DEFAULT
 
 def star_drilldown(spark: SparkSession, path: str, subject: str = "sales") -> DataFrame:
     """Fact rows with labels, date parts and entity attributes for drill-down."""
-    return drilldown.drilldown(_warehouse(spark, path), subject)
+    return drilldown.drilldown(_stored(spark, path), subject)
 
 
 # ------------------------------------------------------ operational follow-ups

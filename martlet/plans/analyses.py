@@ -60,8 +60,9 @@ def avg_discount_by_category(wh: Warehouse) -> DataFrame:
 
 def top_brand_this_month(wh: Warehouse) -> DataFrame:
     """The brand with the most net revenue from the anchor month's first day to the anchor."""
-    lines = kpis.completed_lines(wh.fact_order_items).where(
-        F.col("order_date").between(F.trunc(wh.anchor, "month"), wh.anchor)
+    first = F.trunc(wh.anchor, "month")
+    lines = kpis.completed_lines(wh.dated("fact_order_items", first, wh.anchor)).where(
+        F.col("order_date").between(first, wh.anchor)
         & F.col("brand").isNotNull()
     )
     sums = lines.groupBy(F.col("brand").alias("brand_name")).agg(F.sum("net_revenue").alias("total"))

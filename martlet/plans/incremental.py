@@ -3,17 +3,15 @@
 A load applies the feed rows delivered after the last committed cutoff and at
 most the next cutoff:
 
-1. **Append versions.**  Each feed keeps a log of versions
-   (:class:`martlet.streaming.sources.VersionedState`): a batch appends only
-   its own newest version per key, and the current version per key is
-   resolved with a grouped ``max_by`` over the log (the newest load timestamp
-   wins, copies change nothing), compacted every few batches.
+1. **Take up versions.**  Each build stores the current version of every record.
+   A batch's rows are merged with those of the previous build: the newest load
+   timestamp wins, copies change nothing.
 2. **Find the touched months.**  The batch's own keys, and the customers and
    products whose rows differ from the previous build, tell which business
    months of each fact may change (:func:`touched_months`).
 3. **Rebuild those months** from the kept current versions (validation applies
-   to the current version only, exactly as in a full refresh).  All other months
-   stay in the builds that hold them.
+   to the current version only, exactly as in a full refresh).  The rows of all
+   other months are taken over from the previous build without any join.
 4. **Restate touched periods.**  Days in touched months, dates of changed
    customers and products and the days around a moved calendar end mark the
    periods (day, week and month) to recompute, from the months these cover.  KPI
@@ -31,7 +29,6 @@ rows loaded at or before ``c``.
 from __future__ import annotations
 
 import datetime as dt
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,11 +38,14 @@ from martlet.operators import calendar, ingest
 from martlet.plans.store import (
     FACT_MONTHS,
     HISTORY,
+    VERSIONS,
     WarehouseStore,
     from_micros,
     to_micros,
+    write_all,
     write_kpi_facts,
     write_star,
+    write_versions,
 )
 from martlet.plans.warehouse import Warehouse
 from martlet.sources.feeds import FEEDS, loaded_by
@@ -120,6 +120,12 @@ def touched_months(old: dict[str, DataFrame], wh: Warehouse, batch: dict[str, Da
     return {fact: sorted(r.month for r in found if r.fact == fact) for fact in FACT_MONTHS}
 
 
+def with_months(old: DataFrame, new: DataFrame, fact: str, months: list[int]) -> DataFrame:
+    """A fact of the previous build with the rows of ``months`` taken from ``new``."""
+    kept = old.where(~F.col(calendar.MONTH_KEY).isin(months)).drop(calendar.MONTH_KEY)
+    return kept.unionByName(new.where(calendar.month_key(F.col(FACT_MONTHS[fact])).isin(months)))
+
+
 def restated_history(previous_history: DataFrame, wh: Warehouse, days: DataFrame) -> DataFrame:
     """KPI history with every period containing one of ``days`` recomputed."""
     periods = calendar.with_periods(days, "day", wh.start, wh.end).select("grain", "period_start").distinct()
@@ -155,15 +161,14 @@ def load_batch(
     build_id = store.new_build_id()
     upper = F.timestamp_micros(F.lit(to_micros(cutoff)))
     lower = F.timestamp_micros(F.lit(to_micros(prev_cutoff))) if prev_cutoff else None
-    batch_id = to_micros(cutoff)
-    kept, batch = {}, {}
-    for name, feed in FEEDS.items():
-        state = store.versions_state(name)
-        # Appends only this batch's newest versions.  Batches of a run that
-        # stopped before publishing may lie later in the log; as_of leaves them out.
-        state.apply(loaded_by(raw[name], feed, upper, lower), batch_id)
-        kept[name] = state.as_of(batch_id).where(ingest.is_valid(feed))
-        batch[name] = state.batch(batch_id)
+    batch = {name: loaded_by(raw[name], feed, upper, lower).select(*feed.column_names) for name, feed in FEEDS.items()}
+    versions = {
+        name: ingest.current_versions(
+            batch[name] if prev_id is None else store.read(f"{VERSIONS}/{name}", prev_id).unionByName(batch[name]), feed
+        )
+        for name, feed in FEEDS.items()
+    }
+    kept = write_versions(store, build_id, versions)
     wh = Warehouse(spark, kept, start=start)
     if prev_id is None:
         history = write_star(store, build_id, wh).kpi_history
@@ -171,9 +176,8 @@ def load_batch(
         wh = write_star(store, build_id, wh, facts=())
         old = {name: store.read(name, prev_id) for name in ("dim_date", *MEMBER_DATES, *FACT_MONTHS)}
         months = touched_months(old, wh, batch, moved_days(old["dim_date"], wh.dim_date))
-        with ThreadPoolExecutor(max_workers=len(FACT_MONTHS)) as pool:
-            facts = pool.map(lambda n: store.write_months(build_id, n, getattr(wh, n), months[n], prev_id), FACT_MONTHS)
-        wh = Warehouse(spark, kept, start=wh.start, end=wh.end, stored=wh.stored | dict(zip(FACT_MONTHS, facts)))
+        facts = write_all(store, build_id, {n: with_months(store.read(n, prev_id, True), getattr(wh, n), n, months[n]) for n in FACT_MONTHS})
+        wh = Warehouse(spark, kept, start=wh.start, end=wh.end, stored=wh.stored | facts)
         touched = sorted(set().union(*months.values()))
         days = wh.dim_date.select(F.col("full_date").alias("day"))
         days = days.where(calendar.month_key(F.col("day")).isin(touched))

@@ -527,3 +527,10 @@ FROM fact_order_items
 WHERE order_status = 'completed' AND order_date BETWEEN (SELECT cal_end FROM cal) - 29 AND (SELECT cal_end FROM cal)
 GROUP BY ALL ORDER BY value DESC, channel_name NULLS LAST, segment_name NULLS LAST LIMIT 10
 """
+
+TOP_100_BUYER_GROUPS_SQL = """
+SELECT p.period_start AS kpi_date, f.country AS country_code, f.category AS category_name, CAST(count(DISTINCT f.customer_id) AS DOUBLE) AS value
+FROM fact_order_items f JOIN period_calendar p ON p.grain = 'month' AND f.order_date BETWEEN p.period_start AND p.period_end
+WHERE f.order_status = 'completed' AND f.order_date >= (SELECT cal_end FROM cal) - 364
+GROUP BY ALL ORDER BY value DESC, kpi_date, country_code NULLS LAST, category_name NULLS LAST LIMIT 100
+"""

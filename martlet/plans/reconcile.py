@@ -7,6 +7,8 @@
 * :func:`reconcile_kpi_sources` - stored daily KPIs equal the same metrics
   computed straight from the base facts.
 
+* :func:`restated_kpis` - which KPI values differ between two builds.
+
 Values are compared after rounding half up to cents.  The checks are meant for a
 published build (:meth:`martlet.plans.warehouse.Warehouse.from_store`), where the
 compared tables were written apart and can disagree.  They work on
@@ -99,3 +101,19 @@ def reconcile_kpi_sources(wh: Warehouse) -> DataFrame:
     both = days.join(stored, ["date_key", "kpi_name"], "left").join(base_values(wh), ["kpi_date", "kpi_name"], "left")
     differs = F.coalesce("stored", F.lit(0.0)) != F.coalesce("base_value", F.lit(0.0))
     return both.groupBy("kpi_name").agg(F.count(F.lit(1)).alias("days"), F.count_if(differs).alias("mismatched_days"))
+
+
+def restated_kpis(previous: DataFrame, current: DataFrame) -> DataFrame:
+    """KPI rows that differ between the KPI histories of two builds, in periods with equal bounds in both.
+
+    A row that only one build holds counts as a difference; its other value is null.
+    """
+    period = ["grain", "period_start", "period_end"]
+    row = [*period, "kpi_name", *kpis.SLICE_COLUMNS]
+    both = previous.select(*row, "kpi_value", F.lit(1).alias("build")).unionByName(current.select(*row, "kpi_value", F.lit(2).alias("build")))
+    shared = both.groupBy(*period).agg(F.count_distinct("build").alias("builds")).where("builds = 2").select(*period)
+    # Grouping takes null labels as equal, which a join would not.
+    values = [F.round(F.max(F.when(F.col("build") == i, F.col("kpi_value"))), 2).alias(n) for i, n in ((1, "before"), (2, "after"))]
+    changed = both.join(shared, period, "left_semi").groupBy(*row).agg(*values).where(~F.col("before").eqNullSafe(F.col("after")))
+    change = F.coalesce("after", F.lit(0)) - F.coalesce("before", F.lit(0))
+    return changed.select(*row, cents(F.col("before")).alias("previous_value"), cents(F.col("after")).alias("current_value"), cents(change).alias("change"))

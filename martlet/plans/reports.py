@@ -8,8 +8,11 @@ so the whole report stays one lazy plan.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from martlet.functions.values import cents, whole
 from martlet.operators import kpis
@@ -24,14 +27,18 @@ def week_over_week_revenue(wh: Warehouse) -> DataFrame:
     return metrics.compare_periods(wh, "net_revenue", "week")
 
 
+def _latest_lines(wh: Warehouse, days: int) -> DataFrame:
+    """Completed lines of the last ``days`` days; of a stored fact, only their months are read."""
+    first = F.date_sub(wh.anchor, days - 1)
+    return kpis.completed_lines(wh.dated("fact_order_items", first, wh.anchor)).where(F.col("order_date").between(first, wh.anchor))
+
+
 def best_selling_products(wh: Warehouse, top_n: int = 10, days: int = 30) -> DataFrame:
     """Product names ranked by completed units over the last ``days`` days.
 
     Products sharing a name are one group; ties rank by name.
     """
-    lines = kpis.completed_lines(wh.fact_order_items).where(
-        F.col("order_date").between(F.date_sub(wh.anchor, days - 1), wh.anchor)
-    )
+    lines = _latest_lines(wh, days)
     named = lines.join(wh.dim_product.select("product_id", "product_name"), "product_id")
     units = named.groupBy("product_name").agg(F.sum("quantity").alias("value"))
     return units.orderBy(F.desc("value"), F.asc_nulls_last("product_name")).limit(top_n).select(
@@ -41,9 +48,7 @@ def best_selling_products(wh: Warehouse, top_n: int = 10, days: int = 30) -> Dat
 
 def net_revenue_last_days(wh: Warehouse, days: int = 7) -> DataFrame:
     """Completed net revenue over the last ``days`` days (0 when none); one row."""
-    lines = kpis.completed_lines(wh.fact_order_items).where(
-        F.col("order_date").between(F.date_sub(wh.anchor, days - 1), wh.anchor)
-    )
+    lines = _latest_lines(wh, days)
     return lines.agg(cents(F.coalesce(F.sum("net_revenue"), F.lit(0))).alias("value"))
 
 
@@ -73,6 +78,29 @@ def daily_trend(wh: Warehouse, metric: str = "net_revenue", days: int = 14) -> D
     return metrics.kpi_query(wh, req)
 
 
+def business_report(wh: Warehouse) -> DataFrame:
+    """The six standard questions answered in one table: report, item, measure, value.
+
+    One row per row and numeric column of each answer; ``item`` is the row's label,
+    or its day in the daily trend.
+    """
+    answers = {
+        "report_week_over_week_revenue": (week_over_week_revenue(wh), None),
+        "report_best_selling_products": (best_selling_products(wh), "product_name"),
+        "report_net_revenue_7d": (net_revenue_last_days(wh), None),
+        "report_payments_by_method": (payments_by_method_yesterday(wh), "payment_method_name"),
+        "report_tickets_by_type": (tickets_by_type_yesterday(wh), "ticket_type_name"),
+        "report_daily_trend": (daily_trend(wh), "kpi_date"),
+    }
+    parts = []
+    for name, (rows, item) in answers.items():
+        numbers = [f.name for f in rows.schema if isinstance(f.dataType, T.NumericType)]
+        values = [F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value")) for c in numbers]
+        label = F.col(item) if item else F.lit(None)
+        parts.append(rows.select(F.lit(name).alias("report"), label.cast("string").alias("item"), F.inline(F.array(*values))))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def _latest(wh: Warehouse, grain: str) -> DataFrame:
     rows = wh.scalar_history.where(F.col("grain") == grain)
     latest = rows.agg(F.max("period_start")).scalar()

@@ -16,9 +16,10 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,12 +39,9 @@ FACT_MONTHS = {
 # Independent table writes submitted to the scheduler at the same time.
 MAX_CONCURRENT_WRITES = 8
 
-# The cutoff is kept as UTC epoch microseconds, free of any time zone setting.
-MANIFEST_SCHEMA = "build_id string, published_at timestamp, cutoff_micros bigint"
-
-# Facts written month by month list which build holds each month here.
-MONTH_LISTING = "_months"
-LISTING_SCHEMA = "month_key int, build_id string"
+# The cutoff is kept as UTC epoch microseconds, free of any time zone setting;
+# ``feeds`` tells which feed files a build was made from.
+MANIFEST_SCHEMA = "build_id string, published_at timestamp, cutoff_micros bigint, feeds string"
 
 # A folder without rows that keeps a fact's columns, as a fact may have no month at all.
 COLUMNS = "_columns"
@@ -92,9 +90,9 @@ class WarehouseStore:
         stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
         return f"{stamp}-{uuid.uuid4().hex[:8]}"
 
-    def publish(self, build_id: str, cutoff: dt.datetime | None = None) -> None:
+    def publish(self, build_id: str, cutoff: dt.datetime | None = None, feeds: str | None = None) -> None:
         """Make ``build_id`` the current build (a one-row append)."""
-        row = [(build_id, dt.datetime.now(dt.timezone.utc), to_micros(cutoff))]
+        row = [(build_id, dt.datetime.now(dt.timezone.utc), to_micros(cutoff), feeds)]
         self.spark.createDataFrame(row, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(
             self.manifests
         )
@@ -107,26 +105,20 @@ class WarehouseStore:
                 return None
             raise
 
-    def current(self) -> tuple[str, dt.datetime | None] | None:
-        """(build_id, cutoff) of the newest published build, or None."""
+    def _newest(self):
         rows = self._manifest_rows()
-        if rows is None:
-            return None
-        latest = rows.orderBy(F.desc("published_at"), F.desc("build_id")).limit(1).collect()
-        if not latest:
-            return None
-        return latest[0]["build_id"], from_micros(latest[0]["cutoff_micros"])
-
-    def versions_state(self, name: str):
-        """The log of current versions of one feed kept by incremental loads."""
-        from martlet.streaming.sources import VersionedState
+        latest = rows.orderBy(F.desc("published_at"), F.desc("build_id")).limit(1).collect() if rows is not None else []
+        return latest[0] if latest else None
 
-        return VersionedState(self.spark, f"{self.root}/versions/{name}", FEEDS[name], compact_every=8)
+    def current(self) -> tuple[str, dt.datetime | None] | None:
+        """(build_id, cutoff) of the newest published build, or None."""
+        latest = self._newest()
+        return (latest["build_id"], from_micros(latest["cutoff_micros"])) if latest else None
 
-    def cutoff_of(self, build_id: str) -> dt.datetime | None:
-        rows = self._manifest_rows()
-        found = rows.where(F.col("build_id") == build_id).collect() if rows is not None else []
-        return from_micros(found[0]["cutoff_micros"]) if found else None
+    def current_from(self, feeds: str) -> str | None:
+        """The newest published build if it was made from the feed files that ``feeds`` stands for."""
+        latest = self._newest()
+        return latest["build_id"] if latest and latest["feeds"] == feeds else None
 
     def read(self, name: str, build_id: str | None = None, with_month: bool = False) -> DataFrame:
         """A table of the current (or the given) build.
@@ -138,61 +130,21 @@ class WarehouseStore:
             if found is None:
                 raise FileNotFoundError(f"no published build under {self.root}")
             build_id = found[0]
-        if name.startswith(f"{VERSIONS}/"):
-            cutoff = self.cutoff_of(build_id)
-            if cutoff is not None:
-                # Incremental builds keep versions in the shared log.
-                return self.versions_state(name.split("/", 1)[1]).as_of(to_micros(cutoff))
+        path = self.table_path(build_id, name)
         if name not in FACT_MONTHS:
-            return self.spark.read.parquet(self.table_path(build_id, name))
-        rows = self._read_months(name, build_id)
+            return self.spark.read.parquet(path)
+        rows = self.spark.read.schema(self.spark.read.parquet(f"{path}/{COLUMNS}").schema).parquet(path)
         return rows if with_month else rows.drop(MONTH_KEY)
 
-    # --------------------------------------------------- month-level reuse
-
-    def listing_path(self, build_id: str, name: str) -> str:
-        return f"{self.table_path(build_id, name)}/{MONTH_LISTING}"
-
-    def month_listing(self, build_id: str, name: str) -> dict[int, str]:
-        """The build that holds each month of a fact (one row per business month)."""
-        rows = self.spark.read.schema(LISTING_SCHEMA).parquet(self.listing_path(build_id, name)).collect()
-        return {r.month_key: r.build_id for r in rows}
-
-    def _read_months(self, name: str, build_id: str) -> DataFrame:
-        schema = self.spark.read.parquet(f"{self.table_path(build_id, name)}/{COLUMNS}").schema
-        months: dict[str, list[int]] = {build_id: []}
-        for month, holder in self.month_listing(build_id, name).items():
-            months.setdefault(holder, []).append(month)
-        parts = [
-            self.spark.read.schema(schema).parquet(self.table_path(holder, name)).where(F.col(MONTH_KEY).isin(held))
-            for holder, held in months.items()
-        ]
-        return reduce(DataFrame.unionByName, parts)
-
-    def write_months(
-        self, build_id: str, name: str, df: DataFrame, months: list[int] | None = None, previous: str | None = None
-    ) -> DataFrame:
-        """Write a fact month by month and return it read back, with its month key.
-
-        With ``months``, only these are taken from ``df``; all others stay in the
-        builds that hold them for ``previous``.
-        """
+    def derived(self, build_id: str, name: str, make: Callable[[], DataFrame]) -> DataFrame:
+        """A table computed from a build and stored beside it; ``make`` runs only if it is not there yet."""
         path = self.table_path(build_id, name)
-        rows = df.withColumn(MONTH_KEY, month_key(F.col(FACT_MONTHS[name])))
-        rows.limit(0).write.mode("overwrite").parquet(f"{path}/{COLUMNS}")
-        if months is not None:
-            rows = rows.where(F.col(MONTH_KEY).isin(months))
-        # Each month goes to few tasks, so it has few files; large months are
-        # split by size.  Sorting there clusters rows by date, so Parquet
-        # statistics let date filters skip row groups.
-        rows.hint("rebalance", MONTH_KEY).sortWithinPartitions(MONTH_KEY, FACT_MONTHS[name]).write.mode("append").partitionBy(
-            MONTH_KEY
-        ).parquet(path)
-        written = self.spark.read.schema(rows.schema).parquet(path).select(MONTH_KEY).distinct().collect()
-        old = self.month_listing(previous, name) if previous else {}
-        listing = {m: b for m, b in old.items() if m not in (months or [])} | {r[MONTH_KEY]: build_id for r in written}
-        self.spark.createDataFrame(list(listing.items()), LISTING_SCHEMA).coalesce(1).write.parquet(self.listing_path(build_id, name))
-        return self.read(name, build_id, with_month=True)
+        try:
+            return self.spark.read.parquet(path)
+        except AnalysisException as err:
+            if err.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
+        return self.write(build_id, name, make())
 
     def tables(self, build_id: str | None = None) -> dict[str, DataFrame]:
         return {name: self.read(name, build_id) for name in WAREHOUSE_TABLES}
@@ -211,12 +163,20 @@ class WarehouseStore:
     # ----------------------------------------------------------------- writing
 
     def write(self, build_id: str, name: str, df: DataFrame) -> DataFrame:
-        """Write one table of a build and return it read back from storage."""
-        if name in FACT_MONTHS:
-            return self.write_months(build_id, name, df)
+        """Write one table of a build and return it read back from storage, facts with their month key."""
         path = self.table_path(build_id, name)
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        if name not in FACT_MONTHS:
+            df.write.mode("overwrite").parquet(path)
+            return self.spark.read.parquet(path)
+        rows = df.withColumn(MONTH_KEY, month_key(F.col(FACT_MONTHS[name])))
+        # Each month goes to few tasks, so it has few files; large months are
+        # split by size.  Sorting there clusters rows by date, so Parquet
+        # statistics let date filters skip row groups.
+        rows.hint("rebalance", MONTH_KEY).sortWithinPartitions(MONTH_KEY, FACT_MONTHS[name]).write.mode("overwrite").partitionBy(
+            MONTH_KEY
+        ).parquet(path)
+        rows.limit(0).write.parquet(f"{path}/{COLUMNS}")
+        return self.read(name, build_id, with_month=True)
 
 
 def write_all(store: WarehouseStore, build_id: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -281,12 +241,16 @@ def refresh(
     store: WarehouseStore,
     start=calendar.DEFAULT_START,
     end=None,
+    feeds: str | None = None,
+    extras: dict[str, Callable[[Warehouse], DataFrame]] | None = None,
 ) -> str:
     """Build the whole warehouse from raw feeds into a new build and publish it.
 
     Steps: write each feed's current versions; keep the valid ones; write the
-    star; compute KPI history from the written facts; publish.  Returns the
-    build id.
+    star; compute KPI history from the written facts; publish.  ``feeds`` names the
+    state of the feed files (:func:`martlet.sources.feeds.feed_state`).  ``extras``
+    are further tables, computed from the stored ones and published with them.
+    Returns the build id.
     """
     build_id = store.new_build_id()
     kept = write_versions(
@@ -294,5 +258,8 @@ def refresh(
     )
     wh = write_star(store, build_id, Warehouse(spark, kept, start=start, end=end))
     write_kpi_facts(store, build_id, wh.kpi_history)
-    store.publish(build_id)
+    if extras:
+        stored = Warehouse.from_store(store, build_id)
+        write_all(store, build_id, {name: make(stored) for name, make in extras.items()})
+    store.publish(build_id, feeds=feeds)
     return build_id

@@ -175,6 +175,14 @@ def read_feeds(spark: SparkSession, path: str) -> dict[str, DataFrame]:
     return {name: read_feed(spark, path, name) for name in FEEDS}
 
 
+def feed_state(spark: SparkSession, path: str) -> str:
+    """A digest of path, size and modification time of every feed file under ``path``; no content is read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load([f"{path.rstrip('/')}/{n}.parquet" for n in FEEDS])
+    each = F.xxhash64("path", F.unix_micros("modificationTime"), "length").cast("decimal(38,0)")
+    found = files.agg(F.count("*").alias("n"), F.sum(each).alias("digest")).first()
+    return f"{found.n}:{found.digest}"
+
+
 def loaded_by(df: DataFrame, feed: Feed, cutoff: Column | None, after: Column | None = None) -> DataFrame:
     """Rows delivered in the load window ``(after, cutoff]`` of the version column."""
     cond = F.lit(True)

@@ -1,113 +1,182 @@
 """Streaming jobs over the operational feeds.
 
-* :func:`daily_revenue_stream` keeps daily completed net revenue and
-  completed order counts while orders and order lines stream in - late lines,
-  lines before their order, copies, and orders revised from completed to
-  returned included.
+* :func:`daily_revenue_stream` keeps daily completed net revenue and completed
+  order counts while orders and order lines stream in - late lines, lines before
+  their order, copies, and orders revised from completed to returned included.
 * :func:`ticket_status_stream` keeps live ticket counts by type and current
   status from the ticket change stream.
 
-Both maintain current-version state tables with :class:`VersionedState`.  The
-ticket counts are kept per micro-batch.  The revenue is derived from the state
-with the same operators as the batch warehouse, so the streamed result equals
-the batch KPI once the input is consumed.
+Spark's own state store holds the current version of every order and ticket.
+Each micro-batch emits only by how much it changes the result, so it costs what
+it brings, and the result is a small sum over changes at any time.  Progress,
+state and emitted changes are committed together by the stream's checkpoint and
+file sink: a restart neither loses nor double counts rows.
 """
 
 from __future__ import annotations
 
+import json
+from collections import Counter
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from martlet.operators import ingest, kpis
-from martlet.plans.warehouse import Warehouse
+from martlet.operators import calendar, ingest, kpis, star
 from martlet.sources.feeds import FEEDS, read_feed
-from martlet.streaming.sources import VersionedState, stream_feed
+from martlet.streaming.sources import stream_feed
 
-COUNTS = "ticket_type string, ticket_status string, tickets long"
+TICKET_CHANGES = "ticket_type string, ticket_status string, tickets long"
+#: Days count from 1970-01-01 and revenue is in 1/10000; ``known`` is the day from which customer and product exist.
+REVENUE_CHANGES = "day int, known int, revenue long, orders long, all_orders long"
 
 
-def _kept(state: VersionedState) -> DataFrame:
-    current = state.current()
-    if current is None:
-        current = state.empty()
-    return current.where(ingest.is_valid(state.feed))
+def _run(events: DataFrame, key: str, change, schema: str, root: str) -> None:
+    """Feed ``events`` to the keyed state function ``change``; its output goes to ``root/changes``."""
+    changes = events.groupBy(key).applyInPandasWithState(change, schema, "state string", "append", GroupStateTimeout.NoTimeout)
+    sink = changes.writeStream.format("parquet").option("path", f"{root}/changes").option("checkpointLocation", f"{root}/checkpoint")
+    sink.trigger(availableNow=True).start().awaitTermination()
 
 
-def daily_revenue_stream(
-    spark: SparkSession,
-    path: str,
-    root: str,
-    max_files_per_trigger: int | None = None,
-) -> DataFrame:
-    """Stream orders and lines into state under ``root``; return the daily result.
+def _changes(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """The changes committed so far; none before the first batch."""
+    try:
+        return spark.read.schema(schema).parquet(f"{root}/changes")
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
-    Customers and products are read as batch tables (their current versions),
-    as in the customer and product dimensions.  Result: one row per calendar
-    day with kpi_date, net_revenue (rounded to cents, 0 when none) and
-    completed_orders.
-    """
-    states = {}
-    for name in ("shop_orders", "order_items"):
-        state = VersionedState(spark, f"{root}/state/{name}", FEEDS[name])
-        query = state.run(
-            stream_feed(spark, path, name, max_files_per_trigger), f"{root}/checkpoints/{name}"
-        )
-        query.awaitTermination()
-        states[name] = state
-    return daily_revenue_from_state(spark, path, states)
-
-
-def daily_revenue_from_state(spark: SparkSession, path: str, states: dict[str, VersionedState]) -> DataFrame:
-    kept = {
-        name: ingest.kept_current(read_feed(spark, path, name), FEEDS[name])
-        for name in ("customers", "products", "payments", "support_tickets")
-    }
-    kept["shop_orders"] = _kept(states["shop_orders"])
-    kept["order_items"] = _kept(states["order_items"])
-    wh = Warehouse(spark, kept)
-    rows = wh.history("net_revenue", "completed_orders").where((F.col("grain") == "day") & kpis.whole_business())
-    per_day = rows.groupBy(F.col("period_start").alias("kpi_date")).pivot("kpi_name", ["net_revenue", "completed_orders"])
-    return per_day.agg(F.sum("kpi_value")).select(
-        "kpi_date",
-        F.round("net_revenue", 2).cast("double").alias("net_revenue"),
-        F.col("completed_orders").cast("bigint").alias("completed_orders"),
-    )
+
+# ---------------------------------------------------------------- tickets
+
+
+def ticket_changes(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Move a ticket from the type and status it had to those of its newest version."""
+    before = json.loads(state.get[0]) if state.exists else None
+    after = before
+    for frame in frames:
+        for version, kind, status in zip(frame["version"], frame["ticket_type"], frame["ticket_status"], strict=True):
+            if after is None or version > after[0]:
+                after = [int(version), kind, status]
+    state.update((json.dumps(after),))
+    rows = [(*before[1:], -1)] if before else []
+    yield pd.DataFrame([*rows, (*after[1:], 1)] if before != after else [], columns=["ticket_type", "ticket_status", "tickets"])
 
 
 def ticket_status_stream(
     spark: SparkSession, path: str, root: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream ticket versions into state under ``root``; return counts by type and status.
+    """Stream ticket versions, with state under ``root``; return counts by type and status.
 
-    Every micro-batch brings the counts up to date, so :func:`live_ticket_counts`
-    can be asked while the stream runs.
+    :func:`live_ticket_counts` can be asked at any time while the stream runs.
     """
-    state = VersionedState(spark, f"{root}/state/support_tickets", FEEDS["support_tickets"])
+    tickets = stream_feed(spark, path, "support_tickets", max_files_per_trigger)
+    events = tickets.select("ticket_id", F.unix_micros("updated_at").alias("version"), "ticket_type", "ticket_status")
+    _run(events, "ticket_id", ticket_changes, TICKET_CHANGES, root)
+    return live_ticket_counts(spark, root)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        # Counted against the state before this batch, so a replay writes the same again.
-        count_changes(state, batch, batch_id).write.mode("overwrite").parquet(f"{root}/counts/batch={batch_id}")
-        state.apply(batch, batch_id)
 
-    stream = stream_feed(spark, path, "support_tickets", max_files_per_trigger).writeStream.foreachBatch(apply)
-    stream.option("checkpointLocation", f"{root}/checkpoints/support_tickets").trigger(availableNow=True).start().awaitTermination()
-    return live_ticket_counts(spark, root)
+def live_ticket_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Tickets per (ticket_type, ticket_status) after the batches so far."""
+    counts = _changes(spark, root, TICKET_CHANGES).groupBy("ticket_type", "ticket_status").agg(F.sum("tickets").alias("tickets"))
+    return counts.where("tickets > 0")
 
 
-def count_changes(state: VersionedState, batch: DataFrame, batch_id: int) -> DataFrame:
-    """How a batch changes the number of tickets per type and status: ticket_type, ticket_status, tickets."""
-    newest = ingest.current_versions(batch.select(*state.feed.column_names), state.feed)
-    before = state.as_of(batch_id - 1)
-    before = (state.empty() if before is None else before).join(newest.select(state.feed.key), state.feed.key, "left_semi")
-    before = before.select(*newest.columns)
-    after = ingest.current_versions(before.union(newest), state.feed)
-    cols = ["ticket_type", "ticket_status"]
-    both = after.select(*cols, F.lit(1).alias("n")).union(before.select(*cols, F.lit(-1).alias("n")))
-    return both.groupBy(*cols).agg(F.sum("n").alias("tickets")).where("tickets <> 0")
+# ---------------------------------------------------------------- revenue
 
 
-def live_ticket_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Tickets per (ticket_type, ticket_status) after the batches so far, from a few rows per batch."""
-    spark.createDataFrame([], COUNTS).write.mode("ignore").parquet(f"{root}/counts/batch=-1")  # so that there is a table without input
-    changes = spark.read.schema(f"{COUNTS}, batch long").parquet(f"{root}/counts")
-    return changes.groupBy("ticket_type", "ticket_status").agg(F.sum("tickets").alias("tickets")).where("tickets > 0")
+def _order_events(spark: SparkSession, path: str, max_files: int | None) -> DataFrame:
+    """Versions of orders and valid lines as one stream of rows without nulls, keyed by order_id.
+
+    Customers and products are read anew for every micro-batch.
+    """
+    first = F.lit(calendar.DEFAULT_START).cast("date")
+    people, goods = (ingest.kept_current(read_feed(spark, path, n), FEEDS[n]) for n in ("customers", "products"))
+    people = people.where(F.col("signup_date") >= first).select("customer_id", "signup_date")
+    goods = goods.where(F.col("created_date") >= first).select("product_id", "created_date")
+
+    orders = stream_feed(spark, path, "shop_orders", max_files).join(people, "customer_id", "left")
+    kept = ingest.is_valid(FEEDS["shop_orders"])
+    counted = kept & (F.col("order_status") == kpis.COMPLETED) & F.col("signup_date").isNotNull()
+    orders = orders.select(
+        "order_id", F.lit(-1).cast("long").alias("item"), F.unix_micros("loaded_at").alias("version"),
+        F.coalesce(F.unix_date("order_date"), F.lit(0)).alias("day"), F.coalesce(F.unix_date("signup_date"), F.lit(0)).alias("known"),
+        F.lit(0).cast("long").alias("revenue"), F.coalesce(kept, F.lit(False)).alias("kept"), F.coalesce(counted, F.lit(False)).alias("counted"),
+    )
+    lines = stream_feed(spark, path, "order_items", max_files).where(ingest.is_valid(FEEDS["order_items"])).join(goods, "product_id")
+    net = star.net_revenue(star.gross_revenue(F.col("quantity"), F.col("unit_price")), F.col("discount_rate"))
+    lines = lines.select(
+        "order_id", F.col("order_item_id").alias("item"), F.unix_micros("loaded_at").alias("version"), F.lit(0).alias("day"),
+        F.unix_date("created_date").alias("known"), (net * 10_000).cast("long").alias("revenue"), F.lit(True).alias("kept"), F.lit(True).alias("counted"),
+    )
+    return orders.unionByName(lines)
+
+
+def order_effect(order: list | None, lines: dict[str, list[int]]) -> Counter:
+    """What an order adds to the result: amounts by (day, known, column)."""
+    effect = Counter()
+    if order is None or not order[3]:
+        return effect
+    _, day, known, _, counted = order
+    effect[day, 0, "all_orders"] += 1
+    if counted and lines:
+        for line_known, revenue in lines.values():
+            effect[day, max(known, line_known), "revenue"] += revenue
+        effect[day, max(known, min(k for k, _ in lines.values())), "orders"] += 1
+    return effect
+
+
+def revenue_changes(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Take up new versions and lines of one order and emit how its effect changes."""
+    order, lines = json.loads(state.get[0]) if state.exists else (None, {})
+    before = order_effect(order, lines)
+    for frame in frames:
+        columns = (frame[c].tolist() for c in ("item", "version", "day", "known", "revenue", "kept", "counted"))
+        for item, version, day, known, revenue, kept, counted in zip(*columns, strict=True):
+            if item >= 0:
+                lines[str(item)] = [known, revenue]  # a line never changes, so copies change nothing
+            elif order is None or version > order[0]:
+                order = [version, day, known, kept, counted]
+    state.update((json.dumps([order, lines]),))
+    change = order_effect(order, lines)
+    change.subtract(before)
+    names = ("revenue", "orders", "all_orders")
+    rows = [(day, known, *(n if name == c else 0 for c in names)) for (day, known, name), n in change.items() if n]
+    yield pd.DataFrame(rows, columns=["day", "known", *names])
+
+
+def daily_revenue_stream(
+    spark: SparkSession,
+    path: str,
+    root: str,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Stream orders and lines, with state under ``root``; return the daily result.
+
+    :func:`live_daily_revenue` can be asked at any time while the stream runs.
+    Customers and products count as they are when an order or line arrives.
+    """
+    _run(_order_events(spark, path, max_files_per_trigger), "order_id", revenue_changes, REVENUE_CHANGES, root)
+    return live_daily_revenue(spark, root)
+
+
+def live_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """kpi_date, net_revenue (rounded to cents) and completed_orders per calendar day after the batches so far.
+
+    The calendar ends with the latest order date; customers and products from after it do not count.
+    """
+    sums = [F.sum(c).alias(c) for c in ("revenue", "orders", "all_orders")]
+    changes = _changes(spark, root, REVENUE_CHANGES).groupBy("day", "known").agg(*sums)
+    last = changes.where("all_orders > 0").agg(F.max("day")).scalar()
+    days = changes.where(F.col("known") <= last).groupBy(F.date_from_unix_date("day").alias("full_date")).agg(*sums)
+    dates = calendar.dim_date(spark, calendar.as_date_column(calendar.DEFAULT_START), F.date_from_unix_date(last))
+    revenue = F.coalesce(F.col("revenue"), F.lit(0)).cast("decimal(28,4)") / 10_000
+    return dates.join(days, "full_date", "left").select(
+        F.col("full_date").alias("kpi_date"),
+        F.round(revenue, 2).cast("double").alias("net_revenue"),
+        F.coalesce("orders", F.lit(0)).cast("bigint").alias("completed_orders"),
+    )

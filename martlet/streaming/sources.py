@@ -1,17 +1,4 @@
-"""Reading feeds as streams, and keyed state tables maintained from micro-batches.
-
-A :class:`VersionedState` holds the current version per key, updated by a
-Structured Streaming ``foreachBatch`` sink.  Each micro-batch writes its own
-versions to a new folder and then appends its batch id to a commit log; a
-batch whose id is already committed is skipped.  Together with the stream's
-checkpoint (which records consumed input offsets) this makes a restart
-neither lose nor double count rows: an interrupted batch is replayed with the
-same id and applied exactly once.
-
-Order of arrival never matters: the newest version timestamp wins per key, so
-an older version that arrives late cannot override a newer one, and exact
-copies change nothing.
-"""
+"""Reading the operational feeds as streams."""
 
 from __future__ import annotations
 
@@ -20,8 +7,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlet.operators.ingest import current_versions
-from martlet.sources.feeds import FEEDS, Feed
+from martlet.sources.feeds import FEEDS
 
 
 def file_version(spark: SparkSession, path: str, name: str) -> list[tuple[int, int]]:
@@ -57,97 +43,3 @@ def state_root(spark: SparkSession, path: str, names: tuple[str, ...], root: str
     """
     versions = [(name, *version) for name in names for version in file_version(spark, path, name)]
     return f"{root}/{hashlib.sha256(repr(versions).encode()).hexdigest()[:16]}" if versions else root
-
-
-class VersionedState:
-    """Current version per key of one feed, kept up to date from a stream.
-
-    The state is log-structured: each micro-batch appends only its own newest
-    version per key (``deltas/<batch_id>``), so a batch costs work in
-    proportion to the batch, not to the state.  The current versions are
-    resolved when read, by a grouped ``max_by`` over the last snapshot and the
-    deltas after it.  Every ``compact_every`` batches the resolved state is
-    written as a new snapshot, which bounds the number of deltas a reader
-    merges.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, feed: Feed, compact_every: int = 20):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.feed = feed
-        self.compact_every = compact_every
-
-    @property
-    def commits(self) -> str:
-        return f"{self.root}/commits"
-
-    def delta_path(self, batch_id: int) -> str:
-        return f"{self.root}/deltas/{batch_id:012d}"
-
-    def snapshot_path(self, batch_id: int) -> str:
-        return f"{self.root}/snapshots/{batch_id:012d}"
-
-    def _commit_log(self) -> list[tuple[int, str]]:
-        try:
-            rows = self.spark.read.schema("batch_id long, kind string").parquet(self.commits).collect()
-        except Exception as err:  # nothing committed yet
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return []
-            raise
-        return sorted((r.batch_id, r.kind) for r in rows)
-
-    def _commit(self, batch_id: int, kind: str) -> None:
-        self.spark.createDataFrame([(batch_id, kind)], "batch_id long, kind string").coalesce(1).write.mode(
-            "append"
-        ).parquet(self.commits)
-
-    def last_committed(self) -> int | None:
-        log = self._commit_log()
-        return max(b for b, _ in log) if log else None
-
-    def _read(self, paths: list[str]) -> DataFrame:
-        return self.spark.read.schema(self.feed.schema).parquet(*paths)
-
-    def current(self) -> DataFrame | None:
-        """The newest version of every key seen so far (None before any batch)."""
-        return self.as_of(None)
-
-    def as_of(self, batch_id: int | None) -> DataFrame | None:
-        """The newest version of every key over the batches up to ``batch_id``."""
-        log = [(b, kind) for b, kind in self._commit_log() if batch_id is None or b <= batch_id]
-        if not log:
-            return None
-        snapshots = [b for b, kind in log if kind == "snapshot"]
-        base = max(snapshots) if snapshots else None
-        deltas = [b for b, kind in log if kind == "delta" and (base is None or b > base)]
-        paths = ([self.snapshot_path(base)] if base is not None else []) + [self.delta_path(b) for b in deltas]
-        if base is not None and not deltas:
-            return self._read(paths)
-        return current_versions(self._read(paths), self.feed)
-
-    def batch(self, batch_id: int) -> DataFrame:
-        """The newest versions that one batch brought."""
-        return self._read([self.delta_path(batch_id)])
-
-    def empty(self) -> DataFrame:
-        return self.spark.createDataFrame([], self.feed.schema)
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """foreachBatch sink: append one micro-batch's versions and commit it."""
-        log = self._commit_log()
-        if any(b == batch_id for b, _ in log):
-            return  # already applied before a restart
-        newest = current_versions(batch.select(*self.feed.column_names), self.feed)
-        newest.write.mode("overwrite").parquet(self.delta_path(batch_id))
-        self._commit(batch_id, "delta")
-        snapshots = [b for b, kind in log if kind == "snapshot"]
-        pending = [b for b, kind in log if kind == "delta" and (not snapshots or b > max(snapshots))]
-        if len(pending) + 1 >= self.compact_every:
-            self.as_of(batch_id).write.mode("overwrite").parquet(self.snapshot_path(batch_id))
-            self._commit(batch_id, "snapshot")
-
-    def run(self, stream: DataFrame, checkpoint: str, available_now: bool = True):
-        """Start the stream into this state; returns the StreamingQuery."""
-        writer = stream.writeStream.foreachBatch(self.apply).option("checkpointLocation", checkpoint)
-        writer = writer.trigger(availableNow=True) if available_now else writer
-        return writer.start()

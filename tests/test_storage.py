@@ -5,13 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import os
+import shutil
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from martlet import jobs
-from martlet.plans import incremental, metrics, reports, store
+from martlet.plans import incremental, metrics, reconcile, reports, store
 from martlet.plans.warehouse import WAREHOUSE_TABLES, Warehouse
 from martlet.sources.feeds import FEEDS, loaded_by, read_feeds
 
@@ -86,7 +87,7 @@ def test_incremental_equals_refresh_and_resumes(spark, small_dir):
     incremental.incremental_load(spark, raw, st, CUTOFFS)
     assert st.current()[0] == final
 
-    # A batch of one payment (made up, for a known order) writes the month of that payment and no other.
+    # A batch of one payment (made up, for a known order) changes the month of that payment and no other.
     late = CUTOFFS[2] + dt.timedelta(days=1)
     order = st.read("fact_payments").first().order_id
     row = {"payment_id": -5, "order_id": order, "payment_date": dt.date(2024, 3, 5), "payment_method": "wallet", "payment_status": "paid",
@@ -96,8 +97,10 @@ def test_incremental_equals_refresh_and_resumes(spark, small_dir):
     incremental.incremental_load(spark, raw, st, [late])
     newest = st.current()[0]
     assert newest != final
-    held = {name: [m for m, b in st.month_listing(newest, name).items() if b == newest] for name in store.FACT_MONTHS}
-    assert held == {"fact_order_items": [], "fact_payments": [202403], "fact_support_tickets": []}
+    for name in ("fact_order_items", "fact_support_tickets"):
+        assert _same_rows(st.read(name), expected.read(name)), name
+    added = st.read("fact_payments").exceptAll(expected.read("fact_payments")).collect()
+    assert [r.payment_id for r in added] == [-5] and st.read("fact_payments").count() == expected.read("fact_payments").count() + 1
     monthly = [s.read("fact_monthly_kpis").where("kpi_name = 'payments_collected' and month_start_date_key = 20240301").first().kpi_value
                for s in (expected, st)]
     assert round(monthly[1] - monthly[0], 2) == 7.5
@@ -148,3 +151,55 @@ def test_queries_over_a_stored_build_match_the_lazy_warehouse(spark, small_dir):
     ]
     for check in checks:
         assert _same_rows(check(stored), check(lazy))
+
+
+def test_stored_answers_follow_the_feed_files(spark, small_dir, tmp_path):
+    """Half of the order lines go from the same folder, as if a delivery had been taken back."""
+    feeds, root = tmp_path / "feeds", str(tmp_path / "store")
+    shutil.copytree(small_dir, feeds)
+
+    def revenue():
+        by_sql = jobs.warehouse_sql(spark, str(feeds), "SELECT sum(net_revenue) AS n FROM fact_order_items WHERE order_status = 'completed'", root)
+        grains = jobs.reconcile_grains(spark, str(feeds), root).where("kpi_name = 'net_revenue'").first()
+        return round(float(by_sql.first().n), 2), grains.monthly_total
+
+    before, build = revenue(), store.WarehouseStore(spark, root).current()[0]
+    assert revenue() == before and store.WarehouseStore(spark, root).current()[0] == build
+    half = read_feeds(spark, small_dir)["order_items"].where("order_item_id % 2 = 0").toPandas()
+    (feeds / "order_items.parquet").chmod(0o644)
+    half.to_parquet(feeds / "order_items.parquet")
+    after = revenue()
+    direct = Warehouse.from_feeds(spark, str(feeds)).fact_order_items.where("order_status = 'completed'").agg(F.sum("net_revenue")).first()[0]
+    assert after[0] == after[1] == round(float(direct), 2) < before[0]
+
+
+def test_report_is_published_with_its_build(spark, small_dir, tmp_path):
+    rows = jobs.business_report_run(spark, small_dir, str(tmp_path)).collect()
+    st = store.WarehouseStore(spark, str(tmp_path))
+    assert st.read("business_report").count() == len(rows)
+    wh = Warehouse.from_store(st)
+    week = reports.week_over_week_revenue(wh).first()
+    got = {(r.report, r.item, r.measure): r.value for r in rows}
+    assert got["report_week_over_week_revenue", None, "delta_value"] == week.delta_value
+    trend = {str(r.kpi_date): r.value for r in reports.daily_trend(wh).collect()}
+    assert {i: v for (name, i, _), v in got.items() if name == "report_daily_trend"} == trend
+    assert len({name for name, _, _ in got}) == 6
+
+
+def test_restated_kpis_of_incremental_builds(spark, small_dir):
+    raw = read_feeds(spark, small_dir)
+    st = store.WarehouseStore(spark, tempfile.mkdtemp(prefix="restated-"))
+    old, new = (st.read(store.HISTORY, incremental.load_batch(spark, raw, st, c)).toPandas() for c in CUTOFFS[:2])
+    keys = [c for c in old.columns if c not in ("kpi_value", "period_end")]
+    both = old.merge(new, on=keys, how="outer", suffixes=("_old", "_new"))
+    bounds = {tuple(r) for r in old[["grain", "period_start", "period_end"]].values} & {tuple(r) for r in new[["grain", "period_start", "period_end"]].values}
+    expected = {}
+    for r in both.itertuples(index=False):
+        end = r.period_end_old if isinstance(r.period_end_old, dt.date) else r.period_end_new
+        values = [None if v is None or v != v else decimal.Decimal(v).quantize(decimal.Decimal("0.01"), "ROUND_HALF_UP") for v in (r.kpi_value_old, r.kpi_value_new)]
+        if (r.grain, r.period_start, end) in bounds and values[0] != values[1]:
+            expected[tuple(None if getattr(r, k) != getattr(r, k) else getattr(r, k) for k in keys)] = float((values[1] or 0) - (values[0] or 0))
+    frames = [spark.createDataFrame(f, st.read(store.HISTORY).schema) for f in (old, new)]
+    got = {tuple(r[k] for k in keys): r.change for r in reconcile.restated_kpis(*frames).collect()}
+    assert got == pytest.approx(expected) and len(got) > 10
+    assert reconcile.restated_kpis(frames[0], frames[0]).isEmpty()

@@ -6,16 +6,13 @@ import datetime as dt
 import os
 import shutil
 import tempfile
-import time
 
-import pytest
 from pyspark.sql import functions as F
 
 from martlet import jobs
 from martlet.plans.warehouse import Warehouse
 from martlet.sources.feeds import FEEDS, read_feed
 from martlet.streaming import jobs as streaming
-from martlet.streaming.sources import VersionedState, stream_feed
 from tests.conftest import assert_frames_match
 
 
@@ -36,7 +33,7 @@ def test_daily_revenue_stream_equals_batch(spark, sf_dir):
 
 
 def test_stream_in_small_batches_with_restart(spark, data_root, tmp_path):
-    """Feed order and line files one at a time, stop midway, restart; nothing is lost or doubled."""
+    """Feed order and line files in small batches and in two runs; nothing is lost or doubled."""
     src = tmp_path / "feeds"
     small = os.path.join(data_root, "sf0.001")
     # Split each streamed feed into one file per load month, so versions of
@@ -49,24 +46,20 @@ def test_stream_in_small_batches_with_restart(spark, data_root, tmp_path):
     for name in ("customers", "products", "payments", "support_tickets"):
         read_feed(spark, small, name).write.parquet(str(src / f"{name}.parquet"))
 
-    root = str(tmp_path / "state")
-    state = VersionedState(spark, f"{root}/state/shop_orders", FEEDS["shop_orders"])
-    # First run: only part of the order stream is consumed.
-    q = (
-        stream_feed(spark, str(src), "shop_orders", max_files_per_trigger=1)
-        .writeStream.foreachBatch(state.apply)
-        .option("checkpointLocation", f"{root}/checkpoints/shop_orders")
-        .trigger(processingTime="0 seconds")
-        .start()
-    )
-    deadline = time.time() + 120
-    while (state.last_committed() or 0) < 2 and time.time() < deadline:
-        q.awaitTermination(0.5)
-    q.stop()
-    assert state.last_committed() is not None
-    got = streaming.daily_revenue_stream(spark, str(src), root, max_files_per_trigger=2)
-    expected = _batch_daily(spark, small)
-    assert_frames_match(got, expected[["kpi_date", "net_revenue", "completed_orders"]])
+    root, late = str(tmp_path / "state"), tmp_path / "late"
+    # Every second file arrives after the first run, so older versions follow newer ones.
+    for name in ("shop_orders", "order_items"):
+        (late / name).mkdir(parents=True)
+        for file in sorted((src / f"{name}.parquet").glob("part-*.parquet"))[::2]:
+            file.rename(late / name / file.name)
+    streaming.daily_revenue_stream(spark, str(src), root, max_files_per_trigger=4)
+    for name in ("shop_orders", "order_items"):
+        for file in (late / name).iterdir():
+            file.rename(src / f"{name}.parquet" / file.name)
+    got = streaming.daily_revenue_stream(spark, str(src), root, max_files_per_trigger=4)
+    expected = _batch_daily(spark, small)[["kpi_date", "net_revenue", "completed_orders"]]
+    assert_frames_match(got, expected)
+    assert_frames_match(streaming.daily_revenue_stream(spark, str(src), root), expected)
 
 
 def test_ticket_status_stream_counts_current_versions(spark, sf_dir):
@@ -118,47 +111,3 @@ def test_a_rewritten_file_is_streamed_anew(spark, tmp_path):
     for keys, n in (((1, 2), 2), ((3,), 3)):
         tickets(*keys).write.mode("append").parquet(str(tmp_path / "many" / "support_tickets.parquet"))
         assert count("many") == [n]
-
-
-@pytest.mark.parametrize("repeat", [2])
-def test_replayed_batch_is_applied_once(spark, repeat):
-    feed = FEEDS["support_tickets"]
-    state = VersionedState(spark, tempfile.mkdtemp(prefix="replay-"), feed)
-    ts = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
-    # A made-up ticket version delivered in batch 0, replayed after a restart.
-    batch = spark.createDataFrame([(1, 5, None, dt.date(2024, 1, 1), "other", "low", "open", ts)], feed.schema)
-    for _ in range(repeat):
-        state.apply(batch, 0)
-    assert state.current().count() == 1
-    assert state.last_committed() == 0
-
-
-def test_compaction_keeps_the_same_state(spark):
-    feed = FEEDS["support_tickets"]
-    state = VersionedState(spark, tempfile.mkdtemp(prefix="compact-"), feed, compact_every=2)
-    day = dt.date(2024, 1, 1)
-    statuses = ["open", "pending_customer", "resolved", "closed", "open"]
-    for i, status in enumerate(statuses):
-        ts = dt.datetime(2024, 1, 1 + i, tzinfo=dt.timezone.utc)
-        # Made-up versions of two tickets, one new version per micro-batch.
-        batch = spark.createDataFrame(
-            [(1, 5, None, day, "other", "low", status, ts), (2 + i, 6, None, day, "other", "low", "open", ts)],
-            feed.schema,
-        )
-        state.apply(batch, i)
-    current = {r.ticket_id: r.ticket_status for r in state.current().collect()}
-    assert current == {1: "open", 2: "open", 3: "open", 4: "open", 5: "open", 6: "open"}
-    assert any(kind == "snapshot" for _, kind in state._commit_log())
-
-
-def test_state_as_of_an_earlier_batch_ignores_later_snapshots(spark):
-    feed = FEEDS["support_tickets"]
-    state = VersionedState(spark, tempfile.mkdtemp(prefix="asof-"), feed, compact_every=2)
-    day = dt.date(2024, 1, 1)
-    for i, status in enumerate(["open", "resolved", "closed"]):
-        ts = dt.datetime(2024, 1, 1 + i, tzinfo=dt.timezone.utc)
-        # Made-up versions of one ticket, one per micro-batch.
-        state.apply(spark.createDataFrame([(1, 5, None, day, "other", "low", status, ts)], feed.schema), i)
-    assert [r.ticket_status for r in state.as_of(0).collect()] == ["open"]
-    assert [r.ticket_status for r in state.as_of(1).collect()] == ["resolved"]
-    assert [r.ticket_status for r in state.as_of(2).collect()] == ["closed"]
