@@ -1,10 +1,11 @@
 """Daily revenue per category for the coming weeks, with a backtest on the latest ones.
 
-The model is exponential smoothing by weekday: the forecast for a Monday is a
-weighted mean of the Mondays before the origin, and every week further back
-weighs less.  The smoothing weight is learnt for each category by forecasting
-earlier weeks from those before them.  Only daily totals enter, so the lines are
-read once and everything after that is as small as days times categories.
+The forecast for a day is the median of the days before the origin, over some weeks
+back, of all days or of the same weekday only.  Revenue has rare very large orders,
+which a median ignores and a mean would spread over every day.  Each category takes
+the model that was best at forecasting earlier weeks from those before them.  Only
+daily totals enter, so the lines are read once and everything after that is as
+small as days times categories.
 """
 
 from __future__ import annotations
@@ -16,26 +17,27 @@ from martlet.operators import kpis
 from martlet.plans.warehouse import Warehouse
 
 HORIZON = 28  # days forecast, and days of the backtest
-HISTORY_WEEKS = 26  # weeks that a forecast looks back
-TRIALS = 6  # earlier four-week spans that the weights are tried on
-WEIGHTS = (0.6, 0.8, 0.95)  # what a week counts relative to the one after it
+TRIALS = 6  # earlier four-week spans that the models are tried on
+#: Weeks that a model looks back, and whether it looks at the same weekday only.
+MODELS = ((4, False), (8, False), (26, False), (8, True), (26, True))
 
 
 def _forecast(days: DataFrame, anchor: Column, back_to: range) -> DataFrame:
-    """category, origin, weight, kpi_date and forecast for the days after each origin, from ``days`` up to it.
+    """category, origin, model, kpi_date and forecast for the days after each origin, from ``days`` up to it.
 
     ``days`` has category, day and value; origins lie ``back_to`` days before ``anchor``.
     """
-    back = F.floor(F.datediff("origin", "day") / 7)
+    models = F.array(*[F.struct(F.lit(i).alias("model"), F.lit(w).alias("weeks"), F.lit(same).alias("same")) for i, (w, same) in enumerate(MODELS)])
     seen = days.withColumn("origin", F.explode(F.array(*[F.date_sub(anchor, n) for n in back_to])))
-    seen = seen.where((F.col("day") <= F.col("origin")) & (F.datediff("origin", "day") < 7 * HISTORY_WEEKS))
-    seen = seen.withColumn("weight", F.explode(F.array(*map(F.lit, WEIGHTS)))).withColumn("w", F.pow("weight", back))
-    # Days a multiple of seven before the target share its weekday.
-    step = F.pmod(-F.datediff("origin", "day"), F.lit(7))
-    level = seen.groupBy("category", "origin", "weight", step.alias("step")).agg((F.sum(F.col("w") * F.col("value")) / F.sum("w")).alias("forecast"))
-    ahead = F.sequence(F.when(F.col("step") == 0, 7).otherwise(F.col("step")), F.lit(HORIZON), F.lit(7))
-    return level.select("category", "origin", "weight", F.explode(ahead).alias("ahead"), "forecast").select(
-        "category", "origin", "weight", F.date_add("origin", F.col("ahead")).alias("kpi_date"), "forecast"
+    seen = seen.withColumn("age", F.datediff("origin", "day")).where("age >= 0").select("*", F.inline(models))
+    # Days a multiple of seven before the target share its weekday; the first such target is 1 to 7 days ahead.
+    first = F.when(F.col("same"), 7 - F.pmod("age", F.lit(7))).otherwise(1)
+    # No forecast is below the poorest of the last four weeks' days, so steady sellers never get zero.
+    level = F.greatest(F.median("value"), F.min(F.when(F.col("age") < 28, F.col("value"))))
+    made = seen.where(F.col("age") < 7 * F.col("weeks")).groupBy("category", "origin", "model", "same", first.alias("first")).agg(level.alias("forecast"))
+    ahead = F.sequence("first", F.lit(HORIZON), F.when(F.col("same"), 7).otherwise(1))
+    return made.select("category", "origin", "model", F.explode(ahead).alias("ahead"), "forecast").select(
+        "category", "origin", "model", F.date_add("origin", F.col("ahead")).alias("kpi_date"), "forecast"
     )
 
 
@@ -44,7 +46,7 @@ def category_revenue_forecast(wh: Warehouse) -> DataFrame:
 
     ``actual`` is the day's completed net revenue, null after the anchor.  Forecasts
     up to the anchor use nothing of the 28 days they are for, neither as values
-    nor for learning weights; later ones use everything.
+    nor for choosing the model; later ones use everything.
     """
     sold = kpis.completed_lines(wh.fact_order_items).groupBy("category", F.col("order_date").alias("day")).agg(F.sum("net_revenue").alias("value"))
     dates = F.sequence(wh.start, wh.anchor, F.expr("INTERVAL 1 DAY"))
@@ -54,15 +56,15 @@ def category_revenue_forecast(wh: Warehouse) -> DataFrame:
     # Two origins to answer for, each with trials that end before it.
     ends = range(0, HORIZON * (TRIALS + 2), HORIZON)
     made = _forecast(days, wh.anchor, ends)
-    errors = made.join(days.withColumnRenamed("day", "kpi_date"), ["category", "kpi_date"]).groupBy("category", "origin", "weight").agg(
+    errors = made.join(days.withColumnRenamed("day", "kpi_date"), ["category", "kpi_date"]).groupBy("category", "origin", "model").agg(
         F.sum(F.abs(F.col("forecast") - F.col("value"))).alias("error")
     )
     # Errors of an origin are known one horizon later, so each origin learns from those before it.
-    known = Window.partitionBy("category", "weight").orderBy("origin").rowsBetween(-TRIALS, -1)
-    spans = made.select("category", "origin", "weight").distinct().join(errors, ["category", "origin", "weight"], "left")
+    known = Window.partitionBy("category", "model").orderBy("origin").rowsBetween(-TRIALS, -1)
+    spans = made.select("category", "origin", "model").distinct().join(errors, ["category", "origin", "model"], "left")
     past = spans.withColumn("past", F.coalesce(F.sum("error").over(known), F.lit(0.0)))
-    chosen = past.groupBy("category", "origin").agg(F.min_by("weight", F.struct("past", -F.col("weight"))).alias("weight"))
-    answers = made.where(F.col("origin") >= F.date_sub(wh.anchor, HORIZON)).join(chosen, ["category", "origin", "weight"])
+    chosen = past.groupBy("category", "origin").agg(F.min_by("model", F.struct("past", "model")).alias("model"))
+    answers = made.where(F.col("origin") >= F.date_sub(wh.anchor, HORIZON)).join(chosen, ["category", "origin", "model"])
     return answers.join(days.withColumnRenamed("day", "kpi_date"), ["category", "kpi_date"], "left").select(
         "category", "kpi_date", F.col("value").alias("actual"), F.greatest("forecast", F.lit(0.0)).alias("forecast")
     )
