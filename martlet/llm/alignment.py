@@ -24,7 +24,8 @@ import hashlib
 import heapq
 import os
 import struct
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import groupby
 from operator import itemgetter
@@ -44,7 +45,7 @@ from martlet.session import new_run_dir
 RUN_CHARS = 6_000_000  # characters aligned before a run is written
 RADIX = 16  # parts of a run
 MERGE_RUNS = 16  # runs that meet in one merge, on average
-MEMO_CHUNKS = 150_000  # stretches of text that a Python worker remembers before it starts afresh
+MEMO_CHUNKS = 400_000  # stretches of text that a Python worker remembers before it starts afresh
 SIDE_BITS = 20  # bits of an identifier in a packed pair
 ROW = "run long, place int, doc_id {kind}, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, radix int, body binary"
 
@@ -69,47 +70,54 @@ class Aligner(dict):
         self.b_bytes = [
             bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)
         ]
+        self.a_names = {i: str(i) for i in self.a_bytes}
+        self.b_names = list(map(str, range(len(pieces))))
         # A piece with a space after another character would join stretches.
         self.stretches = not any("▁" in p.lstrip("▁") for p in pieces)
         self.forget()
 
     def forget(self) -> None:
         self.clear()
-        self.sizes: list[tuple[int, int, int, int]] = []  # tokens of both sides, groups, links
+        self.sizes = array("q")  # four for each stretch: tokens of both sides, groups, links
         self.groups: list[str] = []
-        self.pairs: list[np.ndarray] = []
+        self.pairs = array("q")  # those of all stretches, one after the other
         self.broken: set[int] = set()
 
-    def __missing__(self, stretch: str) -> int:
-        a = self.a.encode(stretch, add_special_tokens=False).ids
-        b = self.b.encode(stretch[1:])  # the library adds the space again
-        self[stretch] = number = len(self.sizes)
+    def learn(self, stretches: Iterable[str]) -> None:
+        """Encode and align stretches that are not known yet; in bulk, as single calls cost more than they do."""
+        new = [w for w in dict.fromkeys(stretches) if w not in self]
+        # The piece library adds the space again.
+        for stretch, b in zip(new, self.b.encode([w[1:] for w in new], num_threads=1), strict=True):
+            self._add(stretch, self.a.encode(stretch, add_special_tokens=False).ids, b)
+
+    def _add(self, stretch: str, a: list[int], b: list[int]) -> None:
+        self[stretch] = number = len(self.groups)
         a_parts, b_parts = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
         if not b"".join(a_parts) == b"".join(b_parts) == stretch.encode("utf-8", "replace"):
             self.broken.add(number)
-            a, b = [], []
-        pairs, groups, left, right, i, j = [], [], [], [], 0, 0
-        a_end, b_end = len(a_parts[0]) if a else 0, len(b_parts[0]) if b else 0
-        while i < len(a) and j < len(b):
-            pairs.append(a[i] << SIDE_BITS | b[j])
-            if a_end == b_end:
-                groups.append(f"{','.join(map(str, [*left, a[i]]))}|{','.join(map(str, [*right, b[j]]))}")
-                left, right = [], []
-            forward, back = a_end <= b_end, b_end <= a_end
-            if forward:
-                if not back:
-                    left.append(a[i])
-                i += 1
-                a_end += len(a_parts[i]) if i < len(a) else 0
-            if back:
-                if not forward:
-                    right.append(b[j])
-                j += 1
-                b_end += len(b_parts[j]) if j < len(b) else 0
-        self.sizes.append((len(a), len(b), len(groups), len(pairs)))
+            self.groups.append("")
+            self.sizes.extend((0, 0, 0, 0))
+            return
+        a_names, b_names, groups, links = self.a_names, self.b_names, [], 0
+        rest = zip(b, map(len, b_parts), strict=True)
+        left, right, ahead = "", "", 0  # names since the last common end, and bytes that b is ahead of a
+        for x, size in zip(a, map(len, a_parts), strict=True):
+            left += "," + a_names[x] if left else a_names[x]
+            if ahead > 0:  # the last token of b reaches into this one
+                self.pairs.append(x << SIDE_BITS | y)
+                links += 1
+            ahead -= size
+            while ahead < 0:
+                y, more = next(rest)
+                right += "," + b_names[y] if right else b_names[y]
+                self.pairs.append(x << SIDE_BITS | y)
+                links += 1
+                ahead += more
+            if not ahead:
+                groups.append(left + "|" + right)
+                left = right = ""
+        self.sizes.extend((len(a), len(b), len(groups), links))
         self.groups.append(";".join(groups))
-        self.pairs.append(np.array(pairs, np.int64))
-        return number
 
     def cut(self, text: str) -> list[str]:
         """``text`` with a space before it, in stretches that can be encoded one by one."""
@@ -129,7 +137,9 @@ class Aligner(dict):
 
     def align(self, text: str) -> tuple[list[int], str]:
         """Numbers of the stretches of ``text`` and the digest of its groups; nothing if a side changes the text."""
-        found = list(map(self.__getitem__, self.cut(text))) if text else []
+        stretches = self.cut(text) if text else []
+        self.learn(stretches)
+        found = list(map(self.__getitem__, stretches))
         if not found or (self.broken and not self.broken.isdisjoint(found)):
             return [], ""
         return found, hashlib.sha256(";".join(map(self.groups.__getitem__, found)).encode()).hexdigest()
@@ -140,10 +150,10 @@ class Aligner(dict):
         place = np.repeat(np.arange(len(found)), [len(one) for one in found])
         keys, times = np.unique(place << 32 | chunk, return_counts=True)
         place, chunk = keys >> 32, keys & 0xFFFFFFFF
-        sizes = np.array([len(p) for p in self.pairs], np.int64)
+        sizes = np.array(self.sizes, np.int64)[3::4]
         starts, n = np.cumsum(sizes) - sizes, sizes[chunk]
         at = np.repeat(starts[chunk] - (np.cumsum(n) - n), n) + np.arange(n.sum())
-        pair = np.concatenate([*self.pairs, np.zeros(0, np.int64)])[at]
+        pair = np.array(self.pairs, np.int64)[at]
         place, times = np.repeat(place, n), np.repeat(times, n)
         order = np.lexsort((place, pair))
         pair, place, times = pair[order], place[order], times[order]
@@ -195,7 +205,7 @@ def write_runs(docs: DataFrame, a_file: str, b_file: str, folder: str) -> DataFr
         number, ids, found, digests, chars, kind = TaskContext.get().partitionId() << 32, [], [], [], 0, None
 
         def rows() -> Iterator[pa.RecordBatch]:
-            sizes = np.array([*aligner.sizes, (0, 0, 0, 0)], np.int64)
+            sizes = np.array(aligner.sizes, np.int64).reshape(-1, 4)
             sums = np.array([sizes[f].sum(axis=0) if f else (0, 0, 0, 0) for f in found], np.int64)
             n = len(ids)
             columns = [pa.array([number] * n, pa.int64()), pa.array(range(n), pa.int32()), pa.array(ids, kind)]
@@ -217,10 +227,10 @@ def write_runs(docs: DataFrame, a_file: str, b_file: str, folder: str) -> DataFr
                 found.append(stretches)
                 digests.append(digest)
                 chars += len(text) + 100
-                if chars >= RUN_CHARS or len(aligner.sizes) >= MEMO_CHUNKS:
+                if chars >= RUN_CHARS or len(aligner.groups) >= MEMO_CHUNKS:
                     yield from rows()
                     number, ids, found, digests, chars = number + 1, [], [], [], 0
-                    if len(aligner.sizes) >= MEMO_CHUNKS:
+                    if len(aligner.groups) >= MEMO_CHUNKS:
                         aligner.forget()
         if ids:
             yield from rows()
