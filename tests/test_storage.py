@@ -8,6 +8,7 @@ import os
 import shutil
 import tempfile
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -165,9 +166,9 @@ def test_stored_answers_follow_the_feed_files(spark, small_dir, tmp_path):
 
     before, build = revenue(), store.WarehouseStore(spark, root).current()[0]
     assert revenue() == before and store.WarehouseStore(spark, root).current()[0] == build
-    half = read_feeds(spark, small_dir)["order_items"].where("order_item_id % 2 = 0").toPandas()
+    rows = pq.read_table(f"{small_dir}/order_items.parquet")
     (feeds / "order_items.parquet").chmod(0o644)
-    half.to_parquet(feeds / "order_items.parquet")
+    pq.write_table(rows.slice(0, len(rows) // 2), feeds / "order_items.parquet")
     after = revenue()
     direct = Warehouse.from_feeds(spark, str(feeds)).fact_order_items.where("order_status = 'completed'").agg(F.sum("net_revenue")).first()[0]
     assert after[0] == after[1] == round(float(direct), 2) < before[0]
