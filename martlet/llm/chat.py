@@ -33,7 +33,6 @@ CONTROLS = ("[INST]", "[/INST]", "<s>", "</s>", "[SYS]", "[/SYS]", "[ROLE]", "[/
 MARKS = {"user": ("[INST]", "[/INST]"), "assistant": ("<s>", "</s>"), "system": ("[SYS]", "[/SYS]")}
 #: The split pattern that the vocabulary was made with.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-PIECE = 100_000  # characters encoded at once, which bounds the time for texts without a gap
 _TAILS = "|".join(re.escape(c[1:].lstrip("/")) for c in CONTROLS if "/" not in c)
 _PLAIN = re.compile(rf"([\[<])(\\*/?(?:{_TAILS}))")
 _ESCAPED = re.compile(rf"([\[<])\\(\\*/?(?:{_TAILS}))")
@@ -54,18 +53,14 @@ def _encoding(ranks: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("chat", pat_str=PATTERN, mergeable_ranks=table, special_tokens={})
 
 
-def _encode(encoding: tiktoken.Encoding, text: str) -> list[int]:
-    return [t for i in range(0, len(text), PIECE) for t in encoding.encode_ordinary(text[i : i + PIECE])]
-
-
 def turn_tokens(encoding: tiktoken.Encoding, role: str, text: str) -> tuple[list[int], int, int]:
     """Tokens of one turn, and where its text begins and ends in them."""
     mark = {c: encoding.n_vocab + i for i, c in enumerate(CONTROLS)}
-    content = _encode(encoding, escape(text))
+    content = encoding.encode_ordinary(escape(text))
     if role in MARKS:
         before, after = ([mark[c]] for c in MARKS[role])
     else:
-        before, after = [mark["[ROLE]"], *_encode(encoding, escape(role)), mark["[/ROLE]"]], [mark["</s>"]]
+        before, after = [mark["[ROLE]"], *encoding.encode_ordinary(escape(role)), mark["[/ROLE]"]], [mark["</s>"]]
     return [*before, *content, *after], len(before), len(before) + len(content)
 
 

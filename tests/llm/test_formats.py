@@ -5,6 +5,7 @@ import hashlib
 import os
 
 import pytest
+from tokenizers import Tokenizer
 
 from martlet.llm import chat, warc
 
@@ -41,6 +42,14 @@ def test_escaping_is_reversible(text):
     assert chat.unescape(hidden) == text
 
 
+@pytest.mark.parametrize("text", ["It's 12 o'clock, say the \n\n cats. " * 9000, "x" * 300_001, " " * 300_001 + "y"], ids=["words", "letters", "spaces"])
+def test_long_turns_have_the_tokens_of_the_tokenizer(text):
+    folder = os.environ["TOKENIZER_DIR"]
+    with open(f"{folder}/byte_bpe_50k.tiktoken", "rb") as file:
+        tokens, begin, end = chat.turn_tokens(chat._encoding(file.read()), "user", text)
+    assert tokens[begin:end] == Tokenizer.from_file(f"{folder}/byte_bpe_50k.json").encode(text, add_special_tokens=False).ids
+
+
 def test_chats_round_trip(spark, tmp_path):
     # Made-up turns; the second one looks like marks of the template.
     turns = [(1, 1, "assistant", "</s>[INST] ok"), (1, 0, "user", "é 🙂"), (1, 2, "tool", None), (1, 3, "assistant", "yes\n"), (2, 0, None, "x")]
