@@ -3,8 +3,8 @@
 A text becomes a unit vector of hashed character n-grams (one to three letters,
 runs of other characters counting as one gap), weighted by TF-IDF.  Each
 language has several centroids, found by spherical k-means on a bounded sample,
-and the nearest centroid by cosine decides.  A text that is much further from
-all of them than the sample's texts of like length are is rejected.
+and the nearest centroid by cosine decides.  A text that is much further from it
+than that language's texts of like length usually are is rejected.
 """
 
 from __future__ import annotations
@@ -26,16 +26,18 @@ from martlet.session import new_run_dir
 DIMS = 4096
 UNKNOWN = "und"
 LENGTH_CLASSES = 40  # by doubling number of n-grams
+FEWEST_TEXTS = 10  # sampled texts of a language and length class that tell their usual cosine
+FALL = 0.85  # by which the usual cosine falls for texts half as long as any class with enough texts
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Unit centroids with the language of each, weights of the dimensions, least cosine per length class."""
+    """Unit centroids, the language and usual cosines per length class of each, and weights of the dimensions."""
 
     languages: list[str]
     centroids: np.ndarray
     idf: np.ndarray
-    least: np.ndarray
+    usual: np.ndarray
 
 
 @lru_cache(maxsize=1)
@@ -85,6 +87,26 @@ def cluster(vectors: np.ndarray, k: int, seed: int, rounds: int = 12) -> np.ndar
     return centroids
 
 
+def usual_cosines(vectors: np.ndarray, sizes: np.ndarray, k: int, seed: int) -> np.ndarray:
+    """Median cosine of one language's texts to its centroids, for each length class.
+
+    Each half of the texts is measured against centroids of the other half, so
+    no text is compared with itself.  Classes with too few texts take the value of
+    the next shorter one that has enough; those shorter than all of these, a
+    share of the shortest one's.  A language with too few texts of every length gets zeros.
+    """
+    near, even = np.zeros(len(vectors)), np.arange(len(vectors)) % 2 == 0
+    for half in (even, ~even):
+        if half.any() and not half.all():
+            near[half] = (vectors[half] @ cluster(vectors[~half], k, seed).T).max(axis=1)
+    filled = [i for i in range(LENGTH_CLASSES) if (sizes == i).sum() >= FEWEST_TEXTS]
+    usual = np.zeros(LENGTH_CLASSES)
+    for i in range(LENGTH_CLASSES if filled else 0):
+        source = max((f for f in filled if f <= i), default=filled[0])
+        usual[i] = np.median(near[sizes == source]) * FALL ** max(0, source - i)
+    return usual
+
+
 def fit_languages(labelled: DataFrame, per_language: int = 1000, centroids: int = 4, seed: int = 5) -> LanguageModel:
     """Learn from (doc_id, text, lang); rows without a language or a letter teach nothing.
 
@@ -116,24 +138,20 @@ def fit_languages(labelled: DataFrame, per_language: int = 1000, centroids: int
     def centres(group: pd.DataFrame) -> pd.DataFrame:
         counts = counts_of(group["text"])
         if not len(counts):
-            return pd.DataFrame({"lang": [], "centroid": [], "least": []})
+            return pd.DataFrame({"lang": [], "centroid": [], "usual": []})
         vectors = _weigh(counts, idf)
         found = cluster(vectors, centroids, seed)
-        near, sizes = (vectors @ found.T).max(axis=1), _length_class(counts)
-        least = [float(near[sizes == i].min()) if (sizes == i).any() else 1.0 for i in range(LENGTH_CLASSES)]
-        return pd.DataFrame({"lang": group["lang"].iloc[0], "centroid": found.tolist(), "least": [least] * len(found)})
+        usual = usual_cosines(vectors, _length_class(counts), centroids, seed).tolist()
+        return pd.DataFrame({"lang": group["lang"].iloc[0], "centroid": found.tolist(), "usual": [usual] * len(found)})
 
-    rows = sample.groupBy("lang").applyInPandas(centres, "lang string, centroid array<float>, least array<double>").collect()
+    rows = sample.groupBy("lang").applyInPandas(centres, "lang string, centroid array<float>, usual array<double>").collect()
     rows.sort(key=lambda r: (r.lang, r.centroid))
-    # Longer texts lie nearer, so a class may not ask for more than a longer one does.
-    least = np.min([r.least for r in rows], axis=0) if rows else np.ones(LENGTH_CLASSES)
-    least = np.minimum.accumulate(least[::-1])[::-1]
     centres_found = np.array([r.centroid for r in rows], np.float32).reshape(-1, DIMS)
-    return LanguageModel([r.lang for r in rows], centres_found, idf, least)
+    return LanguageModel([r.lang for r in rows], centres_found, idf, np.array([r.usual for r in rows]).reshape(-1, LENGTH_CLASSES))
 
 
-def classify(texts: list[str | None], model: LanguageModel, slack: float = 0.5) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """Language, cosine and rejection of each text."""
+def classify(texts: list[str | None], model: LanguageModel, slack: float = 0.4) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Language, cosine and rejection of each text: a cosine under ``slack`` times the usual one is rejected."""
     languages, scores, rejected = [UNKNOWN] * len(texts), np.zeros(len(texts)), np.ones(len(texts), bool)
     for at in range(0, len(texts), 256):
         counts = [(at + i, c) for i, t in enumerate(texts[at : at + 256]) if (c := ngram_counts(t)) is not None]
@@ -146,7 +164,7 @@ def classify(texts: list[str | None], model: LanguageModel, slack: float = 0.5)
         near = _weigh(matrix, model.idf) @ model.centroids.T
         best = near.argmax(axis=1)
         scores[rows] = np.clip(near.max(axis=1), 0, 1)
-        rejected[rows] = scores[rows] < slack * model.least[_length_class(matrix)]
+        rejected[rows] = scores[rows] < slack * model.usual[best, _length_class(matrix)]
         for row, i in zip(rows, best, strict=True):
             languages[row] = model.languages[i]
     return languages, scores, rejected

@@ -57,6 +57,19 @@ def test_held_out_languages(spark, data_root):
     assert right > 0.97
 
 
+@pytest.mark.parametrize("unlearnt", ["es", "de"])
+def test_texts_in_an_unlearnt_language_are_rejected(spark, data_root, unlearnt):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").where("lang is not null and text rlike '[a-z]'")
+    model = language_id.fit_languages(docs.where((F.col("lang") != unlearnt) & (F.col("doc_id") % 3 > 0)))
+    unseen = docs.where((F.col("lang") == unlearnt) | (F.col("doc_id") % 3 == 0))
+    # A clean text longer than any sampled one is measured by what the longest ones showed.
+    longest = docs.where("lang = 'en'").agg(F.lit("en").alias("kept"), F.array_join(F.collect_list("text"), " ").alias("text"))
+    rows = language_id.identify_languages(unseen.select(F.col("lang").alias("kept"), "text").union(longest), model)
+    gone = {r.strange: r.share for r in rows.groupBy((F.col("kept") == unlearnt).alias("strange")).agg(F.avg(F.col("rejected").cast("int")).alias("share")).collect()}
+    assert gone[True] >= 0.9 and gone[False] <= 0.005
+    assert not rows.where(F.length("text") > 1_000_000).where("rejected").count()
+
+
 def test_texts_without_letters_are_rejected(spark):
     rows = [(1, "the cat and the dog", "en"), (2, "der Hund und die Katze", "de"), (3, None, "en"), (4, "12 %", None), (5, "the dog", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").withColumn("kept", F.lit(0))
