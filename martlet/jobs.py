@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlet.operators import audits, ingest, kpis, lookups
+from martlet.operators import audits, ingest, kpis, lookups, sketches, spellings
 from martlet.plans import (
     affinity,
     analyses,
@@ -30,7 +30,9 @@ from martlet.plans import (
     operations,
     reconcile,
     reports,
+    retention,
     sql,
+    yearly,
 )
 from martlet.plans import store as store_mod
 from martlet.plans.store import WarehouseStore
@@ -188,9 +190,40 @@ def kpi_tickets_by_type(spark: SparkSession, path: str) -> DataFrame:
 
 
 def kpi_completed_orders_approx(spark: SparkSession, path: str) -> DataFrame:
-    """Approximate distinct completed orders per period, from HLL sketches."""
-    wh = _warehouse(spark, path)
-    return kpis.completed_orders_approx(wh.period_calendar, wh.fact_order_items, wh.start, wh.end)
+    """Approximate distinct completed orders per period, from the daily sketches stored beside the build."""
+    wh, daily = _sketched(spark, path)
+    return sketches.completed_orders_approx(wh.period_calendar, daily, wh.start, wh.end)
+
+
+def _sketched(spark: SparkSession, path: str, root: str | None = None) -> tuple[Warehouse, DataFrame]:
+    """The published build and its daily sketches of buyers and orders, made on first use."""
+    store = _published(spark, path, root)
+    build_id = store.current()[0]
+    wh = Warehouse.from_store(store, build_id)
+    return wh, store.derived(build_id, "daily_sketches", lambda: sketches.daily_sketches(wh.fact_order_items))
+
+
+def active_buyers_rolling(spark: SparkSession, path: str, windows: tuple[int, ...] = (7, 30)) -> DataFrame:
+    """Approximate buyers and orders of the ``windows`` (in days) ending on each day, per category and overall."""
+    wh, daily = _sketched(spark, path)
+    return sketches.active_buyers(daily, wh.end, windows)
+
+
+def kpi_conformed_labels(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
+    """The six KPI breakdowns with one spelling per label.
+
+    They are stored beside the build, and so is the spelling chosen for each label (``label_spellings``).
+    """
+    store = _published(spark, path, root)
+    build_id = store.current()[0]
+    wh = Warehouse.from_store(store, build_id)
+    chosen = store.derived(build_id, "label_spellings", lambda: spellings.label_spellings(wh.kept))
+    return store.derived(build_id, "conformed_kpis", lambda: spellings.conformed_breakdowns(wh.sliced_history, chosen))
+
+
+def kpi_year_over_year(spark: SparkSession, path: str) -> DataFrame:
+    """Every monthly KPI and breakdown against the same month, or the same days of it, a year earlier."""
+    return yearly.year_over_year(_stored(spark, path))
 
 
 # ---------------------------------------------------------------- metrics
@@ -438,6 +471,11 @@ def category_revenue_forecast(spark: SparkSession, path: str) -> DataFrame:
     return forecast.category_revenue_forecast(_stored(spark, path))
 
 
+def customer_purchase_forecast(spark: SparkSession, path: str) -> DataFrame:
+    """How likely each customer orders within 90 days, with a backtest on the last 90."""
+    return retention.purchase_forecast(_stored(spark, path))
+
+
 # ------------------------------------------------------------------ audits
 
 

@@ -279,28 +279,6 @@ def whole_business() -> Column:
     return cond
 
 
-def completed_orders_approx(
-    periods: DataFrame, fact_items: DataFrame, start: Column, end: Column, lg_config_k: int = 14
-) -> DataFrame:
-    """Approximate distinct completed orders per period from mergeable HLL sketches.
-
-    One sketch per day is built with a partial aggregation over the lines;
-    weeks and months union the daily sketches, so the line table is read once
-    and never shuffled by order.  With ``lg_config_k=14`` the relative standard
-    error is about 0.8%.
-    """
-    daily = completed_lines(fact_items).groupBy(F.col("order_date").alias("day")).agg(
-        F.hll_sketch_agg("order_id", lg_config_k).alias("sketch")
-    )
-    expanded = with_periods(daily, "day", start, end)
-    rolled = expanded.groupBy("grain", "period_start", "period_end").agg(
-        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("value")
-    )
-    return dense(periods, rolled).select(
-        "grain", "period_start", "period_end", F.col("value").cast("double").alias("value")
-    )
-
-
 # ------------------------------------------------------------ published shape
 
 

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from martlet.functions.values import cents
+from martlet.functions.values import cents, percent_change
 from martlet.operators import calendar as cal
 from martlet.operators import kpis
 from martlet.plans.warehouse import Warehouse
@@ -363,16 +363,13 @@ def compare_periods(wh: Warehouse, metric: str, grain: str = "week") -> DataFram
         F.count(F.lit(1)).alias("n"),
     ).where(F.col("n") == 2)
     delta = F.col("cur") - F.col("prev")
-    # Cents in a narrow type, times 100 first: the quotient keeps enough decimals to be rounded once.
-    money = T.DecimalType(18, 2)
-    pct = F.when(F.col("prev") != 0, F.round(delta.cast(money) * 100 / F.col("prev").cast(money), 2))
     return pair.select(
         "current_period_start",
         "previous_period_start",
         F.col("cur").cast("double").alias("current_value"),
         F.col("prev").cast("double").alias("previous_value"),
         F.round(delta, 2).cast("double").alias("delta_value"),
-        pct.cast("double").alias("delta_pct"),
+        percent_change(F.col("cur"), F.col("prev")).alias("delta_pct"),
     )
 
 
