@@ -24,6 +24,7 @@ from martlet.plans import (
     cube,
     customers,
     drilldown,
+    erasure,
     forecast,
     incremental,
     metrics,
@@ -552,6 +553,17 @@ def warehouse_refresh(spark: SparkSession, path: str, root: str | None = None) -
     return store.row_counts(_refresh(spark, path, store))
 
 
+def customer_erasure(spark: SparkSession, path: str, ids: DataFrame | None = None, root: str | None = None) -> DataFrame:
+    """Publish the warehouse without the customers ``ids`` (default: suspended ones) in a store of its own.
+
+    ``root`` names that store; return the rows deleted, masked and left per changed table.
+    """
+    store = _published(spark, path, None)
+    if ids is None:
+        ids = erasure.suspended_customers(Warehouse.from_store(store).kept["customers"])
+    return erasure.erase_customers(store, ids, WarehouseStore(spark, root or new_run_dir(spark, "customer_erasure")))
+
+
 def business_report_run(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
     """Build and publish the warehouse together with the answers to the six standard questions; return these."""
     store = _store(spark, path, root)
