@@ -6,20 +6,21 @@
 * :func:`ticket_status_stream` keeps live ticket counts by type and current
   status from the ticket change stream.
 
-Spark's own state store holds the current version of every order and ticket.
-Each micro-batch emits only by how much it changes the result, so it costs what
-it brings, and the result is a small sum over changes at any time.  Progress,
-state and emitted changes are committed together by the stream's checkpoint and
-file sink: a restart neither loses nor double counts rows.
+Spark's own state store holds the current version of every order and ticket, dealt
+by key over :data:`BUCKETS` groups: one call of a state function handles all the rows
+that a micro-batch brings for many keys, not one key at a time.  Each micro-batch emits
+only by how much it changes the result, so the result is a small sum over changes at any
+time.  Progress, state and emitted changes are committed together by the stream's
+checkpoint and file sink: a restart neither loses nor double counts rows.
 """
 
 from __future__ import annotations
 
-import json
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,18 +34,55 @@ TICKET_CHANGES = "ticket_type string, ticket_status string, tickets long"
 #: Days count from 1970-01-01 and revenue is in 1/10000; ``known`` is the day from which customer and product exist.
 REVENUE_CHANGES = "day int, known int, revenue long, orders long, all_orders long"
 
+#: Groups that keys are dealt over.
+BUCKETS = 512
 
-def _run(events: DataFrame, key: str, change, schema: str, root: str) -> None:
-    """Feed ``events`` to the keyed state function ``change``; its output goes to ``root/changes``."""
-    changes = events.groupBy(key).applyInPandasWithState(change, schema, "state string", "append", GroupStateTimeout.NoTimeout)
-    sink = changes.writeStream.format("parquet").option("path", f"{root}/changes").option("checkpointLocation", f"{root}/checkpoint")
+#: Stands for a missing key, as state has whole numbers only.
+NO_KEY = -(2**63)
+
+
+def _state(root: str) -> str:
+    """Where state dealt over this number of groups lies; other state can't be continued, so all files are streamed anew."""
+    return f"{root}/buckets-{BUCKETS}"
+
+
+def _run(events: DataFrame, key: str, change: Callable, schema: str, state: str, root: str) -> None:
+    """Feed ``events`` to the state function ``change``, grouped by a hash of ``key``; its output goes to ``changes`` beside the state."""
+    dealt = events.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(BUCKETS))).groupBy("bucket")
+    changes = dealt.applyInPandasWithState(change, schema, state, "append", GroupStateTimeout.NoTimeout)
+    sink = changes.writeStream.format("parquet").option("path", f"{_state(root)}/changes").option("checkpointLocation", f"{_state(root)}/checkpoint")
     sink.trigger(availableNow=True).start().awaitTermination()
 
 
+def _pack(rows: pd.DataFrame) -> bytes:
+    """Rows as one compressed value of the state store."""
+    table, out = pa.Table.from_pandas(rows, preserve_index=False), pa.BufferOutputStream()
+    with pa.ipc.new_stream(out, table.schema, options=pa.ipc.IpcWriteOptions(compression="lz4")) as writer:
+        writer.write_table(table)
+    return out.getvalue().to_pybytes()
+
+
+def _unpack(value: bytes) -> pd.DataFrame:
+    return pa.ipc.open_stream(bytes(value)).read_pandas()
+
+
+def _newest(before: pd.DataFrame | None, rows: pd.DataFrame, key: str) -> pd.DataFrame:
+    """One row per ``key``, its newest version; a copy of a version that is there already changes nothing."""
+    both = rows if before is None else pd.concat([rows, before], ignore_index=True)
+    return both.sort_values("version", kind="stable").drop_duplicates(key, keep="last")
+
+
+def _difference(after: pd.DataFrame, before: pd.DataFrame | None, keys: list[str]) -> pd.DataFrame:
+    """By how much sums per ``keys`` changed; rows without a change are left out."""
+    parts = [after] if before is None else [after, before.assign(**{c: -before[c] for c in before.columns if c not in keys})]
+    change = pd.concat(parts, ignore_index=True).groupby(keys, dropna=False, as_index=False).sum()
+    return change[(change.drop(columns=keys) != 0).any(axis=1)]
+
+
 def _changes(spark: SparkSession, root: str, schema: str) -> DataFrame:
     """The changes committed so far; none before the first batch."""
     try:
-        return spark.read.schema(schema).parquet(f"{root}/changes")
+        return spark.read.schema(schema).parquet(f"{_state(root)}/changes")
     except AnalysisException as err:
         if err.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -54,17 +92,17 @@ def _changes(spark: SparkSession, root: str, schema: str) -> DataFrame:
 # ---------------------------------------------------------------- tickets
 
 
+def _ticket_counts(tickets: pd.DataFrame) -> pd.DataFrame:
+    return tickets.groupby(["ticket_type", "ticket_status"], dropna=False, as_index=False).agg(tickets=("ticket_id", "size"))
+
+
 def ticket_changes(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Move a ticket from the type and status it had to those of its newest version."""
-    before = json.loads(state.get[0]) if state.exists else None
-    after = before
-    for frame in frames:
-        for version, kind, status in zip(frame["version"], frame["ticket_type"], frame["ticket_status"], strict=True):
-            if after is None or version > after[0]:
-                after = [int(version), kind, status]
-    state.update((json.dumps(after),))
-    rows = [(*before[1:], -1)] if before else []
-    yield pd.DataFrame([*rows, (*after[1:], 1)] if before != after else [], columns=["ticket_type", "ticket_status", "tickets"])
+    """Move tickets from the type and status they had to those of their newest version."""
+    before = _unpack(state.get[0]) if state.exists else None
+    rows = pd.concat(frames, ignore_index=True)[["ticket_id", "version", "ticket_type", "ticket_status"]]
+    after = _newest(before, rows, "ticket_id")
+    state.update((_pack(after),))
+    yield _difference(_ticket_counts(after), None if before is None else _ticket_counts(before), ["ticket_type", "ticket_status"])
 
 
 def ticket_status_stream(
@@ -75,8 +113,9 @@ def ticket_status_stream(
     :func:`live_ticket_counts` can be asked at any time while the stream runs.
     """
     tickets = stream_feed(spark, path, "support_tickets", max_files_per_trigger)
-    events = tickets.select("ticket_id", F.unix_micros("updated_at").alias("version"), "ticket_type", "ticket_status")
-    _run(events, "ticket_id", ticket_changes, TICKET_CHANGES, root)
+    key = F.coalesce("ticket_id", F.lit(NO_KEY)).alias("ticket_id")
+    events = tickets.select(key, F.unix_micros("updated_at").alias("version"), "ticket_type", "ticket_status")
+    _run(events, "ticket_id", ticket_changes, TICKET_CHANGES, "tickets binary", root)
     return live_ticket_counts(spark, root)
 
 
@@ -102,51 +141,46 @@ def _order_events(spark: SparkSession, path: str, max_files: int | None) -> Data
     orders = stream_feed(spark, path, "shop_orders", max_files).join(people, "customer_id", "left")
     kept = ingest.is_valid(FEEDS["shop_orders"])
     counted = kept & (F.col("order_status") == kpis.COMPLETED) & F.col("signup_date").isNotNull()
+    none = F.lit(0).cast("long")
     orders = orders.select(
-        "order_id", F.lit(-1).cast("long").alias("item"), F.unix_micros("loaded_at").alias("version"),
-        F.coalesce(F.unix_date("order_date"), F.lit(0)).alias("day"), F.coalesce(F.unix_date("signup_date"), F.lit(0)).alias("known"),
-        F.lit(0).cast("long").alias("revenue"), F.coalesce(kept, F.lit(False)).alias("kept"), F.coalesce(counted, F.lit(False)).alias("counted"),
+        F.coalesce("order_id", F.lit(NO_KEY)).alias("order_id"), F.lit(False).alias("is_line"), none.alias("item"),
+        F.unix_micros("loaded_at").alias("version"), F.coalesce(F.unix_date("order_date"), F.lit(0)).alias("day"),
+        F.coalesce(F.unix_date("signup_date"), F.lit(0)).alias("known"), none.alias("revenue"),
+        F.coalesce(kept, F.lit(False)).alias("kept"), F.coalesce(counted, F.lit(False)).alias("counted"),
     )
-    lines = stream_feed(spark, path, "order_items", max_files).where(ingest.is_valid(FEEDS["order_items"])).join(goods, "product_id")
+    lines = stream_feed(spark, path, "order_items", max_files).where(ingest.is_valid(FEEDS["order_items"]) & F.col("order_id").isNotNull())
     net = star.net_revenue(star.gross_revenue(F.col("quantity"), F.col("unit_price")), F.col("discount_rate"))
-    lines = lines.select(
-        "order_id", F.col("order_item_id").alias("item"), F.unix_micros("loaded_at").alias("version"), F.lit(0).alias("day"),
-        F.unix_date("created_date").alias("known"), (net * 10_000).cast("long").alias("revenue"), F.lit(True).alias("kept"), F.lit(True).alias("counted"),
+    lines = lines.join(goods, "product_id").select(
+        "order_id", F.lit(True).alias("is_line"), F.coalesce("order_item_id", F.lit(NO_KEY)).alias("item"),
+        F.unix_micros("loaded_at").alias("version"), F.lit(0).alias("day"), F.unix_date("created_date").alias("known"),
+        F.coalesce((net * 10_000).cast("long"), none).alias("revenue"), F.lit(True).alias("kept"), F.lit(True).alias("counted"),
     )
     return orders.unionByName(lines)
 
 
-def order_effect(order: list | None, lines: dict[str, list[int]]) -> Counter:
-    """What an order adds to the result: amounts by (day, known, column)."""
-    effect = Counter()
-    if order is None or not order[3]:
-        return effect
-    _, day, known, _, counted = order
-    effect[day, 0, "all_orders"] += 1
-    if counted and lines:
-        for line_known, revenue in lines.values():
-            effect[day, max(known, line_known), "revenue"] += revenue
-        effect[day, max(known, min(k for k, _ in lines.values())), "orders"] += 1
-    return effect
+def order_effects(orders: pd.DataFrame, lines: pd.DataFrame) -> pd.DataFrame:
+    """What orders add to the result: revenue and numbers of orders by day and known."""
+    kept = orders[orders["kept"]]
+    sold = lines.merge(kept.loc[kept["counted"], ["order_id", "day", "known"]], on="order_id", suffixes=("_line", ""))
+    sold["known"] = np.maximum(sold["known"], sold["known_line"])
+    # An order counts from the day on which the first of its lines does.
+    sold = sold.sort_values("known", kind="stable")
+    sold["orders"] = (~sold["order_id"].duplicated()).astype("int64")
+    effects = pd.concat([sold[["day", "known", "revenue", "orders"]].assign(all_orders=0), kept[["day"]].assign(known=0, revenue=0, orders=0, all_orders=1)])
+    return effects.groupby(["day", "known"], as_index=False).sum()
 
 
 def revenue_changes(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Take up new versions and lines of one order and emit how its effect changes."""
-    order, lines = json.loads(state.get[0]) if state.exists else (None, {})
-    before = order_effect(order, lines)
-    for frame in frames:
-        columns = (frame[c].tolist() for c in ("item", "version", "day", "known", "revenue", "kept", "counted"))
-        for item, version, day, known, revenue, kept, counted in zip(*columns, strict=True):
-            if item >= 0:
-                lines[str(item)] = [known, revenue]  # a line never changes, so copies change nothing
-            elif order is None or version > order[0]:
-                order = [version, day, known, kept, counted]
-    state.update((json.dumps([order, lines]),))
-    change = order_effect(order, lines)
-    change.subtract(before)
-    names = ("revenue", "orders", "all_orders")
-    rows = [(day, known, *(n if name == c else 0 for c in names)) for (day, known, name), n in change.items() if n]
-    yield pd.DataFrame(rows, columns=["day", "known", *names])
+    """Take up new versions and lines of orders and emit how their effect changes."""
+    before = [_unpack(value) for value in state.get] if state.exists else None
+    rows = pd.concat(frames, ignore_index=True)
+    orders = rows.loc[~rows["is_line"], ["order_id", "version", "day", "known", "kept", "counted"]]
+    lines = rows.loc[rows["is_line"], ["order_id", "item", "known", "revenue"]]
+    if before:
+        lines = pd.concat([before[1], lines], ignore_index=True)
+    after = [_newest(before and before[0], orders, "order_id"), lines.drop_duplicates(["order_id", "item"], keep="last")]
+    state.update(tuple(map(_pack, after)))
+    yield _difference(order_effects(*after), before and order_effects(*before), ["day", "known"])
 
 
 def daily_revenue_stream(
@@ -160,7 +194,7 @@ def daily_revenue_stream(
     :func:`live_daily_revenue` can be asked at any time while the stream runs.
     Customers and products count as they are when an order or line arrives.
     """
-    _run(_order_events(spark, path, max_files_per_trigger), "order_id", revenue_changes, REVENUE_CHANGES, root)
+    _run(_order_events(spark, path, max_files_per_trigger), "order_id", revenue_changes, REVENUE_CHANGES, "orders binary, lines binary", root)
     return live_daily_revenue(spark, root)
 
 

@@ -7,6 +7,7 @@ import os
 import shutil
 import tempfile
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from martlet import jobs
@@ -111,3 +112,33 @@ def test_a_rewritten_file_is_streamed_anew(spark, tmp_path):
     for keys, n in (((1, 2), 2), ((3,), 3)):
         tickets(*keys).write.mode("append").parquet(str(tmp_path / "many" / "support_tickets.parquet"))
         assert count("many") == [n]
+
+
+def test_one_call_takes_up_many_orders():
+    """Made-up orders and lines: state functions work on groups of keys, and emit only what changed."""
+    state = _State()
+
+    def change(*rows):
+        names = ["order_id", "is_line", "item", "version", "day", "known", "revenue", "kept", "counted"]
+        (out,) = streaming.revenue_changes((0,), iter([pd.DataFrame(rows, columns=names)]), state)
+        return sorted(out[["day", "known", "revenue", "orders", "all_orders"]].itertuples(index=False, name=None))
+
+    def order(key, version, day, counted=True):
+        return (key, False, 0, version, day, 3, 0, True, counted)
+
+    def line(key, item, known, revenue):
+        return (key, True, item, 1, 0, known, revenue, True, True)
+
+    first = change(order(1, 1, 10), order(2, 1, 10), line(1, 1, 2, 50), line(1, 1, 2, 50), line(2, 2, 5, 70), line(3, 3, 2, 90))
+    assert first == [(10, 0, 0, 0, 2), (10, 3, 50, 1, 0), (10, 5, 70, 1, 0)]
+    assert change(order(1, 1, 10), line(2, 2, 5, 70)) == []
+    assert change(order(1, 2, 10, counted=False), order(3, 1, 11)) == [(10, 3, -50, -1, 0), (11, 0, 0, 0, 1), (11, 3, 90, 1, 0)]
+
+
+class _State:
+    """Keeps what a state function stores between its calls."""
+
+    exists, get = False, ()
+
+    def update(self, value):
+        self.exists, self.get = True, value
