@@ -142,3 +142,17 @@ class _State:
 
     def update(self, value):
         self.exists, self.get = True, value
+
+
+def test_one_call_takes_up_many_tickets():
+    """Made-up tickets: late and repeated versions change nothing, a missing status is one of its own."""
+    state = _State()
+
+    def change(*rows):
+        names = ["ticket_id", "version", "ticket_type", "ticket_status"]
+        (out,) = streaming.ticket_changes((0,), iter([pd.DataFrame(rows, columns=names)]), state)
+        return {(kind, None if pd.isna(status) else status): n for kind, status, n in out.itertuples(index=False, name=None)}
+
+    assert change((1, 5, "other", "open"), (2, 5, "other", "open"), (3, 5, "other", None)) == {("other", "open"): 2, ("other", None): 1}
+    assert change((1, 4, "other", "closed"), (2, 5, "other", "open")) == {}
+    assert change((2, 6, "other", "closed"), (3, 6, "other", "closed")) == {("other", "open"): -1, ("other", None): -1, ("other", "closed"): 2}
