@@ -4,11 +4,11 @@ Sums add up over all dimensions, distinct orders and customers do not.  The cube
 is still computed without a distinct count over lines, because of what an order
 fixes: it has one customer, and thereby one country and segment, and one channel.
 
-1. Lines become one row per order and category, one of which stands for the order.
-   This is the only step that shuffles order lines.
-2. For each of the four ways to keep or drop category and channel, these rows
-   become one row per customer, so buyers are counted by counting rows.
-3. Over country and segment everything is additive by then, and small.
+1. Lines are shuffled once, by month and customer, so that all lines of an order and
+   of a buyer lie together.  There one line stands for each order and each buyer, for
+   every way to keep or drop category and channel (``_firsts``).
+2. From then on everything is additive: lines are summed up per combination of the
+   four labels, and these few rows per subset of the dimensions.
 """
 
 from __future__ import annotations
@@ -33,6 +33,26 @@ def _levels(rows: DataFrame, dims: tuple[str, str]) -> DataFrame:
     return out.withColumns({d: F.when(F.col(f"by_{d}"), F.col(d)) for d in dims})
 
 
+# What is counted -> labels within which it counts once.  An order has one channel.
+FIRSTS = {
+    "orders": ("order_id",),
+    "orders_by_category": ("order_id", "category"),
+    "buyers_all": (),
+    "buyers_by_category": ("category",),
+    "buyers_by_both": ("category", "channel"),
+    "buyers_by_channel": ("channel",),
+}
+
+
+def _firsts(lines: DataFrame) -> DataFrame:
+    """``lines`` with a 1 in each column of FIRSTS on one line of what it counts, and 0 on the others."""
+    order = {"orders": ("category",), "buyers_all": ("category", "channel"), "buyers_by_category": ("channel",)}
+    for name, labels in FIRSTS.items():
+        same = Window.partitionBy("month", "customer_id", *labels).orderBy(*order.get(name, labels[-1:]))
+        lines = lines.withColumn(name, (F.row_number().over(same) == 1).cast("int"))
+    return lines
+
+
 def _label(dim: str) -> Column:
     return F.when(F.col(f"by_{dim}"), F.col(dim)).otherwise("all").alias(dim)
 
@@ -44,18 +64,16 @@ def sales_cube(fact_items: DataFrame) -> DataFrame:
     So a label that really is 'all' or null stays apart from a subtotal.
     """
     lines = kpis.completed_lines(fact_items).withColumn("month", F.trunc("order_date", "month"))
-    order = ("month", "order_id", "customer_id", "country", "segment", "channel")
-    per_category = lines.repartition("order_id").groupBy(*order, "category").agg(
-        F.sum("gross_revenue").alias("gross_revenue"), F.sum("net_revenue").alias("net_revenue"), F.sum("quantity").alias("items_sold")
-    )
-    nth = F.row_number().over(Window.partitionBy("order_id").orderBy("category"))
-    baskets = per_category.withColumn("one_per_order", (nth == 1).cast("int"))
+    placed = _firsts(lines.repartition("month", "customer_id"))
+    names = {"gross_revenue": "gross_revenue", "net_revenue": "net_revenue", "quantity": "items_sold"} | {c: c for c in FIRSTS}
+    combined = placed.groupBy("month", *DIMENSIONS).agg(*[F.sum(c).alias(n) for c, n in names.items()])
 
     kept = ["month", "country", "segment", "category", "channel", "by_category", "by_channel"]
-    sums = [F.sum(c).alias(c) for c in SUMS]
-    orders = F.sum(F.when(F.col("by_category"), 1).otherwise(F.col("one_per_order"))).alias("completed_orders")
-    customers = _levels(baskets, ("category", "channel")).groupBy(*kept, "customer_id").agg(*sums, orders)
-    groups = customers.groupBy(*kept).agg(*sums, F.sum("completed_orders").alias("completed_orders"), F.count("*").alias("buyers"))
+    category, channel = F.col("by_category"), F.col("by_channel")
+    orders = F.when(category, F.col("orders_by_category")).otherwise(F.col("orders"))
+    buyers = F.when(category & channel, F.col("buyers_by_both")).when(category, F.col("buyers_by_category"))
+    buyers = buyers.when(channel, F.col("buyers_by_channel")).otherwise(F.col("buyers_all"))
+    groups = _levels(combined, ("category", "channel")).select(*kept, *SUMS, orders.alias("completed_orders"), buyers.alias("buyers"))
 
     by = [*kept, "by_country", "by_segment"]
     cube = _levels(groups, ("country", "segment")).groupBy(*by).agg(*[F.sum(c).alias(c) for c in (*SUMS, *COUNTS)])
