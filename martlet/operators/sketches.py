@@ -17,6 +17,9 @@ from martlet.operators.calendar import with_periods
 
 LG_REGISTERS = 14
 
+# Tasks that merge rolling windows; their input is bounded by days x categories.
+MERGING_TASKS = 32
+
 
 def daily_sketches(fact_items: DataFrame) -> DataFrame:
     """day, category and the sketches ``buyers`` and ``orders`` of its completed lines.
@@ -50,6 +53,8 @@ def active_buyers(sketches: DataFrame, end: Column, windows: tuple[int, ...] = (
     merged = [F.hll_union_agg(c).alias(c) for c in ("buyers", "orders")]
     joint = sketches.groupBy("day").agg(*merged).select("*", F.lit(True).alias("all_categories"), F.lit(None).cast("string").alias("category"))
     days = sketches.withColumn("all_categories", F.lit(False)).unionByName(joint)
+    # Dealt by category before a sketch is repeated for each day whose window it is in, so each moves once.
+    days = days.repartition(MERGING_TASKS, "all_categories", "category")
     spans = days.select("*", F.explode(F.array(*map(F.lit, windows))).alias("window_days"))
     last = F.least(F.date_add("day", F.col("window_days") - 1), end)
     ends = spans.select("*", F.explode(F.sequence("day", last)).alias("kpi_date"))
