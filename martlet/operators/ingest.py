@@ -7,11 +7,10 @@ is *bad* when it breaks one of the validation rules below; bad rows are
 quarantined with the names of the rules they broke and every other current row
 is *kept*.  All later tables are built from kept current rows.
 
-Scale: the newest version is chosen with ``max_by`` inside a grouped
-aggregation, which Spark evaluates partially on the map side before the shuffle,
-so a key with very many deliveries collapses to one row per map task instead of
-landing whole in one reducer.  Feeds whose records never change (order lines,
-payments) are shuffled by order instead, once for this step and the join with orders.
+Scale: rows are shuffled once as they are, and one sort then puts the newest version
+of each key first.  So a task holds its rows once and can spill them, where an
+aggregation would carry a load timestamp beside every column.  Order lines and payments
+are shuffled and sorted by order, which also serves their join with orders.
 """
 
 from __future__ import annotations
@@ -21,7 +20,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from martlet.sources.feeds import FEEDS, Feed
@@ -116,7 +115,9 @@ def version_summary(raw: DataFrame, feed: Feed) -> DataFrame:
 
 def current_versions(raw: DataFrame, feed: Feed) -> DataFrame:
     """The newest version of every key, valid or not, in the feed's columns."""
-    return _by_record(raw, feed).agg(*_newest(feed)).select(*feed.column_names)
+    record = [c for c in (feed.home, feed.key) if c]
+    nth = F.row_number().over(Window.partitionBy(*record).orderBy(F.desc(feed.version)))
+    return raw.repartition(record[0]).withColumn("nth", nth).where("nth = 1").select(*feed.column_names)
 
 
 def kept_current(raw: DataFrame, feed: Feed) -> DataFrame:
