@@ -6,12 +6,11 @@ are *sparse*: only members with qualifying rows appear.
 
 Plan shape (no job per period):
 
-1. Each fact is read once and summed up per day and the labels that the wanted
-   KPIs split it by (``daily_*``).  This is the heavy step; it aggregates
-   partially before the shuffle, so hot customers or products never
-   concentrate rows in one task.
-2. The daily rows of all facts are stacked.  Each counts for the whole business
-   and for its member of every breakdown.  Sums and counts add up over days,
+1. Each fact is read once and summed up per day, for the whole business and for
+   each member of every breakdown (``daily_members``).  This is the heavy step; it
+   aggregates partially before the shuffle, so hot customers or products never
+   concentrate rows in one task, and days x members are left of all the lines.
+2. The daily rows of all facts are stacked.  Sums and counts add up over days,
    and so does the number of completed orders, as an order has a single date.
 3. One empty row per calendar day makes the whole-business KPIs dense, without a
    join.  Days are then rolled up to their clipped day, week and month.  The
@@ -97,23 +96,36 @@ def completed_lines(fact_items: DataFrame) -> DataFrame:
     return fact_items.where(F.col("order_status") == COMPLETED)
 
 
-def daily_sales(fact_items: DataFrame, measures: list[str], labels: list[str]) -> DataFrame:
-    """Per order date and labels, measures of completed lines.
-
-    An order counts once, with its first line, so that orders add up over any
-    labels.  Without labels a distinct count says the same and moves fewer columns.
-    """
-    lines, orders = completed_lines(fact_items), F.count_distinct("order_id")
-    if labels and "completed_orders" in measures:
-        place = F.row_number().over(Window.partitionBy("order_id").orderBy("order_item_id"))
-        lines, orders = lines.withColumn("first_line", place == 1), F.count_if("first_line")
+def daily_sales(fact_items: DataFrame, measures: list[str]) -> DataFrame:
+    """Per order date, measures of completed lines."""
     values = {
         "gross_revenue": F.sum("gross_revenue"),
         "net_revenue": F.sum("net_revenue"),
         "items_sold": F.sum("quantity"),
-        "completed_orders": orders,
+        "completed_orders": F.count_distinct("order_id"),
     }
-    return _per_day(lines, "order_date", values, measures, labels)
+    return _per_day(completed_lines(fact_items), "order_date", values, measures, [])
+
+
+def member_sales(fact_items: DataFrame, measures: list[str], parts: list[Column]) -> DataFrame:
+    """Per order date and each of the ``parts`` (sliced, member) that a completed line counts for, its measures.
+
+    Summing up per part at once leaves few rows; combinations of all labels would be
+    nearly as many as lines.  An order is a part of its own without amounts, so that
+    it counts once for the whole business however many lines it has.
+    """
+    columns = {"gross_revenue": "gross_revenue", "net_revenue": "net_revenue", "items_sold": "quantity"}
+    sums = {m: columns[m] for m in measures if m in columns}
+    none = F.lit(None).cast("long")
+    entries = [F.struct(p["sliced"].alias("sliced"), p["member"].alias("member"), none.alias("placed")) for p in parts]
+    if "completed_orders" in measures:
+        label = F.lit(None).cast("string")
+        entries.append(F.struct(label.alias("sliced"), label.alias("member"), F.col("order_id").alias("placed")))
+    rows = completed_lines(fact_items).select(F.col("order_date").alias("day"), *sums.values(), F.explode(F.array(*entries)).alias("part"))
+    rows = rows.select("day", "part.*", *[F.when(F.col("part.placed").isNull(), F.col(c)).alias(m) for m, c in sums.items()])
+    each = rows.groupBy("day", "sliced", "member", "placed").agg(*[F.sum(m).alias(m) for m in sums])
+    totals = {m: F.sum(m) for m in sums} | {"completed_orders": F.count("placed")}
+    return each.groupBy("day", "sliced", "member").agg(*[totals[m].alias(m) for m in measures])
 
 
 def daily_payments(fact_payments: DataFrame, measures: list[str], labels: list[str]) -> DataFrame:
@@ -157,7 +169,7 @@ def _daily_source(source: str, frame: DataFrame, measures: list[str], labels: li
     return {
         "customers": lambda: _per_day(frame, "signup_date", {"new_customers": F.count(F.lit(1))}, measures, labels),
         "products": lambda: _per_day(frame, "created_date", {"new_products": F.count(F.lit(1))}, measures, labels),
-        "fact_items": lambda: daily_sales(frame, measures, labels),
+        "fact_items": lambda: daily_sales(frame, measures),
         "fact_payments": lambda: daily_payments(frame, measures, labels),
         "fact_tickets": lambda: daily_tickets(frame, measures, labels),
     }[source]()
@@ -175,10 +187,12 @@ def daily_members(source: str, frame: DataFrame, names: tuple[str, ...]) -> Data
         return None
     measures = [m for m in own if any(m in measures_of(k) for k in mine)]
     splits = {k: SLICED_KPIS[k][0] for k in mine if k in SLICED_KPIS}
-    daily = _daily_source(source, frame, measures, list(splits.values()))
     parts = [F.struct(F.lit(k).alias("sliced"), F.col(label).alias("member")) for k, label in splits.items()]
     if len(splits) < len(mine):
         parts.append(F.struct(F.lit(None).cast("string").alias("sliced"), F.lit(None).cast("string").alias("member")))
+    if splits and source == "fact_items":
+        return member_sales(frame, measures, parts)
+    daily = _daily_source(source, frame, measures, list(splits.values()))
     rows = daily.select("day", F.explode(F.array(*parts)).alias("part"), *measures).select(
         "day", "part.sliced", "part.member", *measures
     )
