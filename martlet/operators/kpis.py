@@ -77,6 +77,9 @@ SLICE_COLUMNS = ("country", "segment", "category", "channel", "payment_method",
 
 HISTORY_COLUMNS = ["grain", "period_start", "period_end", "kpi_name", *SLICE_COLUMNS, "kpi_value"]
 
+# Column that is 1 on a single line of each completed order.
+ORDER_MARK = "opens_order"
+
 COMPLETED = "completed"
 PAID = "paid"
 REFUNDED = "refunded"
@@ -96,13 +99,26 @@ def completed_lines(fact_items: DataFrame) -> DataFrame:
     return fact_items.where(F.col("order_status") == COMPLETED)
 
 
+def with_order_marks(fact_items: DataFrame) -> DataFrame:
+    """Completed lines with ``opens_order``: 1 on a single line of each order and 0 on the others.
+
+    Orders can then be summed up like amounts, and no task has to remember which ones it
+    has seen.  Worth it where the lines of an order lie side by side already, as elsewhere
+    the marks cost a shuffle.
+    """
+    line = F.struct("order_item_id")  # unlike its bare id, never null
+    first = F.min(line).over(Window.partitionBy("order_id"))
+    return completed_lines(fact_items).withColumn(ORDER_MARK, (line == first).cast("int"))
+
+
 def daily_sales(fact_items: DataFrame, measures: list[str]) -> DataFrame:
     """Per order date, measures of completed lines."""
+    marked = ORDER_MARK in fact_items.columns
     values = {
         "gross_revenue": F.sum("gross_revenue"),
         "net_revenue": F.sum("net_revenue"),
         "items_sold": F.sum("quantity"),
-        "completed_orders": F.count_distinct("order_id"),
+        "completed_orders": F.sum(ORDER_MARK) if marked else F.count_distinct("order_id"),
     }
     return _per_day(completed_lines(fact_items), "order_date", values, measures, [])
 
@@ -111,10 +127,14 @@ def member_sales(fact_items: DataFrame, measures: list[str], parts: list[Column]
     """Per order date and each of the ``parts`` (sliced, member) that a completed line counts for, its measures.
 
     Summing up per part at once leaves few rows; combinations of all labels would be
-    nearly as many as lines.  An order is a part of its own without amounts, so that
-    it counts once for the whole business however many lines it has.
+    nearly as many as lines.  Without marks (:func:`with_order_marks`), an order is a part of
+    its own without amounts, so that it counts once for the whole business however many lines it has.
     """
     columns = {"gross_revenue": "gross_revenue", "net_revenue": "net_revenue", "items_sold": "quantity"}
+    if ORDER_MARK in fact_items.columns:
+        columns["completed_orders"] = ORDER_MARK
+        rows = completed_lines(fact_items).select(F.col("order_date").alias("day"), *dict.fromkeys(columns[m] for m in measures), F.explode(F.array(*parts)).alias("part"))
+        return rows.groupBy("day", "part.sliced", "part.member").agg(*[F.sum(columns[m]).alias(m) for m in measures])
     sums = {m: columns[m] for m in measures if m in columns}
     none = F.lit(None).cast("long")
     entries = [F.struct(p["sliced"].alias("sliced"), p["member"].alias("member"), none.alias("placed")) for p in parts]

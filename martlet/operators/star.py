@@ -15,6 +15,9 @@ Joins and scale:
   lines).  The product side is the catalogue; adaptive execution broadcasts
   it when its measured size is under the broadcast threshold and otherwise
   splits the hot product's partition (skew join).
+* ``order_last`` lets lines meet products first, while they are still narrow: a
+  build reads lines back from storage, where no earlier shuffle by order helps.
+  The lines of an order then also end up side by side, for whoever counts orders.
 """
 
 from __future__ import annotations
@@ -62,6 +65,12 @@ def net_revenue(gross: Column, discount_rate: Column) -> Column:
     return (gross * (F.lit(1).cast("decimal(1,0)") - discount_rate)).cast(REVENUE)
 
 
+def with_revenue(lines: DataFrame) -> DataFrame:
+    """``lines`` with their gross and net revenue as last columns."""
+    gross = gross_revenue(F.col("quantity"), F.col("unit_price"))
+    return lines.select("*", gross.alias("gross_revenue"), net_revenue(gross, F.col("discount_rate")).alias("net_revenue"))
+
+
 def fact_order_items(
     kept_items: DataFrame,
     kept_orders: DataFrame,
@@ -69,6 +78,7 @@ def fact_order_items(
     products: DataFrame,
     start: Column,
     end: Column,
+    order_last: bool = False,
 ) -> DataFrame:
     """One row per valid order line, with order, customer and product attributes.
 
@@ -82,10 +92,11 @@ def fact_order_items(
     orders = orders.join(customers.select("customer_id", "country", "segment"), "customer_id")
     lines = kept_items.select(
         "order_item_id", "order_id", "product_id", "quantity", "unit_price", "discount_rate"
-    ).join(orders, "order_id")
-    lines = lines.join(products.select("product_id", "category", "brand"), "product_id")
-    gross = gross_revenue(F.col("quantity"), F.col("unit_price"))
-    return lines.select(
+    )
+    sides = [(orders, "order_id"), (products.select("product_id", "category", "brand"), "product_id")]
+    for side, key in reversed(sides) if order_last else sides:
+        lines = lines.join(side, key)
+    lines = lines.select(
         "order_item_id",
         "order_id",
         "order_date",
@@ -101,9 +112,8 @@ def fact_order_items(
         "quantity",
         "unit_price",
         "discount_rate",
-        gross.alias("gross_revenue"),
-        net_revenue(gross, F.col("discount_rate")).alias("net_revenue"),
     )
+    return with_revenue(lines)
 
 
 def fact_payments(

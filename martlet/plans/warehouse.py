@@ -180,6 +180,21 @@ class Warehouse:
             self.end,
         )
 
+    @cached_property
+    def lines_by_order(self) -> DataFrame:
+        """The rows of ``fact_order_items``; unless they are stored, the lines of an order lie side by side."""
+        if "fact_order_items" in self.stored:
+            return self.fact_order_items
+        return star.fact_order_items(
+            self.kept["order_items"],
+            self.kept["shop_orders"],
+            self.dim_customer,
+            self.dim_product,
+            self.start,
+            self.end,
+            order_last=True,
+        )
+
     @cached_property
     def fact_payments(self) -> DataFrame:
         if "fact_payments" in self.stored:
@@ -213,10 +228,11 @@ class Warehouse:
     # ---------------------------------------------------------- KPI history
 
     def _facts(self) -> dict[str, DataFrame]:
+        lines = self.lines_by_order
         return dict(
             customers=self.dim_customer,
             products=self.dim_product,
-            fact_items=self.fact_order_items,
+            fact_items=lines if "fact_order_items" in self.stored else kpis.with_order_marks(lines),
             fact_payments=self.fact_payments,
             fact_tickets=self.fact_support_tickets,
         )
@@ -282,6 +298,10 @@ class Warehouse:
             raise KeyError(f"unknown warehouse table {name!r}")
         return getattr(self, name)
 
+    def to_store(self, name: str) -> DataFrame:
+        """A calendar, dimension or fact table as a build best computes it: the same rows as :meth:`table`."""
+        return self.lines_by_order if name == "fact_order_items" else self.table(name)
+
     def tables(self) -> dict[str, DataFrame]:
         return {name: self.table(name) for name in WAREHOUSE_TABLES}
 

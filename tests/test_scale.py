@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from martlet.operators import ingest, kpis, sketches
-from martlet.plans import cube
+from martlet.plans import cube, drilldown, erasure, operations
+from martlet.plans.store import WarehouseStore
+from martlet.plans.warehouse import Warehouse
 from martlet.sources.feeds import FEEDS
 
 LINE = (
@@ -46,3 +48,30 @@ def test_sales_cube_shuffles_lines_once(spark, plan):
 def test_rolling_windows_move_each_sketch_once(spark, plan):
     daily = sketches.daily_sketches(spark.createDataFrame([], LINE))
     assert "hashpartitioning(kpi_date" not in plan(sketches.active_buyers(daily, F.current_date()))
+
+
+@pytest.fixture
+def large_dimensions(spark):
+    """Joins as they are planned where no side can be sent to every task."""
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    yield
+    for key, value in saved.items():
+        spark.conf.set(key, value)
+
+
+def _empty_warehouse(spark, **stored):
+    kept = {n: spark.createDataFrame([], f.schema) for n, f in FEEDS.items()}
+    return Warehouse(spark, kept, end="2024-01-31", stored=stored)
+
+
+def test_kpi_history_counts_orders_without_a_row_for_each(spark, plan, large_dimensions):
+    text = plan(_empty_warehouse(spark).kpi_history)
+    assert not [row for row in text.splitlines() if "Aggregate(keys=" in row and ("order_id" in row or "placed" in row)]
+
+
+def test_an_order_is_marked_once_even_if_a_line_has_no_id(spark):
+    rows = [(None, 1, "completed"), (7, 1, "completed"), (8, 2, "completed"), (9, 2, "completed"), (None, 3, "completed"), (5, 4, "open")]
+    marked = kpis.with_order_marks(spark.createDataFrame(rows, "order_item_id long, order_id long, order_status string"))
+    assert {r.order_id: r.n for r in marked.groupBy("order_id").agg(F.sum(kpis.ORDER_MARK).alias("n")).collect()} == {1: 1, 2: 1, 3: 1}
