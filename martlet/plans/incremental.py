@@ -176,7 +176,7 @@ def load_batch(
         wh = write_star(store, build_id, wh, facts=())
         old = {name: store.read(name, prev_id) for name in ("dim_date", *MEMBER_DATES, *FACT_MONTHS)}
         months = touched_months(old, wh, batch, moved_days(old["dim_date"], wh.dim_date))
-        facts = write_all(store, build_id, {n: with_months(store.read(n, prev_id, True), getattr(wh, n), n, months[n]) for n in FACT_MONTHS})
+        facts = write_all(store, build_id, {n: with_months(store.read(n, prev_id, True), wh.to_store(n), n, months[n]) for n in FACT_MONTHS})
         wh = Warehouse(spark, kept, start=wh.start, end=wh.end, stored=wh.stored | facts)
         touched = sorted(set().union(*months.values()))
         days = wh.dim_date.select(F.col("full_date").alias("day"))

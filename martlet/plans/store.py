@@ -23,7 +23,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlet.operators import calendar, ingest, kpis, lookups
+from martlet.operators import calendar, ingest, kpis, lookups, star
 from martlet.operators.calendar import MONTH_KEY, month_key
 from martlet.plans.warehouse import WAREHOUSE_TABLES, Warehouse
 from martlet.sources.feeds import FEEDS
@@ -36,6 +36,9 @@ FACT_MONTHS = {
     "fact_support_tickets": "created_date",
 }
 
+# Columns of a fact that follow from its others, and what adds them.
+ADDED_LAST = {"fact_order_items": (("gross_revenue", "net_revenue"), star.with_revenue)}
+
 # Independent table writes submitted to the scheduler at the same time.
 MAX_CONCURRENT_WRITES = 8
 
@@ -168,13 +171,16 @@ class WarehouseStore:
         if name not in FACT_MONTHS:
             df.write.mode("overwrite").parquet(path)
             return self.spark.read.parquet(path)
-        rows = df.withColumn(MONTH_KEY, month_key(F.col(FACT_MONTHS[name])))
+        month = month_key(F.col(FACT_MONTHS[name])).alias(MONTH_KEY)
         # Each month goes to few tasks, so it has few files; large months are
         # split by size.  Sorting there clusters rows by date, so Parquet
-        # statistics let date filters skip row groups.
-        rows.hint("rebalance", MONTH_KEY).sortWithinPartitions(MONTH_KEY, FACT_MONTHS[name]).write.mode("overwrite").partitionBy(
-            MONTH_KEY
-        ).parquet(path)
+        # statistics let date filters skip row groups.  What follows from other
+        # columns is left out on the way and worked out again as rows are written.
+        added = ADDED_LAST.get(name)
+        narrow = df.drop(*added[0]) if added else df
+        rows = narrow.select("*", month).hint("rebalance", MONTH_KEY).sortWithinPartitions(MONTH_KEY, FACT_MONTHS[name])
+        rows = added[1](rows) if added else rows
+        rows.write.mode("overwrite").partitionBy(MONTH_KEY).parquet(path)
         rows.limit(0).write.parquet(f"{path}/{COLUMNS}")
         return self.read(name, build_id, with_month=True)
 
@@ -199,7 +205,7 @@ def write_star(store: WarehouseStore, build_id: str, wh: Warehouse, facts: tuple
     history is computed from storage instead of re-running the joins.
     """
     names = ("dim_date", "dim_kpi", "dim_customer", "dim_product", *facts)
-    stored = write_all(store, build_id, {"_lookups": wh.lookups, **{n: getattr(wh, n) for n in names}})
+    stored = write_all(store, build_id, {"_lookups": wh.lookups, **{n: wh.to_store(n) for n in names}})
     stored["lookups"] = stored.pop("_lookups")
     write_all(
         store,

@@ -66,6 +66,12 @@ def _empty_warehouse(spark, **stored):
     return Warehouse(spark, kept, end="2024-01-31", stored=stored)
 
 
+def test_lines_of_a_build_meet_products_before_orders(spark, plan, large_dimensions):
+    text = plan(_empty_warehouse(spark).to_store("fact_order_items"))
+    by_product = [row for row in text.splitlines() if "hashpartitioning(product_id" in row]
+    assert by_product and text.index("SortMergeJoin [order_id") < text.index("SortMergeJoin [product_id")
+
+
 def test_kpi_history_counts_orders_without_a_row_for_each(spark, plan, large_dimensions):
     text = plan(_empty_warehouse(spark).kpi_history)
     assert not [row for row in text.splitlines() if "Aggregate(keys=" in row and ("order_id" in row or "placed" in row)]
