@@ -102,19 +102,15 @@ def payment_reconciliation(wh: Warehouse) -> DataFrame:
 def customer_cohort_revenue(wh: Warehouse) -> DataFrame:
     """Completed net revenue per signup-month cohort and order month.
 
-    Lines are first reduced to one row per (customer, order month, order) and
-    then per (customer, order month), so a customer with a very large share of
-    orders is a handful of rows by the time it meets the customer dimension.
+    Lines are first reduced to one row per (customer, order month), so a customer
+    with a very large share of orders is a handful of rows by the time it meets the
+    customer dimension.  One line of each order is marked, so orders are summed up too.
     Columns: cohort_month, order_month, months_since_signup, customers
     (distinct buyers), orders, net_revenue.
     """
-    per_order = (
-        kpis.completed_lines(wh.fact_order_items)
-        .groupBy("customer_id", F.trunc("order_date", "month").alias("order_month"), "order_id")
-        .agg(F.sum("net_revenue").alias("net_revenue"))
-    )
-    per_customer = per_order.groupBy("customer_id", "order_month").agg(
-        F.count(F.lit(1)).alias("orders"), F.sum("net_revenue").alias("net_revenue")
+    lines = kpis.with_order_marks(wh.lines_by_order)
+    per_customer = lines.groupBy("customer_id", F.trunc("order_date", "month").alias("order_month")).agg(
+        F.sum(kpis.ORDER_MARK).alias("orders"), F.sum("net_revenue").alias("net_revenue")
     )
     cohorts = wh.dim_customer.select("customer_id", F.trunc("signup_date", "month").alias("cohort_month"))
     joined = per_customer.join(cohorts, "customer_id")

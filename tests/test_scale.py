@@ -72,6 +72,13 @@ def test_lines_of_a_build_meet_products_before_orders(spark, plan, large_dimensi
     assert by_product and text.index("SortMergeJoin [order_id") < text.index("SortMergeJoin [product_id")
 
 
+def test_cohorts_count_orders_without_a_row_for_each(spark, plan, large_dimensions):
+    text = plan(operations.customer_cohort_revenue(_empty_warehouse(spark)))
+    assert not [row for row in text.splitlines() if "Aggregate(keys=" in row and "order_id" in row]
+    # The join has sorted the lines by order already.
+    assert "Sort" not in text[text.index("Window [min(") :].splitlines()[1]
+
+
 def test_kpi_history_counts_orders_without_a_row_for_each(spark, plan, large_dimensions):
     text = plan(_empty_warehouse(spark).kpi_history)
     assert not [row for row in text.splitlines() if "Aggregate(keys=" in row and ("order_id" in row or "placed" in row)]
