@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martlet.operators import star
 from martlet.plans.warehouse import Warehouse
 
 SUBJECTS = ("sales", "payments", "tickets", "kpis")
@@ -29,14 +30,18 @@ def _dates(wh: Warehouse, prefix: str) -> DataFrame:
 
 
 def sales(wh: Warehouse) -> DataFrame:
-    """Order lines with date parts, product and customer attributes."""
-    products = wh.dim_product.select("product_id", "product_name", "base_price", "product_status")
-    customers = wh.dim_customer.select("customer_id", "signup_date", "customer_status")
-    return (
-        wh.fact_order_items.join(_dates(wh, "order"), "order_date")
-        .join(products, "product_id")
-        .join(customers, "customer_id")
-    )
+    """Order lines with date parts, product and customer attributes.
+
+    Lines travel to their customers and products without what these bring along and
+    without what can be worked out at the end.
+    """
+    dates, keys = _dates(wh, "order"), ["customer_id", "product_id", "order_date"]
+    fact = [c for c in wh.fact_order_items.columns if c not in keys]
+    from_dims = ("country", "segment", "category", "brand", "gross_revenue", "net_revenue")
+    lines = wh.fact_order_items.drop(*from_dims)
+    lines = lines.join(wh.dim_customer, "customer_id").join(wh.dim_product.drop("created_date"), "product_id")
+    attributes = ("product_name", "base_price", "product_status", "signup_date", "customer_status")
+    return star.with_revenue(lines).join(dates, "order_date").select(*keys, *fact, *dates.columns[1:], *attributes)
 
 
 def payments(wh: Warehouse) -> DataFrame:

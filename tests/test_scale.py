@@ -88,3 +88,12 @@ def test_an_order_is_marked_once_even_if_a_line_has_no_id(spark):
     rows = [(None, 1, "completed"), (7, 1, "completed"), (8, 2, "completed"), (9, 2, "completed"), (None, 3, "completed"), (5, 4, "open")]
     marked = kpis.with_order_marks(spark.createDataFrame(rows, "order_item_id long, order_id long, order_status string"))
     assert {r.order_id: r.n for r in marked.groupBy("order_id").agg(F.sum(kpis.ORDER_MARK).alias("n")).collect()} == {1: 1, 2: 1, 3: 1}
+
+
+def test_stored_lines_travel_without_derived_amounts(spark, plan, large_dimensions):
+    fact = spark.createDataFrame([], LINE + ", product_id long, brand string, shipment_mode string, unit_price decimal(12,2), discount_rate decimal(5,4)")
+    text = plan(drilldown.sales(_empty_warehouse(spark, fact_order_items=fact)))
+    rows = text.splitlines()
+    scan = next(i for i, row in enumerate(rows) if "Scan" in row and "order_item_id" in row)
+    moved = next(row for row in reversed(rows[:scan]) if "Project [" in row)
+    assert "order_item_id" in moved and not any(c in moved for c in ("revenue", "country", "category"))
