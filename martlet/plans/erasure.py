@@ -24,6 +24,10 @@ DELETED = (f"{VERSIONS}/customers", "dim_customer")
 MASKED = (f"{VERSIONS}/shop_orders", f"{VERSIONS}/support_tickets", *FACT_MONTHS)
 
 
+# A list of up to so many ids (about 200 MB) goes whole to every executor, and no table is shuffled to look for them.
+SENT_WHOLE = 5_000_000
+
+
 def suspended_customers(customers: DataFrame) -> DataFrame:
     """The ids of customers whose status is exactly 'suspended'."""
     return customers.where(F.col("status") == "suspended").select("customer_id")
@@ -31,7 +35,7 @@ def suspended_customers(customers: DataFrame) -> DataFrame:
 
 def _marked(rows: DataFrame, ids: DataFrame) -> DataFrame:
     """``rows`` with ``erased``, true where their customer is one of ``ids``."""
-    return rows.join(ids.select("customer_id", F.lit(True).alias("erased")), "customer_id", "left").select(
+    return rows.join(ids.withColumn("erased", F.lit(True)), "customer_id", "left").select(
         *rows.columns, F.coalesce("erased", F.lit(False)).alias("erased")
     )
 
@@ -68,6 +72,7 @@ def erase_customers(store: WarehouseStore, ids: DataFrame, target: WarehouseStor
         raise FileNotFoundError(f"no published build under {store.root}")
     build_id, cutoff = source
     ids = ids.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
+    ids = F.broadcast(ids) if ids.count() <= SENT_WHOLE else ids
     new_build = target.new_build_id()
 
     marked = {t: _marked(store.read(t, build_id), ids) for t in (*DELETED, *MASKED)}

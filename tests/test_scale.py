@@ -97,3 +97,15 @@ def test_stored_lines_travel_without_derived_amounts(spark, plan, large_dimensio
     scan = next(i for i, row in enumerate(rows) if "Scan" in row and "order_item_id" in row)
     moved = next(row for row in reversed(rows[:scan]) if "Project [" in row)
     assert "order_item_id" in moved and not any(c in moved for c in ("revenue", "country", "category"))
+
+
+def test_erasure_looks_for_listed_ids_without_a_shuffle(spark, plan, large_dimensions, tmp_path, monkeypatch):
+    marks = []
+    monkeypatch.setattr(erasure, "_marked", lambda rows, ids: marks.append(ids) or 1 / 0)
+    store = WarehouseStore(spark, str(tmp_path))
+    store.write("b", "dim_customer", spark.range(3).withColumnRenamed("id", "customer_id"))
+    store.write("b", "_versions/customers", spark.range(3).withColumnRenamed("id", "customer_id"))
+    store.publish("b")
+    with pytest.raises(ZeroDivisionError):
+        erasure.erase_customers(store, store.read("dim_customer"), WarehouseStore(spark, f"{tmp_path}/new"))
+    assert "BroadcastHashJoin" in plan(spark.range(9).join(marks[0], F.col("id") == F.col("customer_id"), "left"))
