@@ -8,6 +8,7 @@ import os
 import shutil
 import tempfile
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -175,8 +176,17 @@ def test_stored_answers_follow_the_feed_files(spark, small_dir, tmp_path):
 
 
 def test_report_is_published_with_its_build(spark, small_dir, tmp_path):
-    rows = jobs.business_report_run(spark, small_dir, str(tmp_path)).collect()
-    st = store.WarehouseStore(spark, str(tmp_path))
+    feeds, root = tmp_path / "feeds", str(tmp_path / "store")
+    shutil.copytree(small_dir, feeds)
+    # Tickets made up for the test, opened on the day before the last one, so that each of the six questions has an answer.
+    eve = Warehouse.from_feeds(spark, small_dir).dim_date.agg(F.date_sub(F.max("full_date"), 1)).first()[0]
+    tickets = pq.read_table(f"{small_dir}/support_tickets.parquet")
+    made = tickets.slice(0, 20).to_pylist()
+    made = [row | {"ticket_id": -1 - i, "created_date": eve} for i, row in enumerate(made)]
+    (feeds / "support_tickets.parquet").chmod(0o644)
+    pq.write_table(pa.concat_tables([tickets, pa.Table.from_pylist(made, tickets.schema)]), feeds / "support_tickets.parquet")
+    rows = jobs.business_report_run(spark, str(feeds), root).collect()
+    st = store.WarehouseStore(spark, root)
     assert st.read("business_report").count() == len(rows)
     wh = Warehouse.from_store(st)
     week = reports.week_over_week_revenue(wh).first()
