@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from martlet.operators import calendar, ingest, kpis, lookups, star
 from martlet.operators.calendar import MONTH_KEY, month_key
 from martlet.plans.warehouse import WAREHOUSE_TABLES, Warehouse
+from martlet.session import enough_partitions
 from martlet.sources.feeds import FEEDS
 
 # Transaction facts are partitioned by the month of their business date, so
@@ -259,13 +260,14 @@ def refresh(
     Returns the build id.
     """
     build_id = store.new_build_id()
-    kept = write_versions(
-        store, build_id, {name: ingest.current_versions(raw[name], feed) for name, feed in FEEDS.items()}
-    )
-    wh = write_star(store, build_id, Warehouse(spark, kept, start=start, end=end))
-    write_kpi_facts(store, build_id, wh.kpi_history)
-    if extras:
-        stored = Warehouse.from_store(store, build_id)
-        write_all(store, build_id, {name: make(stored) for name, make in extras.items()})
+    with enough_partitions(spark, raw.values()):
+        kept = write_versions(
+            store, build_id, {name: ingest.current_versions(raw[name], feed) for name, feed in FEEDS.items()}
+        )
+        wh = write_star(store, build_id, Warehouse(spark, kept, start=start, end=end))
+        write_kpi_facts(store, build_id, wh.kpi_history)
+        if extras:
+            stored = Warehouse.from_store(store, build_id)
+            write_all(store, build_id, {name: make(stored) for name, make in extras.items()})
     store.publish(build_id, feeds=feeds)
     return build_id

@@ -10,10 +10,15 @@ this machine is made if the setting is missing.
 from __future__ import annotations
 
 import hashlib
+import math
 import tempfile
 import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from functools import reduce
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Settings that matter at scale.  AQE re-plans joins and partition counts at
 # run time from exact shuffle statistics: it turns a sort-merge join into a
@@ -32,6 +37,11 @@ DEFAULT_CONF = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+# Rows of the largest input per shuffle partition: a task sorts them in a few hundred MB.
+ROWS_PER_PARTITION = 500_000
+
 
 def build_session(
     master: str | None = None,
@@ -49,13 +59,35 @@ def build_session(
         builder = builder.master(master)
     settings = dict(DEFAULT_CONF)
     if shuffle_partitions:
-        settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+        settings[SHUFFLE_PARTITIONS] = str(shuffle_partitions)
     settings.update(conf or {})
     for key, value in settings.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
 
+def partitions_for(spark: SparkSession, tables: Iterable[DataFrame]) -> int | None:
+    """Shuffle partitions that keep tasks small for the largest of ``tables``; None if the session's are enough.
+
+    Rows are counted without reading any column, which Parquet answers from its footers.
+    """
+    counts = [df.agg(F.count("*").alias("n")) for df in tables]
+    rows = reduce(DataFrame.union, counts).agg(F.max("n")).first()[0]
+    needed = math.ceil(rows / ROWS_PER_PARTITION)
+    return needed if needed > int(spark.conf.get(SHUFFLE_PARTITIONS)) else None
+
+
+@contextmanager
+def enough_partitions(spark: SparkSession, tables: Iterable[DataFrame]) -> Iterator[None]:
+    """Run the jobs of the block with :func:`partitions_for` ``tables``; adaptive execution joins small ones again."""
+    saved = spark.conf.get(SHUFFLE_PARTITIONS)
+    spark.conf.set(SHUFFLE_PARTITIONS, partitions_for(spark, tables) or saved)
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, saved)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

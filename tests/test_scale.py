@@ -5,8 +5,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from martlet import session
 from martlet.operators import ingest, kpis, sketches
-from martlet.plans import cube, drilldown, erasure, operations
+from martlet.plans import cube, drilldown, erasure, operations, store
 from martlet.plans.store import WarehouseStore
 from martlet.plans.warehouse import Warehouse
 from martlet.sources.feeds import FEEDS
@@ -109,3 +110,27 @@ def test_erasure_looks_for_listed_ids_without_a_shuffle(spark, plan, large_dimen
     with pytest.raises(ZeroDivisionError):
         erasure.erase_customers(store, store.read("dim_customer"), WarehouseStore(spark, f"{tmp_path}/new"))
     assert "BroadcastHashJoin" in plan(spark.range(9).join(marks[0], F.col("id") == F.col("customer_id"), "left"))
+
+
+@pytest.fixture
+def twenty_lines(spark, monkeypatch):
+    """Feeds whose largest has 20 rows, where a task should get one row."""
+    monkeypatch.setattr(session, "ROWS_PER_PARTITION", 1)
+    raw = {n: spark.createDataFrame([], f.schema) for n, f in FEEDS.items()}
+    return raw | {"order_items": spark.range(20).select(*[F.col("id").cast(t).alias(n) if t.typeName() != "timestamp" else F.current_timestamp().alias(n) for n, t in FEEDS["order_items"].columns])}
+
+
+@pytest.mark.parametrize("build", [
+    lambda spark, raw, to: store.refresh(spark, raw, to),
+], ids=["refresh"])
+def test_builds_deal_rows_to_more_tasks_the_more_there_are(spark, twenty_lines, tmp_path, monkeypatch, build):
+    before, seen = spark.conf.get(session.SHUFFLE_PARTITIONS), []
+
+    def stop(*_):
+        seen.append(spark.conf.get(session.SHUFFLE_PARTITIONS))
+        raise InterruptedError
+
+    monkeypatch.setattr(store, "write_versions", stop)
+    with pytest.raises(InterruptedError):
+        build(spark, twenty_lines, WarehouseStore(spark, str(tmp_path)))
+    assert seen == ["20"] and spark.conf.get(session.SHUFFLE_PARTITIONS) == before
