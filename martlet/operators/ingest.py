@@ -113,16 +113,20 @@ def version_summary(raw: DataFrame, feed: Feed) -> DataFrame:
     return per_key.select(*cols, "delivered_rows", "distinct_versions").withColumn("broken_rules", broken_rules(feed))
 
 
-def current_versions(raw: DataFrame, feed: Feed) -> DataFrame:
-    """The newest version of every key, valid or not, in the feed's columns."""
+def current_versions(raw: DataFrame, feed: Feed, partitions: int | None = None) -> DataFrame:
+    """The newest version of every key, valid or not, in the feed's columns.
+
+    ``partitions`` are those of the shuffle, by default as many as the session sets.
+    """
     record = [c for c in (feed.home, feed.key) if c]
     nth = F.row_number().over(Window.partitionBy(*record).orderBy(F.desc(feed.version)))
-    return raw.repartition(record[0]).withColumn("nth", nth).where("nth = 1").select(*feed.column_names)
+    dealt = raw.repartition(partitions, record[0]) if partitions else raw.repartition(record[0])
+    return dealt.withColumn("nth", nth).where("nth = 1").select(*feed.column_names)
 
 
-def kept_current(raw: DataFrame, feed: Feed) -> DataFrame:
+def kept_current(raw: DataFrame, feed: Feed, partitions: int | None = None) -> DataFrame:
     """Current versions that pass validation: the input of every later table."""
-    return current_versions(raw, feed).where(is_valid(feed))
+    return current_versions(raw, feed, partitions).where(is_valid(feed))
 
 
 def quarantined_current(raw: DataFrame, feed: Feed) -> DataFrame:

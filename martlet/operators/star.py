@@ -79,17 +79,20 @@ def fact_order_items(
     start: Column,
     end: Column,
     order_last: bool = False,
+    partitions: int | None = None,
 ) -> DataFrame:
     """One row per valid order line, with order, customer and product attributes.
 
     A line is valid when its order is a kept order dated in the calendar, the
     order's customer is in ``customers`` (dim_customer) and its product is in
-    ``products`` (dim_product).  Every order status is kept.
+    ``products`` (dim_product).  Every order status is kept.  Lines meet orders in
+    ``partitions`` tasks, by default as many as the session sets.
     """
     orders = kept_orders.where(in_calendar(F.col("order_date"), start, end)).select(
         "order_id", "customer_id", "order_date", "channel", "shipment_mode", "order_status"
     )
     orders = orders.join(customers.select("customer_id", "country", "segment"), "customer_id")
+    orders = orders.repartition(partitions, "order_id") if partitions else orders
     lines = kept_items.select(
         "order_item_id", "order_id", "product_id", "quantity", "unit_price", "discount_rate"
     )

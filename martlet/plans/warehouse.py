@@ -1,8 +1,8 @@
 """The warehouse as one lazily composed object.
 
 :class:`Warehouse` wires ingest, calendar, dimensions, facts and KPI history
-together.  Every attribute is a lazy DataFrame built on first use; nothing runs
-until an action.  Because the plan is declared whole, Catalyst prunes what a
+together.  Every attribute is a lazy DataFrame built on first use; but for a count of
+the feeds' rows, nothing runs until an action.  Because the plan is declared whole, Catalyst prunes what a
 query does not need (for example, asking for one KPI drops the union branches
 of all other KPIs) and reuses identical shuffles within a query.
 
@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlet.operators import calendar, ingest, kpis, lookups, star
+from martlet.session import partitions_for
 from martlet.sources.feeds import FEEDS, read_feeds
 
 WAREHOUSE_TABLES = (
@@ -61,9 +62,12 @@ class Warehouse:
         start: dt.date | str | Column = calendar.DEFAULT_START,
         end: dt.date | str | Column | None = None,
         stored: dict[str, DataFrame] | None = None,
+        partitions: int | None = None,
     ):
         self.spark = spark
         self.kept = kept
+        # Tasks in which order lines are joined, if the session sets too few.
+        self.partitions = partitions
         # Tables already written by a build; they replace the lazily derived
         # ones, which cuts the lineage of everything computed from them.
         self.stored = dict(stored or {})
@@ -78,9 +82,11 @@ class Warehouse:
 
     @classmethod
     def from_raw(cls, raw: dict[str, DataFrame], **kwargs) -> "Warehouse":
+        """Warehouse over raw feeds, whose rows are counted first so that no task gets too many of them."""
         spark = next(iter(raw.values())).sparkSession
-        kept = {name: ingest.kept_current(raw[name], feed) for name, feed in FEEDS.items()}
-        return cls(spark, kept, **kwargs)
+        partitions = partitions_for(spark, raw.values())
+        kept = {name: ingest.kept_current(raw[name], feed, partitions) for name, feed in FEEDS.items()}
+        return cls(spark, kept, partitions=partitions, **kwargs)
 
     @classmethod
     def from_feeds(cls, spark: SparkSession, path: str, **kwargs) -> "Warehouse":
@@ -178,6 +184,7 @@ class Warehouse:
             self.dim_product,
             self.start,
             self.end,
+            partitions=self.partitions,
         )
 
     @cached_property
@@ -193,6 +200,7 @@ class Warehouse:
             self.start,
             self.end,
             order_last=True,
+            partitions=self.partitions,
         )
 
     @cached_property

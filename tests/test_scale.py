@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -120,6 +122,12 @@ def twenty_lines(spark, monkeypatch):
     return raw | {"order_items": spark.range(20).select(*[F.col("id").cast(t).alias(n) if t.typeName() != "timestamp" else F.current_timestamp().alias(n) for n, t in FEEDS["order_items"].columns])}
 
 
+@pytest.mark.parametrize("grain", ["weekly", "monthly"])
+def test_kpi_history_deals_lines_to_more_tasks_the_more_there_are(spark, plan, large_dimensions, twenty_lines, grain):
+    text = plan(getattr(Warehouse.from_raw(twenty_lines, end="2024-01-31"), f"fact_{grain}_kpis"))
+    assert set(re.findall(r"hashpartitioning\((?:order|product)_id#\d+L, (\d+)\)", text)) == {"20"}
+
+
 @pytest.mark.parametrize("build", [
     lambda spark, raw, to: store.refresh(spark, raw, to),
 ], ids=["refresh"])
