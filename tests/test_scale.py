@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from martlet import session
 from martlet.operators import ingest, kpis, sketches
-from martlet.plans import cube, drilldown, erasure, operations, store
+from martlet.plans import cube, drilldown, erasure, incremental, operations, store
 from martlet.plans.store import WarehouseStore
 from martlet.plans.warehouse import Warehouse
 from martlet.sources.feeds import FEEDS
@@ -130,7 +131,8 @@ def test_kpi_history_deals_lines_to_more_tasks_the_more_there_are(spark, plan, l
 
 @pytest.mark.parametrize("build", [
     lambda spark, raw, to: store.refresh(spark, raw, to),
-], ids=["refresh"])
+    lambda spark, raw, to: incremental.load_batch(spark, raw, to, dt.datetime(2024, 1, 1)),
+], ids=["refresh", "batch"])
 def test_builds_deal_rows_to_more_tasks_the_more_there_are(spark, twenty_lines, tmp_path, monkeypatch, build):
     before, seen = spark.conf.get(session.SHUFFLE_PARTITIONS), []
 
@@ -138,7 +140,8 @@ def test_builds_deal_rows_to_more_tasks_the_more_there_are(spark, twenty_lines,
         seen.append(spark.conf.get(session.SHUFFLE_PARTITIONS))
         raise InterruptedError
 
-    monkeypatch.setattr(store, "write_versions", stop)
+    for module in (store, incremental):
+        monkeypatch.setattr(module, "write_versions", stop)
     with pytest.raises(InterruptedError):
         build(spark, twenty_lines, WarehouseStore(spark, str(tmp_path)))
     assert seen == ["20"] and spark.conf.get(session.SHUFFLE_PARTITIONS) == before
