@@ -23,11 +23,12 @@ from __future__ import annotations
 import hashlib
 import heapq
 import os
+import re
 import struct
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -43,10 +44,13 @@ from martlet.llm.token_count import byte_symbols
 from martlet.session import new_run_dir
 
 RUN_CHARS = 6_000_000  # characters aligned before a run is written
+LEARN_CHARS = 1_000_000  # characters whose new stretches are looked for together
+TOGETHER = 300  # new stretches that are encoded by one call
 RADIX = 16  # parts of a run
 MERGE_RUNS = 16  # runs that meet in one merge, on average
-MEMO_CHUNKS = 400_000  # stretches of text that a Python worker remembers before it starts afresh
+MEMO_CHUNKS = 600_000  # stretches of text that a Python worker remembers before it starts afresh
 SIDE_BITS = 20  # bits of an identifier in a packed pair
+SPACES = re.compile(r" (?:\s|\Z)")
 ROW = "run long, place int, doc_id {kind}, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, radix int, body binary"
 
 
@@ -54,7 +58,8 @@ class Aligner(dict):
     """Aligns texts; as a dict, remembers the number of every stretch of text seen.
 
     Both tokenizers cut before a lone space that a word follows, so a text can be
-    taken in such stretches, and each needs to be encoded once.
+    taken in such stretches, and each needs to be encoded once.  Stretches stand
+    here without their first space.
     """
 
     def __init__(self, a_json: str, b_model: bytes) -> None:
@@ -70,8 +75,12 @@ class Aligner(dict):
         self.b_bytes = [
             bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)
         ]
-        self.a_names = {i: str(i) for i in self.a_bytes}
-        self.b_names = list(map(str, range(len(pieces))))
+        n_a = max(self.a_bytes) + 1
+        self.a_sizes = np.array([len(self.a_bytes.get(i, b"")) for i in range(n_a)], np.int64)
+        self.b_sizes = np.array(list(map(len, self.b_bytes)), np.int64)
+        # Identifiers as written in groups, with what may follow: one list for each side and mark.
+        self.names = [b"%d%c" % (i, mark) for n, marks in ((n_a, b",|"), (len(pieces), b",;")) for mark in marks for i in range(n)]
+        self.name_sizes = np.array(list(map(len, self.names)), np.int64)
         # A piece with a space after another character would join stretches.
         self.stretches = not any("▁" in p.lstrip("▁") for p in pieces)
         self.forget()
@@ -79,76 +88,109 @@ class Aligner(dict):
     def forget(self) -> None:
         self.clear()
         self.sizes = array("q")  # four for each stretch: tokens of both sides, groups, links
-        self.groups: list[str] = []
+        self.groups: list[bytes] = []  # each group ends in a semicolon
         self.pairs = array("q")  # those of all stretches, one after the other
         self.broken: set[int] = set()
 
     def learn(self, stretches: Iterable[str]) -> None:
         """Encode and align stretches that are not known yet; in bulk, as single calls cost more than they do."""
-        new = [w for w in dict.fromkeys(stretches) if w not in self]
-        # The piece library adds the space again.
-        for stretch, b in zip(new, self.b.encode([w[1:] for w in new], num_threads=1), strict=True):
-            self._add(stretch, self.a.encode(stretch, add_special_tokens=False).ids, b)
-
-    def _add(self, stretch: str, a: list[int], b: list[int]) -> None:
-        self[stretch] = number = len(self.groups)
-        a_parts, b_parts = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-        if not b"".join(a_parts) == b"".join(b_parts) == stretch.encode("utf-8", "replace"):
+        together, alone = [], []
+        for w in dict.fromkeys(stretches):
+            if w not in self:
+                # White space at an end would join that of the next stretch.
+                (alone if not self.stretches or w[0].isspace() or w[-1].isspace() else together).append(w)
+        for new in (together, alone):
+            for i in range(0, len(new), TOGETHER):
+                some = new[i : i + TOGETHER]
+                if not self._add(some, new is alone):
+                    kept = [w for w in some if self._unchanged(w)]
+                    self._add(kept, new is alone)
+                    self._add_broken(set(some).difference(kept))
+
+    def _unchanged(self, stretch: str) -> bool:
+        """Whether both sides keep a stretch byte for byte."""
+        a, b = self.a.encode(" " + stretch, add_special_tokens=False).ids, self.b.encode(stretch)
+        return b"".join(map(self.a_bytes.__getitem__, a)) == b"".join(map(self.b_bytes.__getitem__, b)) == f" {stretch}".encode("utf-8", "replace")
+
+    def _add_broken(self, stretches: Iterable[str]) -> None:
+        for w in stretches:
+            self[w] = number = len(self.groups)
             self.broken.add(number)
-            self.groups.append("")
+            self.groups.append(b"")
             self.sizes.extend((0, 0, 0, 0))
-            return
-        a_names, b_names, groups, links = self.a_names, self.b_names, [], 0
-        rest = zip(b, map(len, b_parts), strict=True)
-        left, right, ahead = "", "", 0  # names since the last common end, and bytes that b is ahead of a
-        for x, size in zip(a, map(len, a_parts), strict=True):
-            left += "," + a_names[x] if left else a_names[x]
-            if ahead > 0:  # the last token of b reaches into this one
-                self.pairs.append(x << SIDE_BITS | y)
-                links += 1
-            ahead -= size
-            while ahead < 0:
-                y, more = next(rest)
-                right += "," + b_names[y] if right else b_names[y]
-                self.pairs.append(x << SIDE_BITS | y)
-                links += 1
-                ahead += more
-            if not ahead:
-                groups.append(left + "|" + right)
-                left = right = ""
-        self.sizes.extend((len(a), len(b), len(groups), links))
-        self.groups.append(";".join(groups))
+
+    def _add(self, stretches: list[str], alone: bool) -> bool:
+        """Align new stretches, encoded ``alone`` or as one text; False, and nothing done, if a side changes any."""
+        if not stretches:
+            return True
+        spaced = [" " + w for w in stretches]
+        # The piece library adds the space again.
+        parts = self.b.encode(stretches, num_threads=1)
+        a = [i for text in (spaced if alone else ["".join(spaced)]) for i in self.a.encode(text, add_special_tokens=False).ids]
+        b = list(chain.from_iterable(parts))
+        encoded = [w.encode("utf-8", "replace") for w in spaced]
+        if not b"".join(map(self.a_bytes.__getitem__, a)) == b"".join(map(self.b_bytes.__getitem__, b)) == b"".join(encoded):
+            return False
+        a, b = np.array(a, np.int64), np.array(b, np.int64)
+        a_ends, b_ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
+        last = np.cumsum(list(map(len, encoded)))  # where stretches end
+        n_a, n_b = (np.diff(np.searchsorted(ends, last, "right"), prepend=0) for ends in (a_ends, b_ends))
+        if n_b.tolist() != list(map(len, parts)):
+            return False
+
+        # Between two neighbouring ends of either side lies one token of each: a link.
+        ends = np.union1d(a_ends, b_ends)
+        in_a, in_b = np.searchsorted(a_ends, ends), np.searchsorted(b_ends, ends)
+        common = ends[(a_ends[in_a] == ends) & (b_ends[in_b] == ends)]
+        n_links, n_groups = (np.diff(np.searchsorted(x, last, "right"), prepend=0) for x in (ends, common))
+        # A group's tokens of the first side stand before those of the second.
+        a_group, b_group = np.searchsorted(common, a_ends), np.searchsorted(common, b_ends)
+        name = np.empty(len(a) + len(b), np.int64)
+        at = np.arange(len(a)) + np.searchsorted(b_group, a_group)
+        name[at] = a + len(self.a_sizes) * (common[a_group] == a_ends)
+        at = np.arange(len(b)) + np.searchsorted(a_group, b_group, "right")
+        name[at] = b + 2 * len(self.a_sizes) + len(self.b_sizes) * (common[b_group] == b_ends)
+        text = b"".join(map(self.names.__getitem__, name.tolist()))
+        cuts = np.cumsum(self.name_sizes[name])[np.cumsum(n_a + n_b) - 1].tolist()
+
+        self.update(zip(stretches, range(len(self.groups), len(self.groups) + len(stretches)), strict=True))
+        self.groups += [text[i:j] for i, j in zip([0, *cuts], cuts, strict=False)]
+        self.sizes.frombytes(np.stack((n_a, n_b, n_groups, n_links), axis=1).tobytes())
+        self.pairs.frombytes((a[in_a] << SIDE_BITS | b[in_b]).tobytes())
+        return True
 
     def cut(self, text: str) -> list[str]:
         """``text`` with a space before it, in stretches that can be encoded one by one."""
         if not self.stretches:
-            return [" " + text]
+            return [text]
         words = text.split(" ")
-        if all(words) and not any(w[0].isspace() for w in words):
-            return [" " + w for w in words]
+        if not text[0].isspace() and not SPACES.search(text):
+            return words
         out, before = [], ""
         for i, word in enumerate(words):
             if i and (not before or not word or word[0].isspace()):
                 out[-1] += " " + word
             else:
-                out.append(" " + word)
+                out.append(word)
             before = word
         return out
 
-    def align(self, text: str) -> tuple[list[int], str]:
-        """Numbers of the stretches of ``text`` and the digest of its groups; nothing if a side changes the text."""
-        stretches = self.cut(text) if text else []
-        self.learn(stretches)
-        found = list(map(self.__getitem__, stretches))
-        if not found or (self.broken and not self.broken.isdisjoint(found)):
-            return [], ""
-        return found, hashlib.sha256(";".join(map(self.groups.__getitem__, found)).encode()).hexdigest()
+    def align(self, texts: list[str]) -> Iterator[tuple[np.ndarray, str]]:
+        """For each text, numbers of its stretches and the digest of its groups; nothing if a side changes the text."""
+        cut = [self.cut(text) if text else [] for text in texts]
+        self.learn(chain.from_iterable(cut))
+        for stretches in cut:
+            found = list(map(self.__getitem__, stretches))
+            if not found or (self.broken and not self.broken.isdisjoint(found)):
+                yield np.zeros(0, np.int64), ""
+            else:
+                groups = b"".join(map(self.groups.__getitem__, found))
+                yield np.array(found, np.int64), hashlib.sha256(memoryview(groups)[:-1]).hexdigest()
 
-    def records(self, found: list[list[int]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def records(self, found: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Pair, document and number of links, sorted by pair and document, for documents given by their stretches."""
-        chunk = np.fromiter((n for one in found for n in one), np.int64)
-        place = np.repeat(np.arange(len(found)), [len(one) for one in found])
-        keys, times = np.unique(place << 32 | chunk, return_counts=True)
+        place = np.repeat(np.arange(len(found)), list(map(len, found)))
+        keys, times = np.unique(place << 32 | np.concatenate(found), return_counts=True)
         place, chunk = keys >> 32, keys & 0xFFFFFFFF
         sizes = np.array(self.sizes, np.int64)[3::4]
         starts, n = np.cumsum(sizes) - sizes, sizes[chunk]
@@ -200,13 +242,26 @@ def write_runs(docs: DataFrame, a_file: str, b_file: str, folder: str) -> DataFr
         models = spark.sparkContext.broadcast((a.read(), b.read()))
     schema = ROW.format(kind=docs.schema["doc_id"].dataType.simpleString())
 
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.DataType, list[tuple[object, str]]]]:
+        """Identifiers and texts, as many at a time as are learned together."""
+        for batch in batches:
+            some, chars = [], 0
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                some.append((doc_id, text.as_py() or ""))
+                chars += len(some[-1][1]) + 100
+                if chars >= min(LEARN_CHARS, RUN_CHARS):
+                    yield batch.schema.field(0).type, some
+                    some, chars = [], 0
+            if some:
+                yield batch.schema.field(0).type, some
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(*models.value)
         number, ids, found, digests, chars, kind = TaskContext.get().partitionId() << 32, [], [], [], 0, None
 
         def rows() -> Iterator[pa.RecordBatch]:
             sizes = np.array(aligner.sizes, np.int64).reshape(-1, 4)
-            sums = np.array([sizes[f].sum(axis=0) if f else (0, 0, 0, 0) for f in found], np.int64)
+            sums = np.array([sizes[f].sum(axis=0) for f in found], np.int64)
             n = len(ids)
             columns = [pa.array([number] * n, pa.int64()), pa.array(range(n), pa.int32()), pa.array(ids, kind)]
             columns += [pa.array(sums[:, i]) for i in range(4)]
@@ -218,20 +273,17 @@ def write_runs(docs: DataFrame, a_file: str, b_file: str, folder: str) -> DataFr
                 part[0], part[8], part[9] = pa.array([number], pa.int64()), pa.array([radix], pa.int32()), pa.array([body], pa.binary())
                 yield pa.record_batch(part, names)
 
-        for batch in batches:
-            kind = batch.schema.field(0).type
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                text = text.as_py() or ""
-                stretches, digest = aligner.align(text)
+        for kind, some in read(batches):
+            for (doc_id, text), (stretches, digest) in zip(some, aligner.align([text for _, text in some]), strict=True):
                 ids.append(doc_id)
                 found.append(stretches)
                 digests.append(digest)
                 chars += len(text) + 100
-                if chars >= RUN_CHARS or len(aligner.groups) >= MEMO_CHUNKS:
-                    yield from rows()
-                    number, ids, found, digests, chars = number + 1, [], [], [], 0
-                    if len(aligner.groups) >= MEMO_CHUNKS:
-                        aligner.forget()
+            if chars >= RUN_CHARS or len(aligner.groups) >= MEMO_CHUNKS:
+                yield from rows()
+                number, ids, found, digests, chars = number + 1, [], [], [], 0
+                if len(aligner.groups) >= MEMO_CHUNKS:
+                    aligner.forget()
         if ids:
             yield from rows()
 

@@ -72,3 +72,29 @@ def test_repeated_and_missing_rows(spark, files):
     got = alignment.align_tokenizers(docs, *files).collect()
     assert len(got) == 3 and {r.count_sum for r in got} == {3 * r.n_links for r in got}
     assert alignment.align_tokenizers(docs.limit(0), *files).count() == 0
+
+
+def test_new_words_are_encoded_together(files):
+    """A call for each new word would cost more than the encoding itself."""
+    with open(files[0], encoding="utf-8") as a, open(files[1], "rb") as b:
+        aligner = alignment.Aligner(a.read(), b.read())
+
+    class Counted:
+        calls = 0
+
+        def encode(self, *args, **kwargs):
+            Counted.calls += 1
+            return real.encode(*args, **kwargs)
+
+    real, aligner.a = aligner.a, Counted()
+    texts = [f"word{i} and word{i + 1}" for i in range(200)]
+    assert all(digest for _, digest in aligner.align(texts))
+    assert Counted.calls == 1
+
+
+def test_changed_words_leave_the_others_of_their_call_whole(files):
+    with open(files[0], encoding="utf-8") as a, open(files[1], "rb") as b:
+        aligner = alignment.Aligner(a.read(), b.read())
+    aligner.b_bytes[aligner.b.encode("lines")[0]] = b"?"  # as if the piece model wrote this word in another way
+    digests = [digest for _, digest in aligner.align(["the stations", "the lines", "stations"])]
+    assert digests[0] and not digests[1] and digests[2]
