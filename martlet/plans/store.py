@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from martlet.operators import calendar, ingest, kpis, lookups, star
 from martlet.operators.calendar import MONTH_KEY, month_key
 from martlet.plans.warehouse import WAREHOUSE_TABLES, Warehouse
-from martlet.session import enough_partitions
+from martlet.session import enough_partitions, narrow_rows
 from martlet.sources.feeds import FEEDS
 
 # Transaction facts are partitioned by the month of their business date, so
@@ -221,7 +221,8 @@ def write_star(store: WarehouseStore, build_id: str, wh: Warehouse, facts: tuple
 
 def write_kpi_facts(store: WarehouseStore, build_id: str, history: DataFrame) -> None:
     """Write the exact KPI history once and cut the three KPI facts from it."""
-    hist = store.write(build_id, HISTORY, history)
+    with narrow_rows(store.spark):  # orders are counted by their identifiers
+        hist = store.write(build_id, HISTORY, history)
     write_all(
         store,
         build_id,

@@ -42,6 +42,11 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 # Rows of the largest input per shuffle partition: a task sorts them in a few hundred MB.
 ROWS_PER_PARTITION = 500_000
 
+# Size up to which adaptive execution joins shuffle partitions, and one for narrow rows: bare
+# identifiers are packed so well that millions of them fit into a partition of the usual size.
+JOINED_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+NARROW_SIZE = "8m"
+
 
 def build_session(
     master: str | None = None,
@@ -88,6 +93,17 @@ def enough_partitions(spark: SparkSession, tables: Iterable[DataFrame]) -> Itera
         spark.conf.set(SHUFFLE_PARTITIONS, saved)
 
 
+@contextmanager
+def narrow_rows(spark: SparkSession) -> Iterator[None]:
+    """Run the jobs of the block, which shuffle narrow rows, without joining too many of them in one task."""
+    saved = spark.conf.get(JOINED_SIZE)
+    spark.conf.set(JOINED_SIZE, NARROW_SIZE)
+    try:
+        yield
+    finally:
+        spark.conf.set(JOINED_SIZE, saved)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

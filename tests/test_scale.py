@@ -145,3 +145,18 @@ def test_builds_deal_rows_to_more_tasks_the_more_there_are(spark, twenty_lines,
     with pytest.raises(InterruptedError):
         build(spark, twenty_lines, WarehouseStore(spark, str(tmp_path)))
     assert seen == ["20"] and spark.conf.get(session.SHUFFLE_PARTITIONS) == before
+
+
+def test_orders_are_counted_in_several_tasks(spark, tmp_path, monkeypatch):
+    """Identifiers take few bytes, so all of them would be joined in one task, which has to hold each."""
+    target, before, seen = WarehouseStore(spark, str(tmp_path)), spark.conf.get(session.JOINED_SIZE), []
+    ids = spark.range(0, 2_000_000, 1, 4).groupBy(F.xxhash64("id")).count()
+
+    def write(build_id, name, df):
+        seen.append(df.groupBy(F.spark_partition_id()).count().count())
+        raise InterruptedError
+
+    monkeypatch.setattr(target, "write", write)
+    with pytest.raises(InterruptedError):
+        store.write_kpi_facts(target, "build", ids)
+    assert seen[0] > 1 and spark.conf.get(session.JOINED_SIZE) == before
